@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +51,13 @@ class Folder:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._new_path(self.child(name))):
             raise FileExistsError(self.child(name))
+
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Make a subfolder with a new name, and remove it again after use."""
+        path = self.child(f"temporary-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._new_path(path))
+        try:
+            yield path
+        finally:
+            self._files.delete(self._new_path(path), True)

@@ -20,6 +20,7 @@ class Rule(StrEnum):
     ISO_TIMESTAMP = "iso_timestamp"
     PACKED_TIMESTAMP = "packed_timestamp"
     PACKED_DIGITS = "packed_digits"
+    ISO_MICROS = "iso_micros"
 
 
 def cleansed(rule: Rule, value: str) -> str:
@@ -40,6 +41,8 @@ def cleansed(rule: Rule, value: str) -> str:
             return _unless_empty(f"substr({value}, 1, 8)")
         case Rule.ISO_TIMESTAMP:
             return _epoch_micros(Form.ISO_TIMESTAMP, value, times.iso_seconds(value))
+        case Rule.ISO_MICROS:
+            return _epoch_micros(Form.ISO_TIMESTAMP, value, times.iso_micros(value))
         case Rule.PACKED_TIMESTAMP:
             return _epoch_micros(Form.PACKED_TIMESTAMP, value, times.packed_seconds(value))
         case Rule.PACKED_DIGITS:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from enum import StrEnum
 from typing import NamedTuple
 
@@ -39,20 +40,20 @@ _PACKED = r"(?!0000)\d{8}(?:[01]\d|2[0-3])[0-5]\d[0-5]\d"
 
 
 class Form(StrEnum):
-    """What a field's non-empty values look like."""
+    """What a field's non-empty values look like. Common forms come first, since they are tried in order."""
 
-    ISO_TIMESTAMP = "iso_timestamp"
-    PACKED_TIMESTAMP = "packed_timestamp"
+    TEXT = "text"
+    DECIMAL = "decimal"
+    DIGITS = "digits"
     DATE = "date"
-    TIME = "time"
     INTEGER = "integer"
-    DECIMAL = "decimal"
+    ANY = "any"
+    PACKED_TIMESTAMP = "packed_timestamp"
+    ISO_TIMESTAMP = "iso_timestamp"
+    TIME = "time"
     FLOAT = "float"
-    TEXT = "text"
-    DIGITS = "digits"
     UNIT = "unit"
     UNIT_DIGITS = "unit_digits"
-    ANY = "any"
 
 
 class Limits(NamedTuple):
@@ -63,14 +64,9 @@ class Limits(NamedTuple):
     scale: int | str = 0
 
 
-def is_null_token(value: str) -> str:
-    """Whether a value is one of `NULL_TOKENS`."""
-    return sql.one_of(value, NULL_TOKENS)
-
-
-def without_null_tokens(values: str) -> str:
+def without_null_tokens(values: str, tokens: Sequence[str] = NULL_TOKENS) -> str:
     """An array of values with the null tokens emptied."""
-    return f"transform({values}, token -> IF({is_null_token('token')}, '', token))"
+    return f"transform({values}, token -> IF({sql.one_of('token', tokens)}, '', token))" if tokens else values
 
 
 def is_placeholder(form: Form, value: str) -> str:

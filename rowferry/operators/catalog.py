@@ -72,7 +72,7 @@ _FORM = f"""CASE
     ELSE '{Form.ANY}' END"""
 _RULE = f"""CASE
     WHEN NOT cleanse OR c.kind = 'Z' THEN '{Rule.KEEP}'
-    WHEN c.domain = '{ISO_TIMESTAMP_DOMAIN}' THEN '{Rule.ISO_TIMESTAMP}'
+    WHEN c.domain = '{ISO_TIMESTAMP_DOMAIN}' THEN IF(keep_fractions, '{Rule.ISO_MICROS}', '{Rule.ISO_TIMESTAMP}')
     WHEN c.domain = '{UNIT_DOMAIN}' THEN '{Rule.UNIT}'
     WHEN {_PACKED} THEN IF(mode = '{Mode.PASSTHROUGH}', '{Rule.PACKED_DIGITS}', '{Rule.PACKED_TIMESTAMP}')
     WHEN c.domain = '{DATE_DOMAIN}' THEN '{Rule.DATE}'
@@ -82,7 +82,7 @@ _RULE = f"""CASE
         THEN '{Rule.STRIP_ZEROS}'
     ELSE '{Rule.KEEP}' END"""
 # Kind Z, epoch microseconds, is what cleansing makes of a timestamp.
-_OUT_KIND = f"IF({sql.one_of('rule', [Rule.ISO_TIMESTAMP, Rule.PACKED_TIMESTAMP])}, 'Z', c.kind)"
+_OUT_KIND = f"IF({sql.one_of('rule', [Rule.ISO_TIMESTAMP, Rule.ISO_MICROS, Rule.PACKED_TIMESTAMP])}, 'Z', c.kind)"
 _DATA_TYPE = f"""CASE
     WHEN {_OUT_KIND} = 'Z' THEN 'timestamp'
     WHEN c.domain = '{ISO_TIMESTAMP_DOMAIN}' THEN 'string'
@@ -123,8 +123,10 @@ def spelled_layouts(messages: DataFrame) -> DataFrame:
 
     Messages are reduced to their spellings within each task, so each is shuffled and parsed once.
     """
-    spelled = messages.groupBy("feed_id", envelope.spelling().alias("attributes"))
-    return envelope.read_layouts(spelled.agg(F.min("msg_seq").alias("first_seq"), F.max("msg_seq").alias("last_seq")))
+    # Inside a struct the long text skips Spark's first-level hash map, which hashes byte by byte.
+    spelled = messages.groupBy("feed_id", F.struct(envelope.spelling().alias("attributes")).alias("spelled"))
+    seen = spelled.agg(F.min("msg_seq").alias("first_seq"), F.max("msg_seq").alias("last_seq"))
+    return envelope.read_layouts(seen.select("feed_id", "spelled.attributes", "first_seq", "last_seq"))
 
 
 def unite_layouts(sightings: DataFrame, *further: Column) -> DataFrame:

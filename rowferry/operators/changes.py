@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
-from rowferry.functions import cleansing
+from rowferry.functions import cleansing, sql
 from rowferry.operators.skew import key_hash
 
 POSITION = ("msg_seq", "row_pos")
@@ -33,21 +33,28 @@ def by_key(rows: DataFrame, keys: Sequence[str], *further: str) -> GroupedData:
 
 
 def latest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = POSITION, **totals: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = POSITION, count_as: str | None = None
 ) -> DataFrame:
-    """The last row of every key, with any further aggregates over the key's rows.
+    """The last row of every key, and on request the number of the key's rows.
 
     Each task reduces its own rows before the shuffle, so a hot key sends one row per task.
     """
-    rest = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*rest), F.struct(*order)).alias("_winner")
-    reduced = by_key(rows, keys).agg(winner, *(total.alias(name) for name, total in totals.items()))
-    return reduced.select(*keys, "_winner.*", *totals).select(*rows.columns, *totals)
+    packed = rows.select(*keys, _other_columns(rows, keys), F.struct(*order).alias("_order"))
+    winner = F.max_by("_row", "_order").alias("_row")
+    reduced = by_key(packed, keys).agg(winner, F.count("*").alias("_count"))
+    counted = [F.col("_count").alias(count_as)] if count_as else []
+    return reduced.select(*keys, "_row.*", "_count").select(*rows.columns, *counted)
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
-    """Each position once."""
-    return changes.dropDuplicates(list(POSITION))
+    """Each position once. Project first: every remaining column is shuffled."""
+    packed = changes.select(*POSITION, _other_columns(changes, POSITION))
+    return packed.dropDuplicates(list(POSITION)).select(*POSITION, "_row.*").select(*changes.columns)
+
+
+def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """An aggregate copies one struct as a block of bytes, but separate columns one by one."""
+    return F.expr(f"struct({', '.join(sql.identifier(name) for name in rows.columns if name not in keys)}) AS _row")
 
 
 def flag_deletes(rows: DataFrame, operation: str = "iuuc_operation") -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rowferry.functions import csv, times
 from rowferry.operators import envelope
 from rowferry.operators.ordered import Spans
-from rowferry.operators.skew import lookup
-from rowferry.workspace import stage
+from rowferry.operators.skew import is_small, lookup
+from rowferry.workspace import Staged, stage
 
 SUCCESSFUL = "finished_at IS NOT NULL AND error_code IS NULL"
 
@@ -42,6 +42,16 @@ def overtaken(messages: DataFrame, by: Sequence[str]) -> DataFrame:
     return ahead.where("first_ahead.received_at < received_at").select(*timed.columns, "first_ahead")
 
 
+def picked_by(messages: DataFrame, picks: Staged) -> DataFrame:
+    """The messages whose `msg_seq` is among some picks, once each and with the picks' columns.
+
+    Few picks filter the scan, so no other body is shuffled. Many are joined after copies are removed.
+    """
+    if is_small(picks):
+        return envelope.distinct_messages(messages.join(F.broadcast(picks.rows), "msg_seq"))
+    return envelope.distinct_messages(messages).join(picks.rows, "msg_seq")
+
+
 def writable(messages: DataFrame) -> DataFrame:
     """The messages that the writer has something to send for: data with at least one record."""
     return envelope.data_messages(messages.where(csv.has_records("body")))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions import sql
+from rowferry.operators.skew import over_all_cores
 
 DATA = "data"
 MARKER = "marker"
@@ -46,8 +47,11 @@ _LAYOUT_ID = f"IF({_CLASS} = '{DATA}', xxhash64(size({_FIELDS}), {_FIELDS}, {_DI
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column. Spark would copy a plain one into every filter that mentions it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    """Add a costly column behind a one-row generator, which no filter is pushed through.
+
+    Spark would copy the expression of a plain column into every filter that mentions it.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.expr(f"explode(array({name}))"))
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -55,6 +59,14 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["msg_seq"])
 
 
+def ready_to_decode(messages: DataFrame, distinct: bool) -> DataFrame:
+    """Messages on enough tasks, each once if `distinct`.
+
+    A caller that reduces by key anyway passes `False`, and saves shuffling the bodies of a large log.
+    """
+    return distinct_messages(messages) if distinct else over_all_cores(messages)
+
+
 def spelling() -> Column:
     """A message's attributes with the batch index set to 0."""
     return F.regexp_replace("attributes", _BATCH_INDEX, '"message.batchIndex":0')

@@ -11,16 +11,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rowferry.functions import cleansing, sql
+from rowferry.functions import cleansing, csv, forms, sql
 from rowferry.functions.cleansing import Rule
-from rowferry.functions.forms import Form, Limits
+from rowferry.functions.forms import NULL_TOKENS, Form, Limits
 from rowferry.operators import catalog
 from rowferry.operators.catalog import INSERT_TS, OPERATION
 from rowferry.options import Options
 
 # Columns that travel or are stored beside a feed's own, which no field may be named like.
 _RESERVED = re.compile(
-    r"msg_seq|row_pos|run_id|received_at|batch_index|_deleted|_version|_winner|_key_\w+", re.IGNORECASE
+    r"msg_seq|row_pos|_(deleted|change_type|version|origin|run_id|batch_index|row|order|count|key_\w+)", re.IGNORECASE
 )
 
 # The columns of `catalog.with_plan` that `Layout.from_row` reads.
@@ -65,16 +65,16 @@ class Layout:
     layout_id: int
     fields: tuple[Field, ...]
     merges: bool
-    reads_null_tokens: bool
+    null_tokens: tuple[str, ...]
     insert_timestamp: bool
     spellings: tuple[int, ...] = ()
 
     @classmethod
-    def from_row(cls, row: Row) -> Layout:
+    def from_row(cls, row: Row, null_tokens: Sequence[str] = NULL_TOKENS) -> Layout:
         """Read one row of `catalog.with_plan`."""
         fields = tuple(Field(**field.asDict()) for field in row.plan)
-        spellings = tuple(row.spellings)
-        return cls(row.layout_id, fields, row.merges, row.reads_null_tokens, row.insert_timestamp, spellings)
+        tokens = tuple(null_tokens) if row.reads_null_tokens else ()
+        return cls(row.layout_id, fields, row.merges, tokens, row.insert_timestamp, tuple(row.spellings))
 
     @cached_property
     def names(self) -> list[str]:
@@ -129,9 +129,13 @@ class Layout:
         """Where the field with that source name stands, from 0."""
         return [field.name for field in self.fields].index(name)
 
-    def texts(self, values: str = "values") -> list[str]:
-        """The written text of every field, from the array of a sound record's raw values."""
-        return [field.text(f"get({values}, {place})") for place, field in enumerate(self.fields)]
+    def values(self) -> str:
+        """The values of a raw `record`."""
+        return forms.without_null_tokens(csv.values("record"), self.null_tokens)
+
+    def texts(self) -> list[str]:
+        """The written text of every field, from a sound record's `values`."""
+        return [field.text(f"get(values, {place})") for place, field in enumerate(self.fields)]
 
     def is_delete(self, texts: Sequence[str]) -> str:
         """Whether a record's operation is a delete; never, if the feed has no operation."""
@@ -168,4 +172,4 @@ def base_layout(messages: DataFrame, options: Options, preferred_id: int | None
         raise LayoutError("The feed has no data message to take a layout from")
     if not first.usable:
         raise LayoutError(f"The layout of message {first.first_seq} is not usable; see validate_layouts")
-    return Layout.from_row(first)
+    return Layout.from_row(first, options.null_tokens)

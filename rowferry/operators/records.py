@@ -30,7 +30,7 @@ def explode_records(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("*", f"posexplode({csv.records('body')}) AS (row_pos, record)").drop("body")
 
 
-def explode_values(messages: DataFrame, accepted: str, reads_null_tokens: str = "false") -> DataFrame:
+def explode_values(messages: DataFrame, accepted: str, values: str) -> DataFrame:
     """One row per record of identified messages, with its `values` where the layout is `accepted`.
 
     A message without records keeps one row with a null `record`. For a broken one, `message` holds
@@ -40,14 +40,7 @@ def explode_values(messages: DataFrame, accepted: str, reads_null_tokens: str =
     records = kept.selectExpr(
         "*", f"posexplode_outer(IF({IS_DATA}, {csv.records('body')}, NULL)) AS (row_pos, record)"
     )
-    return with_values(records.drop("attributes", "body"), accepted, reads_null_tokens)
-
-
-def with_values(records: DataFrame, accepted: str = "true", reads_null_tokens: str = "false") -> DataFrame:
-    """Split raw records into their unquoted `values`."""
-    raw = csv.values("record")
-    values = f"CASE WHEN {accepted} THEN IF({reads_null_tokens}, {forms.without_null_tokens(raw)}, {raw}) END"
-    return computed_once(records, "values", F.expr(values))
+    return computed_once(records.drop("attributes", "body"), "values", F.expr(f"IF({accepted}, {values}, NULL)"))
 
 
 def with_verdict(records: DataFrame, field_count: str, misfits: str) -> DataFrame:
@@ -69,17 +62,13 @@ def with_verdict(records: DataFrame, field_count: str, misfits: str) -> DataFram
 
 
 def decode(messages: DataFrame, layout: Layout, distinct: bool = True) -> DataFrame:
-    """`explode_values` for a feed that accepts one layout.
-
-    A caller that reduces by key anyway passes `distinct=False` and saves shuffling the bodies.
-    """
-    identified = envelope.identify(messages, layout.known)
-    return decode_identified(envelope.distinct_messages(identified) if distinct else identified, layout)
+    """`explode_values` for a feed that accepts one layout."""
+    return decode_identified(envelope.ready_to_decode(envelope.identify(messages, layout.known), distinct), layout)
 
 
 def decode_identified(messages: DataFrame, layout: Layout) -> DataFrame:
     """`decode` for messages that have been through `envelope.identify`."""
-    return explode_values(messages, f"layout_id = {layout.layout_id}L", str(layout.reads_null_tokens))
+    return explode_values(messages, f"layout_id = {layout.layout_id}L", layout.values())
 
 
 def check(records: DataFrame, layout: Layout) -> DataFrame:

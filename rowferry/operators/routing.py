@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions import cleansing, forms
+from rowferry.functions import cleansing, csv, forms
 from rowferry.operators import catalog, envelope, records
 from rowferry.operators.catalog import OPERATION
 from rowferry.operators.skew import lookup
@@ -24,6 +24,7 @@ MAX_LISTED_FEEDS = 10_000
 USABLE_BASE = "usable AND layout_no = 1"
 IS_COMPLETE = "array_size(values) = array_size(plan)"
 
+_VALUES = f"IF(reads_null_tokens, {forms.without_null_tokens(csv.values('record'))}, {csv.values('record')})"
 _CLEANSED = cleansing.cleansed_field("value", "field")
 
 # Over a judged record: its values after cleansing, and as the writer sends them.
@@ -94,11 +95,9 @@ class Router:
 
     def decode(self, messages: DataFrame, carry: Sequence[str] = (), distinct: bool = True) -> DataFrame:
         """One row per record, with its `values` and its layout's `plan` and `carry` columns."""
-        identified = self.identify(messages)
-        if distinct:
-            identified = envelope.distinct_messages(identified)
+        identified = envelope.ready_to_decode(self.identify(messages), distinct)
         planned = self.attach(identified, ["accepted", "reads_null_tokens", "plan", *carry])
-        return records.explode_values(planned, "accepted", "reads_null_tokens")
+        return records.explode_values(planned, "accepted", _VALUES)
 
     def judge(self, messages: DataFrame, carry: Sequence[str] = (), distinct: bool = True) -> DataFrame:
         """`decode`, with every record either sound or rejected for a reason."""

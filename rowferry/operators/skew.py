@@ -44,6 +44,12 @@ def is_small(table: Staged) -> bool:
     return table.size <= BROADCAST_BYTES
 
 
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows that come from fewer files than there are cores. Larger inputs stay where they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
 def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A join in which null equals null. The key columns are those of `rows`."""
     renamed = {key: f"_other_{key}" for key in keys}

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rowferry.functions import sql
+from rowferry.functions.forms import NULL_TOKENS
 
 
 class Mode(StrEnum):
@@ -33,6 +33,9 @@ class Options:
         alpha_fields: Source names of further zero-padded identifiers.
         insert_timestamp: Add the processing time as a last column, `INSERT_TS`.
         cleanse: Whether the cleansing stage runs at all. Without it values are only typed.
+        keep_fractions: Keep the microseconds of ISO timestamps instead of cutting them to seconds.
+        null_tokens: What `OPTIMIZE_WITH_NULLS` reads as missing. The default includes `NA`, which may
+            well be a real code.
     """
 
     mode: Mode = Mode.PASSTHROUGH
@@ -40,6 +43,8 @@ class Options:
     alpha_fields: tuple[str, ...] = ()
     insert_timestamp: bool = False
     cleanse: bool = True
+    keep_fractions: bool = False
+    null_tokens: tuple[str, ...] = NULL_TOKENS
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add these options to every row, as the columns that `feed_options` has."""
@@ -51,6 +56,7 @@ class Options:
             f"CAST(array({listed}) AS array<string>) AS alpha_fields",
             f"{self.insert_timestamp} AS insert_timestamp",
             f"{self.cleanse} AS cleanse",
+            f"{self.keep_fractions} AS keep_fractions",
         )
 
 
@@ -60,16 +66,14 @@ def feed_options(settings: DataFrame) -> DataFrame:
     An unknown mode means `Passthrough`. Listed field names are neither trimmed nor case-folded;
     the job `check_alpha_settings` shows the ones that therefore match nothing.
     """
-    mode = F.col("optimize_mode")
-    return settings.select(
+    return settings.selectExpr(
         "feed_id",
         "target_dataset",
         "target_table",
-        F.when(mode.isin([known.value for known in Mode]), mode)
-        .otherwise(Mode.PASSTHROUGH.value)
-        .alias("mode"),
+        f"IF({sql.one_of('optimize_mode', Mode)}, optimize_mode, '{Mode.PASSTHROUGH}') AS mode",
         "alpha_conversion",
-        F.expr("array_remove(split(coalesce(alpha_conversion_fields, ''), ','), '') AS alpha_fields"),
+        "array_remove(split(coalesce(alpha_conversion_fields, ''), ','), '') AS alpha_fields",
         "insert_timestamp",
-        F.lit(True).alias("cleanse"),
+        "true AS cleanse",
+        "false AS keep_fractions",
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions import times
 from rowferry.operators import history
-from rowferry.operators.changes import DELETED, POSITION
+from rowferry.operators.changes import DELETED, POSITION, STORED, by_key, with_stored
 from rowferry.plans.stock import stored_and_changes
 from rowferry.sinks.table import MAX_STALENESS_MINUTES, Table
 from rowferry.sources.datasets import STOCK_KEY, STOCK_VALUES
@@ -100,3 +100,20 @@ def stock_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
             "negative_rows",
         )
     )
+
+
+def arrival_order_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stock keys that a writer applying changes as they arrive leaves wrong.
+
+    Where an older change arrives last, such a target has `lost` the row, `restored` a deleted one, or
+    holds `outdated` values. These are the rows to repair when moving away from such a writer.
+    """
+    image = F.when(~F.col(DELETED), F.struct(*STOCK_VALUES))
+    by_arrival = F.struct(~F.col(STORED), F.when(~F.col(STORED), F.col("insert_ts")), *POSITION)
+    error = "CASE WHEN held IS NULL THEN 'lost' WHEN due IS NULL THEN 'restored' ELSE 'outdated' END AS error"
+    return (
+        by_key(with_stored(*stored_and_changes(spark, data_dir)), STOCK_KEY)
+        .agg(F.max_by(image, F.struct(*POSITION, STORED)).alias("due"), F.max_by(image, by_arrival).alias("held"))
+        .where("NOT due <=> held")
+        .selectExpr(*STOCK_KEY, error, "due.stock_value AS due_value", "held.stock_value AS held_value")
+    )

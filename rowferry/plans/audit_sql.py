@@ -63,3 +63,15 @@ DAILY_BALANCES = f"""{STOCK_STEPS}, daily AS (
 SELECT balance_day, warehouse, count(*) AS live_rows, coalesce(sum(stock_value), 0)::DECIMAL(25, 2) AS total_value,
     count(*) FILTER (quantity < 0) AS negative_rows
 FROM daily WHERE NOT deleted GROUP BY ALL"""
+
+ARRIVAL_ORDER_ERRORS = f"""{STOCK_STEPS}, held AS (
+    SELECT *, {_AS_ONE} FROM log
+    QUALIFY NOT deleted AND 1 = row_number() OVER (
+        PARTITION BY {KEY} ORDER BY if(is_stored, '-infinity', insert_ts) DESC, msg_seq DESC, row_pos DESC)
+)
+SELECT stock_key.*, error, due_value, held_value FROM (
+    SELECT stock_key, a.stock_value AS due_value, b.stock_value AS held_value,
+        CASE WHEN b.msg_seq IS NULL THEN 'lost' WHEN a.msg_seq IS NULL THEN 'restored'
+            WHEN coalesce({_DIFFERENCES}) IS NOT NULL THEN 'outdated' END AS error
+    FROM (SELECT *, {_AS_ONE} FROM ({table_with("true")})) a FULL JOIN held b USING (stock_key)
+) WHERE error IS NOT NULL"""

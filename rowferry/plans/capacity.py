@@ -15,7 +15,7 @@ from rowferry.operators import delivery
 from rowferry.operators.skew import lookup
 from rowferry.sinks.table import Table
 from rowferry.sources.datasets import log_and_responses, read_dataset
-from rowferry.workspace import new_folder, stage
+from rowferry.workspace import measure, new_folder, stage
 
 TRAINED_UNTIL = datetime(2024, 3, 25, tzinfo=UTC)
 WEEK_HOURS = 168
@@ -67,7 +67,7 @@ def fit_write_time(examples: DataFrame, path: str) -> Table:
 
 def predict_write_time(messages: DataFrame, model: Table) -> DataFrame:
     """Add `predicted_seconds` to rows with a `feed_id` and `body_bytes`. An empty model gives no rows."""
-    lines = stage(
+    lines = measure(
         model.read(),
         overhead=F.expr("coalesce(max(IF(feed_id IS NULL, overhead_seconds, NULL)), 0D)"),
         per_byte=F.expr("coalesce(max(seconds_per_byte), 0D)"),

@@ -20,26 +20,34 @@ from rowferry.workspace import cached, new_folder, run_concurrently
 
 
 def write_requests(
-    spark: SparkSession, source: Source, target: str, options: Options = Options(), max_bytes: int = MAX_REQUEST_BYTES
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    options: Options = Options(),
+    max_bytes: int = MAX_REQUEST_BYTES,
+    exact_decimals: bool = False,
 ) -> Table:
     """Turn a feed into the requests of a streaming write API: cleansed, tagged, encoded and packed.
 
     A request holds its protobuf rows in `payloads`. Each message's first also holds the `wire_schema`.
+    Decimals travel as 32-bit floats, good for seven digits, unless `exact_decimals` sends them as text.
     """
     messages = source.read(spark)
     layout = base_layout(messages, options)
+    fields = wire.fields_of_layout(layout, exact_decimals)
+    schema = F.when(F.col("request_no") == 0, wire.wire_schema(fields))
     with cached(records.slimmed(records.judge(messages, layout))) as judged:
-        schema = F.when(F.col("request_no") == 0, wire.wire_schema(wire.fields_of_layout(layout)))
-        requests = wire.pack_requests(wire.encode_records(judged, layout), max_bytes).withColumn("wire_schema", schema)
+        encoded = wire.encode(judged.where(records.IS_SOUND), fields, layout.is_delete(layout.texts()))
+        requests = wire.pack_requests(encoded, max_bytes).withColumn("wire_schema", schema)
         table = Table.create(spark, target, Definition(requests.dtypes))
         quarantine = quarantine_of(spark, target)
         run_concurrently(spark, [lambda: table.append_new(requests), lambda: set_aside(judged, quarantine)])
     return table
 
 
-def export_protobuf(changes: DataFrame, target: str) -> Table:
+def export_protobuf(changes: DataFrame, target: str, exact_decimals: bool = False) -> Table:
     """Write distinct typed changes as protobuf rows. The table's property `wire_schema` describes them."""
-    fields = wire.fields_of_columns(changes, changes.drop(*POSITION, DELETED).columns)
+    fields = wire.fields_of_columns(changes, changes.drop(*POSITION, DELETED).columns, exact_decimals)
     schema = changes.sparkSession.sql("VALUES (0)").select(wire.wire_schema(fields)).first()[0]
     encoded = wire.encode(distinct_changes(changes), fields)
     return Table.save(encoded.selectExpr("*", "octet_length(payload) AS payload_bytes"), target, wire_schema=schema)

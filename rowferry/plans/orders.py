@@ -53,7 +53,8 @@ def type_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def resync_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the order table from a second full load and the changes sent since it began."""
     source, reload = dataset(data_dir, "order_messages"), dataset(data_dir, "order_reload_messages")
-    return lower_cased(replication.resync(spark, source, reload, new_folder(spark, "orders"), ORDER_OPTIONS))
+    rows = replication.resync(spark, source, reload, new_folder(spark, "orders"), ORDER_OPTIONS)
+    return lower_cased(rows).withColumnRenamed("_origin", "origin")
 
 
 def replay_repaired_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.functions import forms, times
+from rowferry.functions import forms, sql, times
 from rowferry.functions.cleansing import Rule
 from rowferry.operators import records
 from rowferry.operators.changes import POSITION
@@ -46,7 +46,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "value_count": "true",
         "empty_count": "value = ''",
         "placeholder_count": forms.is_field_placeholder("value", "field"),
-        "null_token_count": forms.is_null_token("value"),
+        "null_token_count": sql.one_of("value", forms.NULL_TOKENS),
         "malformed_count": f"NOT {forms.fits_field('value', 'field')}",
     }
     profile = (

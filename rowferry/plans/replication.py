@@ -83,20 +83,20 @@ def resync(spark: SparkSession, source: Source, reload: Source, target: str, opt
     """Replace a drifted replica, in one step, by a new full load plus the changes since it began.
 
     A change outranks the load even at a lower position, because the load may have read the row before
-    the change and sent it after. Returns the table's rows with their `origin`. Replication then goes on
+    the change and sent it after. Returns the table's rows with their `_origin`. Replication then goes on
     from the start of the load; older messages would bring back the rows that the load has removed.
     """
     loaded = reload.read(spark)
     recent = source.read(spark).where(F.col("msg_seq") >= load_start(loaded))
     replica = Replica.prepare(loaded, target, options)
     layout = replica.layout
-    table = Table(spark, replica.table.folder, replica.table.definition.with_columns(("origin", "string")))
+    table = Table(spark, replica.table.folder, replica.table.definition.with_columns(("_origin", "string")))
     with (
         records.changes_and_rejects(records.judge(loaded, layout, distinct=False), layout) as (rows, load_rejects),
         records.changes_and_rejects(records.judge(recent, layout, distinct=False), layout) as (changes, rejects),
     ):
-        both = rows.withColumn("origin", F.lit("reload")).unionByName(changes.withColumn("origin", F.lit("change")))
-        winners = latest(both, layout.merge_key, [F.col("origin") == "change", *POSITION])
+        both = rows.withColumn("_origin", F.lit("reload")).union(changes.withColumn("_origin", F.lit("change")))
+        winners = latest(both, layout.merge_key, [F.col("_origin") == "change", *POSITION])
         writes = [
             lambda: table.replace(table.cluster(winners)),
             lambda: set_aside(rejects, replica.quarantine),
@@ -120,10 +120,8 @@ def replay_repaired(replica: Replica, repairs: Mapping[str, tuple[str, str]]) ->
         f"WHEN {layout.place(name)} THEN regexp_replace(value, {sql.text(pattern)}, {sql.text(replacement)})"
         for name, (pattern, replacement) in repairs.items()
     )
-    split = records.with_values(candidates, reads_null_tokens=str(layout.reads_null_tokens))
-    mended = envelope.computed_once(
-        split, "values", F.expr(f"transform(values, (value, place) -> CASE place {fixes} ELSE value END)")
-    )
+    values = F.expr(f"transform({layout.values()}, (value, place) -> CASE place {fixes} ELSE value END)")
+    mended = envelope.computed_once(candidates, "values", values)
     repaired = stage(records.typed_changes(records.check(mended, layout), layout))
     if repaired.size:
         table.merge(repaired.rows)

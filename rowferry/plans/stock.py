@@ -73,7 +73,7 @@ def write_clustered(rows: DataFrame, keys: Sequence[str], target: str, files: in
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the stock log to the last change of each key, tagged, with the number of its changes."""
     changes = distinct_changes(read_dataset(spark, data_dir, "stock_changes"))
-    last = change_log.tag_change_type(flag_deletes(latest(changes, STOCK_KEY, change_count=F.count("*"))))
+    last = change_log.tag_change_type(flag_deletes(latest(changes, STOCK_KEY, count_as="change_count")))
     return last.select(*changes.columns, change_log.CHANGE_TYPE, "change_count")
 
 

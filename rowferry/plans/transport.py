@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rowferry.functions import csv, times
 from rowferry.operators import delivery, envelope
 from rowferry.operators.envelope import BROKEN, IS_DATA, IS_MARKER
-from rowferry.operators.skew import lookup
 from rowferry.sinks.table import MAX_STALENESS_MINUTES
 from rowferry.sources.datasets import FEED_MESSAGES, Source, log_and_responses, read_dataset
 from rowferry.workspace import new_folder, stage
@@ -35,8 +34,7 @@ def collect_unwritten(messages: DataFrame, responses: DataFrame, replay: Source)
         F.max_by("error_code", F.struct("started_at", "response_id")).alias("last_error"),
     )
     pending = messages.select("msg_seq").distinct().join(attempts, "msg_seq", "left").where("written IS NOT TRUE")
-    candidates = lookup(messages, stage(pending), ["msg_seq"], ["msg_seq"], "inner")
-    unwritten = stage(delivery.writable(envelope.distinct_messages(candidates))).rows
+    unwritten = stage(delivery.writable(delivery.picked_by(messages, stage(pending)))).rows
     replay.land(unwritten.select(*messages.columns))
     outcome = "CASE WHEN attempts IS NULL THEN 'never_tried' WHEN last_error IS NULL THEN 'unanswered' ELSE 'failed' END"
     return unwritten.selectExpr(
@@ -113,3 +111,40 @@ def staleness_breaches(spark: SparkSession, data_dir: str, minutes: int = MAX_ST
             F.expr(f"max(lag) / {times.SECOND}D AS max_lag_seconds"),
         )
     )
+
+
+def duplicate_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find messages that were written more than once, and the rows that this sent in excess.
+
+    A retry after a lost answer does that. An append-only target then holds the rows twice, and a target
+    that goes by arrival may have had newer changes undone between the first write and the last.
+    """
+    messages, responses = log_and_responses(spark, data_dir)
+    successes = responses.where(delivery.SUCCESSFUL).groupBy("msg_seq")
+    writes = successes.agg(
+        F.count("*").alias("writes"), F.min("finished_at").alias("first_at"), F.max("finished_at").alias("last_at")
+    )
+    repeated = delivery.picked_by(messages, stage(writes.where("writes > 1")))
+    surplus = f"(writes - 1) * {csv.record_count('body')} AS surplus_rows"
+    return delivery.writable(repeated).selectExpr("msg_seq", "feed_id", "writes", surplus, "first_at", "last_at")
+
+
+def write_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per feed and error code how many messages it hit, and how many of those were still written.
+
+    That separates the errors that a retry cures from those that lose data.
+    """
+    messages, responses = log_and_responses(spark, data_dir)
+    failures = responses.where("error_code IS NOT NULL").groupBy("msg_seq", "error_code").count()
+    written = responses.where(delivery.SUCCESSFUL).select("msg_seq", F.lit(True).alias("written")).distinct()
+    return (
+        failures.join(messages.select("msg_seq", "feed_id").distinct(), "msg_seq")
+        .join(written, "msg_seq", "left")
+        .groupBy("feed_id", "error_code")
+        .agg(
+            F.sum("count").alias("attempts"),
+            F.count("*").alias("messages"),
+            F.count("written").alias("recovered"),
+            F.count_if(F.isnull("written")).alias("lost"),
+        )
+    )

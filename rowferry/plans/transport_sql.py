@@ -60,3 +60,18 @@ SELECT feed_id, received_at::DATE AS received_day, count(*) AS messages,
     count(*) FILTER (micros <= 900000000) AS on_time, count(*) FILTER (micros > 900000000) AS breached,
     count(*) - count(micros) AS unwritten, max(micros) / 1e6 AS max_lag_seconds
 FROM lags WHERE writable GROUP BY ALL"""
+
+DUPLICATE_WRITES = f"""{steps()}
+SELECT msg_seq, feed_id, count(*) AS writes, (count(*) - 1) * len(record_list) AS surplus_rows,
+    {utc("min(finished_at)")} AS first_at, {utc("max(finished_at)")} AS last_at
+FROM messages JOIN append_responses USING (msg_seq)
+WHERE message_class = 'data' AND record_list != [] AND finished_at IS NOT NULL AND error_code IS NULL
+GROUP BY msg_seq, feed_id, record_list HAVING count(*) > 1"""
+
+WRITE_ERRORS = """
+SELECT feed_id, error_code, count(*) AS attempts, count(DISTINCT msg_seq) AS messages,
+    count(DISTINCT msg_seq) FILTER (written) AS recovered, messages - recovered AS lost
+FROM (SELECT *, bool_or(finished_at IS NOT NULL AND error_code IS NULL) OVER (PARTITION BY msg_seq) AS written
+    FROM append_responses)
+JOIN (SELECT DISTINCT msg_seq, feed_id FROM feed_messages) USING (msg_seq)
+WHERE error_code IS NOT NULL GROUP BY feed_id, error_code"""

@@ -38,7 +38,7 @@ def define(layout: Layout) -> Definition:
         properties={
             "layout_id": layout.layout_id,
             "rules": {name: field.rule for name, field in named},
-            "reads_null_tokens": layout.reads_null_tokens,
+            "null_tokens": layout.null_tokens,
             "renamed": {name: field.target for name, field in named if name != field.target},
         },
     )

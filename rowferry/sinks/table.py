@@ -28,7 +28,7 @@ from rowferry.functions import sql
 from rowferry.operators.catalog import MAX_CLUSTER_COLUMNS
 from rowferry.operators.changes import DELETED, POSITION, latest, live
 from rowferry.operators.skew import is_small, lookup
-from rowferry.workspace import Staged, stage
+from rowferry.workspace import Staged, measure
 
 MAX_STALENESS_MINUTES = 15
 MAX_PARTS = 16
@@ -164,7 +164,7 @@ class Table:
         if len(parts) <= 1:
             return rows
         if self.folder.size(parts[0].name) > LARGE_PART_BYTES and self._is_mostly_first(parts):
-            touched = stage(self._scan(parts[1:]).select(*key).distinct())
+            touched = measure(self._scan(parts[1:]).select(*key))
             if is_small(touched):
                 untouched = lookup(self._scan(parts[:1]).select(*kept), touched, key, key, "left_anti")
                 return untouched.unionByName(self._reduce(lookup(rows, touched, key, key, "left_semi")))

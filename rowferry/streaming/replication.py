@@ -65,7 +65,7 @@ def append_stream(
     Spark's state store remembers each batch by run, index and a digest of its body, and each portion is
     appended under its number, so that one repeated after a crash is not appended again.
     """
-    carried = {"run_id": "bigint", "batch_index": "bigint"}
+    carried = {"_run_id": "bigint", "_batch_index": "bigint"}
     replica = Replica.prepare(source.read(spark), target, options, list(carried.items()))
     layout = replica.layout
     if layout.merges:
@@ -75,6 +75,7 @@ def append_stream(
         concat_ws(':', run_id, batch_index, layout_id, sha2(body, 256)),
         string(msg_seq)) AS batch"""
     identified = envelope.identify(source.stream(spark), layout.known)
+    batches = identified.selectExpr("*", batch, "run_id AS _run_id", "batch_index AS _batch_index")
 
     def append(messages: DataFrame, portion: int) -> None:
         judged = records.check(records.decode_identified(messages, layout), layout)
@@ -83,7 +84,7 @@ def append_stream(
             run_concurrently(spark, [write, partial(set_aside, rejects, replica.quarantine)])
         replica.tidy()
 
-    return portions.start(identified.selectExpr("*", batch).dropDuplicates(["batch"]), target, append, every)
+    return portions.start(batches.dropDuplicates(["batch"]), target, append, every)
 
 
 def replicate_feeds_stream(tables: Warehouse, source: Source, every: str | None = None) -> StreamingQuery:
@@ -141,7 +142,8 @@ def append_scans_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_folder(spark, "scans")
     append_stream(spark, replay_dataset(spark, data_dir, "scan_messages"), target, SCAN_OPTIONS).awaitTermination()
     scans = lower_cased(Table.open(spark, target).read())
-    return scans.selectExpr("run_id", "batch_index", "row_pos", "* EXCEPT (run_id, batch_index, row_pos, msg_seq)")
+    fields = "* EXCEPT (_run_id, _batch_index, msg_seq, row_pos)"
+    return scans.selectExpr("_run_id AS run_id", "_batch_index AS batch_index", "row_pos", fields)
 
 
 def replicate_all_feeds_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ Spark's own streaming aggregates and joins cannot take a row back, which updates
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,57 +24,77 @@ from rowferry.sinks.table import Table
 from rowferry.sources.datasets import STOCK_KEY, Source, read_dataset
 from rowferry.sources.replay import replay_dataset
 from rowferry.streaming import portions
-from rowferry.workspace import Staged, new_folder, run_concurrently, stage
+from rowferry.workspace import Staged, measure, new_folder, run_concurrently, staged_briefly
 
 _BEFORE_FIRST_PORTION = -1
 
 
+@dataclass(frozen=True)
+class Totals:
+    """`live_rows` and some `sums`, each of a column, per group `by` of a table with the key `keys`."""
+
+    keys: Sequence[str]
+    by: Sequence[str]
+    sums: Mapping[str, str]
+
+    @property
+    def columns(self) -> list[str]:
+        """All that must be remembered of a row to take it back later."""
+        return list(dict.fromkeys([*POSITION, *self.keys, *self.by, *self.sums.values()]))
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The totals of live rows."""
+        return self._summed(rows.selectExpr("struct(*) AS row").selectExpr(f"inline(array({self._share('row', '+')}))"))
+
+    def updated(self, totals: DataFrame, known: DataFrame, incoming: DataFrame) -> DataFrame:
+        """The new totals of the groups that `incoming` changes touch, given their keys' `known` changes."""
+        both = known.select(*incoming.columns, F.lit(True).alias(STORED)).union(incoming.select("*", F.lit(False)))
+        measured = ", ".join(dict.fromkeys([*self.by, *self.sums.values()]))
+        row = f"struct(msg_seq, row_pos, {STORED}, {DELETED}, {measured})"
+        shares = f"""inline(array_compact(array(
+            IF(NOT old.{DELETED}, {self._share("old", "-")}, NULL),
+            IF(NOT new.{DELETED}, {self._share("new", "+")}, NULL))))"""
+        gains = (
+            by_key(both, self.keys)
+            .agg(F.expr(f"max(IF({STORED}, {row}, NULL)) AS old"), F.expr(f"max({row}) AS new"))
+            .where(f"NOT new.{STORED}")
+            .selectExpr(shares, "1L AS touched")
+        )
+        summed = self._summed(gains.unionByName(totals, allowMissingColumns=True), "touched").where("touched > 0")
+        return summed.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in totals.dtypes))
+
+    def _share(self, row: str, sign: str) -> str:
+        group = ", ".join(f"{row}.{name}" for name in self.by)
+        amounts = ", ".join(f"{sign}coalesce({row}.{column}, 0) AS {name}" for name, column in self.sums.items())
+        return f"struct({group}, {sign}1L AS live_rows, {amounts})"
+
+    def _summed(self, shares: DataFrame, *further: str) -> DataFrame:
+        figures = ["live_rows", *self.sums, *further]
+        return shares.groupBy(*self.by).agg(*(F.sum(name).alias(name) for name in figures))
+
+
+STOCK_TOTALS = Totals(STOCK_KEY, ("warehouse", "uom"), {"total_quantity": "quantity", "total_value": "stock_value"})
+
+
 def maintain_totals(
-    stored: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
-    by: Sequence[str],
-    sums: Mapping[str, str],
-    target: str,
-    every: str | None = None,
+    stored: DataFrame, changes: DataFrame, totals: Totals, target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `live_rows` and some `sums`, each of a column, per group of a changing table.
+    """Keep the totals of a changing table: each changed key's old row is taken out and its new one put in.
 
-    For each key that a portion changes, the old row is taken out of the totals and the new one put in.
     The totals are written before the rows they came from. A portion repeated after a crash in between
     computes totals that are ignored, because those of its first attempt have the same number.
     """
-    columns = list(dict.fromkeys([*POSITION, *keys, *by, *sums.values()]))
-    rows = start_table(stored.select(*columns), keys, f"{target}/_rows")
-
-    def share(row: str, sign: str) -> str:
-        amounts = (f"{sign}coalesce({row}.{column}, 0) AS {name}" for name, column in sums.items())
-        return f"struct({', '.join(f'{row}.{name}' for name in by)}, {sign}1L AS live_rows, {', '.join(amounts)})"
-
-    def summed(shares: DataFrame, *further: str) -> DataFrame:
-        return shares.groupBy(*by).agg(*(F.sum(name).alias(name) for name in ["live_rows", *sums, *further]))
-
-    opening = summed(rows.read().selectExpr("struct(*) AS row").selectExpr(f"inline(array({share('row', '+')}))"))
-    totals = portions.figures_table(opening, by, target)
-    if totals.is_new():
-        portions.update_figures(totals, opening, _BEFORE_FIRST_PORTION)
+    rows = start_table(stored.select(*totals.columns), totals.keys, f"{target}/_rows")
+    opening = totals.of(rows.read())
+    table = portions.figures_table(opening, totals.by, target)
+    if table.is_new():
+        portions.update_figures(table, opening, _BEFORE_FIRST_PORTION)
 
     def apply(portion: DataFrame, number: int) -> None:
-        incoming = stage(latest(portion.select(*columns, DELETED), keys))
-        known = lookup(rows.stored(), incoming.select(*keys), keys, POSITION, "left_semi").select(*columns, DELETED)
-        both = known.withColumn(STORED, F.lit(True)).union(incoming.rows.withColumn(STORED, F.lit(False)))
-        row = f"struct(msg_seq, row_pos, {STORED}, {DELETED}, {', '.join(dict.fromkeys([*by, *sums.values()]))})"
-        swaps = by_key(both, keys).agg(F.expr(f"max(IF({STORED}, {row}, NULL)) AS old"), F.expr(f"max({row}) AS new"))
-        gains = swaps.where(f"NOT new.{STORED}").selectExpr(
-            f"""inline(array_compact(array(
-                IF(NOT old.{DELETED}, {share("old", "-")}, NULL),
-                IF(NOT new.{DELETED}, {share("new", "+")}, NULL))))""",
-            "1L AS touched",
-        )
-        updated = summed(gains.unionByName(totals.read(), allowMissingColumns=True), "touched").where("touched > 0")
-        narrowed = updated.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in opening.dtypes))
-        portions.update_figures(totals, narrowed, number, gone="live_rows = 0")
-        rows.merge(incoming.rows, reduced=True)
+        with staged_briefly(latest(portion.select(*totals.columns, DELETED), totals.keys)) as incoming:
+            known = lookup(rows.stored(), incoming.select(*totals.keys), totals.keys, POSITION, "left_semi")
+            portions.update_figures(table, totals.updated(table.read(), known, incoming.rows), number, "live_rows = 0")
+            rows.merge(incoming.rows, reduced=True)
         rows.tidy()
 
     return portions.start(changes, target, apply, every)
@@ -99,9 +120,9 @@ def maintain_order_view(
         changed_orders, changed_items = map(lower_cased, run_concurrently(spark, feeds))
         # An item's superseded rows name the orders it has left, so compaction waits until the end.
         every_version = lower_cased(units.table.stored())
-        moved = lookup(every_version, stage(changed_items.select(*UNIT_KEY)), UNIT_KEY, POSITION, "left_semi")
-        touched = stage(changed_orders.select(*ORDER_KEY).union(moved.select(*ORDER_KEY)).distinct())
-        portions.update_figures(view, _view_rows(orders.table, units.table, touched), number, gone="gone")
+        moved = lookup(every_version, measure(changed_items.select(*UNIT_KEY)), UNIT_KEY, POSITION, "left_semi")
+        with staged_briefly(changed_orders.select(*ORDER_KEY).union(moved.select(*ORDER_KEY)).distinct()) as touched:
+            portions.update_figures(view, _view_rows(orders.table, units.table, touched), number, gone="gone")
         orders.tidy()
         units.tidy()
 
@@ -147,8 +168,7 @@ def stock_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_folder(spark, "stock_totals")
     stored = read_dataset(spark, data_dir, "stock_replica")
     changes = flag_deletes(replay_dataset(spark, data_dir, "stock_changes").stream(spark))
-    sums = {"total_quantity": "quantity", "total_value": "stock_value"}
-    maintain_totals(stored, changes, STOCK_KEY, ["warehouse", "uom"], sums, target).awaitTermination()
+    maintain_totals(stored, changes, STOCK_TOTALS, target).awaitTermination()
     return Table.open(spark, target).read()
 
 

@@ -15,6 +15,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.files import Folder
+
 CONCURRENT_WRITES = 8
 ROW_OVERHEAD_BYTES = 64
 
@@ -36,15 +38,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path below the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/rowferry/{purpose}-{uuid.uuid4().hex}"
+    return f"{_own_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _own_root(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/rowferry"
 
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows written to the shared folder, with what was measured while writing them.
+    """Rows that lie in files, so that they are cheap to read again, and whose size is known.
 
     Attributes:
-        rows: The rows, read back.
+        rows: The rows.
         size: Roughly the bytes they take in memory; file sizes understate that many times over.
         metrics: The further aggregates that were asked for.
     """
@@ -54,20 +60,38 @@ class Staged:
     metrics: dict[str, Any] = field(default_factory=dict)
 
     def select(self, *columns: str) -> Staged:
-        """Some expressions over the rows, for which their size remains a bound."""
+        """Some of the rows' columns, for which their size remains a bound."""
         return Staged(self.rows.selectExpr(*columns), self.size)
 
 
+def measure(rows: DataFrame, **metrics: Column) -> Staged:
+    """Measure rows that are read straight from files."""
+    measured = rows.agg(*_with_size(metrics)).first().asDict()
+    return Staged(rows, measured["size"], measured)
+
+
 def stage(rows: DataFrame, **metrics: Column) -> Staged:
-    """Compute rows once, cut their lineage and measure them, all in one pass."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "staged")
-    size = F.expr(f"coalesce(sum(octet_length(CAST(struct(*) AS string)) + {ROW_OVERHEAD_BYTES}), 0)")
+    """Compute rows once, cut their lineage and measure them, all in one write to the shared folder."""
+    return _write_measured(rows, new_folder(rows.sparkSession, "staged"), metrics)
+
+
+@contextmanager
+def staged_briefly(rows: DataFrame) -> Iterator[Staged]:
+    """`stage` for a stream, which would pile up a folder per portion: this one is removed after use."""
+    with Folder(rows.sparkSession, _own_root(rows.sparkSession)).temporary_child() as folder:
+        yield _write_measured(rows, f"{folder}/rows", {})
+
+
+def _write_measured(rows: DataFrame, path: str, metrics: dict[str, Column]) -> Staged:
     observation = Observation()
-    named = [metric.alias(name) for name, metric in (metrics | {"size": size}).items()]
-    rows.observe(observation, *named).write.parquet(path)
+    rows.observe(observation, *_with_size(metrics)).write.parquet(path)
     measured = observation.get
-    return Staged(spark.read.schema(rows.schema).parquet(path), measured["size"], measured)
+    return Staged(rows.sparkSession.read.schema(rows.schema).parquet(path), measured["size"], measured)
+
+
+def _with_size(metrics: dict[str, Column]) -> list[Column]:
+    size = F.expr(f"coalesce(sum(octet_length(CAST(struct(*) AS string)) + {ROW_OVERHEAD_BYTES}), 0) AS size")
+    return [size, *(metric.alias(name) for name, metric in metrics.items())]
 
 
 @contextmanager
