@@ -114,8 +114,8 @@ def replay_repaired(replica: Replica, repairs: Mapping[str, tuple[str, str]]) ->
     repaired changes, with `takes_effect` on those that are now the last of their key.
     """
     layout, table, quarantine = replica.layout, replica.table, replica.quarantine
-    held = quarantine.read()
-    candidates = held.where("reason = 'value'").select(*POSITION, "record", F.lit(envelope.DATA).alias("message_class"))
+    held = quarantine.read().where("reason = 'value'")
+    candidates = held.select(*POSITION, "record", F.lit(envelope.DATA).alias("message_class"))
     fixes = " ".join(
         f"WHEN {layout.place(name)} THEN regexp_replace(value, {sql.text(pattern)}, {sql.text(replacement)})"
         for name, (pattern, replacement) in repairs.items()
@@ -125,7 +125,8 @@ def replay_repaired(replica: Replica, repairs: Mapping[str, tuple[str, str]]) ->
     repaired = stage(records.typed_changes(records.check(mended, layout), layout))
     if repaired.size:
         table.merge(repaired.rows)
-        quarantine.replace(lookup(held, repaired.select(*POSITION), POSITION, POSITION, "left_anti"))
+        released = lookup(held, repaired.select(*POSITION), POSITION, POSITION, "left_semi")
+        quarantine.merge_reduced(released.withColumn(DELETED, F.lit(True)))
     winners = table.state_of(repaired.select(*layout.merge_key)).select(*POSITION, F.lit(True).alias("takes_effect"))
     changes = repaired.rows.select(*POSITION, *(name for name, _ in layout.columns))
     return changes.join(winners, list(POSITION), "left").fillna({"takes_effect": False})

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.operators import records
-from rowferry.operators.changes import distinct_changes
+from rowferry.operators.changes import DELETED, POSITION
 from rowferry.operators.layout import Layout, base_layout
 from rowferry.options import Options
 from rowferry.sinks.table import Definition, Table
@@ -45,14 +46,19 @@ def define(layout: Layout) -> Definition:
 
 
 def quarantine_of(spark: SparkSession, target: str, leading: Sequence[tuple[str, str]] = ()) -> Table:
-    """The table, inside a job's target folder, of its rejected records and broken messages."""
-    return Table.create(spark, f"{target}/_quarantine", Definition([*leading, *REJECT_COLUMNS]))
+    """The table, inside a job's target folder, of its rejected records and broken messages.
+
+    It is keyed by position, so it shows a reject once however often that comes. Deleting a row releases
+    the record for good.
+    """
+    definition = Definition([*leading, *REJECT_COLUMNS], merge_key=POSITION, order=[DELETED])
+    return Table.create(spark, f"{target}/_quarantine", definition)
 
 
 def set_aside(judged: DataFrame, quarantine: Table) -> None:
-    """Add the rejects among judged records to a quarantine, each once however often it comes."""
-    rejects = judged.where(records.IS_REJECTED).select(*(name for name, _ in quarantine.definition.columns))
-    quarantine.append_new(distinct_changes(rejects))
+    """Add the rejects among judged records to a quarantine."""
+    columns = (name for name, _ in quarantine.definition.columns)
+    quarantine.merge(judged.where(records.IS_REJECTED).selectExpr(*columns, f"false AS {DELETED}"))
 
 
 @dataclass(frozen=True)
@@ -79,23 +85,17 @@ class Replica:
         table = Table.create(spark, target, define(layout).with_columns(*further))
         return cls(layout, table, quarantine_of(spark, target))
 
-    def apply(self, messages: DataFrame, processed_at: datetime | None = None, bulk: bool = False) -> DataFrame | None:
+    def apply(self, messages: DataFrame, processed_at: datetime | None = None, bulk: bool = False) -> None:
         """Decode messages once, write their sound records and quarantine the rest.
 
-        Applying a message again changes nothing. Returns the changes that were merged, if the feed is
-        keyed.
+        Applying a message again changes nothing.
         """
+        write = partial(self.table.merge, bulk=bulk) if self.layout.merges else self.table.append_new
         judged = records.judge(messages, self.layout, distinct=not self.layout.merges)
         with records.changes_and_rejects(judged, self.layout, processed_at) as (changes, rejects):
-            tasks = [lambda: self._write(changes, bulk), lambda: set_aside(rejects, self.quarantine)]
-            return run_concurrently(messages.sparkSession, tasks)[0]
+            run_concurrently(judged.sparkSession, [lambda: write(changes), lambda: set_aside(rejects, self.quarantine)])
 
     def tidy(self) -> None:
         """Keep the number of files in check."""
         self.table.tidy()
         self.quarantine.tidy()
-
-    def _write(self, changes: DataFrame, bulk: bool) -> DataFrame | None:
-        if self.layout.merges:
-            return self.table.merge(changes, clustered=bulk)
-        return self.table.append_new(changes)

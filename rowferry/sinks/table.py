@@ -175,31 +175,36 @@ class Table:
         key = self.definition.merge_key
         return self._reduce(lookup(self.stored(), keys, key, key, "left_semi"))
 
-    def merge(self, changes: DataFrame, reduced: bool = False, clustered: bool = False) -> DataFrame:
-        """Apply upserts and deletes, at a cost that depends on them alone, and return them as stored.
+    def last_written(self) -> DataFrame:
+        """The rows of the newest part."""
+        return self._scan(self._parts()[-1:])
 
-        Args:
-            changes: Rows with the table's columns and the delete flag.
-            reduced: Whether they are known to have one row per key.
-            clustered: Whether to spend a shuffle on laying them out, as a bulk load should.
+    def merge(self, changes: DataFrame, bulk: bool = False) -> None:
+        """Apply upserts and deletes, at a cost that depends on them alone.
+
+        Each file is sorted by the clustering columns. A `bulk` load is also worth the further shuffle
+        that gives each file a range of its own.
         """
-        if not reduced:
-            changes = latest(changes, self.definition.merge_key, self.definition.order)
-        return self._write(self.cluster(changes) if clustered else changes)
+        last = latest(changes, self.definition.merge_key, self.definition.order)
+        self._write(self.cluster(last) if bulk else self._sorted(last))
+
+    def merge_reduced(self, changes: DataFrame) -> None:
+        """Apply changes that are known to have one row per key, without a shuffle."""
+        self._write(changes)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, unless rows with that label were added before."""
         if label is None or not any(part.label == label and self._is_whole(part) for part in self._listed()):
             self._write(rows, label=label)
 
-    def append_new(self, rows: DataFrame, by: str = "msg_seq") -> None:
-        """Add the rows whose `by` value the table lacks. Only that range of the table is read."""
+    def append_new(self, rows: DataFrame) -> None:
+        """Add the rows of the messages that the table lacks. Only that range of `msg_seq` is read."""
         if not self.is_new():
-            low, high = rows.agg(F.min(by), F.max(by)).first()
+            low, high = rows.selectExpr("min(msg_seq)", "max(msg_seq)").first()
             if low is None:
                 return
-            present = self.stored().where(F.col(by).between(low, high)).select(by).distinct()
-            rows = rows.join(present, by, "left_anti")
+            present = self.stored().where(f"msg_seq BETWEEN {low}L AND {high}L").select("msg_seq").distinct()
+            rows = rows.join(present, "msg_seq", "left_anti")
         self._write(rows)
 
     def replace(self, rows: DataFrame) -> None:
@@ -211,7 +216,7 @@ class Table:
         columns = self.definition.cluster_columns
         if not columns:
             return rows
-        return rows.repartitionByRange(files, *columns) if files else rows.repartitionByRange(*columns)
+        return self._sorted(rows.repartitionByRange(files, *columns) if files else rows.repartitionByRange(*columns))
 
     def compact(self) -> None:
         """Rewrite the table as one clustered part, which is read without any merging."""
@@ -261,12 +266,16 @@ class Table:
         """Of equal changes the one written first stays, so a replay alters nothing."""
         return latest(rows, self.definition.merge_key, [*self.definition.order, -F.col(_VERSION)])
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        columns = self.definition.cluster_columns
+        return rows.sortWithinPartitions(*columns) if columns else rows
+
     def _compact(self, parts: Sequence[_Part]) -> None:
         if parts:
             rows = self._reduce(self._scan(parts)) if self.definition.merge_key else self._scan(parts)
             self._write(self.cluster(rows), since=parts[0].first)
 
-    def _write(self, rows: DataFrame, since: int | None = None, label: str | None = None) -> DataFrame:
+    def _write(self, rows: DataFrame, since: int | None = None, label: str | None = None) -> None:
         version = max((part.last for part in self._listed()), default=0) + 1
         name = f"{since or version:010}-{version:010}-{uuid.uuid4().hex[:8]}" + (f"-{label}" if label else "")
         columns = [
@@ -276,8 +285,5 @@ class Table:
         rows = rows.selectExpr(*columns)
         if rows.dtypes != [tuple(column) for column in self._stored_columns()]:
             raise IncompatibleTable(f"{self.folder.path} cannot take rows with the columns {rows.dtypes}")
-        if self.definition.cluster_columns:
-            rows = rows.sortWithinPartitions(*self.definition.cluster_columns)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.option("maxRecordsPerFile", 0).parquet(self.folder.child(name))
-        return self._scan([_Part(since or version, version, label, name)])

@@ -36,7 +36,7 @@ def figures_table(rows: DataFrame, keys: Sequence[str], target: str) -> Table:
 
 def update_figures(table: Table, rows: DataFrame, portion: int, gone: str = "false") -> None:
     """Record one portion's new rows, one per key. What a repeated portion brings is ignored."""
-    table.merge(rows.selectExpr("*", f"{portion}L AS {PORTION}", f"{gone} AS {DELETED}"), reduced=True)
+    table.merge_reduced(rows.selectExpr("*", f"{portion}L AS {PORTION}", f"{gone} AS {DELETED}"))
     table.tidy()
 
 

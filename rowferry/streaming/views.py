@@ -94,7 +94,7 @@ def maintain_totals(
         with staged_briefly(latest(portion.select(*totals.columns, DELETED), totals.keys)) as incoming:
             known = lookup(rows.stored(), incoming.select(*totals.keys), totals.keys, POSITION, "left_semi")
             portions.update_figures(table, totals.updated(table.read(), known, incoming.rows), number, "live_rows = 0")
-            rows.merge(incoming.rows, reduced=True)
+            rows.merge_reduced(incoming.rows)
         rows.tidy()
 
     return portions.start(changes, target, apply, every)
@@ -116,8 +116,9 @@ def maintain_order_view(
     view = portions.figures_table(_view_rows(orders.table, units.table, nothing).drop("gone"), ORDER_KEY, target)
 
     def apply(messages: DataFrame, number: int) -> None:
-        feeds = [partial(orders.apply, messages.where("is_order")), partial(units.apply, messages.where("NOT is_order"))]
-        changed_orders, changed_items = map(lower_cased, run_concurrently(spark, feeds))
+        of_orders, of_units = messages.where("is_order"), messages.where("NOT is_order")
+        run_concurrently(spark, [partial(orders.apply, of_orders), partial(units.apply, of_units)])
+        changed_orders, changed_items = (lower_cased(replica.table.last_written()) for replica in (orders, units))
         # An item's superseded rows name the orders it has left, so compaction waits until the end.
         every_version = lower_cased(units.table.stored())
         moved = lookup(every_version, measure(changed_items.select(*UNIT_KEY)), UNIT_KEY, POSITION, "left_semi")

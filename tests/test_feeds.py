@@ -82,7 +82,7 @@ def test_a_feed_that_cannot_be_written_fails_the_job_after_the_others_are_done(s
         raise OSError("disk full")
 
     log, settings = inputs(spark, [message(1, "a,1,I"), message(2, "b,2", KEYLESS, feed_id=2)], map(setting, [1, 2]))
-    monkeypatch.setattr(Table, "merge", fail)
+    monkeypatch.setattr(Table, "merge_reduced", fail)
     with pytest.raises(OSError, match="disk full"):
         feeds.replicate_feeds(log, settings, str(tmp_path))
     assert Table.open(spark, str(tmp_path / "erp/t2")).read().count() == 1

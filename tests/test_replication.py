@@ -97,12 +97,13 @@ def test_a_feed_without_a_usable_layout_creates_nothing(spark, inbox, target, fi
     assert Table.find(spark, target) is None
 
 
-@pytest.mark.parametrize("write", ["merge", "append_new"])
-def test_a_failed_write_fails_the_job(spark, inbox, target, monkeypatch, write):
-    def fail(*_, **__):
-        raise OSError("disk full")
+@pytest.mark.parametrize("failing", ["target", "_quarantine"])
+def test_a_failed_write_fails_the_job(spark, inbox, target, monkeypatch, failing):
+    def merge(table, *_, **__):
+        if table.folder.path.endswith(failing):
+            raise OSError("disk full")
 
-    monkeypatch.setattr(Table, write, fail)
+    monkeypatch.setattr(Table, "merge", merge)
     with pytest.raises(OSError, match="disk full"):
         replicate(spark, inbox.deliver(message(1, "a,1,I\nbad")), target)
 
