@@ -57,17 +57,12 @@ def definition(columns: str) -> str:
         '}}\n')"""
 
 
-def varint(number: str) -> str:
-    """A 64-bit integer in groups of seven bits, lowest first. Negative ones take ten bytes."""
-    rest = f"shiftrightunsigned(bigint({number}), shift)"
-    group = _byte(f"IF({rest} BETWEEN 0 AND 127, {rest}, {rest} & 127 | 128)")
-    return f"""IF(
-        {number} >= 0 AND {number} < 128,
-        {_byte(number)},
-        aggregate(
-            sequence(0, length(bin({number})) - 1, 7),
-            X'',
-            (encoded, shift) -> concat(encoded, {group})))"""
+def varint(number: str, max_bytes: int = 10) -> str:
+    """A 64-bit integer in groups of seven bits, lowest first. Negative ones take all ten bytes."""
+    rests = [f"shiftrightunsigned(bigint({number}), {7 * place})" for place in range(max_bytes)]
+    first, *further = (_byte(f"IF({rest} & -128 = 0, {rest}, {rest} & 127 | 128)") for rest in rests)
+    tail = ", ".join(f"IF({rest} = 0, X'', {group})" for rest, group in zip(rests[1:], further))
+    return f"concat({first}, {tail})"
 
 
 def float32(number: str) -> str:
@@ -78,8 +73,8 @@ def float32(number: str) -> str:
     # falls just short of a whole number.
     bits = f"""IF({number} < 0, {1 << 31}L, 0L)
         + shiftleft({exponent} + 126, 23) + bigint({size} * pow(2, 23 - {exponent}))"""
-    ordered = ", ".join(_byte(f"shiftright(bits, {shift}) & 255") for shift in (0, 8, 16, 24))
-    return f"IF({number} IS NULL, NULL, transform(array({bits}), bits -> concat({ordered}))[0])"
+    swapped = " | ".join(f"shiftleft(shiftright(bits, {shift}) & 255, {24 - shift})" for shift in (0, 8, 16, 24))
+    return f"IF({number} IS NULL, NULL, unhex(lpad(hex(transform(array({bits}), bits -> {swapped})[0]), 8, '0')))"
 
 
 def _payload(value: str, wire: str) -> str:
@@ -87,7 +82,8 @@ def _payload(value: str, wire: str) -> str:
         return varint(value)
     if wire == "float":
         return float32(value)
-    return f"IF({value} != '', concat({varint(f'octet_length({value})')}, binary({value})), NULL)"
+    length = f"octet_length({value})"
+    return f"IF({value} != '', concat(IF({length} < 128, {_byte(length)}, {varint(length, 5)}), binary({value})), NULL)"
 
 
 def _tag(number: int, wire: str) -> str:

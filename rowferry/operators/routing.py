@@ -24,6 +24,9 @@ MAX_LISTED_FEEDS = 10_000
 USABLE_BASE = "usable AND layout_no = 1"
 IS_COMPLETE = "array_size(values) = array_size(plan)"
 
+# Every record carries a copy of its plan, so it holds only what reading a value needs.
+_SLIM_PLAN = """transform(plan, f -> struct(
+    f.name, f.is_key, f.kind, f.form, f.max_chars, f.precision, f.scale, f.rule)) AS plan"""
 _VALUES = f"IF(reads_null_tokens, {forms.without_null_tokens(csv.values('record'))}, {csv.values('record')})"
 _CLEANSED = cleansing.cleansed_field("value", "field")
 
@@ -96,7 +99,7 @@ class Router:
     def decode(self, messages: DataFrame, carry: Sequence[str] = (), distinct: bool = True) -> DataFrame:
         """One row per record, with its `values` and its layout's `plan` and `carry` columns."""
         identified = envelope.ready_to_decode(self.identify(messages), distinct)
-        planned = self.attach(identified, ["accepted", "reads_null_tokens", "plan", *carry])
+        planned = self.attach(identified, ["accepted", "reads_null_tokens", _SLIM_PLAN, *carry])
         return records.explode_values(planned, "accepted", _VALUES)
 
     def judge(self, messages: DataFrame, carry: Sequence[str] = (), distinct: bool = True) -> DataFrame:
