@@ -47,8 +47,3 @@ def utc_day(timestamp: str) -> str:
 def micros_between(start: str, end: str) -> str:
     """Microseconds from one time to another."""
     return f"(unix_micros({end}) - unix_micros({start}))"
-
-
-def seconds_between(start: str, end: str) -> str:
-    """Seconds from one time to another, with fraction."""
-    return f"({micros_between(start, end)} / {SECOND}D)"

@@ -162,7 +162,10 @@ def with_columns(layouts: DataFrame) -> DataFrame:
 
 
 def with_layout_no(layouts: DataFrame) -> DataFrame:
-    """Number each feed's layouts by first appearance. Number 1 is its *base layout*."""
+    """Number each feed's layouts by first appearance. Number 1 is its *base layout*.
+
+    The window holds a row per change of the source table's structure, not per message.
+    """
     by_appearance = Window.partitionBy("feed_id").orderBy("first_seq")
     return layouts.withColumn("layout_no", F.row_number().over(by_appearance))
 

@@ -18,6 +18,7 @@ from rowferry.operators.skew import lookup
 from rowferry.options import Options, feed_options
 from rowferry.workspace import stage
 
+# Limits on shortcuts, not on results: further spellings are parsed, and longer lists of feeds are joined.
 MAX_KNOWN_SPELLINGS = 2048
 MAX_LISTED_FEEDS = 10_000
 

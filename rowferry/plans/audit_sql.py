@@ -2,7 +2,9 @@
 
 from rowferry.plans.stock_sql import IS_LAST, KEY, STOCK_STEPS, VALUES, table_with
 
-_DIFFERENCES = ", ".join(f"CASE WHEN a.{name} IS DISTINCT FROM b.{name} THEN '{name}' END" for name in VALUES.split(", "))
+_DIFFERENCES = ", ".join(
+    f"CASE WHEN a.{name} IS DISTINCT FROM b.{name} THEN '{name}' END" for name in VALUES.split(", ")
+)
 _AS_ONE = f"struct_pack({KEY}) AS stock_key"
 
 STOCK_VERSIONS = f"""{STOCK_STEPS}

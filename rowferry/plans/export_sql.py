@@ -4,7 +4,7 @@ from rowferry.plans.messages_sql import packed
 from rowferry.plans.stock_sql import KEY, STOCK_STEPS, VALUES
 from rowferry.plans.units_sql import UNIT_STEPS
 
-_BARE = {"pieces": "pieces::VARCHAR", "moved_at": "epoch_us(moved_at)::VARCHAR", "insert_ts": "epoch_us(insert_ts)::VARCHAR"}
+_BARE = {"pieces": "pieces", "moved_at": "epoch_us(moved_at)", "insert_ts": "epoch_us(insert_ts)"}
 _CELLS = ", ',', ".join(
     _BARE.get(name, f"""'"' || replace({name}::VARCHAR, '"', '""') || '"'""")
     for name in f"{KEY}, {VALUES}, iuuc_operation, insert_ts".split(", ")

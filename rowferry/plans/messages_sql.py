@@ -169,7 +169,8 @@ WITH RECURSIVE numbered AS MATERIALIZED (
 ), placed AS (
     SELECT *, 0 AS batch_no, bytes AS filled FROM numbered WHERE place = 1
     UNION ALL
-    SELECT n.*, batch_no + (filled + n.bytes > n.max_bytes)::INT, n.bytes + if(filled + n.bytes > n.max_bytes, 0, filled)
+    SELECT n.*, batch_no + (filled + n.bytes > n.max_bytes)::INT,
+        n.bytes + if(filled + n.bytes > n.max_bytes, 0, filled)
     FROM placed p JOIN numbered n ON n.max_bytes = p.max_bytes AND n.msg_seq = p.msg_seq AND n.place = p.place + 1
 )
 SELECT * FROM placed"""

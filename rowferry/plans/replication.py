@@ -127,6 +127,7 @@ def replay_repaired(replica: Replica, repairs: Mapping[str, tuple[str, str]]) ->
         table.merge(repaired.rows)
         released = lookup(held, repaired.select(*POSITION), POSITION, POSITION, "left_semi")
         quarantine.merge_reduced(released.withColumn(DELETED, F.lit(True)))
-    winners = table.state_of(repaired.select(*layout.merge_key)).select(*POSITION, F.lit(True).alias("takes_effect"))
+    keys = stage(repaired.rows.select(*layout.merge_key).distinct())
+    winners = table.state_of(keys).select(*POSITION, F.lit(True).alias("takes_effect"))
     changes = repaired.rows.select(*POSITION, *(name for name, _ in layout.columns))
     return changes.join(winners, list(POSITION), "left").fillna({"takes_effect": False})

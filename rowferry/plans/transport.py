@@ -36,7 +36,7 @@ def collect_unwritten(messages: DataFrame, responses: DataFrame, replay: Source)
     pending = messages.select("msg_seq").distinct().join(attempts, "msg_seq", "left").where("written IS NOT TRUE")
     unwritten = stage(delivery.writable(delivery.picked_by(messages, stage(pending)))).rows
     replay.land(unwritten.select(*messages.columns))
-    outcome = "CASE WHEN attempts IS NULL THEN 'never_tried' WHEN last_error IS NULL THEN 'unanswered' ELSE 'failed' END"
+    outcome = "IF(attempts IS NULL, 'never_tried', IF(last_error IS NULL, 'unanswered', 'failed'))"
     return unwritten.selectExpr(
         "msg_seq",
         "feed_id",

@@ -153,27 +153,27 @@ class Table:
         """The rows of the files, with hidden columns, deletes and superseded changes."""
         return self._scan(self._parts())
 
-    def state(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """The last change of every key, deletes included, with all or only some further columns.
+    def state(self) -> DataFrame:
+        """The last change of every key, deletes included.
 
         While few keys have changed since a large first part was written, the others are not shuffled.
         """
         parts, key = self._parts(), self.definition.merge_key
-        kept = ["*"] if columns is None else [*key, *self.definition.order, *columns, DELETED, _VERSION]
-        rows = self._scan(parts).select(*kept)
+        rows = self._scan(parts)
         if len(parts) <= 1:
             return rows
         if self.folder.size(parts[0].name) > LARGE_PART_BYTES and self._is_mostly_first(parts):
             touched = measure(self._scan(parts[1:]).select(*key))
             if is_small(touched):
-                untouched = lookup(self._scan(parts[:1]).select(*kept), touched, key, key, "left_anti")
+                untouched = lookup(self._scan(parts[:1]), touched, key, key, "left_anti")
                 return untouched.unionByName(self._reduce(lookup(rows, touched, key, key, "left_semi")))
         return self._reduce(rows)
 
-    def state_of(self, keys: Staged) -> DataFrame:
-        """The last change of some keys. If they are few, no other row is shuffled."""
+    def state_of(self, keys: Staged, *columns: str) -> DataFrame:
+        """Some columns of the last change of some keys. If those are few, no other row is shuffled."""
         key = self.definition.merge_key
-        return self._reduce(lookup(self.stored(), keys, key, key, "left_semi"))
+        rows = self.stored().select(*key, *self.definition.order, *columns, DELETED, _VERSION)
+        return self._reduce(lookup(rows, Staged(keys.rows.toDF(*key), keys.size), key, key, "left_semi"))
 
     def last_written(self) -> DataFrame:
         """The rows of the newest part."""

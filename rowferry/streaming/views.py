@@ -112,18 +112,15 @@ def maintain_order_view(
         partial(Replica.prepare, unit_source.read(spark), f"{target}/_units", UNIT_OPTIONS),
     ]
     orders, units = run_concurrently(spark, preparations)
-    nothing = Staged(lower_cased(orders.table.stored()).select(*ORDER_KEY).limit(0), 0)
-    view = portions.figures_table(_view_rows(orders.table, units.table, nothing).drop("gone"), ORDER_KEY, target)
+    nothing = Staged(lower_cased(units.table.stored()).limit(0), 0)
+    no_rows = _view_rows(orders.table, units.table, nothing.select(*ORDER_KEY), nothing.select(*UNIT_KEY))
+    view = portions.figures_table(no_rows.drop("gone"), ORDER_KEY, target)
 
     def apply(messages: DataFrame, number: int) -> None:
         of_orders, of_units = messages.where("is_order"), messages.where("NOT is_order")
         run_concurrently(spark, [partial(orders.apply, of_orders), partial(units.apply, of_units)])
-        changed_orders, changed_items = (lower_cased(replica.table.last_written()) for replica in (orders, units))
-        # An item's superseded rows name the orders it has left, so compaction waits until the end.
-        every_version = lower_cased(units.table.stored())
-        moved = lookup(every_version, measure(changed_items.select(*UNIT_KEY)), UNIT_KEY, POSITION, "left_semi")
-        with staged_briefly(changed_orders.select(*ORDER_KEY).union(moved.select(*ORDER_KEY)).distinct()) as touched:
-            portions.update_figures(view, _view_rows(orders.table, units.table, touched), number, gone="gone")
+        _refresh_view(view, orders.table, units.table, number)
+        # An item's superseded rows name the orders it has left, so compaction must come last.
         orders.tidy()
         units.tidy()
 
@@ -132,12 +129,24 @@ def maintain_order_view(
     return portions.start(order_messages.union(unit_messages), target, apply, every)
 
 
-def _view_rows(orders: Table, units: Table, touched: Staged) -> DataFrame:
-    """The view's row for each touched order that has ever been seen; a deleted one is `gone`."""
+def _refresh_view(view: Table, orders: Table, units: Table, portion: int) -> None:
+    """Recompute the orders that were just changed, and those that a changed item is or has been in."""
+    items = lower_cased(units.stored())
+    changed_orders = lower_cased(orders.last_written()).select(*ORDER_KEY)
+    changed_items = measure(lower_cased(units.last_written()).select(*UNIT_KEY))
+    their_orders = lookup(items, changed_items, UNIT_KEY, POSITION, "left_semi").select(*ORDER_KEY)
+    with staged_briefly(changed_orders.union(their_orders).distinct()) as touched:
+        their_items = lookup(items.where("order_id IS NOT NULL"), touched, ORDER_KEY, POSITION, "left_semi")
+        with staged_briefly(their_items.select(*UNIT_KEY)) as candidates:
+            portions.update_figures(view, _view_rows(orders, units, touched, candidates), portion, gone="gone")
+
+
+def _view_rows(orders: Table, units: Table, touched: Staged, candidates: Staged) -> DataFrame:
+    """The view's row for each touched order, from the items that may be in it. A deleted order is `gone`."""
     heads = lookup(lower_cased(orders.stored()), touched, ORDER_KEY, POSITION, "left_semi").selectExpr(
         *ORDER_KEY, f"struct(msg_seq, row_pos, {DELETED}, status, _ns_amount) AS head"
     )
-    items = lower_cased(live(units.state(["ORDER_ID", "_NS_AMOUNT"]))).where("order_id IS NOT NULL")
+    items = lower_cased(live(units.state_of(candidates, "ORDER_ID", "_NS_AMOUNT"))).where("order_id IS NOT NULL")
     per_unit = (
         lookup(items, touched, ORDER_KEY, UNIT_KEY, "left_semi")
         .groupBy(*ORDER_KEY, "tu_num")

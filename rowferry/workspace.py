@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any
@@ -75,10 +75,15 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
     return _write_measured(rows, new_folder(rows.sparkSession, "staged"), metrics)
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder below the shared one that is removed after use, so that a stream leaves none behind."""
+    return Folder(spark, _own_root(spark)).temporary_child()
+
+
 @contextmanager
 def staged_briefly(rows: DataFrame) -> Iterator[Staged]:
-    """`stage` for a stream, which would pile up a folder per portion: this one is removed after use."""
-    with Folder(rows.sparkSession, _own_root(rows.sparkSession)).temporary_child() as folder:
+    """`stage`, in a `temporary_folder`."""
+    with temporary_folder(rows.sparkSession) as folder:
         yield _write_measured(rows, f"{folder}/rows", {})
 
 

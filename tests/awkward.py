@@ -52,8 +52,8 @@ SCANS = [
     Field("WEIGHT", "P", 13, 3),
     UNIT,
 ]
-TYPED_KEYS = [Field("/K/RATE", "P", 15, 2, key=True), Field("FROM", "D", key=True), Field("HUGE", "P", 40, 2), OPERATION]
-CLASHING_NAMES = [Field("id", key=True), Field("ID"), Field("MSG_SEQ", "I"), Field("A.B `${c}'"), Field("VALUES"), OPERATION]
+TYPED_KEYS = [AMOUNT._replace(key=True), Field("FROM", "D", key=True), Field("HUGE", "P", 40, 2), OPERATION]
+CLASHING_NAMES = [Field("id", key=True), Field("MSG_SEQ", "I"), *map(Field, ["ID", "A.B `${c}'", "VALUES"]), OPERATION]
 
 # Each feed's layouts, the first of which is its base layout.
 FEEDS = {
@@ -119,7 +119,7 @@ VALUES = {
     ),
     "F": (["1.5E+00", "-2e-3", "7", "1.7976931348623157e308", "1e-999"], ["1e309", "NaN", "Infinity", "1d", ".5"]),
     "N": (["000010", "10", "20", "000000"], ["1234567", "-1", "1 ", "null"]),
-    "g": (['5" pipe', '"', 'a,"b"', "x\r\ny\rz\n\n", "\\", "\\\"", " ", "NULL", " \x85", "é" * 300], ["#"]),
+    "g": (['5" pipe', '"', 'a,"b"', "x\r\ny\rz\n\n", "\\", "\\\"", " ", "NULL", "\u2028\x85", "é" * 300], ["#"]),
 }
 TEXTS = (["a", "A", " ", "0", ",", '"', "😀", "\n"], ["x" * 31, "NULL"])
 

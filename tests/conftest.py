@@ -32,7 +32,7 @@ def awkward_dir(tmp_path_factory):
     return awkward.write_datasets(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 

@@ -26,7 +26,8 @@ def test_without_training_examples_nothing_is_predicted(spark, sample_dir):
 
 def test_a_saved_model_serves_known_and_new_feeds_and_is_never_negative(spark, tmp_path):
     examples = spark.range(2000).selectExpr("id % 2 AS feed_id", "1000 + id div 2 AS body_bytes")
-    capacity.fit_write_time(examples.selectExpr("*", "1000 * body_bytes + 1e6 * feed_id - 8e5 AS micros"), str(tmp_path))
+    timed = examples.selectExpr("*", "1000 * body_bytes + 1e6 * feed_id - 8e5 AS micros")
+    capacity.fit_write_time(timed, str(tmp_path))
     asked = spark.sql("SELECT * FROM VALUES (0L, 0), (0L, 3000), (1L, 3000), (7L, 3000) AS t (feed_id, body_bytes)")
     predicted = rows_of(capacity.predict_write_time(asked, Table.open(spark, str(tmp_path))))
     assert [row[-1] for row in predicted] == pytest.approx([0, 2.2, 3.2, 2.7], abs=0.01)
@@ -69,7 +70,8 @@ def test_planted_anomalies_are_found_and_ordinary_hours_are_left_alone(spark, tm
                 messages.append(message(seq, "a", [], feed_id=feed_id, received_at=at))
                 responses.append({"response_id": seq, "msg_seq": seq, "started_at": at, "finished_at": done})
     messages += [message(-1, None, received_at=None), *[messages[0]] * 500]
-    scored = capacity.throughput_anomalies(spark, write_datasets(tmp_path, feed_messages=messages, append_responses=responses))
+    folder = write_datasets(tmp_path, feed_messages=messages, append_responses=responses)
+    scored = capacity.throughput_anomalies(spark, folder)
     flagged = rows_of(scored.where("finding IS NOT NULL").select("feed_id", "hour_start", "finding"))
     found = {(feed_id, (start - START) // timedelta(hours=1)): finding for feed_id, start, finding in flagged}
     assert found.items() >= planted.items()

@@ -59,7 +59,11 @@ CASES = {
         Options(),
         {"11:05:27.000": "11:05:27", "": None, "24:00:00": REJECT},
     ),
-    "listed fields lose leading zeros": (Field("F"), LISTED, {"000120": "120", "00A0": "A0", " 01": " 01", "000": None}),
+    "listed fields lose leading zeros": (
+        Field("F"),
+        LISTED,
+        {"000120": "120", "00A0": "A0", " 01": " 01", "000": None},
+    ),
     "unit numbers lose leading zeros by domain": (TU_NUM, Options(), {"0042": "42"}),
     "zero stripping can be switched off": (TU_NUM, Options(alpha_conversion=False, alpha_fields=("F",)), {"04": "04"}),
     "without cleansing no domain counts": (ISO, Options(cleanse=False), {"9999-99-99T": "9999-99-99T"}),

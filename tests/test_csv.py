@@ -13,7 +13,8 @@ from tests.support import plain, rows_of
 def decoded(spark, bodies):
     rows = spark.createDataFrame(pa.table({"no": range(len(bodies)), "body": pa.array(bodies, pa.string())}))
     values = f"transform({csv.records('body')}, record -> {csv.values('record')})"
-    return [row[1:] for row in rows_of(rows.selectExpr("no", values, csv.record_count("body"), csv.has_records("body")))]
+    found = rows.selectExpr("no", values, csv.record_count("body"), csv.has_records("body"))
+    return [row[1:] for row in rows_of(found)]
 
 
 def test_records_and_values_keep_every_character(spark):
@@ -24,7 +25,7 @@ def test_records_and_values_keep_every_character(spark):
         '5" pipe,a""b\n6" pipe': [['5" pipe', 'a""b'], ['6" pipe']],
         ',"\\", b ,': [["", "\\", " b ", ""]],
         "\n\n \n\r\n": [[" "]],
-        "a b\x85c": [["a b\x85c"]],
+        "a\u2028b\x85c": [["a\u2028b\x85c"]],
         "\r\n": [],
         "": [],
     }

@@ -28,7 +28,8 @@ def test_anything_but_one_whole_json_object_is_broken(spark):
     # The attributes are corrupted on purpose: cut off at every place, or with something added.
     whole = attributes(KEYED, 1)
     texts = [whole[:end] for end in range(len(whole))]
-    texts += [whole + "x", whole + "}", whole + whole, f"[{whole}]", whole.replace('"', "'"), whole.replace("},{", "}{")]
+    texts += [whole + "x", whole + "}", whole + whole, f"[{whole}]"]
+    texts += [whole.replace('"', "'"), whole.replace("},{", "}{")]
     for described in (envelope.classify(log_of(spark, texts)), envelope.identify(log_of(spark, texts), {})):
         assert rows_of(described.select("message_class", "batch_index").distinct()) == [("broken", None)]
 

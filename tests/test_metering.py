@@ -28,7 +28,13 @@ def test_halves_go_to_the_even_neighbour_at_any_size(spark):
 
 @pytest.mark.parametrize(
     "body, rows, size",
-    [("'a,b\\n\\nc'", 2, 6), ("array(1, 2, 3)", 3, 7), ("map('a', 1)", 1, 7), ("X'00FF'", 1, 2), ("string(NULL)", 0, 0)],
+    [
+        (r"'a,b\n\nc'", 2, 6),
+        ("array(1, 2, 3)", 3, 7),
+        ("map('a', 1)", 1, 7),
+        ("X'00FF'", 1, 2),
+        ("string(NULL)", 0, 0),
+    ],
 )
 def test_a_tap_counts_any_kind_of_body_and_changes_nothing(spark, body, rows, size):
     messages, observation = spark.range(1).selectExpr(f"{body} AS body"), Observation()
@@ -38,6 +44,7 @@ def test_a_tap_counts_any_kind_of_body_and_changes_nothing(spark, body, rows, si
 
 def test_a_tap_on_a_stream_reports_with_its_progress(spark, tmp_path):
     tapped = metering.tap(Inbox(tmp_path / "in").deliver(message(1, "a\nb")).stream(spark), "tap")
-    running = tapped.writeStream.trigger(availableNow=True).start(format="noop", checkpointLocation=str(tmp_path / "at"))
+    writer = tapped.writeStream.format("noop").trigger(availableNow=True)
+    running = writer.start(checkpointLocation=str(tmp_path / "at"))
     running.awaitTermination()
     assert tuple(running.lastProgress.observedMetrics["tap"]) == (1, 2, 3)

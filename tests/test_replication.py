@@ -60,7 +60,9 @@ def test_what_does_not_fit_is_quarantined_and_costs_nothing_else(spark, inbox, t
     ]
 
 
-@pytest.mark.parametrize("fields, body", [(KEYED, "a,1,I\nbad"), (KEYLESS, "a,1\na,1\nbad")], ids=["merged", "appended"])
+@pytest.mark.parametrize(
+    "fields, body", [(KEYED, "a,1,I\nbad"), (KEYLESS, "a,1\na,1\nbad")], ids=["merged", "appended"]
+)
 def test_a_second_run_changes_nothing_and_a_third_adds_what_is_new(spark, inbox, target, fields, body):
     def run(day):
         replica = replicate(spark, inbox.source, target, Options(insert_timestamp=True), START + timedelta(day))

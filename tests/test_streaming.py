@@ -101,7 +101,8 @@ def test_a_resent_batch_is_appended_once(spark, log, target, despite_crashes):
     unindexed = message(2, "b,2", KEYLESS)
     log.deliver(message(1, "a,1\na,1", KEYLESS, 0), unindexed)
     despite_crashes(lambda: replication.append_stream(spark, log.source, target))
-    log.deliver(message(3, "a,1\na,1", KEYLESS, 0), message(4, "c,3", KEYLESS, 0), unindexed, message(5, "b,2", KEYLESS))
+    resent, other_body = message(3, "a,1\na,1", KEYLESS, 0), message(4, "c,3", KEYLESS, 0)
+    log.deliver(resent, other_body, unindexed, message(5, "b,2", KEYLESS))
     despite_crashes(lambda: replication.append_stream(spark, log.source, target))
     assert read(spark, target, "K", "msg_seq") == [("a", 1), ("a", 1), ("b", 2), ("b", 5), ("c", 4)]
 

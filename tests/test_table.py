@@ -64,7 +64,7 @@ def test_a_creation_that_stopped_midway_is_repeated(spark, tmp_path):
 def test_a_failed_or_unfinished_write_is_never_seen(spark, table):
     table.merge(changes(spark, (1, "a", 1)))
     with pytest.raises(Exception, match="disk full"):
-        table.replace(changes(spark, (1, "b", 2)).repartition(2).withColumn("v", F.expr("string(raise_error('disk full'))")))
+        table.replace(changes(spark, (1, "b", 2)).withColumn("v", F.expr("string(raise_error('disk full'))")))
     table.merge(changes(spark, (1, "c", 3)))
     (Path(table.last_written().inputFiles()[0].removeprefix("file:")).parent / "_SUCCESS").unlink()
     assert content(table) == [(1, "a")]
