@@ -80,7 +80,7 @@ def is_delete(operation: str) -> str:
 
 def change_type(deleted: str) -> str:
     """The tag that tells a consumer what to do with a row."""
-    return f"IF({deleted}, 'DELETE', 'UPSERT')"
+    return f"CASE {deleted} WHEN true THEN 'DELETE' WHEN false THEN 'UPSERT' END"
 
 
 def _unless_empty(text: str) -> str:

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions import sql
-from rowferry.operators.skew import over_all_cores
 
 DATA = "data"
 MARKER = "marker"
@@ -59,14 +58,6 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["msg_seq"])
 
 
-def ready_to_decode(messages: DataFrame, distinct: bool) -> DataFrame:
-    """Messages on enough tasks, each once if `distinct`.
-
-    A caller that reduces by key anyway passes `False`, and saves shuffling the bodies of a large log.
-    """
-    return distinct_messages(messages) if distinct else over_all_cores(messages)
-
-
 def spelling() -> Column:
     """A message's attributes with the batch index set to 0."""
     return F.regexp_replace("attributes", _BATCH_INDEX, '"message.batchIndex":0')
@@ -117,6 +108,18 @@ def identify(messages: DataFrame, known: Mapping[int, int]) -> DataFrame:
     return slim.drop("_recognised", "_json")
 
 
+def ready_to_decode(messages: DataFrame, known: Mapping[int, int], distinct: bool) -> DataFrame:
+    """Identified messages, each once if `distinct`, on enough tasks to keep all cores busy.
+
+    A caller that reduces by key anyway passes `False`, and saves shuffling the bodies of a large log.
+    """
+    identified = identify(messages, known)
+    if distinct:
+        return distinct_messages(identified)
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return identified.repartition(cores) if messages.rdd.getNumPartitions() < cores else identified
+
+
 def read_layouts(spelled: DataFrame) -> DataFrame:
     """Keep the spellings that describe data, as `layout_id`, `fields` and `dictionary`.
 

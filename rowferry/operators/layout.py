@@ -76,6 +76,11 @@ class Layout:
         tokens = tuple(null_tokens) if row.reads_null_tokens else ()
         return cls(row.layout_id, fields, row.merges, tokens, row.insert_timestamp, tuple(row.spellings))
 
+    @classmethod
+    def from_dict(cls, saved: dict) -> Layout:
+        """Read what `dataclasses.asdict` made of a layout."""
+        return cls(**saved | {"fields": tuple(Field(**field) for field in saved["fields"])})
+
     @cached_property
     def names(self) -> list[str]:
         """The fields' column names: their target names, wherever a Spark table can hold those.
@@ -137,10 +142,10 @@ class Layout:
         """The written text of every field, from a sound record's `values`."""
         return [field.text(f"get(values, {place})") for place, field in enumerate(self.fields)]
 
-    def is_delete(self, texts: Sequence[str]) -> str:
-        """Whether a record's operation is a delete; never, if the feed has no operation."""
+    def is_delete(self, texts: Sequence[str], without_operation: str = "false") -> str:
+        """Whether a record's operation is a delete."""
         has_operation = any(field.name == OPERATION for field in self.fields)
-        return cleansing.is_delete(texts[self.place(OPERATION)]) if has_operation else "false"
+        return cleansing.is_delete(texts[self.place(OPERATION)]) if has_operation else without_operation
 
     def typed_columns(self, texts: Sequence[str], processed_at: datetime | None = None) -> list[str]:
         """The expressions for `columns` and the hidden key texts."""

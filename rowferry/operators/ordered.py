@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowferry.operators.skew import hot_key_hashes, is_hot, key_hash, slice_count
+from rowferry.operators.skew import hot_key_hashes, is_hot, key_hash, sketch, slice_count
 
 SPAN = "_span"
 _HASH = "_key_hash"
@@ -41,8 +41,8 @@ class Spans:
         """Find hot keys and quantiles with two sketches, in one pass over these columns alone."""
         slices = slice_count(rows.sparkSession)
         shares = ", ".join(f"{place}D / {slices}" for place in range(1, slices))
-        quantiles = F.percentile_approx(along, F.expr(f"array({shares})"), 4 * slices)
-        hot, cuts = rows.agg(hot_key_hashes(keys, slices), quantiles).first()
+        quantiles = F.percentile_approx(along, F.expr(f"array({shares})"), 2 * slices)
+        hot, cuts = sketch(rows, hot_key_hashes(keys, slices), quantiles).first()
         return cls(tuple(keys), along, tuple(hot or ()), tuple(sorted(set(cuts or ()))))
 
     def assign(self, rows: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def with_verdict(records: DataFrame, field_count: str, misfits: str) -> DataFram
 
 def decode(messages: DataFrame, layout: Layout, distinct: bool = True) -> DataFrame:
     """`explode_values` for a feed that accepts one layout."""
-    return decode_identified(envelope.ready_to_decode(envelope.identify(messages, layout.known), distinct), layout)
+    return decode_identified(envelope.ready_to_decode(messages, layout.known, distinct), layout)
 
 
 def decode_identified(messages: DataFrame, layout: Layout) -> DataFrame:

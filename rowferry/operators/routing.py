@@ -99,7 +99,7 @@ class Router:
 
     def decode(self, messages: DataFrame, carry: Sequence[str] = (), distinct: bool = True) -> DataFrame:
         """One row per record, with its `values` and its layout's `plan` and `carry` columns."""
-        identified = envelope.ready_to_decode(self.identify(messages), distinct)
+        identified = envelope.ready_to_decode(messages, self._known, distinct)
         planned = self.attach(identified, ["accepted", "reads_null_tokens", _SLIM_PLAN, *carry])
         return records.explode_values(planned, "accepted", _VALUES)
 

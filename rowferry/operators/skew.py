@@ -27,9 +27,14 @@ def slice_count(spark: SparkSession) -> int:
     return min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
 
 
+def sketch(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate all rows with sketches. One task merges those, so their number is kept to one per slice."""
+    return rows.coalesce(slice_count(rows.sparkSession)).agg(*aggregates)
+
+
 def hot_key_hashes(keys: Sequence[str], slices: int) -> Column:
     """An aggregate: the hashes of the keys, at most `slices`, that fill more than a slice."""
-    frequent = F.call_function("approx_top_k", key_hash(keys), F.lit(slices), F.lit(16 * slices))
+    frequent = F.call_function("approx_top_k", key_hash(keys), F.lit(slices), F.lit(4 * slices))
     least = F.greatest(F.count("*") / slices, F.lit(1))
     return F.filter(frequent, lambda key: key["count"] > least)["item"]
 
@@ -44,12 +49,6 @@ def is_small(table: Staged) -> bool:
     return table.size <= BROADCAST_BYTES
 
 
-def over_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows that come from fewer files than there are cores. Larger inputs stay where they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
-
-
 def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A join in which null equals null. The key columns are those of `rows`."""
     renamed = {key: f"_other_{key}" for key in keys}
@@ -68,7 +67,7 @@ def lookup(
     if is_small(table):
         return join_on_keys(rows, F.broadcast(table.rows), keys, how)
     slices = slice_count(rows.sparkSession)
-    hot = is_hot(keys, rows.agg(hot_key_hashes(keys, slices)).first()[0])
+    hot = is_hot(keys, sketch(rows, hot_key_hashes(keys, slices)).first()[0])
     salt = F.when(hot, F.pmod(F.hash(*spread_by), F.lit(slices))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, slices - 1).otherwise(0)))
     salted = rows.withColumn(_SALT, salt)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions import csv, times
 from rowferry.operators import delivery
-from rowferry.operators.skew import lookup
+from rowferry.operators.skew import join_on_keys, lookup
 from rowferry.sinks.table import Table
 from rowferry.sources.datasets import log_and_responses, read_dataset
 from rowferry.workspace import measure, new_folder, stage
@@ -25,6 +25,8 @@ PRIOR_WRITES = 10
 
 ALERT_SCORE = 4.5
 MIN_DELAY_SPREAD = 0.25
+# In an hour with fewer writes, one retry would pass for a bottleneck.
+MIN_WRITES = 3
 MAD_TO_SIGMA = 1.4826
 
 # Over an `hour` counted from 1970, which began on a Thursday: the hours that resemble each other.
@@ -123,17 +125,21 @@ def score_hours(lags: DataFrame) -> DataFrame:
     a slow feed none of them stands out alone. Delay is compared on a log scale with the feed's median.
     Medians and clipping keep the anomalies themselves out of what counts as normal.
 
-    The windows hold one row per hour of a feed, however many messages it has.
+    The whole log is scored too, as the null feed: it shows a short outage of all feeds that no single one
+    would. The windows hold one row per hour of a feed, however many messages it has.
     """
+    timed = lags.withColumn("hour", F.expr(times.period_no("received_at", times.HOUR)))
     hourly = stage(
-        lags.groupBy("feed_id", F.expr(times.period_no("received_at", times.HOUR)).alias("hour")).agg(
-            F.count("*").alias("messages"), (F.percentile_approx("lag", 0.5) / times.SECOND).alias("lag_seconds")
+        timed.groupingSets([["feed_id", "hour"], ["hour"]], "feed_id", "hour").agg(
+            F.count("*").alias("messages"),
+            F.count("lag").alias("writes"),
+            (F.percentile_approx("lag", 0.5) / times.SECOND).alias("lag_seconds"),
         ),
         last=F.coalesce(F.max("hour"), F.lit(0)),
     )
     every_hour = f"explode(sequence(first, {hourly.metrics['last']}L)) AS hour"
     grid = hourly.rows.groupBy("feed_id").agg(F.min("hour").alias("first")).selectExpr("feed_id", every_hour)
-    hours = grid.join(hourly.rows, ["feed_id", "hour"], "left").fillna(0, ["messages"])
+    hours = join_on_keys(grid, hourly.rows, ["feed_id", "hour"], "left").fillna(0, ["messages"])
     return _with_delay_score(_with_volume_score(hours.repartition("feed_id")))
 
 
@@ -165,10 +171,11 @@ def _with_volume_score(hours: DataFrame) -> DataFrame:
 
 
 def _with_delay_score(hours: DataFrame) -> DataFrame:
+    score = F.when(F.col("writes") >= MIN_WRITES, F.col("excess")) / _robust_spread(F.col("excess"), MIN_DELAY_SPREAD)
     return (
         hours.withColumn("usual_lag_seconds", F.median("lag_seconds").over(Window.partitionBy("feed_id")))
         .withColumn("excess", F.log1p("lag_seconds") - F.log1p("usual_lag_seconds"))
-        .withColumn("delay_score", F.col("excess") / _robust_spread(F.col("excess"), MIN_DELAY_SPREAD))
+        .withColumn("delay_score", score)
     )
 
 
@@ -202,7 +209,7 @@ def change_volume_forecast(spark: SparkSession, data_dir: str, trained_until: da
 def throughput_anomalies(spark: SparkSession, data_dir: str, alert_score: float = ALERT_SCORE) -> DataFrame:
     """Score each feed's hours against its normal rhythm and flag a `stall`, a `bottleneck` or a `burst`.
 
-    Scores are in standard deviations. An ordinary hour has a null `finding`.
+    Scores are in standard deviations. An ordinary hour has a null `finding`, and the whole log a null feed.
     """
     return score_hours(delivery.with_write_lag(*log_and_responses(spark, data_dir))).selectExpr(
         "feed_id",

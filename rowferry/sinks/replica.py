@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowferry.files import Folder
 from rowferry.operators import records
 from rowferry.operators.changes import DELETED, POSITION
 from rowferry.operators.layout import Layout, base_layout
 from rowferry.options import Options
 from rowferry.sinks.table import Definition, Table
+from rowferry.sources.datasets import Source
 from rowferry.workspace import run_concurrently
 
 POSITION_COLUMNS = (("msg_seq", "bigint"), ("row_pos", "int"))
@@ -26,6 +29,8 @@ REJECT_COLUMNS = (
 )
 BY_FEED = (("feed_id", "bigint"),)
 
+_LAYOUT = "_layout.json"
+
 
 def define(layout: Layout) -> Definition:
     """The table that a layout's rows need."""
@@ -82,6 +87,24 @@ class Replica:
         spark = messages.sparkSession
         existing = Table.find(spark, target)
         layout = base_layout(messages, options, existing and existing.definition.properties.get("layout_id"))
+        return cls._of(spark, layout, target, further)
+
+    @classmethod
+    def resume(
+        cls, spark: SparkSession, source: Source, target: str, options: Options, further: Sequence[tuple[str, str]] = ()
+    ) -> Replica:
+        """`prepare` for a stream. The layout is saved with the target, so a restart reads no old message."""
+        folder, chosen = Folder(spark, target), json.dumps(asdict(options))
+        saved = json.loads(folder.read_text(_LAYOUT)) if folder.has(_LAYOUT) else {}
+        if saved.get("options") == chosen:
+            return cls._of(spark, Layout.from_dict(saved["layout"]), target, further)
+        replica = cls.prepare(source.read(spark), target, options, further)
+        if not saved:
+            folder.create_text(_LAYOUT, json.dumps({"options": chosen, "layout": asdict(replica.layout)}))
+        return replica
+
+    @classmethod
+    def _of(cls, spark: SparkSession, layout: Layout, target: str, further: Sequence[tuple[str, str]]) -> Replica:
         table = Table.create(spark, target, define(layout).with_columns(*further))
         return cls(layout, table, quarantine_of(spark, target))
 

@@ -223,10 +223,15 @@ class Table:
         self._compact(self._parts())
 
     def tidy(self) -> None:
-        """Compact once parts have piled up, sparing the first while the others are small."""
+        """Compact once parts have piled up, sparing those that dwarf all after them.
+
+        Sizes thus fall off geometrically, and a large part is rewritten only rarely.
+        """
         parts = self._parts()
         if len(parts) > MAX_PARTS:
-            self._compact(parts[1:] if self._is_mostly_first(parts) else parts)
+            while len(parts) > 2 and self._is_mostly_first(parts):
+                parts = parts[1:]
+            self._compact(parts)
 
     def obsolete_parts(self) -> list[str]:
         """The replaced and abandoned subfolders, for a retention policy to remove."""

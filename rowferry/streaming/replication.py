@@ -41,12 +41,12 @@ def replicate_stream(
     processed_at: datetime | None = None,
     after_write: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
-    """Replicate a feed as its files arrive. The folder must already hold one data message.
+    """Replicate a feed as its files arrive. At the first start the folder must hold one data message.
 
     `after_write` is called with a portion's number once that is in the target and before its progress
     is recorded, for example to notify consumers.
     """
-    replica = Replica.prepare(source.read(spark), target, options)
+    replica = Replica.resume(spark, source, target, options)
 
     def apply(messages: DataFrame, portion: int) -> None:
         replica.apply(messages, processed_at)
@@ -66,7 +66,7 @@ def append_stream(
     appended under its number, so that one repeated after a crash is not appended again.
     """
     carried = {"_run_id": "bigint", "_batch_index": "bigint"}
-    replica = Replica.prepare(source.read(spark), target, options, list(carried.items()))
+    replica = Replica.resume(spark, source, target, options, list(carried.items()))
     layout = replica.layout
     if layout.merges:
         raise ValueError("A feed with a key and an operation is merged; use replicate_stream")
@@ -88,7 +88,11 @@ def append_stream(
 
 
 def replicate_feeds_stream(tables: Warehouse, source: Source, every: str | None = None) -> StreamingQuery:
-    """Route a live log of many feeds into their tables. Feeds that appear later need a new start."""
+    """Route a live log of many feeds into their tables.
+
+    The set of tables is fixed at the start. A feed that is added later needs a restart, and a batch run
+    for the messages that it sent before.
+    """
     return portions.start(source.stream(tables.spark), tables.root, lambda messages, _: tables.apply(messages), every)
 
 

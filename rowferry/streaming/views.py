@@ -108,8 +108,8 @@ def maintain_order_view(
     Both feeds are replicated below the target by one query, so they share one record of progress.
     """
     preparations = [
-        partial(Replica.prepare, order_source.read(spark), f"{target}/_orders", ORDER_OPTIONS),
-        partial(Replica.prepare, unit_source.read(spark), f"{target}/_units", UNIT_OPTIONS),
+        partial(Replica.resume, spark, order_source, f"{target}/_orders", ORDER_OPTIONS),
+        partial(Replica.resume, spark, unit_source, f"{target}/_units", UNIT_OPTIONS),
     ]
     orders, units = run_concurrently(spark, preparations)
     nothing = Staged(lower_cased(units.table.stored()).limit(0), 0)

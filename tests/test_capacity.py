@@ -72,8 +72,16 @@ def test_planted_anomalies_are_found_and_ordinary_hours_are_left_alone(spark, tm
     messages += [message(-1, None, received_at=None), *[messages[0]] * 500]
     folder = write_datasets(tmp_path, feed_messages=messages, append_responses=responses)
     scored = capacity.throughput_anomalies(spark, folder)
-    flagged = rows_of(scored.where("finding IS NOT NULL").select("feed_id", "hour_start", "finding"))
+    flagged = rows_of(scored.dropna(subset=["feed_id", "finding"]).select("feed_id", "hour_start", "finding"))
     found = {(feed_id, (start - START) // timedelta(hours=1)): finding for feed_id, start, finding in flagged}
     assert found.items() >= planted.items()
     # The quiet hours next to the planted silence belong to it.
     assert [key for key in found.keys() - planted.keys() if not (key[0] == 2 and 460 < key[1] < 570)] == []
+
+
+def test_a_short_outage_of_many_slow_feeds_shows_in_the_whole_log(spark, tmp_path):
+    arrivals = [(feed_id, START + timedelta(hours=hour)) for hour in range(120) if hour != 60 for feed_id in range(20)]
+    messages = [message(seq, "", [], feed_id=feed_id, received_at=at) for seq, (feed_id, at) in enumerate(arrivals)]
+    scored = capacity.throughput_anomalies(spark, write_datasets(tmp_path, feed_messages=messages))
+    flagged = scored.where("finding IS NOT NULL").select("feed_id", "hour_start", "finding")
+    assert rows_of(flagged) == [(None, START + timedelta(hours=60), "stall")]

@@ -5,11 +5,12 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rowferry import Options
 from rowferry.operators.changes import flag_deletes
 from rowferry.plans import units_sql
 from rowferry.plans.stock import start_table
 from rowferry.sinks.replica import quarantine_of
-from rowferry.sinks.table import Table
+from rowferry.sinks.table import IncompatibleTable, Table
 from rowferry.sinks.warehouse import Warehouse
 from rowferry.sources.datasets import APPEND_RESPONSES, FEED_MESSAGES, FEED_SETTINGS, STOCK_KEY, STOCK_ROWS, dataset
 from rowferry.sources.replay import in_portions
@@ -80,6 +81,16 @@ def test_a_late_upsert_never_restores_a_deleted_key(spark, log, target, despite_
     assert quarantine_of(spark, target).read().count() == 1
 
 
+def test_a_restart_needs_no_old_file_but_the_same_options(spark, log, target):
+    replication.replicate_stream(spark, log.deliver(message(1, "a,1,I")), target).awaitTermination()
+    with pytest.raises(IncompatibleTable):
+        replication.replicate_stream(spark, log.source, target, Options(insert_timestamp=True))
+    log.deliver(message(2, "x,y", KEYLESS))
+    (log.folder / "0.parquet").unlink()
+    replication.replicate_stream(spark, log.source, target).awaitTermination()
+    assert read(spark, f"{target}/_quarantine", "reason", "record") == [("layout", "x,y")]
+
+
 def test_a_running_stream_takes_files_as_they_arrive(spark, log, target):
     running = replication.replicate_stream(spark, log.deliver(message(1, "a,1,I")), target, every="50 milliseconds")
     try:

@@ -53,7 +53,7 @@ def test_known_bytes(spark):
 
 
 def test_floats_are_encoded_bit_for_bit(spark):
-    edges = [sign | exponent << 23 | low for sign in (0, 1 << 31) for exponent in range(255) for low in (0, 1, 2**23 - 1)]
+    edges = [sign | power << 23 | low for sign in (0, 1 << 31) for power in range(255) for low in (0, 1, 2**23 - 1)]
     patterns = [struct.pack("<I", bits) for bits in [*edges, 0x7F800000, 0xFF800000] if bits != 1 << 31]
     floats = pa.table({"bytes": patterns, "number": [struct.unpack("<f", pattern)[0] for pattern in patterns]})
     assert spark.createDataFrame(floats).where(f"NOT bytes <=> {protobuf.float32('number')}").collect() == []
@@ -115,4 +115,6 @@ def test_requests_hold_their_rows_in_order_and_the_first_holds_the_schema(spark,
 def test_decimals_travel_as_floats_unless_they_must_be_exact(spark, tmp_path, exact, arrives):
     source = Inbox(tmp_path / "in").deliver(message(1, "1234567.89", [Field("/NS/AMOUNT", "P", 15, 2)]))
     request = export.write_requests(spark, source, str(tmp_path / "out"), exact_decimals=exact).read().first()
-    assert message_class(request.wire_schema).FromString(bytes(request.payloads[0]))._NS_AMOUNT == arrives
+    row = message_class(request.wire_schema).FromString(bytes(request.payloads[0]))
+    assert row._NS_AMOUNT == arrives
+    assert not row.HasField("_CHANGE_TYPE")
