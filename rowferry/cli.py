@@ -57,9 +57,9 @@ def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replicate one feed into a typed table."""
     source = Source(args.source, MESSAGES, args.format, args.files_per_portion)
     if args.stream or args.every:
-        replicate_stream(spark, source, args.target, _options(args), args.every).awaitTermination()
+        replicate_stream(spark, source, args.target, _options(args), args.every, strict=args.strict).awaitTermination()
     else:
-        replication.replicate(spark, source, args.target, _options(args))
+        replication.replicate(spark, source, args.target, _options(args), strict=args.strict)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,7 +106,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a table as one clustered part and list the folders it no longer needs."""
     table = Table.open(spark, args.target)
     table.compact()
-    print(*table.obsolete_parts(), sep="\n")
+    print(*table.obsolete_folders(), sep="\n")
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -146,7 +146,8 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(path)
         return added
 
-    command(_replicate, "source target", messages, options, live)
+    replicate = command(_replicate, "source target", messages, options, live)
+    replicate.add_argument("--strict", action="store_true", help="fail at a reject instead of quarantining it")
     command(_load, "source target", messages, options)
     command(_resync, "source reload target", messages, options)
     requests = command(_write_requests, "source target", messages, options)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+# The names that consumers know the message and its last field by.
 MESSAGE_NAME = "TUNIT"
 CHANGE_TYPE_FIELD = "_CHANGE_TYPE"
 

@@ -111,7 +111,7 @@ def identify(messages: DataFrame, known: Mapping[int, int]) -> DataFrame:
 def ready_to_decode(messages: DataFrame, known: Mapping[int, int], distinct: bool) -> DataFrame:
     """Identified messages, each once if `distinct`, on enough tasks to keep all cores busy.
 
-    A caller that reduces by key anyway passes `False`, and saves shuffling the bodies of a large log.
+    A caller that groups by key or position anyway passes `False`, and saves shuffling a large log twice.
     """
     identified = identify(messages, known)
     if distinct:

@@ -38,7 +38,7 @@ def write_requests(
     # A row without a change type is appended by its receiver.
     deleted = layout.is_delete(layout.texts(), without_operation="boolean(NULL)")
     schema = F.when(F.col("request_no") == 0, wire.wire_schema(fields))
-    with cached(records.slimmed(records.judge(messages, layout))) as judged:
+    with cached(records.slimmed(records.judge(messages, layout, distinct=False))) as judged:
         encoded = wire.encode(judged.where(records.IS_SOUND), fields, deleted)
         requests = wire.pack_requests(encoded, max_bytes).withColumn("wire_schema", schema)
         table = Table.create(spark, target, Definition(requests.dtypes))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions import sql
 from rowferry.operators import envelope, records
-from rowferry.operators.changes import DELETED, POSITION, latest, tag_change_type
+from rowferry.operators.changes import DELETED, POSITION, distinct_changes, latest, tag_change_type
 from rowferry.operators.delivery import with_load_end
 from rowferry.operators.layout import Layout, base_layout
 from rowferry.operators.skew import lookup
@@ -27,15 +27,17 @@ def replicate(
     target: str,
     options: Options = Options(),
     processed_at: datetime | None = None,
+    strict: bool = False,
 ) -> Replica:
     """Replicate a feed into a typed table, derived from its layout and created unless it exists.
 
     A feed with a key and an operation is merged; any other is appended. What does not fit goes to the
-    target's quarantine. Messages may come in any order, in several runs, and more than once.
+    target's quarantine, or fails a `strict` job. Messages may come in any order, in several runs, and more
+    than once.
     """
     messages = source.read(spark)
     replica = Replica.prepare(messages, target, options)
-    replica.apply(messages, processed_at)
+    replica.apply(messages, processed_at, strict=strict)
     replica.tidy()
     return replica
 
@@ -54,8 +56,8 @@ def log_changes(spark: SparkSession, source: Source, target: str, options: Optio
     """Append a feed's changes, typed and tagged but not merged, to a change-log table."""
     messages = source.read(spark)
     layout = base_layout(messages, options)
-    with records.changes_and_rejects(records.judge(messages, layout), layout) as (changes, rejects):
-        tagged = tag_change_type(changes)
+    with records.changes_and_rejects(records.judge(messages, layout, distinct=False), layout) as (changes, rejects):
+        tagged = tag_change_type(distinct_changes(changes))
         log, quarantine = Table.create(spark, target, Definition(tagged.dtypes)), quarantine_of(spark, target)
         run_concurrently(spark, [lambda: log.append_new(tagged), lambda: set_aside(rejects, quarantine)])
     return log

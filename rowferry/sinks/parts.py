@@ -1,0 +1,65 @@
+"""The subfolders of a table, and which of them make up its current content.
+
+Overwriting a folder would show readers half a table. So every write goes to a new subfolder, a *part*,
+which counts from the moment Spark marks it with `_SUCCESS`. Its name says which writes it stands for:
+
+    orders/0000000001-0000000007-9c41d2e0/      write 7, which replaces writes 1 to 6
+    orders/0000000008-0000000008-5be07a13/      write 8, which adds to it
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from typing import NamedTuple
+
+from rowferry.files import Folder
+
+_NAME = re.compile(r"(\d{10})-(\d{10})-[0-9a-f]{8}(?:-(.+))?")
+
+
+class Part(NamedTuple):
+    """The subfolder of write number `version`, which replaces all parts from number `since` on."""
+
+    since: int
+    version: int
+    label: str | None
+    name: str
+
+
+def next_part(folder: Folder, since: int | None = None, label: str | None = None) -> Part:
+    """Where the next write goes. The folder of a failed write is never used again."""
+    version = max((part.version for part in _listed(folder)), default=0) + 1
+    since = since or version
+    name = f"{since:010}-{version:010}-{uuid.uuid4().hex[:8]}"
+    return Part(since, version, label, f"{name}-{label}" if label else name)
+
+
+def current_parts(folder: Folder) -> list[Part]:
+    """The finished parts that no other has replaced, oldest first."""
+    current: list[Part] = []
+    for part in reversed(_listed(folder)):
+        if (not current or part.version < current[0].since) and _is_finished(folder, part):
+            current.insert(0, part)
+    return current
+
+
+def obsolete_parts(folder: Folder) -> list[Part]:
+    """The parts that were replaced or abandoned."""
+    current = current_parts(folder)
+    newest = current[-1].version if current else 0
+    return [part for part in _listed(folder) if part not in current and part.version < newest]
+
+
+def was_written(folder: Folder, label: str) -> bool:
+    """Whether a write with that label has finished."""
+    return any(part.label == label and _is_finished(folder, part) for part in _listed(folder))
+
+
+def _listed(folder: Folder) -> list[Part]:
+    names = filter(None, map(_NAME.fullmatch, folder.names()))
+    return sorted((Part(int(name[1]), int(name[2]), name[3], name[0]) for name in names), key=lambda part: part.version)
+
+
+def _is_finished(folder: Folder, part: Part) -> bool:
+    return folder.has(f"{part.name}/_SUCCESS")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.files import Folder
 from rowferry.operators import records
-from rowferry.operators.changes import DELETED, POSITION
+from rowferry.operators.changes import DELETED, POSITION, distinct_changes
 from rowferry.operators.layout import Layout, base_layout
 from rowferry.options import Options
 from rowferry.sinks.table import Definition, Table
@@ -32,6 +32,10 @@ BY_FEED = (("feed_id", "bigint"),)
 _LAYOUT = "_layout.json"
 
 
+class RejectedRecord(ValueError):
+    """A strict job has met a broken message or an unsound record."""
+
+
 def define(layout: Layout) -> Definition:
     """The table that a layout's rows need."""
     named = list(zip(layout.names, layout.fields))
@@ -108,15 +112,22 @@ class Replica:
         table = Table.create(spark, target, define(layout).with_columns(*further))
         return cls(layout, table, quarantine_of(spark, target))
 
-    def apply(self, messages: DataFrame, processed_at: datetime | None = None, bulk: bool = False) -> None:
+    def apply(
+        self, messages: DataFrame, processed_at: datetime | None = None, bulk: bool = False, strict: bool = False
+    ) -> None:
         """Decode messages once, write their sound records and quarantine the rest.
 
-        Applying a message again changes nothing.
+        Applying a message again changes nothing. If `strict`, a single reject stops all from being written.
         """
-        write = partial(self.table.merge, bulk=bulk) if self.layout.merges else self.table.append_new
-        judged = records.judge(messages, self.layout, distinct=not self.layout.merges)
+        judged = records.judge(messages, self.layout, distinct=False)
         with records.changes_and_rejects(judged, self.layout, processed_at) as (changes, rejects):
-            run_concurrently(judged.sparkSession, [lambda: write(changes), lambda: set_aside(rejects, self.quarantine)])
+            if strict and (reject := rejects.select(*POSITION, "reason", "bad_fields").first()):
+                raise RejectedRecord(reject.asDict())
+            if self.layout.merges:
+                write = partial(self.table.merge, changes, bulk)
+            else:
+                write = partial(self.table.append_new, distinct_changes(changes))
+            run_concurrently(judged.sparkSession, [write, partial(set_aside, rejects, self.quarantine)])
 
     def tidy(self) -> None:
         """Keep the number of files in check."""

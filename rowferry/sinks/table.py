@@ -1,24 +1,16 @@
-"""Target tables as Parquet folders.
+"""Target tables as Parquet folders, each with a `_definition.json` and one part per write.
 
-Plain Parquet has no `MERGE`, and overwriting a folder shows readers half a table. So every write
-goes to a new subfolder, a *part*, which counts from the moment Spark marks it with `_SUCCESS`:
-
-    orders/_definition.json
-    orders/0000000001-0000000007-9c41d2e0/      versions 1 to 7, compacted
-    orders/0000000008-0000000008-5be07a13/      the changes of version 8
-
-A merge writes only its changes, and a read takes the last row of each key. Deletes stay as hidden
-rows, so that a late, older upsert cannot bring a key back. A table has one writer at a time.
+Plain Parquet has no `MERGE`. So a merge writes only its changes, and a read takes the last row of each
+key. Deletes stay as hidden rows, so that a late, older upsert cannot bring a key back. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import re
-import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +20,7 @@ from rowferry.functions import sql
 from rowferry.operators.catalog import MAX_CLUSTER_COLUMNS
 from rowferry.operators.changes import DELETED, POSITION, latest, live
 from rowferry.operators.skew import is_small, lookup
+from rowferry.sinks.parts import Part, current_parts, next_part, obsolete_parts, was_written
 from rowferry.workspace import Staged, measure
 
 MAX_STALENESS_MINUTES = 15
@@ -38,7 +31,6 @@ MINOR_SHARE = 0.1
 
 _DEFINITION = "_definition.json"
 _VERSION = "_version"
-_PART_NAME = re.compile(r"(\d{10})-(\d{10})-[0-9a-f]{8}(?:-(.+))?")
 
 
 class IncompatibleTable(ValueError):
@@ -88,13 +80,6 @@ class Definition:
         return cls(**{name: value for name, value in json.loads(text).items() if name != "cluster_columns"})
 
 
-class _Part(NamedTuple):
-    first: int
-    last: int
-    label: str | None
-    name: str
-
-
 class Table:
     """A table that is merged into or appended to, and that readers never see half written."""
 
@@ -142,7 +127,7 @@ class Table:
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self._parts()
+        return not current_parts(self.folder)
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing them whatever is written later."""
@@ -151,14 +136,14 @@ class Table:
 
     def stored(self) -> DataFrame:
         """The rows of the files, with hidden columns, deletes and superseded changes."""
-        return self._scan(self._parts())
+        return self._scan(current_parts(self.folder))
 
     def state(self) -> DataFrame:
         """The last change of every key, deletes included.
 
         While few keys have changed since a large first part was written, the others are not shuffled.
         """
-        parts, key = self._parts(), self.definition.merge_key
+        parts, key = current_parts(self.folder), self.definition.merge_key
         rows = self._scan(parts)
         if len(parts) <= 1:
             return rows
@@ -177,7 +162,7 @@ class Table:
 
     def last_written(self) -> DataFrame:
         """The rows of the newest part."""
-        return self._scan(self._parts()[-1:])
+        return self._scan(current_parts(self.folder)[-1:])
 
     def merge(self, changes: DataFrame, bulk: bool = False) -> None:
         """Apply upserts and deletes, at a cost that depends on them alone.
@@ -194,7 +179,7 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, unless rows with that label were added before."""
-        if label is None or not any(part.label == label and self._is_whole(part) for part in self._listed()):
+        if label is None or not was_written(self.folder, label):
             self._write(rows, label=label)
 
     def append_new(self, rows: DataFrame) -> None:
@@ -220,42 +205,24 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one clustered part, which is read without any merging."""
-        self._compact(self._parts())
+        self._compact(current_parts(self.folder))
 
     def tidy(self) -> None:
         """Compact once parts have piled up, sparing those that dwarf all after them.
 
         Sizes thus fall off geometrically, and a large part is rewritten only rarely.
         """
-        parts = self._parts()
+        parts = current_parts(self.folder)
         if len(parts) > MAX_PARTS:
             while len(parts) > 2 and self._is_mostly_first(parts):
                 parts = parts[1:]
             self._compact(parts)
 
-    def obsolete_parts(self) -> list[str]:
+    def obsolete_folders(self) -> list[str]:
         """The replaced and abandoned subfolders, for a retention policy to remove."""
-        current = self._parts()
-        newest = current[-1].last if current else 0
-        old = [part for part in self._listed() if part not in current and part.last < newest]
-        return [self.folder.child(part.name) for part in old]
-
-    def _listed(self) -> list[_Part]:
-        found = filter(None, map(_PART_NAME.fullmatch, self.folder.names()))
-        parts = (_Part(int(name[1]), int(name[2]), name[3], name[0]) for name in found)
-        return sorted(parts, key=lambda part: part.last)
-
-    def _parts(self) -> list[_Part]:
-        current: list[_Part] = []
-        for part in reversed(self._listed()):
-            if (not current or part.last < current[0].first) and self._is_whole(part):
-                current.insert(0, part)
-        return current
-
-    def _is_whole(self, part: _Part) -> bool:
-        return self.folder.has(f"{part.name}/_SUCCESS")
-
-    def _is_mostly_first(self, parts: Sequence[_Part]) -> bool:
+        return [self.folder.child(part.name) for part in obsolete_parts(self.folder)]
+
+    def _is_mostly_first(self, parts: Sequence[Part]) -> bool:
         first, *later = (self.folder.size(part.name) for part in parts)
         return sum(later) < MINOR_SHARE * first
 
@@ -263,7 +230,7 @@ class Table:
         flags = [(DELETED, "boolean"), (_VERSION, "bigint")] if self.definition.merge_key else []
         return [*self.definition.columns, *self.definition.hidden, *flags]
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
         schema = ", ".join(f"{sql.identifier(name)} {kind}" for name, kind in self._stored_columns())
         return self.spark.read.schema(schema).parquet(*(self.folder.child(part.name) for part in parts))
 
@@ -275,20 +242,20 @@ class Table:
         columns = self.definition.cluster_columns
         return rows.sortWithinPartitions(*columns) if columns else rows
 
-    def _compact(self, parts: Sequence[_Part]) -> None:
+    def _compact(self, parts: Sequence[Part]) -> None:
         if parts:
             rows = self._reduce(self._scan(parts)) if self.definition.merge_key else self._scan(parts)
-            self._write(self.cluster(rows), since=parts[0].first)
+            self._write(self.cluster(rows), since=parts[0].since)
 
     def _write(self, rows: DataFrame, since: int | None = None, label: str | None = None) -> None:
-        version = max((part.last for part in self._listed()), default=0) + 1
-        name = f"{since or version:010}-{version:010}-{uuid.uuid4().hex[:8]}" + (f"-{label}" if label else "")
+        part = next_part(self.folder, since, label)
         columns = [
-            f"{version}L AS {column}" if column == _VERSION else sql.identifier(column)
+            f"{part.version}L AS {column}" if column == _VERSION else sql.identifier(column)
             for column, _ in self._stored_columns()
         ]
         rows = rows.selectExpr(*columns)
         if rows.dtypes != [tuple(column) for column in self._stored_columns()]:
             raise IncompatibleTable(f"{self.folder.path} cannot take rows with the columns {rows.dtypes}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.option("maxRecordsPerFile", 0).parquet(self.folder.child(name))
+        # Rows with equal clustering values must share a file.
+        writer.option("maxRecordsPerFile", 0).parquet(self.folder.child(part.name))

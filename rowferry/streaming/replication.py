@@ -39,6 +39,7 @@ def replicate_stream(
     options: Options = Options(),
     every: str | None = None,
     processed_at: datetime | None = None,
+    strict: bool = False,
     after_write: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Replicate a feed as its files arrive. At the first start the folder must hold one data message.
@@ -49,7 +50,7 @@ def replicate_stream(
     replica = Replica.resume(spark, source, target, options)
 
     def apply(messages: DataFrame, portion: int) -> None:
-        replica.apply(messages, processed_at)
+        replica.apply(messages, processed_at, strict=strict)
         replica.tidy()
         if after_write:
             after_write(portion)

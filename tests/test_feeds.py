@@ -77,6 +77,12 @@ def test_every_feed_gets_a_typed_table_or_a_reason_and_a_second_run_changes_noth
     ]
 
 
+def test_a_later_run_takes_in_a_new_feed(spark, tmp_path):
+    for sent in (message(1, "a,1,I"), message(2, "b,2", KEYLESS, feed_id=2)):
+        tables = feeds.replicate_feeds(*inputs(spark, [sent], map(setting, [1, 2])), str(tmp_path))
+    assert rows_of(tables.inventory()) == [(1, 1, 0, ("a",), 3), (2, 2, 0, (), 2)]
+
+
 def test_a_feed_that_cannot_be_written_fails_the_job_after_the_others_are_done(spark, tmp_path, monkeypatch):
     def fail(*_, **__):
         raise OSError("disk full")

@@ -6,7 +6,7 @@ from rowferry import Mode, Options
 from rowferry.operators.layout import LayoutError
 from rowferry.plans import replication, scans, scans_sql
 from rowferry.plans.replication import replicate
-from rowferry.sinks.replica import quarantine_of
+from rowferry.sinks.replica import RejectedRecord, quarantine_of
 from rowferry.sinks.table import IncompatibleTable, Table
 from tests.support import KEYED, KEYLESS, OPERATION, START, Field, Inbox, assert_same, message, query, rows_of
 
@@ -110,6 +110,13 @@ def test_a_failed_write_fails_the_job(spark, inbox, target, monkeypatch, failing
         replicate(spark, inbox.deliver(message(1, "a,1,I\nbad")), target)
 
 
+def test_a_strict_job_writes_nothing_if_anything_is_rejected(spark, inbox, target):
+    table = replicate(spark, inbox.deliver(message(1, "a,1,I")), target, strict=True).table
+    with pytest.raises(RejectedRecord, match="field_count"):
+        replicate(spark, inbox.deliver(message(2, "a,2,U\nbad")), target, strict=True)
+    assert content(table) == [("a", "1")]
+
+
 def test_the_initial_load_ends_at_the_last_marker_of_each_run(spark, inbox, target):
     source = inbox.deliver(
         message(1, "a,1,"),

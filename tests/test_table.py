@@ -78,7 +78,7 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, table):
     table.replace(changes(spark, (2, "b", 1)))
     assert rows_of(before.select("k", "v")) == [(1, "a")]
     assert content(table) == [(2, "b")]
-    assert len(table.obsolete_parts()) == 1
+    assert len(table.obsolete_folders()) == 1
 
 
 def test_compaction_keeps_deletes_and_the_first_of_equal_changes(spark, table):
