@@ -38,16 +38,16 @@ class Totals:
     sums: Mapping[str, str]
 
     @property
-    def columns(self) -> list[str]:
-        """All that must be remembered of a row to take it back later."""
-        return list(dict.fromkeys([*POSITION, *self.keys, *self.by, *self.sums.values()]))
+    def values(self) -> list[str]:
+        """What must be remembered of a row, beside key and position, to take it back later."""
+        return [name for name in dict.fromkeys([*self.by, *self.sums.values()]) if name not in self.keys]
 
     def of(self, rows: DataFrame) -> DataFrame:
         """The totals of live rows."""
         return self._summed(rows.selectExpr("struct(*) AS row").selectExpr(f"inline(array({self._share('row', '+')}))"))
 
     def updated(self, totals: DataFrame, known: DataFrame, incoming: DataFrame) -> DataFrame:
-        """The new totals of the groups that `incoming` changes touch, given their keys' `known` changes."""
+        """The new totals of the groups that `incoming` changes touch, given each key's last `known` one."""
         both = known.select(*incoming.columns, F.lit(True).alias(STORED)).union(incoming.select("*", F.lit(False)))
         measured = ", ".join(dict.fromkeys([*self.by, *self.sums.values()]))
         row = f"struct(msg_seq, row_pos, {STORED}, {DELETED}, {measured})"
@@ -84,15 +84,16 @@ def maintain_totals(
     The totals are written before the rows they came from. A portion repeated after a crash in between
     computes totals that are ignored, because those of its first attempt have the same number.
     """
-    rows = start_table(stored.select(*totals.columns), totals.keys, f"{target}/_rows")
+    columns = [*POSITION, *totals.keys, *totals.values]
+    rows = start_table(stored.select(*columns), totals.keys, f"{target}/_rows")
     opening = totals.of(rows.read())
     table = portions.figures_table(opening, totals.by, target)
     if table.is_new():
         portions.update_figures(table, opening, _BEFORE_FIRST_PORTION)
 
     def apply(portion: DataFrame, number: int) -> None:
-        with staged_briefly(latest(portion.select(*totals.columns, DELETED), totals.keys)) as incoming:
-            known = lookup(rows.stored(), incoming.select(*totals.keys), totals.keys, POSITION, "left_semi")
+        with staged_briefly(latest(portion.select(*columns, DELETED), totals.keys)) as incoming:
+            known = rows.state_of(incoming.select(*totals.keys), *totals.values)
             portions.update_figures(table, totals.updated(table.read(), known, incoming.rows), number, "live_rows = 0")
             rows.merge_reduced(incoming.rows)
         rows.tidy()

@@ -152,6 +152,15 @@ def test_totals_take_values_back_and_count_nothing_twice(spark, tmp_path, target
     assert totals_after(stock(3, "a", "99"), stock(6, "b", "7"), stock(7, "c", None, "D")) == [("KG", 2, 27)]
 
 
+def test_a_change_that_lost_a_tie_with_the_stored_row_is_never_taken_back(spark, tmp_path, target):
+    stored = spark.createDataFrame(arrow_table([stock(1, "a", "10")], STOCK_ROWS))
+    changes = Inbox(tmp_path / "changes", STOCK_ROWS)
+    changes.deliver(stock(1, "a", "99"))
+    stream = flag_deletes(changes.deliver(stock(2, "a", "20")).stream(spark))
+    views.maintain_totals(stored, stream, views.STOCK_TOTALS, target).awaitTermination()
+    assert read(spark, target, "live_rows", "total_value") == [(1, 20)]
+
+
 def test_the_view_follows_items_from_order_to_order(spark, tmp_path, target, despite_crashes):
     orders, units = Inbox(tmp_path / "orders"), Inbox(tmp_path / "units")
 
