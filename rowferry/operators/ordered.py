@@ -18,6 +18,9 @@ from rowferry.operators.skew import hot_key_hashes, is_hot, key_hash, sketch, sl
 SPAN = "_span"
 _HASH = "_key_hash"
 _CARRIED = "_carried"
+_ALL_BEFORE = (Window.unboundedPreceding, -1)
+
+Combine = Callable[[str], Column]
 
 
 @dataclass(frozen=True)
@@ -68,31 +71,27 @@ class Spans:
         self, rows: DataFrame, order: Sequence[str], value: str, name: str, following: bool = False
     ) -> DataFrame:
         """Add the `value` of the key's previous or following row to rows that have their span."""
-        pick = F.min_by if following else F.max_by
-        edge = pick(F.struct(*dict.fromkeys([*order, value])), F.struct(*order))
-        across = Window.partitionBy(_HASH, *self.keys).orderBy(*_sorted([SPAN], following))
-        carried = (
-            self._per_hot_span(rows, edge.alias("edge"))
-            .withColumn("edge", F.lag("edge").over(across))
-            .where("edge IS NOT NULL")
-            .select(_HASH, *self.keys, SPAN, "edge.*")
-        )
+        marked = rows.withColumn("_edge", F.struct(*dict.fromkeys([*order, value])))
+        nearest = self._from_other_spans(marked, F.min if following else F.max, "_edge", following)
+        carried = nearest.select(_HASH, *self.keys, SPAN, "_edge.*")
         within = self.window().orderBy(*_sorted(order, following))
         return _with_carried(rows, carried, name, F.lag(value).over(within))
 
     def with_running(
-        self, rows: DataFrame, combine: Callable[[str], Column], value: str, name: str, following: bool = False
+        self, rows: DataFrame, combine: Combine, value: str, name: str, following: bool = False
     ) -> DataFrame:
         """Add the least, greatest or summed `value` of the key's earlier or later rows."""
-        before = (Window.unboundedPreceding, -1)
-        across = Window.partitionBy(_HASH, *self.keys).orderBy(*_sorted([SPAN], following))
-        carried = self._per_hot_span(rows, combine(value).alias(value))
-        carried = carried.withColumn(value, combine(value).over(across.rowsBetween(*before)))
+        carried = self._from_other_spans(rows, combine, value, following)
         within = self.window().orderBy(F.desc(_CARRIED), *_sorted([self.along], following))
-        return _with_carried(rows, carried, name, combine(value).over(within.rowsBetween(*before)))
+        return _with_carried(rows, carried, name, combine(value).over(within.rowsBetween(*_ALL_BEFORE)))
 
-    def _per_hot_span(self, rows: DataFrame, aggregate: Column) -> DataFrame:
-        return rows.where(is_hot(self.keys, self.hot)).groupBy(_HASH, *self.keys, SPAN).agg(aggregate)
+    def _from_other_spans(self, rows: DataFrame, combine: Combine, value: str, following: bool) -> DataFrame:
+        """For each span of a hot key, the `value` combined over all spans before or after it."""
+        hot = rows.where(is_hot(self.keys, self.hot))
+        per_span = hot.groupBy(_HASH, *self.keys, SPAN).agg(combine(value).alias(value))
+        across = Window.partitionBy(_HASH, *self.keys).orderBy(*_sorted([SPAN], following))
+        combined = per_span.withColumn(value, combine(value).over(across.rowsBetween(*_ALL_BEFORE)))
+        return combined.where(F.isnotnull(value))
 
 
 def _sorted(columns: Sequence[str], descending: bool) -> list[Column]:

@@ -35,6 +35,14 @@ def test_neighbours_equal_those_of_a_plain_window(rows, following, plain):
     assert_same(found.select(*expected.columns), expected)
 
 
+def test_a_row_copied_to_all_spans_is_a_neighbour_only_at_its_own_place(spark, rows):
+    spans = Spans.measure(rows, ["k"], "seq")
+    gapped, copied = rows.where("seq NOT BETWEEN 1e9 AND 1e11"), spark.sql("SELECT bigint(NULL) k, 50L seq, 7 v")
+    found = spans.with_neighbour(spans.assign(gapped).union(spans.copy_to_all(copied)), ["seq"], "v", "other")
+    expected = gapped.union(copied).withColumn("other", F.lag("v").over(Window.partitionBy("k").orderBy("seq")))
+    assert_same(found.select(*expected.columns).where("seq != 50"), expected.where("seq != 50"))
+
+
 @pytest.mark.parametrize("following, combine", [(False, F.sum), (True, F.min)])
 def test_running_aggregates_equal_those_of_a_plain_window(rows, following, combine):
     spans = Spans.measure(rows, ["k"], "seq")
