@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rowferry.operators.changes import KEY_HASH
 from rowferry.operators.skew import hot_key_hashes, is_hot, key_hash, sketch, slice_count
 
 SPAN = "_span"
-_HASH = "_key_hash"
 _CARRIED = "_carried"
 _ALL_BEFORE = (Window.unboundedPreceding, -1)
 
@@ -55,17 +55,17 @@ class Spans:
         passed = f"IF(get({cuts}, span + step - 1) <= {self.along}, span + step, span)"
         search = F.expr(f"aggregate(array({steps}), 0, (span, step) -> {passed})")
         span = F.when(is_hot(self.keys, self.hot), search).otherwise(0)
-        return rows.withColumns({_HASH: key_hash(self.keys), SPAN: span})
+        return rows.withColumns({KEY_HASH: key_hash(self.keys), SPAN: span})
 
     def copy_to_all(self, rows: DataFrame) -> DataFrame:
         """Put a key's single row into each of its spans, for all of them to see."""
         last = F.when(is_hot(self.keys, self.hot), len(self.cuts)).otherwise(0)
-        hashed = rows.withColumn(_HASH, key_hash(self.keys))
+        hashed = rows.withColumn(KEY_HASH, key_hash(self.keys))
         return hashed.withColumn(SPAN, F.explode(F.sequence(F.lit(0), last)))
 
     def window(self) -> WindowSpec:
         """One span of one key. Leading with the hash lets the sort compare integers, not text."""
-        return Window.partitionBy(_HASH, *self.keys, SPAN)
+        return Window.partitionBy(KEY_HASH, *self.keys, SPAN)
 
     def with_neighbour(
         self, rows: DataFrame, order: Sequence[str], value: str, name: str, following: bool = False
@@ -73,7 +73,7 @@ class Spans:
         """Add the `value` of the key's previous or following row to rows that have their span."""
         marked = rows.withColumn("_edge", F.struct(*dict.fromkeys([*order, value])))
         nearest = self._from_other_spans(marked, F.min if following else F.max, "_edge", following)
-        carried = nearest.select(_HASH, *self.keys, SPAN, "_edge.*")
+        carried = nearest.select(KEY_HASH, *self.keys, SPAN, "_edge.*")
         within = self.window().orderBy(*_sorted(order, following))
         return _with_carried(rows, carried, name, F.lag(value).over(within))
 
@@ -88,8 +88,8 @@ class Spans:
     def _from_other_spans(self, rows: DataFrame, combine: Combine, value: str, following: bool) -> DataFrame:
         """For each span of a hot key, the `value` combined over all spans before or after it."""
         hot = rows.where(is_hot(self.keys, self.hot))
-        per_span = hot.groupBy(_HASH, *self.keys, SPAN).agg(combine(value).alias(value))
-        across = Window.partitionBy(_HASH, *self.keys).orderBy(*_sorted([SPAN], following))
+        per_span = hot.groupBy(KEY_HASH, *self.keys, SPAN).agg(combine(value).alias(value))
+        across = Window.partitionBy(KEY_HASH, *self.keys).orderBy(*_sorted([SPAN], following))
         combined = per_span.withColumn(value, combine(value).over(across.rowsBetween(*_ALL_BEFORE)))
         return combined.where(F.isnotnull(value))
 

@@ -33,8 +33,8 @@ def explode_records(messages: DataFrame) -> DataFrame:
 def explode_values(messages: DataFrame, accepted: str, values: str) -> DataFrame:
     """One row per record of identified messages, with its `values` where the layout is `accepted`.
 
-    A message without records keeps one row with a null `record`. For a broken one, `message` holds
-    what arrived.
+    A message without records keeps one row with a null `record`. For a marker or a broken one,
+    `message` holds what arrived.
     """
     kept = messages.selectExpr("*", f"IF(NOT {IS_DATA}, struct(attributes, body), NULL) AS message")
     records = kept.selectExpr(

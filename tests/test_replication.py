@@ -110,6 +110,12 @@ def test_a_failed_write_fails_the_job(spark, inbox, target, monkeypatch, failing
         replicate(spark, inbox.deliver(message(1, "a,1,I\nbad")), target)
 
 
+def test_a_layout_of_hundreds_of_fields_is_replicated(spark, inbox, target):
+    fields = [KEYED[0], *(Field(f"F{place}", "P", 15, 2) for place in range(300)), OPERATION]
+    source = inbox.deliver(message(1, ",".join(["a", *map(str, range(300)), "I"]), fields))
+    assert rows_of(replicate(spark, source, target).table.read()) == [("a", *range(300), "I", 1, 0)]
+
+
 def test_a_strict_job_writes_nothing_if_anything_is_rejected(spark, inbox, target):
     table = replicate(spark, inbox.deliver(message(1, "a,1,I")), target, strict=True).table
     with pytest.raises(RejectedRecord, match="field_count"):
