@@ -17,6 +17,11 @@ class Folder:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
+
     def child(self, name: str) -> str:
         """The path of something inside this folder."""
         return f"{self.path}/{name}"
@@ -42,11 +47,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, content: str) -> None:
-        """Write a small new text file, which appears under its name only once it is whole."""
+        """`create`, for a text."""
+        self.create(name, content.encode())
+
+    def create(self, name: str, content: bytes) -> None:
+        """Write a small new file, which appears under its name only once it is whole."""
         draft = self._new_path(self.child(f"_draft-{uuid.uuid4().hex}"))
         stream = self._files.create(draft, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._new_path(self.child(name))):
