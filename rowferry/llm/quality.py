@@ -51,11 +51,11 @@ RULES = (
     Rule("n_upper_words", "n_words", good=(0, 0.1), tolerable=(0, 0.3)),
     Rule("n_loud_words", "n_words", good=(0, 0.05), tolerable=(0, 0.2)),
     Rule("n_stop_words", "n_words", good=(0.1, 0.6), tolerable=(0.04, 0.75)),
-    Rule("n_dup_lines", "n_lines", good=(0, 0.1), tolerable=(0, 0.3)),
-    Rule("n_repeat_words", "n_words", good=(0, 0.1), tolerable=(0, 0.25)),
+    Rule("n_dup_lines", "n_lines", good=(0, 0.2), tolerable=(0, 0.5)),
+    Rule("n_repeat_words", "n_words", good=(0, 0.1), tolerable=(0, 0.3)),
     Rule("n_stutters", "n_words", good=(0, 0.05), tolerable=(0, 0.15)),
-    Rule("n_top_word", "n_words", good=(0, 0.15), tolerable=(0, 0.25)),
-    Rule("n_distinct_words", "n_words", good=(0.2, 1), tolerable=(0.1, 1)),
+    Rule("n_top_word", "n_words", good=(0, 0.1), tolerable=(0, 0.25)),
+    Rule("n_distinct_words", "n_words", good=(0.4, 1), tolerable=(0.25, 1)),
 )
 
 
