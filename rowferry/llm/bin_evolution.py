@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
+from operator import attrgetter
 
 import numpy as np
 
-# At most so many bins are injected into a child, and so many of its slack bins are dissolved.
-INJECTED_BINS, DISSOLVED_BINS = 16, 12
-PAIR_ATTEMPTS = 12
+# At most so many bins are injected into a child, and a mutation dissolves so many.
+INJECTED_BINS, DISSOLVED_BINS = 16, 48
+# From so many items at a time the fullest possible bin is put together.
+HAND_ITEMS = 128
+
+_COST = attrgetter("cost")
 
 
 @dataclass(frozen=True)
@@ -44,8 +48,8 @@ class Island:
 
     def founders(self, count: int) -> list[Packing]:
         """A first population: best-fit decreasing, which the result thus never falls behind, and random others."""
-        unplaced = np.full(len(self.lengths), -1)
-        return [self._best_fit(self._exact_bins() if number else unplaced.copy()) for number in range(count)]
+        methods = [self._best_fit, *[self._tight_fit] * (count - 1)]
+        return [place(np.full(len(self.lengths), -1)) for place in methods]
 
     def is_optimal(self, packing: Packing) -> bool:
         """Whether the items' total length alone proves that no packing has fewer bins."""
@@ -58,27 +62,33 @@ class Island:
             if self.is_optimal(population[0]):
                 break
             host, donor = (population[self.random.integers(len(population), size=2).min()] for _ in range(2))
-            population = _fittest([*population, self.crossover(host, donor)], size)
+            child = self.crossover(host, donor)
+            population = _fittest([*population, child, self.mutation(min(child, host, key=_COST))], size)
         return population
 
     def crossover(self, host: Packing, donor: Packing) -> Packing:
         """Inject well-filled bins of the donor into the host, and best-fit what they displace.
 
         The bins chosen hold items that sit in slack bins of the host. Every bin of the host that now has a
-        duplicate is dissolved, and as a mutation so are a few more, the emptier the likelier.
+        duplicate is dissolved.
         """
         improves = donor.fills[donor.bins] > host.fills[host.bins]
         offered = self.random.permutation(np.unique(donor.bins[improves]))[: 2 * INJECTED_BINS]
         fullest = offered[np.argsort(-donor.fills[offered])][: self.random.integers(1, INJECTED_BINS + 1)]
         injected = np.isin(donor.bins, fullest, kind="table")
-        chance = (self.capacity - host.fills) * self.random.random(len(host.fills)) ** 4
         dissolved = np.zeros(len(host.fills), bool)
         dissolved[host.bins[injected]] = True
-        dissolved[np.argsort(-chance)[:DISSOLVED_BINS]] = True
         bins = np.where(dissolved[host.bins], -1, host.bins)
         bins[injected] = len(host.fills) + np.searchsorted(np.sort(fullest), donor.bins[injected])
         return self._best_fit(bins)
 
+    def mutation(self, packing: Packing) -> Packing:
+        """Dissolve some bins, the emptier the likelier, and pack their items anew."""
+        chance = np.log(self.capacity - packing.fills + 2) * self.random.random(len(packing.fills))
+        dissolved = np.zeros(len(packing.fills), bool)
+        dissolved[np.argsort(-chance)[:DISSOLVED_BINS]] = True
+        return self._tight_fit(np.where(dissolved[packing.bins], -1, packing.bins))
+
     def _best_fit(self, bins: np.ndarray) -> Packing:
         """Put each item without a bin, the longest first, where it leaves the least room."""
         placed = bins >= 0
@@ -104,27 +114,25 @@ class Island:
         bins[~placed] = chosen
         return Packing.of(bins, self.lengths)
 
-    def _exact_bins(self) -> np.ndarray:
-        """Bins that one to three items fill exactly, found greedily and at random. Other items get bin -1."""
-        lengths = self.lengths.tolist()
-        waiting = [[] for _ in range(self.capacity + 1)]
-        for item in reversed(range(len(lengths))):
-            waiting[lengths[item]].append(item)
-        bins, shares = [-1] * len(lengths), self.random.uniform(0.25, 0.5, len(lengths)).tolist()
-        for item, length in enumerate(lengths):
-            if bins[item] >= 0:
-                continue
-            waiting[length].pop()
-            room = self.capacity - length
-            if waiting[room]:
-                bins[item] = bins[waiting[room].pop()] = item
-                continue
-            start = int(room * shares[item])
-            for first in range(start, min(start + PAIR_ATTEMPTS, room)):
-                if waiting[first] and len(waiting[room - first]) > (2 * first == room):
-                    bins[item] = bins[waiting[first].pop()] = bins[waiting[room - first].pop()] = item
-                    break
-        return np.array(bins, np.int64)
+    def _tight_fit(self, bins: np.ndarray) -> Packing:
+        """Put the items without a bin into new ones: the longest of a random hand, and those that fill it best."""
+        items = np.flatnonzero(bins < 0)
+        lengths, deck, hand = self.lengths[items].tolist(), self.random.permutation(len(items)).tolist(), []
+        chosen, number = [0] * len(items), int(bins.max())
+        while deck or hand:
+            hand = sorted(hand + [deck.pop() for _ in range(min(HAND_ITEMS - len(hand), len(deck)))])
+            number += 1
+            # Bit s of `fills[n]` says that the longest and some of the next n items add up to s.
+            fills, within = [1 << lengths[hand[0]]], (2 << self.capacity) - 1
+            while len(fills) < len(hand) and not fills[-1] >> self.capacity:
+                fills.append((fills[-1] | fills[-1] << lengths[hand[len(fills)]]) & within)
+            fill = fills[-1].bit_length() - 1
+            for place in reversed(range(len(fills))):
+                if not place or not fills[place - 1] >> fill & 1:
+                    fill -= lengths[hand[place]]
+                    chosen[hand.pop(place)] = number
+        bins[items] = chosen
+        return Packing.of(bins, self.lengths)
 
 
 def _fittest(population: list[Packing], size: int) -> list[Packing]:
