@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowferry import plans, streaming
 from rowferry.options import Mode, Options
-from rowferry.plans import export, feeds, replication, transform
+from rowferry.plans import feeds, replication, serving, transform
+from rowferry.plans.export import RequestWriter
+from rowferry.plans.takeover import Takeover
 from rowferry.session import build_session
 from rowferry.sinks.table import Table
 from rowferry.sinks.warehouse import Warehouse
-from rowferry.sources.datasets import FEED_MESSAGES, FEED_SETTINGS, MESSAGES, TARGET_COLUMNS, Source
-from rowferry.streaming.replication import replicate_feeds_stream, replicate_stream
+from rowferry.sources.datasets import APPEND_RESPONSES, FEED_MESSAGES, FEED_SETTINGS, MESSAGES, TARGET_COLUMNS, Source
+from rowferry.streaming.replication import replicate_feeds_stream, replicate_stream, transform_stream, write_requests_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -75,8 +77,12 @@ def _resync(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _write_requests(spark: SparkSession, args: argparse.Namespace) -> None:
     """Encode one feed as protobuf write requests."""
-    source = Source(args.source, MESSAGES, args.format)
-    export.write_requests(spark, source, args.target, _options(args), exact_decimals=args.exact_decimals)
+    source = Source(args.source, MESSAGES, args.format, args.files_per_portion)
+    writer = RequestWriter.prepare(spark, source, args.target, _options(args), exact_decimals=args.exact_decimals)
+    if args.stream or args.every:
+        write_requests_stream(writer, source, args.every).awaitTermination()
+    else:
+        writer.write(source.read(spark))
 
 
 def _create_tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -99,11 +105,39 @@ def _replicate_feeds(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 
 def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a mixed log into cleansed messages."""
-    transform.transform(*_log_and_settings(spark, args), args.target)
+    messages, settings = _log_and_settings(spark, args)
+    if args.stream or args.every:
+        source = Source(args.source, FEED_MESSAGES, args.format, args.files_per_portion)
+        transform_stream(source, settings, args.target, args.every).awaitTermination()
+    else:
+        transform.transform(messages, settings, args.target)
+
+
+def _write_cleansed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replicate the output of transform, by what its messages say."""
+    return transform.write_cleansed(Table.open(spark, args.source).read(), args.target).report.read()
+
+
+def _take_over(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write feeds into fitting catalog tables that someone else created."""
+    messages, settings = _log_and_settings(spark, args)
+    return Takeover(messages, settings, Source(args.existing, TARGET_COLUMNS).read(spark)).apply(messages, args.target)
+
+
+def _resend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply the messages that no attempt has written, and list the repaired rows."""
+    messages, settings = _log_and_settings(spark, args)
+    responses = Source(args.responses, APPEND_RESPONSES).read(spark)
+    return feeds.resend_unwritten(Warehouse(messages, settings, args.target), messages, responses)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Register the configured feeds' replicas in the catalog, for plain SQL."""
+    print(*serving.publish(Source(args.settings, FEED_SETTINGS).read(spark), args.target), sep="\n")
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite a table as one clustered part and list the folders it no longer needs."""
+    """Fold a table's log into its snapshot and list the folders it no longer needs."""
     table = Table.open(spark, args.target)
     table.compact()
     print(*table.obsolete_folders(), sep="\n")
@@ -150,12 +184,16 @@ def _parser() -> argparse.ArgumentParser:
     replicate.add_argument("--strict", action="store_true", help="fail at a reject instead of quarantining it")
     command(_load, "source target", messages, options)
     command(_resync, "source reload target", messages, options)
-    requests = command(_write_requests, "source target", messages, options)
+    requests = command(_write_requests, "source target", messages, options, live)
     requests.add_argument("--exact-decimals", action="store_true", help="send decimals as text, not as floats")
     create = command(_create_tables, "source settings target", messages)
     create.add_argument("--existing", help="a column listing of tables that exist elsewhere")
     command(_replicate_feeds, "source settings target", messages, live)
-    command(_transform, "source settings target", messages)
+    command(_transform, "source settings target", messages, live)
+    command(_write_cleansed, "source target")
+    command(_take_over, "source settings existing target", messages)
+    command(_resend, "source settings responses target", messages)
+    command(_publish, "settings target")
     command(_compact, "target")
     command(_show, "target")
     jobs = dataset_jobs()

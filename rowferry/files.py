@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -18,8 +18,13 @@ class Folder:
         self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
-    def uri(self) -> str:
+    def qualified(self) -> str:
         """The folder's path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._new_path(self.path)).toString()
+
+    @property
+    def uri(self) -> str:
+        """`qualified`, with special characters escaped."""
         return self._files.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
 
     def child(self, name: str) -> str:
@@ -32,11 +37,19 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of everything directly inside."""
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._new_path(self.path))]
+        return [entry.getPath().getName() for entry in self._entries("")]
+
+    def count(self, name: str = "") -> int:
+        """How many entries lie directly in a subfolder."""
+        return len(self._entries(name))
 
     def size(self, name: str = "") -> int:
         """The stored bytes at or below a name."""
-        return self._files.getContentSummary(self._new_path(self.child(name))).getLength()
+        return self._files.getContentSummary(self._new_path(self.child(name))).getLength() if self.has(name) else 0
+
+    def modified_at(self, name: str) -> float:
+        """When a file was last written, in seconds since 1970."""
+        return self._files.getFileStatus(self._new_path(self.child(name))).getModificationTime() / 1000
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -52,21 +65,30 @@ class Folder:
 
     def create(self, name: str, content: bytes) -> None:
         """Write a small new file, which appears under its name only once it is whole."""
-        draft = self._new_path(self.child(f"_draft-{uuid.uuid4().hex}"))
-        stream = self._files.create(draft, False)
+        draft = self.child(f"_draft-{uuid.uuid4().hex}")
+        stream = self._files.create(self._new_path(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._new_path(self.child(name))):
+        self.move_in(draft, name)
+
+    def move_in(self, draft: str, name: str) -> None:
+        """Give a finished file or folder a name that nothing has yet."""
+        target = self._new_path(self.child(name))
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._new_path(draft), target):
             raise FileExistsError(self.child(name))
 
     @contextmanager
     def temporary_child(self) -> Iterator[str]:
         """Make a subfolder with a new name, and remove it again after use."""
-        path = self.child(f"temporary-{uuid.uuid4().hex}")
+        path = self.child(f"_scratch-{uuid.uuid4().hex}")
         self._files.mkdirs(self._new_path(path))
         try:
             yield path
         finally:
             self._files.delete(self._new_path(path), True)
+
+    def _entries(self, name: str) -> Sequence:
+        return self._files.listStatus(self._new_path(self.child(name))) if self.has(name) else []

@@ -70,6 +70,9 @@ def typed(text: str, data_type: str) -> str:
         case "date":
             # A date listed for zero stripping may have lost the first digits of its year.
             return f"try_cast(lpad({text}, 10, '0') AS date)"
+        case "double":
+            # Zero stripping may have left only the exponent of a zero.
+            return f"try_cast(regexp_replace({text}, '^(?=[Ee])', '0') AS double)"
     return f"try_cast({text} AS {data_type})"
 
 

@@ -70,11 +70,11 @@ def cell(value: str, data_type: str) -> str:
     if data_type in ("tinyint", "smallint", "int", "bigint"):
         return f"string({value})"
     if data_type.startswith("decimal"):
-        return quoted(_plain_decimal(value, data_type))
+        return quoted(plain_decimal(value, data_type))
     return quoted(f"string({value})")
 
 
-def _plain_decimal(value: str, data_type: str) -> str:
+def plain_decimal(value: str, data_type: str) -> str:
     """A decimal with its full scale. Outside ANSI mode a cast writes tiny ones as `1.2E-7`."""
     scale = int(data_type.rstrip(")").split(",")[1])
     if scale <= 6:

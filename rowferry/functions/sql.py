@@ -10,11 +10,21 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def schema(columns: Mapping[str, str]) -> str:
+    """The declaration of some columns, from their names and types."""
+    return ", ".join(f"{identifier(name)} {kind}" for name, kind in columns.items())
+
+
 def text(value: str) -> str:
     """A string literal. `${` is escaped because Spark would substitute a variable for it."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
+def key_hash(keys: Iterable[str]) -> str:
+    """A 64-bit hash of some columns. Spark's hash skips nulls, so their places are hashed as well."""
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in map(identifier, keys))})"
+
+
 def one_of(value: str, choices: Iterable[str]) -> str:
     """Whether a value equals one of some strings."""
     return f"({value} IN ({', '.join(text(choice) for choice in choices)}))"

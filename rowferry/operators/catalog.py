@@ -16,7 +16,7 @@ from rowferry.functions import sql
 from rowferry.functions.cleansing import Rule
 from rowferry.functions.forms import Form
 from rowferry.operators import envelope
-from rowferry.options import Mode, feed_options
+from rowferry.options import ALREADY_CLEANSED, Mode, feed_options
 
 # Fields that the extractor and the cleansing stage add, and how they are catalogued without an entry.
 OPERATION = "IUUC_OPERATION"
@@ -101,11 +101,11 @@ _PLAN = f"""zip_with(columns, transform(columns, c -> {_RULE}), (c, rule) -> nam
     'target', c.target,
     'is_key', c.is_key,
     'kind', c.kind,
-    'form', {_FORM},
+    'form', IF({ALREADY_CLEANSED} AND rule != '{Rule.KEEP}', '{Form.ANY}', {_FORM}),
     'max_chars', coalesce(IF(c.kind IN ('C', 'N', 'X') AND {_OUT_KIND} != 'Z', c.output_len, 0), 0),
     'precision', coalesce(c.abap_len, 0),
     'scale', coalesce(c.decimals, 0),
-    'rule', rule,
+    'rule', IF({ALREADY_CLEANSED}, '{Rule.KEEP}', rule),
     'out_kind', {_OUT_KIND},
     'data_type', {_DATA_TYPE},
     'wire_type', {_WIRE_TYPE}))"""
@@ -172,9 +172,8 @@ def with_layout_no(layouts: DataFrame) -> DataFrame:
 
 def with_plan(layouts: DataFrame) -> DataFrame:
     """Add the `plan` of every column to layouts that have their columns and options."""
-    return layouts.selectExpr(
-        "*", f"{_PLAN} AS plan", f"cleanse AND mode = '{Mode.OPTIMIZE_WITH_NULLS}' AS reads_null_tokens"
-    )
+    reads_null_tokens = f"cleanse AND NOT {ALREADY_CLEANSED} AND mode = '{Mode.OPTIMIZE_WITH_NULLS}'"
+    return layouts.selectExpr("*", f"{_PLAN} AS plan", f"{reads_null_tokens} AS reads_null_tokens")
 
 
 def layouts_of(messages: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ never matter, and any part of a log can be applied again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ DELETED = "_deleted"
 STORED = "_stored"
 CHANGE_TYPE = "_change_type"
 KEY_HASH = "_key_hash"
+WRITE = "_write"
 
 
 def by_key(rows: DataFrame, keys: Sequence[str], *further: str) -> GroupedData:
@@ -32,18 +33,45 @@ def by_key(rows: DataFrame, keys: Sequence[str], *further: str) -> GroupedData:
     return rows.groupBy(key_hash(keys).alias(KEY_HASH), *keys, *further)
 
 
-def latest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = POSITION, count_as: str | None = None
-) -> DataFrame:
-    """The last row of every key, and on request the number of the key's rows.
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = POSITION) -> DataFrame:
+    """The last row of every key.
 
     Each task reduces its own rows before the shuffle, so a hot key sends one row per task.
     """
-    packed = rows.select(*keys, _other_columns(rows, keys), F.struct(*order).alias("_order"))
-    winner = F.max_by("_row", "_order").alias("_row")
-    reduced = by_key(packed, keys).agg(winner, F.count("*").alias("_count"))
-    counted = [F.col("_count").alias(count_as)] if count_as else []
-    return reduced.select(*keys, "_row.*", "_count").select(*rows.columns, *counted)
+    reduced = by_key(_packed(rows, keys, order), keys).agg(F.max_by("_row", "_order").alias("_row"))
+    return reduced.select(*keys, "_row.*").select(*rows.columns)
+
+
+def latest_with_count(changes: DataFrame, keys: Sequence[str], count_as: str) -> DataFrame:
+    """`latest`, with the number of each key's distinct changes. Only keys and positions are shuffled to count."""
+    counted = changes.select(*POSITION, *keys).distinct().select(*keys, F.lit(1).alias("_count"))
+    both = _packed(changes, keys, POSITION).unionByName(counted, allowMissingColumns=True)
+    reduced = by_key(both, keys).agg(F.max_by("_row", "_order").alias("_row"), F.sum("_count").alias(count_as))
+    return reduced.select(*keys, "_row.*", count_as).select(*changes.columns, count_as)
+
+
+def merged_on_read(stored: str, log: str, columns: Iterable[str], keys: Sequence[str], order: Sequence[str]) -> str:
+    """A query for the last change of every key, from a table with one row per key and a log of later writes.
+
+    The two are joined on `_key_hash` alone, so a table that is bucketed by it is never shuffled. Keys are compared
+    as a range, since Spark would make an equality part of what it partitions by. Ties go to the earlier write.
+    """
+
+    def listed(names: Iterable[str], side: str = "") -> str:
+        return ", ".join(side + sql.identifier(name) for name in names)
+
+    def compared(names: Sequence[str], operator: str) -> str:
+        return f"struct({listed(names, 'old.')}) {operator} struct({listed(names, 'new.')})"
+
+    same_key = f"old.{KEY_HASH} = new.{KEY_HASH} AND {compared(keys, '<=')} AND {compared(keys, '>=')}"
+    return f"""
+        WITH new AS (
+            SELECT {KEY_HASH}, last.* FROM (
+                SELECT {KEY_HASH}, max_by(struct({listed(columns)}), struct({listed(order)}, -{WRITE})) AS last
+                FROM {log} GROUP BY {KEY_HASH}, {listed(keys)}))
+        SELECT {listed(columns)} FROM {stored} old ANTI JOIN new ON {same_key} AND {compared(order, "<")}
+        UNION ALL
+        SELECT {listed(columns)} FROM new ANTI JOIN {stored} old ON {same_key} AND {compared(order, ">=")}"""
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
@@ -52,6 +80,10 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return packed.dropDuplicates(list(POSITION)).select(*POSITION, "_row.*").select(*changes.columns)
 
 
+def _packed(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    return rows.select(*keys, _other_columns(rows, keys), F.struct(*order).alias("_order"))
+
+
 def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
     """An aggregate copies one struct as a block of bytes, but separate columns one by one."""
     return F.expr(f"struct({', '.join(sql.identifier(name) for name in rows.columns if name not in keys)}) AS _row")

@@ -12,7 +12,7 @@ by its hash at a fraction of the cost.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,13 +86,20 @@ def data_messages(messages: DataFrame) -> DataFrame:
     return classify(messages).where(IS_DATA).select(*messages.columns)
 
 
-def identify(messages: DataFrame, known: Mapping[int, int]) -> DataFrame:
+def identify(
+    messages: DataFrame, known: Mapping[int, int], by_names: tuple[Sequence[str], int] | None = None
+) -> DataFrame:
     """Add `message_class`, `batch_index` and `layout_id`, a fingerprint of the layout by value.
 
     `known` maps hashes of spellings to their layouts. It only saves time: all other messages are
-    parsed. A data message's attributes are then dropped, since the fingerprint stands for them.
+    parsed. A data message's attributes are then dropped, since the fingerprint stands for them. `by_names`
+    pairs field names with the fingerprint that all layouts with those names are to get.
     """
-    pairs = ", ".join(f"{hashed}L, {layout_id}L" for hashed, layout_id in sorted(known.items()))
+    layout_id = _LAYOUT_ID
+    if by_names:
+        named = f"{_CLASS} = '{DATA}' AND {_FIELDS}.Name = array({', '.join(map(sql.text, by_names[0]))})"
+        layout_id = f"IF({named}, {by_names[1]}L, {_LAYOUT_ID})"
+    pairs = ", ".join(f"{hashed}L, {fingerprint}L" for hashed, fingerprint in sorted(known.items()))
     recognised = F.try_element_at(F.expr(f"CAST(map({pairs}) AS map<bigint, bigint>)"), F.xxhash64(spelling()))
     unknown = F.expr("IF(_recognised IS NULL, attributes, NULL)")
     parsed = computed_once(computed_once(messages, "_recognised", recognised), "_json", _parsed_layout(unknown))
@@ -101,19 +108,19 @@ def identify(messages: DataFrame, known: Mapping[int, int]) -> DataFrame:
         {
             "message_class": F.expr(f"IF(_recognised IS NULL, {_CLASS}, '{DATA}')"),
             "batch_index": F.expr(f"IF(_recognised IS NULL, {_INDEX}, {spelled_index})"),
-            "layout_id": F.expr(f"coalesce(_recognised, {_LAYOUT_ID})"),
+            "layout_id": F.expr(f"coalesce(_recognised, {layout_id})"),
         }
     )
     slim = identified.withColumn("attributes", F.expr(f"IF({IS_DATA}, NULL, attributes)"))
     return slim.drop("_recognised", "_json")
 
 
-def ready_to_decode(messages: DataFrame, known: Mapping[int, int], distinct: bool) -> DataFrame:
+def ready_to_decode(messages: DataFrame, identifier: Callable[[DataFrame], DataFrame], distinct: bool) -> DataFrame:
     """Identified messages, each once if `distinct`, on enough tasks to keep all cores busy.
 
     A caller that groups by key or position anyway passes `False`, and saves shuffling a large log twice.
     """
-    identified = identify(messages, known)
+    identified = identifier(messages)
     if distinct:
         return distinct_messages(identified)
     cores = messages.sparkSession.sparkContext.defaultParallelism

@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from rowferry.functions import cleansing, csv, forms, sql
 from rowferry.functions.cleansing import Rule
 from rowferry.functions.forms import NULL_TOKENS, Form, Limits
-from rowferry.operators import catalog
+from rowferry.operators import catalog, envelope
 from rowferry.operators.catalog import INSERT_TS, OPERATION
 from rowferry.options import Options
 
 # Columns that travel or are stored beside a feed's own, which no field may be named like.
 _RESERVED = re.compile(
-    r"msg_seq|row_pos|_(deleted|change_type|version|origin|run_id|batch_index|row|order|count|key_\w+)", re.IGNORECASE
+    r"msg_seq|row_pos|_(deleted|change_type|write|is_change|reject|rejected|portion|run_id|batch_index|row|order|key_\w+)",
+    re.IGNORECASE,
 )
+# Among so many of its first messages a feed's layout is sought, before the whole log is.
+FIRST_MESSAGES = 1000
 
 # The columns of `catalog.with_plan` that `Layout.from_row` reads.
 LAYOUT_COLUMNS = ("layout_id", "plan", "merges", "reads_null_tokens", "insert_timestamp", "spellings")
@@ -125,10 +128,10 @@ class Layout:
         """The columns that changes are matched by."""
         return list(self.key_texts.values())
 
-    @property
-    def known(self) -> dict[int, int]:
-        """The layout's spellings, as `envelope.identify` takes them."""
-        return dict.fromkeys(self.spellings, self.layout_id)
+    def identify(self, messages: DataFrame) -> DataFrame:
+        """`envelope.identify` for a log of this feed alone, where any layout with its field names counts as it."""
+        names = [field.name for field in self.fields]
+        return envelope.identify(messages, dict.fromkeys(self.spellings, self.layout_id), (names, self.layout_id))
 
     def place(self, name: str) -> int:
         """Where the field with that source name stands, from 0."""
@@ -164,15 +167,16 @@ def processing_time(processed_at: datetime | None) -> str:
     return f"TIMESTAMP '{(processed_at or datetime.now(UTC)).astimezone(UTC).isoformat()}'"
 
 
-def base_layout(messages: DataFrame, options: Options, preferred_id: int | None = None) -> Layout:
-    """The layout of a single feed: that of its first data message.
+def base_layout(messages: DataFrame, options: Options) -> Layout:
+    """The layout of a single feed: that of its first data message."""
+
+    def first_among(some: DataFrame) -> Row | None:
+        layouts = catalog.with_columns(catalog.distinct_layouts(some.withColumn("feed_id", F.lit(0))))
+        planned = catalog.with_plan(options.attach(layouts)).select("first_seq", "usable", *LAYOUT_COLUMNS)
+        return planned.orderBy("first_seq").first()
 
-    A target that exists already passes its own layout as `preferred_id`, so that a later part of the
-    log is read by it even if that part starts with a stray message.
-    """
-    layouts = catalog.with_columns(catalog.distinct_layouts(messages.withColumn("feed_id", F.lit(0))))
-    planned = catalog.with_plan(options.attach(layouts)).select("first_seq", "usable", *LAYOUT_COLUMNS)
-    first = planned.orderBy(F.col("layout_id").eqNullSafe(preferred_id).desc(), "first_seq").first()
+    earliest = messages.select("msg_seq").orderBy("msg_seq").limit(FIRST_MESSAGES).agg(F.max("msg_seq")).first()[0]
+    first = first_among(messages.where(F.col("msg_seq") <= earliest)) or first_among(messages)
     if first is None:
         raise LayoutError("The feed has no data message to take a layout from")
     if not first.usable:

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowferry.operators.changes import KEY_HASH
-from rowferry.operators.skew import hot_key_hashes, is_hot, key_hash, sketch, slice_count
+from rowferry.operators.skew import hot_key_hashes, in_task_groups, is_hot, key_hash, slice_count
+from rowferry.workspace import run_concurrently
 
 SPAN = "_span"
 _CARRIED = "_carried"
@@ -41,12 +42,14 @@ class Spans:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], along: str) -> Spans:
-        """Find hot keys and quantiles with two sketches, in one pass over these columns alone."""
+        """Find hot keys and quantiles with two sketches, side by side and over these columns alone."""
         slices = slice_count(rows.sparkSession)
         shares = ", ".join(f"{place}D / {slices}" for place in range(1, slices))
         quantiles = F.percentile_approx(along, F.expr(f"array({shares})"), 2 * slices)
-        hot, cuts = sketch(rows, hot_key_hashes(keys, slices), quantiles).first()
-        return cls(tuple(keys), along, tuple(hot or ()), tuple(sorted(set(cuts or ()))))
+        by_group = in_task_groups(rows).agg(quantiles.alias("cuts")).selectExpr(f"explode(cuts) AS {along}")
+        searches = [lambda: hot_key_hashes(rows, keys, slices), lambda: by_group.agg(quantiles).first()[0]]
+        hot, cuts = run_concurrently(rows.sparkSession, searches)
+        return cls(tuple(keys), along, tuple(hot), tuple(sorted(set(cuts or ()))))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Give every row its span, by binary search in the cuts. Other keys have one span."""

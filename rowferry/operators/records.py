@@ -6,8 +6,7 @@ batches and streams.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,10 +18,10 @@ from rowferry.operators import envelope
 from rowferry.operators.changes import DELETED, POSITION
 from rowferry.operators.envelope import BROKEN, IS_DATA, computed_once
 from rowferry.operators.layout import Field, Layout
-from rowferry.workspace import cached
 
 IS_SOUND = "record IS NOT NULL AND reason IS NULL"
 IS_REJECTED = "reason IS NOT NULL"
+REJECT = "_reject"
 
 
 def explode_records(messages: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def with_verdict(records: DataFrame, field_count: str, misfits: str) -> DataFram
 
 def decode(messages: DataFrame, layout: Layout, distinct: bool = True) -> DataFrame:
     """`explode_values` for a feed that accepts one layout."""
-    return decode_identified(envelope.ready_to_decode(messages, layout.known, distinct), layout)
+    return decode_identified(envelope.ready_to_decode(messages, layout.identify, distinct), layout)
 
 
 def decode_identified(messages: DataFrame, layout: Layout) -> DataFrame:
@@ -85,29 +84,26 @@ def judge(messages: DataFrame, layout: Layout, distinct: bool = True) -> DataFra
     return check(decode(messages, layout, distinct), layout)
 
 
-def typed_changes(
-    judged: DataFrame, layout: Layout, processed_at: datetime | None = None, carry: Sequence[str] = ()
+def with_rejects(judged: DataFrame, reported: Sequence[str]) -> DataFrame:
+    """The sound records, and the rejects with no `values` and their `reported` columns in the struct `_reject`."""
+    reject = F.expr(f"IF({IS_REJECTED}, struct({', '.join(reported)}), NULL)")
+    either = judged.where(f"record IS NOT NULL OR {IS_REJECTED}")
+    return either.withColumns({"values": F.expr(f"IF({IS_REJECTED}, NULL, values)"), REJECT: reject})
+
+
+def typed(
+    records: DataFrame, layout: Layout, processed_at: datetime | None = None, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """The sound records as cleansed, typed changes, with the further expressions in `carry`."""
+    """Records with sound `values`, or none, as cleansed and typed changes, with the further expressions in `carry`."""
     texts = layout.texts()
-    return judged.where(IS_SOUND).selectExpr(
+    return records.selectExpr(
         *POSITION, *layout.typed_columns(texts, processed_at), f"{layout.is_delete(texts)} AS {DELETED}", *carry
     )
 
 
-def slimmed(judged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Judged records with only what is worth caching: a sound one's raw text is emptied."""
-    record = f"IF({IS_SOUND}, '', record) AS record"
-    return judged.selectExpr(*POSITION, *carry, "values", "reason", "bad_fields", record, "message")
-
-
-@contextmanager
-def changes_and_rejects(
-    judged: DataFrame, layout: Layout, processed_at: datetime | None = None, carry: Sequence[str] = ()
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The typed changes and the rejects among judged records, which are decoded once for both."""
-    with cached(slimmed(judged, carry)) as slim:
-        yield typed_changes(slim, layout, processed_at, carry), slim.where(IS_REJECTED)
+def typed_changes(judged: DataFrame, layout: Layout, carry: Sequence[str] = ()) -> DataFrame:
+    """The sound ones among judged records, `typed`."""
+    return typed(judged.where(IS_SOUND), layout, carry=carry)
 
 
 def text_columns(records: DataFrame, layout: Layout) -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from rowferry.functions import cleansing, csv, forms
 from rowferry.operators import catalog, envelope, records
 from rowferry.operators.catalog import OPERATION
+from rowferry.operators.changes import DELETED, POSITION, latest
+from rowferry.operators.layout import Layout
+from rowferry.operators.records import IS_REJECTED, IS_SOUND
 from rowferry.operators.skew import lookup
 from rowferry.options import Options, feed_options
 from rowferry.workspace import stage
@@ -46,6 +49,11 @@ def is_delete(texts: str) -> str:
     return cleansing.is_delete(f"get({texts}, int(array_position(plan.name, '{OPERATION}')) - 1)")
 
 
+def texts_of(layout: Layout) -> list[str]:
+    """The written text of each of a layout's fields, in `Router.net_changes`."""
+    return [f"get(texts, {place})" for place in range(len(layout.fields))]
+
+
 def among_feeds(feed_ids: Iterable[int]) -> str:
     """Whether a row belongs to one of some feeds."""
     return f"feed_id IN ({', '.join(f'{feed_id}L' for feed_id in feed_ids) or 'NULL'})"
@@ -99,7 +107,7 @@ class Router:
 
     def decode(self, messages: DataFrame, carry: Sequence[str] = (), distinct: bool = True) -> DataFrame:
         """One row per record, with its `values` and its layout's `plan` and `carry` columns."""
-        identified = envelope.ready_to_decode(messages, self._known, distinct)
+        identified = envelope.ready_to_decode(messages, self.identify, distinct)
         planned = self.attach(identified, ["accepted", "reads_null_tokens", _SLIM_PLAN, *carry])
         return records.explode_values(planned, "accepted", _VALUES)
 
@@ -108,3 +116,27 @@ class Router:
         fits = forms.fits_field("value", "field")
         misfits = f"zip_with(values, plan, (value, field) -> IF({fits}, NULL, field.name))"
         return records.with_verdict(self.decode(messages, carry, distinct), "array_size(plan)", misfits)
+
+    def net_changes(self, messages: DataFrame) -> DataFrame:
+        """What a log amounts to: each keyed feed's last change per key, all else once.
+
+        A row has either its written `texts` or a `reason`. Appended and rejected records are keyed by
+        their position, so one shuffle both merges changes and removes repeats.
+        """
+        judged = self.judge(messages, ["merges"], distinct=False).where(f"{IS_SOUND} OR {IS_REJECTED}")
+        written = judged.selectExpr("*", f"IF({IS_SOUND}, {WRITTEN_TEXTS}, NULL) AS texts")
+        keyed = f"coalesce(merges, false) AND {IS_SOUND}"
+        slim = written.selectExpr(
+            "feed_id",
+            f"IF({keyed}, {key_values('texts')}, NULL) AS key",
+            f"IF({keyed}, NULL, struct(msg_seq, row_pos)) AS position",
+            *POSITION,
+            "layout_id",
+            "texts",
+            f"{keyed} AND {is_delete('texts')} AS {DELETED}",
+            "reason",
+            "bad_fields",
+            f"IF({IS_REJECTED}, record, NULL) AS record",
+            "message",
+        )
+        return latest(slim, ["feed_id", "key", "position"]).drop("key", "position")

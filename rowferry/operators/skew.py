@@ -6,20 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from rowferry.functions import sql
 from rowferry.workspace import Staged
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_SLICES = 4096
+SKETCH_GROUPS = 512
 
 _SALT = "_salt"
 
 
 def key_hash(keys: Sequence[str]) -> Column:
-    """A 64-bit hash of a key. Spark's hash skips nulls, so their places are hashed as well."""
-    names = [sql.identifier(key) for key in keys]
-    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in names)})")
+    """A 64-bit hash of a key."""
+    return F.expr(sql.key_hash(keys))
 
 
 def slice_count(spark: SparkSession) -> int:
@@ -27,16 +28,28 @@ def slice_count(spark: SparkSession) -> int:
     return min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
 
 
-def sketch(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregate all rows with sketches. One task merges those, so their number is kept to one per slice."""
-    return rows.coalesce(slice_count(rows.sparkSession)).agg(*aggregates)
+def in_task_groups(rows: DataFrame) -> GroupedData:
+    """Group rows by the task that reads them, for sketches that are merged in two levels.
+
+    Every task of the scan makes its own, and however many there are, the last merge gets only `SKETCH_GROUPS`.
+    """
+    return rows.withColumn("_group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("_group")
+
+
+def frequent_items(rows: DataFrame, item: Column, most: int, tracked: int) -> DataFrame:
+    """The `most` frequent values of an expression as `item` and `count`, beside the `total` of all rows."""
+    sketch = F.call_function("approx_top_k_accumulate", item, F.lit(tracked))
+    sketches = in_task_groups(rows).agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("rows").alias("total")
+    )
+    return merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "total")
 
 
-def hot_key_hashes(keys: Sequence[str], slices: int) -> Column:
-    """An aggregate: the hashes of the keys, at most `slices`, that fill more than a slice."""
-    frequent = F.call_function("approx_top_k", key_hash(keys), F.lit(slices), F.lit(4 * slices))
-    least = F.greatest(F.count("*") / slices, F.lit(1))
-    return F.filter(frequent, lambda key: key["count"] > least)["item"]
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str], slices: int) -> list[int]:
+    """The hashes of the keys, at most `slices`, that fill more than a slice."""
+    frequent = frequent_items(rows, key_hash(keys), slices, 4 * slices)
+    return [key.item for key in frequent.where(f"count > greatest(total / {slices}, 1)").collect()]
 
 
 def is_hot(keys: Sequence[str], hashes: Sequence[int]) -> Column:
@@ -67,7 +80,7 @@ def lookup(
     if is_small(table):
         return join_on_keys(rows, F.broadcast(table.rows), keys, how)
     slices = slice_count(rows.sparkSession)
-    hot = is_hot(keys, sketch(rows, hot_key_hashes(keys, slices)).first()[0])
+    hot = is_hot(keys, hot_key_hashes(rows, keys, slices))
     salt = F.when(hot, F.pmod(F.hash(*spread_by), F.lit(slices))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, slices - 1).otherwise(0)))
     salted = rows.withColumn(_SALT, salt)

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from rowferry.functions import sql
 from rowferry.functions.forms import NULL_TOKENS
 
+# A column of settings that were read from cleansed messages: their options have been applied, and only decide types.
+ALREADY_CLEANSED = "already_cleansed"
+
 
 class Mode(StrEnum):
     """How far source values are converted.
@@ -57,6 +60,7 @@ class Options:
             f"{self.insert_timestamp} AS insert_timestamp",
             f"{self.cleanse} AS cleanse",
             f"{self.keep_fractions} AS keep_fractions",
+            f"false AS {ALREADY_CLEANSED}",
         )
 
 
@@ -76,4 +80,5 @@ def feed_options(settings: DataFrame) -> DataFrame:
         "insert_timestamp",
         "true AS cleanse",
         "false AS keep_fractions",
+        ALREADY_CLEANSED if ALREADY_CLEANSED in settings.columns else f"false AS {ALREADY_CLEANSED}",
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions import csv, times
 from rowferry.operators import delivery
-from rowferry.operators.skew import join_on_keys, lookup
+from rowferry.operators.skew import lookup
 from rowferry.sinks.table import Table
 from rowferry.sources.datasets import log_and_responses, read_dataset
 from rowferry.workspace import measure, new_folder, stage
@@ -126,7 +126,8 @@ def score_hours(lags: DataFrame) -> DataFrame:
     Medians and clipping keep the anomalies themselves out of what counts as normal.
 
     The whole log is scored too, as the null feed: it shows a short outage of all feeds that no single one
-    would. The windows hold one row per hour of a feed, however many messages it has.
+    would. The windows hold one row per hour of a feed, however many messages it has. A silence of more than
+    a week is a single row of that many `hours`, so a stray date adds next to nothing.
     """
     timed = lags.withColumn("hour", F.expr(times.period_no("received_at", times.HOUR)))
     hourly = stage(
@@ -137,9 +138,13 @@ def score_hours(lags: DataFrame) -> DataFrame:
         ),
         last=F.coalesce(F.max("hour"), F.lit(0)),
     )
-    every_hour = f"explode(sequence(first, {hourly.metrics['last']}L)) AS hour"
-    grid = hourly.rows.groupBy("feed_id").agg(F.min("hour").alias("first")).selectExpr("feed_id", every_hour)
-    hours = join_on_keys(grid, hourly.rows, ["feed_id", "hour"], "left").fillna(0, ["messages"])
+    following = F.lead("hour", default=hourly.metrics["last"] + 1).over(Window.partitionBy("feed_id").orderBy("hour"))
+    silences = f"""inline(CASE
+        WHEN next - hour - 1 > {WEEK_HOURS} THEN array(named_struct('hour', hour + 1, 'hours', next - hour - 1))
+        ELSE transform(sequence(hour + 1, next - 1), silent -> named_struct('hour', silent, 'hours', 1L)) END)"""
+    silent = hourly.rows.withColumn("next", following).where("next > hour + 1").selectExpr("feed_id", silences)
+    active = hourly.rows.where("hour IS NOT NULL").withColumn("hours", F.lit(1))
+    hours = active.unionByName(silent, allowMissingColumns=True).fillna(0, ["messages"])
     return _with_delay_score(_with_volume_score(hours.repartition("feed_id")))
 
 
@@ -157,12 +162,13 @@ def _with_volume_score(hours: DataFrame) -> DataFrame:
     alike = Window.partitionBy("feed_id", F.expr(_RHYTHM))
     # One average hour is mixed in, so that a time of day that has always been quiet expects a little.
     expected = (F.sum("clipped").over(alike) + F.avg("clipped").over(feed)) / (F.count("*").over(alike) + 1)
+    over_a_range = F.avg("clipped").over(feed) * F.col("hours")
     deviance = "IF(messages = 0, 0, messages * ln(messages / expected_messages)) - messages + expected_messages"
     missed = F.expr("sum(IF(messages = 0, expected_messages, 0))").over(_hours_of("feed_id", "spell"))
     return (
         hours.withColumn("usual", F.median("messages").over(alike))
         .withColumn("clipped", F.expr("least(messages, ceil(usual + 3 * sqrt(usual + 1)))"))
-        .withColumn("expected_messages", expected)
+        .withColumn("expected_messages", F.when(F.col("hours") == 1, expected).otherwise(over_a_range))
         .withColumn("residual", F.expr(f"signum(messages - expected_messages) * sqrt(2 * greatest({deviance}, 0D))"))
         .withColumn("spell", F.expr("count_if(messages > 0)").over(feed.orderBy("hour")))
         .withColumn("surprise", F.when(F.col("messages") == 0, -F.sqrt(2 * missed)).otherwise(F.col("residual")))
@@ -214,6 +220,7 @@ def throughput_anomalies(spark: SparkSession, data_dir: str, alert_score: float
     return score_hours(delivery.with_write_lag(*log_and_responses(spark, data_dir))).selectExpr(
         "feed_id",
         f"{times.period_start('hour', times.HOUR)} AS hour_start",
+        "hours",
         "messages",
         "expected_messages",
         "volume_score",

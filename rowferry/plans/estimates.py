@@ -9,7 +9,7 @@ from rowferry.functions import times
 from rowferry.operators import delivery, routing
 from rowferry.operators.catalog import MAX_CLUSTER_COLUMNS
 from rowferry.operators.routing import IS_COMPLETE, Router
-from rowferry.operators.skew import key_hash, sketch
+from rowferry.operators.skew import frequent_items, key_hash
 from rowferry.sources.datasets import STOCK_KEY, log_and_responses, read_dataset
 
 # 2^14 registers give a standard error of 0.8 percent.
@@ -44,13 +44,11 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = HOT_SHARE
     """
     keys = read_dataset(spark, data_dir, "stock_changes").select(*STOCK_KEY)
     most = int(2 / share)
-    top = F.expr(f"approx_top_k(to_json(struct(*)), {most}, {10 * most}) AS top")
     return (
-        sketch(keys, F.count("*").alias("total_changes"), top)
-        .selectExpr("total_changes", "inline(top)")
-        .where(F.col("count") >= F.col("total_changes") * share)
+        frequent_items(keys, F.to_json(F.struct(*STOCK_KEY)), most, 10 * most)
+        .where(F.col("count") >= F.col("total") * share)
         .withColumn("key", F.from_json("item", keys.schema))
-        .selectExpr("key.*", "count AS approx_changes", "total_changes")
+        .selectExpr("key.*", "count AS approx_changes", "total AS total_changes")
     )
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,41 +12,80 @@ from pyspark.sql import functions as F
 from rowferry.functions.packing import MAX_REQUEST_BYTES
 from rowferry.operators import envelope, records, wire
 from rowferry.operators.changes import DELETED, POSITION, distinct_changes, flag_deletes
-from rowferry.operators.layout import base_layout
+from rowferry.operators.layout import Layout
 from rowferry.options import Options
 from rowferry.plans.units import UNIT_OPTIONS
-from rowferry.sinks.replica import quarantine_of, set_aside
+from rowferry.sinks.quarantine import REJECTED, deliver, quarantine_of
+from rowferry.sinks.replica import freeze_layout, frozen_layout
 from rowferry.sinks.table import Definition, Table
 from rowferry.sources.datasets import Source, dataset, read_dataset
-from rowferry.workspace import cached, new_folder, run_concurrently
+from rowferry.workspace import new_folder
 
+_REQUESTS = (
+    ("msg_seq", "bigint"),
+    ("request_no", "int"),
+    ("first_row_pos", "int"),
+    ("row_count", "int"),
+    ("byte_count", "bigint"),
+    ("payloads", "array<binary>"),
+    ("wire_schema", "string"),
+)
 
-def write_requests(
-    spark: SparkSession,
-    source: Source,
-    target: str,
-    options: Options = Options(),
-    max_bytes: int = MAX_REQUEST_BYTES,
-    exact_decimals: bool = False,
-) -> Table:
-    """Turn a feed into the requests of a streaming write API: cleansed, tagged, encoded and packed.
+
+@dataclass(frozen=True)
+class RequestWriter:
+    """Turns a feed into the requests of a streaming write API: cleansed, tagged, encoded and packed.
 
     A request holds its protobuf rows in `payloads`. Each message's first also holds the `wire_schema`.
     Decimals travel as 32-bit floats, good for seven digits, unless `exact_decimals` sends them as text.
     """
-    messages = source.read(spark)
-    layout = base_layout(messages, options)
-    fields = wire.fields_of_layout(layout, exact_decimals)
-    # A row without a change type is appended by its receiver.
-    deleted = layout.is_delete(layout.texts(), without_operation="boolean(NULL)")
-    schema = F.when(F.col("request_no") == 0, wire.wire_schema(fields))
-    with cached(records.slimmed(records.judge(messages, layout, distinct=False))) as judged:
-        encoded = wire.encode(judged.where(records.IS_SOUND), fields, deleted)
-        requests = wire.pack_requests(encoded, max_bytes).withColumn("wire_schema", schema)
-        table = Table.create(spark, target, Definition(requests.dtypes))
-        quarantine = quarantine_of(spark, target)
-        run_concurrently(spark, [lambda: table.append_new(requests), lambda: set_aside(judged, quarantine)])
-    return table
+
+    layout: Layout
+    table: Table
+    quarantine: Table
+    max_bytes: int
+    exact_decimals: bool
+
+    @classmethod
+    def prepare(
+        cls,
+        spark: SparkSession,
+        source: Source,
+        target: str,
+        options: Options = Options(),
+        max_bytes: int = MAX_REQUEST_BYTES,
+        exact_decimals: bool = False,
+    ) -> RequestWriter:
+        """Create the table of requests unless it exists. It keeps the layout, and so the wire schema, for good."""
+        layout = frozen_layout(spark, source, target, options)
+        table = Table.create(spark, target, Definition(_REQUESTS, properties={"exact_decimals": exact_decimals}))
+        freeze_layout(table, layout, options)
+        return cls(layout, table, quarantine_of(spark, target), max_bytes, exact_decimals)
+
+    def write(self, messages: DataFrame) -> None:
+        """Write the requests of those messages that have none yet."""
+        layout = self.layout
+        fields = wire.fields_of_layout(layout, self.exact_decimals)
+        # A row without a change type is appended by its receiver.
+        deleted = layout.is_delete(layout.texts(), without_operation="boolean(NULL)")
+        judged = records.with_rejects(records.judge(messages, layout, distinct=False), REJECTED)
+        requests = wire.pack_requests(wire.encode(judged, fields, deleted, [records.REJECT]), self.max_bytes)
+        requests = requests.withColumn("wire_schema", F.when(F.col("request_no") == 0, wire.wire_schema(fields)))
+        deliver(self.table.unseen(requests, messages), self.table, self.quarantine)
+        self.table.tidy()
+        self.quarantine.tidy()
+
+
+def write_requests(spark: SparkSession, source: Source, target: str, *settings: Any, **named: Any) -> Table:
+    """Run a `RequestWriter`, with the settings that `prepare` takes, on all of a source's messages."""
+    writer = RequestWriter.prepare(spark, source, target, *settings, **named)
+    writer.write(source.read(spark))
+    return writer.table
+
+
+def request_sizes(requests: Table) -> DataFrame:
+    """The requests in a table, without their content."""
+    return requests.read().withColumn("has_schema", F.isnotnull("wire_schema")).drop("payloads", "wire_schema")
 
 
 def export_protobuf(changes: DataFrame, target: str, exact_decimals: bool = False) -> Table:
@@ -58,8 +99,7 @@ def export_protobuf(changes: DataFrame, target: str, exact_decimals: bool = Fals
 def write_append_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the transport units from raw messages to write requests of at most 9 MiB, and list those."""
     source = dataset(data_dir, "unit_messages")
-    requests = write_requests(spark, source, new_folder(spark, "requests"), UNIT_OPTIONS).read()
-    return requests.withColumn("has_schema", F.isnotnull("wire_schema")).drop("payloads", "wire_schema")
+    return request_sizes(write_requests(spark, source, new_folder(spark, "requests"), UNIT_OPTIONS))
 
 
 def pack_batches(spark: SparkSession, data_dir: str, limits: Sequence[int] = (MAX_REQUEST_BYTES, 1024)) -> DataFrame:

@@ -31,6 +31,29 @@ INITIAL_ORDERS = replica_of(
 TAGGED_ORDER_CHANGES = f"""{_STEPS}
 SELECT msg_seq, row_pos, {_FIELDS}, if(deleted, 'DELETE', 'UPSERT') AS _change_type FROM sound"""
 
+# For each cycle: the cycle of the last merge before it, and the last cycle whose messages its read includes.
+SERVED_ORDERS = f"""
+WITH cycles(cycle_no, cycle_at, merged_in, seen_until) AS (VALUES
+    (1, TIMESTAMP '2024-03-19 16:50:00', 0, 1), (2, TIMESTAMP '2024-03-19 17:05:00', 1, 1),
+    (3, TIMESTAMP '2024-03-19 17:06:00', 1, 3), (4, TIMESTAMP '2024-03-19 17:20:00', 3, 3),
+    (5, TIMESTAMP '2024-04-01 00:00:00', 3, 5)
+), taken AS (
+    SELECT msg_seq, coalesce(min(cycle_no), 5) AS taken_in
+    FROM order_messages LEFT JOIN cycles ON received_at <= cycle_at GROUP BY ALL
+), changes AS (
+    SELECT *, iuuc_operation IS DISTINCT FROM 'D' AS lives FROM ({_CHANGES}) JOIN taken USING (msg_seq)
+), per_key AS (
+    SELECT cycle_no, count(*) FILTER (taken_in > merged_in) AS pending,
+        max({{s: msg_seq, p: row_pos, lives: lives}}) FILTER (taken_in <= merged_in) AS stored,
+        max({{s: msg_seq, p: row_pos, lives: lives, amount: _ns_amount}}) FILTER (taken_in <= seen_until) AS seen
+    FROM cycles JOIN changes ON taken_in <= cycle_no GROUP BY cycle_no, {_KEY}
+)
+SELECT cycle_at, if(seen_until = cycle_no, 'merged', 'stored') AS served_from,
+    coalesce(sum(pending), 0)::BIGINT AS pending_records, count(*) FILTER (stored.lives) AS stored_orders,
+    count(*) FILTER (seen.lives) AS seen_orders,
+    coalesce(sum(seen.amount) FILTER (seen.lives), 0)::DECIMAL(25, 2) AS seen_amount
+FROM cycles LEFT JOIN per_key USING (cycle_no) GROUP BY ALL"""
+
 RESYNCED_ORDERS = replica_of(
     f"""SELECT *, 'change' AS origin FROM ({_CHANGES}) WHERE msg_seq >= {_RELOAD_START}
     UNION ALL SELECT *, 'reload' FROM ({_RELOADED})""",

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions import sql
 from rowferry.operators import envelope, records
-from rowferry.operators.changes import DELETED, POSITION, distinct_changes, latest, tag_change_type
+from rowferry.operators.changes import DELETED, POSITION, latest, live, tag_change_type
 from rowferry.operators.delivery import with_load_end
 from rowferry.operators.layout import Layout, base_layout
 from rowferry.operators.skew import lookup
 from rowferry.options import Options
-from rowferry.sinks.replica import Replica, quarantine_of, set_aside
+from rowferry.sinks.quarantine import REJECTED, deliver, quarantine_of, set_aside
+from rowferry.sinks.replica import IS_CHANGE, Replica, freeze_layout, frozen_layout
 from rowferry.sinks.table import Definition, Table
 from rowferry.sources.datasets import Source
 from rowferry.workspace import run_concurrently, stage
@@ -35,9 +37,8 @@ def replicate(
     target's quarantine, or fails a `strict` job. Messages may come in any order, in several runs, and more
     than once.
     """
-    messages = source.read(spark)
-    replica = Replica.prepare(messages, target, options)
-    replica.apply(messages, processed_at, strict=strict)
+    replica = Replica.prepare(spark, source, target, options)
+    replica.apply(source.read(spark), processed_at, strict)
     replica.tidy()
     return replica
 
@@ -45,21 +46,22 @@ def replicate(
 def load_initial(spark: SparkSession, source: Source, target: str, options: Options = Options()) -> Replica:
     """Replicate only what precedes each run's last end marker, laid out by key."""
     messages = source.read(spark)
-    replica = Replica.prepare(messages, target, options)
-    markers = envelope.identify(messages, replica.layout.known).where(envelope.IS_MARKER)
+    replica = Replica.prepare(spark, source, target, options)
+    markers = replica.layout.identify(messages).where(envelope.IS_MARKER)
     load = with_load_end(messages, markers, ["run_id"]).where("msg_seq < load_end.msg_seq")
-    replica.apply(load.drop("load_end"), bulk=True)
+    replica.apply(load.drop("load_end"))
+    replica.table.compact()
     return replica
 
 
 def log_changes(spark: SparkSession, source: Source, target: str, options: Options = Options()) -> Table:
     """Append a feed's changes, typed and tagged but not merged, to a change-log table."""
-    messages = source.read(spark)
-    layout = base_layout(messages, options)
-    with records.changes_and_rejects(records.judge(messages, layout, distinct=False), layout) as (changes, rejects):
-        tagged = tag_change_type(distinct_changes(changes))
-        log, quarantine = Table.create(spark, target, Definition(tagged.dtypes)), quarantine_of(spark, target)
-        run_concurrently(spark, [lambda: log.append_new(tagged), lambda: set_aside(rejects, quarantine)])
+    messages, layout = source.read(spark), frozen_layout(spark, source, target, options)
+    judged = records.with_rejects(records.judge(messages, layout), REJECTED)
+    tagged = tag_change_type(records.typed(judged, layout, carry=[records.REJECT]))
+    log = Table.create(spark, target, Definition(tagged.drop(records.REJECT).dtypes))
+    freeze_layout(log, layout, options)
+    deliver(log.unseen(tagged, messages), log, quarantine_of(spark, target))
     return log
 
 
@@ -85,27 +87,26 @@ def resync(spark: SparkSession, source: Source, reload: Source, target: str, opt
     """Replace a drifted replica, in one step, by a new full load plus the changes since it began.
 
     A change outranks the load even at a lower position, because the load may have read the row before
-    the change and sent it after. Returns the table's rows with their `_origin`. Replication then goes on
-    from the start of the load; older messages would bring back the rows that the load has removed.
+    the change and sent it after. The table remembers where the load began and ignores older changes from then
+    on, so replication can go on from the same source. Returns the table's rows with their `_origin`.
     """
     loaded = reload.read(spark)
-    recent = source.read(spark).where(F.col("msg_seq") >= load_start(loaded))
-    replica = Replica.prepare(loaded, target, options)
-    layout = replica.layout
-    table = Table(spark, replica.table.folder, replica.table.definition.with_columns(("_origin", "string")))
-    with (
-        records.changes_and_rejects(records.judge(loaded, layout, distinct=False), layout) as (rows, load_rejects),
-        records.changes_and_rejects(records.judge(recent, layout, distinct=False), layout) as (changes, rejects),
-    ):
-        both = rows.withColumn("_origin", F.lit("reload")).union(changes.withColumn("_origin", F.lit("change")))
-        winners = latest(both, layout.merge_key, [F.col("_origin") == "change", *POSITION])
-        writes = [
-            lambda: table.replace(table.cluster(winners)),
-            lambda: set_aside(rejects, replica.quarantine),
-            lambda: set_aside(load_rejects, quarantine_of(spark, f"{target}/_reload")),
-        ]
-        run_concurrently(spark, writes)
-    return table.read()
+    since = load_start(loaded)
+    replica = Replica.prepare(spark, reload, target, options)
+    layout, table = replica.layout, replica.table
+    recent = source.read(spark).where(F.col("msg_seq") >= since)
+
+    def staged(messages: DataFrame, quarantine: Table) -> DataFrame:
+        outcomes = stage(replica.net_outcomes(records.judge(messages, layout, distinct=False))).rows
+        set_aside(outcomes.where(f"{records.REJECT} IS NOT NULL").select(f"{records.REJECT}.*"), quarantine)
+        return outcomes.where(f"{records.REJECT} IS NULL")
+
+    inputs = [(loaded, quarantine_of(spark, f"{target}/_reload")), (recent, replica.quarantine)]
+    rows, changes = run_concurrently(spark, [partial(staged, *arguments) for arguments in inputs])
+    both = rows.withColumn(IS_CHANGE, F.lit(False)).union(changes)
+    table.replace(latest(both, layout.merge_key, table.definition.order), since=since)
+    columns = (sql.identifier(name) for name, _ in table.definition.columns)
+    return live(table.folded()).selectExpr(*columns, f"IF({IS_CHANGE}, 'change', 'reload') AS _origin")
 
 
 def replay_repaired(replica: Replica, repairs: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -124,11 +125,11 @@ def replay_repaired(replica: Replica, repairs: Mapping[str, tuple[str, str]]) ->
     )
     values = F.expr(f"transform({layout.values()}, (value, place) -> CASE place {fixes} ELSE value END)")
     mended = envelope.computed_once(candidates, "values", values)
-    repaired = stage(records.typed_changes(records.check(mended, layout), layout))
+    repaired = stage(records.typed_changes(records.check(mended, layout), layout, [f"true AS {IS_CHANGE}"]))
     if repaired.size:
         table.merge(repaired.rows)
         released = lookup(held, repaired.select(*POSITION), POSITION, POSITION, "left_semi")
-        quarantine.merge_reduced(released.withColumn(DELETED, F.lit(True)))
+        quarantine.append(released.withColumn(DELETED, F.lit(True)))
     keys = stage(repaired.rows.select(*layout.merge_key).distinct())
     winners = table.state_of(keys).select(*POSITION, F.lit(True).alias("takes_effect"))
     changes = repaired.rows.select(*POSITION, *(name for name, _ in layout.columns))

@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 from rowferry.files import Folder
 from rowferry.functions.numbers import cents_after_float32
 from rowferry.operators import changes as change_log
-from rowferry.operators.changes import POSITION, as_upserts, distinct_changes, flag_deletes, latest, live
+from rowferry.operators.changes import POSITION, as_upserts, flag_deletes, latest, live
 from rowferry.sinks.table import MAX_STALENESS_MINUTES, Definition, Table
 from rowferry.sources.datasets import STOCK_KEY, STOCK_VALUES, dataset, read_dataset
-from rowferry.workspace import new_folder
+from rowferry.workspace import configured, new_folder
 
 MAX_STALENESS = timedelta(minutes=MAX_STALENESS_MINUTES)
 RETAINED_FROM = datetime(2024, 3, 25, tzinfo=UTC)
@@ -33,7 +34,7 @@ def start_table(stored: DataFrame, keys: Sequence[str], target: str) -> Table:
     """A table that can be merged into, filled with the stored rows unless it has been already."""
     table = Table.create(stored.sparkSession, target, Definition(stored.dtypes, keys, keys))
     if table.is_new():
-        table.merge(as_upserts(stored))
+        table.replace(latest(as_upserts(stored), keys))
     return table
 
 
@@ -61,19 +62,30 @@ def read_at(
 def write_clustered(rows: DataFrame, keys: Sequence[str], target: str, files: int) -> DataFrame:
     """Write rows to files that each cover one range of the clustering columns, and read them back.
 
-    `file_no` is the number in the name of a row's file. Ranges end at sampled rows, so none but the
-    last can be empty and the numbers have no gaps.
+    Borders are sampled rows, so a value with nearly all rows would be the only border. If that is the greatest,
+    it would cut nothing off; so the greatest value always gets a file of its own. `file_no` numbers the files.
     """
-    table = Table.create(rows.sparkSession, target, Definition(rows.dtypes, primary_key=keys))
-    table.replace(table.cluster(rows, files))
-    file_no = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
-    return table.stored().withColumn("file_no", file_no)
+    spark = rows.sparkSession
+    table = Table.create(spark, target, Definition(rows.dtypes, primary_key=keys))
+    columns = table.definition.cluster_columns
+    least, greatest = rows.agg(F.min(F.struct(*columns)), F.max(F.struct(*columns))).first()
+    if least == greatest:
+        ranges = rows.repartition(1)
+    else:
+        is_greatest = reduce(and_, (F.col(name).eqNullSafe(greatest[name]) for name in columns))
+        ranges = rows.where(~is_greatest).repartitionByRange(files, *columns).union(rows.where(is_greatest).repartition(1))
+    with configured(spark, "spark.sql.files.maxRecordsPerFile", "0"):
+        table.replace(table.clustered(ranges))
+    written = table.folded()
+    part_no = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
+    # Only the last of the sampled ranges can be empty, which leaves a gap before the last file's number.
+    return written.withColumn("file_no", F.least(part_no, F.lit(len(written.inputFiles()) - 1)))
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the stock log to the last change of each key, tagged, with the number of its changes."""
-    changes = distinct_changes(read_dataset(spark, data_dir, "stock_changes"))
-    last = change_log.tag_change_type(flag_deletes(latest(changes, STOCK_KEY, count_as="change_count")))
+    changes = read_dataset(spark, data_dir, "stock_changes")
+    last = change_log.tag_change_type(flag_deletes(change_log.latest_with_count(changes, STOCK_KEY, "change_count")))
     return last.select(*changes.columns, change_log.CHANGE_TYPE, "change_count")
 
 

@@ -1,9 +1,21 @@
 """The results of the cleansing stage, in DuckDB's SQL."""
 
+from rowferry.plans.feeds_sql import SURVIVES, TYPED_CELLS
 from rowferry.plans.messages_sql import steps
 
 CLEANSED_RECORDS = f"{steps()} SELECT feed_id, msg_seq, row_pos, cleansed FROM sound"
 
+ROWS_FROM_CLEANSED_MESSAGES = f"""{steps()}, {TYPED_CELLS}, frozen AS (
+    SELECT feed_id, min(first_seq) AS first_seq, arg_min(merges, first_seq) AS merges FROM layouts WHERE usable GROUP BY ALL
+), kept AS (
+    SELECT feed_id, msg_seq, row_pos, row_number() OVER (PARTITION BY msg_seq ORDER BY row_pos) - 1 AS new_pos
+    FROM judged JOIN frozen USING (feed_id, first_seq) WHERE bad_fields = [] QUALIFY {SURVIVES}
+)
+SELECT feed_id, msg_seq, new_pos::INT AS row_pos,
+    coalesce(list(text ORDER BY column_no) FILTER (NOT is_double), []) AS row_values,
+    coalesce(list(number ORDER BY column_no) FILTER (is_double), []) AS float_values
+FROM kept JOIN typed_cells USING (feed_id, msg_seq, row_pos) GROUP BY ALL"""
+
 # Bodies are stated as lists of values, since quoting is free, and with the processing time at 0.
 CLEANSED_MESSAGES = f"""{steps()}, described AS (
     SELECT first_seq, list(field_name ORDER BY column_no) || if(insert_timestamp, ['INSERT_TS'], []) AS field_names,

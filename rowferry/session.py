@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def build_session(cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session on `cores` local threads, or else on the cluster `spark-submit` names."""
@@ -27,7 +25,4 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
             "spark.ui.showConsoleProgress": "false",
         }
-    else:
-        # The monitors drop nothing as late, so their state grows and belongs on disk.
-        config["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB
     return SparkSession.builder.appName("rowferry").config(map=config | (settings or {})).getOrCreate()

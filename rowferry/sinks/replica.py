@@ -6,34 +6,23 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.files import Folder
 from rowferry.operators import records
-from rowferry.operators.changes import DELETED, POSITION, distinct_changes
+from rowferry.operators.changes import POSITION, latest
 from rowferry.operators.layout import Layout, base_layout
+from rowferry.operators.records import REJECT
 from rowferry.options import Options
-from rowferry.sinks.table import Definition, Table
+from rowferry.sinks.quarantine import POSITION_COLUMNS, deliver, quarantine_of
+from rowferry.sinks.table import Definition, IncompatibleTable, Table
 from rowferry.sources.datasets import Source
-from rowferry.workspace import run_concurrently
-
-POSITION_COLUMNS = (("msg_seq", "bigint"), ("row_pos", "int"))
-REJECT_COLUMNS = (
-    *POSITION_COLUMNS,
-    ("reason", "string"),
-    ("bad_fields", "array<string>"),
-    ("record", "string"),
-    ("message", "struct<attributes:string,body:string>"),
-)
-BY_FEED = (("feed_id", "bigint"),)
-
-_LAYOUT = "_layout.json"
 
+# False only for the rows of a reload, which every change outranks.
+IS_CHANGE = "_is_change"
 
-class RejectedRecord(ValueError):
-    """A strict job has met a broken message or an unsound record."""
+_LAYOUT = "_layout.json"
 
 
 def define(layout: Layout) -> Definition:
@@ -43,7 +32,8 @@ def define(layout: Layout) -> Definition:
         columns=[*layout.columns, *POSITION_COLUMNS],
         primary_key=layout.primary_key,
         merge_key=layout.merge_key if layout.merges else (),
-        hidden=[(name, "string") for name in layout.merge_key if name not in layout.names],
+        order=[IS_CHANGE, *POSITION],
+        hidden=[*((name, "string") for name in layout.merge_key if name not in layout.names), (IS_CHANGE, "boolean")],
         text_lengths={name: field.max_chars for name, field in named if field.max_chars},
         properties={
             "layout_id": layout.layout_id,
@@ -54,20 +44,26 @@ def define(layout: Layout) -> Definition:
     )
 
 
-def quarantine_of(spark: SparkSession, target: str, leading: Sequence[tuple[str, str]] = ()) -> Table:
-    """The table, inside a job's target folder, of its rejected records and broken messages.
+def frozen_layout(spark: SparkSession, source: Source, target: str, options: Options) -> Layout:
+    """The layout that was saved with a target, or else that of the source's first data message.
 
-    It is keyed by position, so it shows a reject once however often that comes. Deleting a row releases
-    the record for good.
+    Raises:
+        LayoutError: There is neither, or that message's layout is not usable.
+        IncompatibleTable: The layout was saved for other options.
     """
-    definition = Definition([*leading, *REJECT_COLUMNS], merge_key=POSITION, order=[DELETED])
-    return Table.create(spark, f"{target}/_quarantine", definition)
+    folder = Folder(spark, target)
+    if not folder.has(_LAYOUT):
+        return base_layout(source.read(spark), options)
+    saved = json.loads(folder.read_text(_LAYOUT))
+    if saved["options"] != json.dumps(asdict(options)):
+        raise IncompatibleTable(f"{target} was made with the options {saved['options']}")
+    return Layout.from_dict(saved["layout"])
 
 
-def set_aside(judged: DataFrame, quarantine: Table) -> None:
-    """Add the rejects among judged records to a quarantine."""
-    columns = (name for name, _ in quarantine.definition.columns)
-    quarantine.merge(judged.where(records.IS_REJECTED).selectExpr(*columns, f"false AS {DELETED}"))
+def freeze_layout(table: Table, layout: Layout, options: Options) -> None:
+    """Save a layout with its table, so that later runs read no message to learn it."""
+    if not table.folder.has(_LAYOUT):
+        table.folder.create_text(_LAYOUT, json.dumps({"options": json.dumps(asdict(options)), "layout": asdict(layout)}))
 
 
 @dataclass(frozen=True)
@@ -80,56 +76,38 @@ class Replica:
 
     @classmethod
     def prepare(
-        cls, messages: DataFrame, target: str, options: Options = Options(), further: Sequence[tuple[str, str]] = ()
-    ) -> Replica:
-        """Derive the table from the feed's layout and any `further` columns, and create it unless it exists.
-
-        Raises:
-            LayoutError: The messages have no usable layout.
-            IncompatibleTable: The target was made for another layout or other options.
-        """
-        spark = messages.sparkSession
-        existing = Table.find(spark, target)
-        layout = base_layout(messages, options, existing and existing.definition.properties.get("layout_id"))
-        return cls._of(spark, layout, target, further)
-
-    @classmethod
-    def resume(
         cls, spark: SparkSession, source: Source, target: str, options: Options, further: Sequence[tuple[str, str]] = ()
     ) -> Replica:
-        """`prepare` for a stream. The layout is saved with the target, so a restart reads no old message."""
-        folder, chosen = Folder(spark, target), json.dumps(asdict(options))
-        saved = json.loads(folder.read_text(_LAYOUT)) if folder.has(_LAYOUT) else {}
-        if saved.get("options") == chosen:
-            return cls._of(spark, Layout.from_dict(saved["layout"]), target, further)
-        replica = cls.prepare(source.read(spark), target, options, further)
-        if not saved:
-            folder.create_text(_LAYOUT, json.dumps({"options": chosen, "layout": asdict(replica.layout)}))
-        return replica
-
-    @classmethod
-    def _of(cls, spark: SparkSession, layout: Layout, target: str, further: Sequence[tuple[str, str]]) -> Replica:
+        """Derive the table from the feed's `frozen_layout` and any `further` columns, and create it unless it exists."""
+        layout = frozen_layout(spark, source, target, options)
         table = Table.create(spark, target, define(layout).with_columns(*further))
+        freeze_layout(table, layout, options)
         return cls(layout, table, quarantine_of(spark, target))
 
-    def apply(
-        self, messages: DataFrame, processed_at: datetime | None = None, bulk: bool = False, strict: bool = False
-    ) -> None:
+    def apply(self, messages: DataFrame, processed_at: datetime | None = None, strict: bool = False) -> None:
         """Decode messages once, write their sound records and quarantine the rest.
 
         Applying a message again changes nothing. If `strict`, a single reject stops all from being written.
         """
-        judged = records.judge(messages, self.layout, distinct=False)
-        with records.changes_and_rejects(judged, self.layout, processed_at) as (changes, rejects):
-            if strict and (reject := rejects.select(*POSITION, "reason", "bad_fields").first()):
-                raise RejectedRecord(reject.asDict())
-            if self.layout.merges:
-                write = partial(self.table.merge, changes, bulk)
-            else:
-                write = partial(self.table.append_new, distinct_changes(changes))
-            run_concurrently(judged.sparkSession, [write, partial(set_aside, rejects, self.quarantine)])
+        outcomes = self.net_outcomes(records.judge(messages, self.layout, distinct=False), processed_at)
+        if not self.layout.merges:
+            outcomes = self.table.unseen(outcomes, messages)
+        deliver(outcomes, self.table, self.quarantine, strict)
+
+    def outcomes(self, judged: DataFrame, processed_at: datetime | None = None, carry: Sequence[str] = ()) -> DataFrame:
+        """Each judged record as a row for the table, or as a reject for the quarantine."""
+        rejected = [name for name, _ in self.quarantine.definition.columns]
+        separated = records.with_rejects(judged, rejected)
+        return records.typed(separated, self.layout, processed_at, [f"true AS {IS_CHANGE}", REJECT, *carry])
+
+    def net_outcomes(self, judged: DataFrame, processed_at: datetime | None = None) -> DataFrame:
+        """`outcomes`, reduced in one shuffle: the last change of each key, and all else once per position."""
+        merges = self.layout.merges
+        own_key = f"IF({merges} AND {REJECT} IS NULL, NULL, struct(msg_seq, row_pos)) AS _key_position"
+        outcomes = self.outcomes(judged, processed_at).selectExpr("*", own_key)
+        return latest(outcomes, [*self.table.definition.merge_key, "_key_position"])
 
     def tidy(self) -> None:
-        """Keep the number of files in check."""
+        """Fold in the logs that are due."""
         self.table.tidy()
         self.quarantine.tidy()

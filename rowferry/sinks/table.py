@@ -1,15 +1,22 @@
-"""Target tables as Parquet folders, each with a `_definition.json` and one part per write.
+"""Target tables as a Parquet snapshot and a log of the writes since.
 
-Plain Parquet has no `MERGE`. So a merge writes only its changes, and a read takes the last row of each
-key. Deletes stay as hidden rows, so that a late, older upsert cannot bring a key back. A table has one
-writer at a time.
+    orders/_definition.json
+    orders/snapshot-2/             one row per key, in Spark's buckets
+    orders/log-2/_write=1/         one folder per later write
+
+Plain Parquet has no `MERGE`. So a write only adds to the log, a read joins the log to the snapshot, and once the
+table's staleness bound has passed the two are folded into the next snapshot. Deletes stay as hidden rows, so
+that a late, older upsert cannot bring a key back. A table has one writing job at a time.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import UTC, datetime
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +25,17 @@ from pyspark.sql import functions as F
 from rowferry.files import Folder
 from rowferry.functions import sql
 from rowferry.operators.catalog import MAX_CLUSTER_COLUMNS
-from rowferry.operators.changes import DELETED, POSITION, latest, live
-from rowferry.operators.skew import is_small, lookup
-from rowferry.sinks.parts import Part, current_parts, next_part, obsolete_parts, was_written
-from rowferry.workspace import Staged, measure
+from rowferry.operators.changes import DELETED, KEY_HASH, POSITION, WRITE, latest, live, merged_on_read
+from rowferry.operators.skew import key_hash, lookup
+from rowferry.sinks import external
+from rowferry.workspace import Staged
 
 MAX_STALENESS_MINUTES = 15
-MAX_PARTS = 16
-LARGE_PART_BYTES = 64 * 1024 * 1024
-# Later parts below this share of the first are not worth rewriting or shuffling the first for.
-MINOR_SHARE = 0.1
+BUCKET_BYTES = 256 * 1024 * 1024
+# A snapshot of many buckets is not rewritten for a log that stays below this share of it and this many writes.
+MINOR_SHARE, MAX_WRITES = 0.1, 256
 
-_DEFINITION = "_definition.json"
-_VERSION = "_version"
+_DEFINITION, _SNAPSHOT, _NAME = "_definition.json", "_snapshot.json", "_published_as"
 
 
 class IncompatibleTable(ValueError):
@@ -48,8 +53,9 @@ class Definition:
         order: The columns that tell which of a key's changes is the last.
         hidden: Name and type of further stored columns.
         text_lengths: The declared maximum length of text columns.
-        max_staleness_minutes: How far reads may lag behind the source.
+        max_staleness_minutes: How far the snapshot may lag behind the log.
         properties: Whatever else must stay the same from run to run.
+        lookup_key: The part of the merge key that rows are bucketed and looked up by, if not all of it.
     """
 
     columns: Sequence[Sequence[str]]
@@ -60,12 +66,23 @@ class Definition:
     text_lengths: dict[str, int] = field(default_factory=dict)
     max_staleness_minutes: int = MAX_STALENESS_MINUTES
     properties: dict[str, Any] = field(default_factory=dict)
+    lookup_key: Sequence[str] = ()
 
     @property
     def cluster_columns(self) -> list[str]:
-        """The columns that rows are laid out by."""
+        """The columns that each file is sorted by."""
         return list(self.primary_key[:MAX_CLUSTER_COLUMNS])
 
+    @property
+    def bucket_key(self) -> Sequence[str]:
+        """The columns whose hash decides a row's bucket."""
+        return self.lookup_key or self.merge_key
+
+    @property
+    def stored_columns(self) -> dict[str, str]:
+        """The type of every column in the files."""
+        return dict([*self.columns, *self.hidden]) | ({DELETED: "boolean"} if self.merge_key else {})
+
     def with_columns(self, *columns: tuple[str, str]) -> Definition:
         """The same definition with further columns."""
         return replace(self, columns=[*self.columns, *columns])
@@ -80,6 +97,23 @@ class Definition:
         return cls(**{name: value for name, value in json.loads(text).items() if name != "cluster_columns"})
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """What is recorded with a snapshot. Number 0 is the empty one of a new table, which has no folder.
+
+    Attributes:
+        number: Counts the table's snapshots.
+        merged_at: When it was made, in seconds since 1970.
+        buckets: Into how many buckets its keys are hashed.
+        since: Changes below this `msg_seq` are ignored, because a reload has replaced them.
+    """
+
+    number: int = 0
+    merged_at: float | None = None
+    buckets: int = 1
+    since: int | None = None
+
+
 class Table:
     """A table that is merged into or appended to, and that readers never see half written."""
 
@@ -87,6 +121,8 @@ class Table:
         self.spark = spark
         self.folder = folder
         self.definition = definition
+        self._seen = Snapshot()
+        self._numbering = Lock()
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> Table | None:
@@ -113,7 +149,7 @@ class Table:
                 raise IncompatibleTable(f"{path} has the {name} {found[name]}, not {needed[name]}")
             return table
         folder = Folder(spark, path)
-        if folder.has("") and any(not name.startswith(("_", ".")) for name in folder.names()):
+        if any(not name.startswith(("_", ".")) for name in folder.names()):
             raise IncompatibleTable(f"{path} holds files that belong to no table")
         folder.create_text(_DEFINITION, definition.to_json())
         return cls(spark, folder, definition)
@@ -125,137 +161,231 @@ class Table:
         table.replace(rows)
         return table
 
+    @property
+    def snapshot(self) -> Snapshot:
+        """The newest snapshot. Numbers have no gaps, so it is found by doubling steps from the last one seen."""
+        number, step = self._seen.number, 1
+        while step:
+            number, step = (number + step, 2 * step) if self._has_snapshot(number + step) else (number, step // 2)
+        if number != self._seen.number:
+            self._seen = Snapshot(**json.loads(self.folder.read_text(f"snapshot-{number}/{_SNAPSHOT}")))
+        return self._seen
+
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not current_parts(self.folder)
+        return not self.snapshot.number and not self._writes(self.snapshot)
+
+    def is_due(self, now: datetime) -> bool:
+        """Whether the snapshot is older than the staleness bound, or there is none."""
+        merged_at = self.snapshot.merged_at
+        return merged_at is None or now.timestamp() - merged_at > 60 * self.definition.max_staleness_minutes
 
-    def read(self) -> DataFrame:
-        """The current rows. The result keeps showing them whatever is written later."""
-        rows = live(self.state()) if self.definition.merge_key else self.stored()
-        return rows.selectExpr(*(sql.identifier(name) for name, _ in self.definition.columns))
+    def read(self, now: datetime | None = None) -> DataFrame:
+        """The current rows. The result keeps showing them whatever is written later.
+
+        A reader who gives the time accepts the staleness bound, and within it gets the snapshot without any merging.
+        """
+        rows = self.state() if now is None or self.is_due(now) else self.folded()
+        return (live(rows) if self.definition.merge_key else rows).selectExpr(*self._visible)
+
+    def folded(self) -> DataFrame:
+        """The rows of the snapshot, with hidden columns and deletes."""
+        return self._scan_snapshot(self.snapshot).drop(WRITE)
+
+    def pending(self) -> DataFrame:
+        """The rows of the log, superseded or not."""
+        return self._scan_log(self.snapshot).drop(WRITE)
 
     def stored(self) -> DataFrame:
-        """The rows of the files, with hidden columns, deletes and superseded changes."""
-        return self._scan(current_parts(self.folder))
+        """The rows of both, with the number of their `_write`, which is 0 for the snapshot."""
+        snapshot = self.snapshot
+        log = self._scan_log(snapshot)
+        return self._scan_snapshot(snapshot).union(log) if snapshot.number else log
 
     def state(self) -> DataFrame:
-        """The last change of every key, deletes included.
+        """The last change of every key, deletes included. Only the log is shuffled."""
+        snapshot, definition = self.snapshot, self.definition
+        if not self._writes(snapshot):
+            return self._scan_snapshot(snapshot).drop(WRITE)
+        if not definition.merge_key:
+            return self.stored().drop(WRITE)
+        if not snapshot.number:
+            return self._reduced(self._scan_log(snapshot))
+        sources = {"snapshot": self._snapshot_files(snapshot).read(), "log": self._scan_log(snapshot)}
+        return self.spark.sql(self._merge_query(snapshot), **sources)
 
-        While few keys have changed since a large first part was written, the others are not shuffled.
+    def state_of(self, keys: Staged, *columns: str) -> DataFrame:
+        """Some columns of the last changes with some values of the lookup key. Only their buckets are read."""
+        snapshot, definition = self.snapshot, self.definition
+        key = definition.bucket_key
+        keys, files = Staged(keys.rows.toDF(*key), keys.size), "*"
+        if snapshot.buckets > 1:
+            files = external.files_of_buckets(keys.rows.select(key_hash(key)), snapshot.buckets)
+        rows = self._scan_snapshot(snapshot, files).union(self._scan_log(snapshot))
+        narrow = rows.select(*dict.fromkeys([*definition.merge_key, *definition.order, *columns, DELETED, WRITE]))
+        return self._reduced(lookup(narrow, keys, key, definition.merge_key, "left_semi"))
+
+    def unseen(self, rows: DataFrame, messages: DataFrame) -> DataFrame:
+        """Of rows that were made from some messages, those of messages that the table lacks.
+
+        Only the messages' range of `msg_seq` is read from the table.
         """
-        parts, key = current_parts(self.folder), self.definition.merge_key
-        rows = self._scan(parts)
-        if len(parts) <= 1:
+        if self.is_new():
             return rows
-        if self.folder.size(parts[0].name) > LARGE_PART_BYTES and self._is_mostly_first(parts):
-            touched = measure(self._scan(parts[1:]).select(*key))
-            if is_small(touched):
-                untouched = lookup(self._scan(parts[:1]), touched, key, key, "left_anti")
-                return untouched.unionByName(self._reduce(lookup(rows, touched, key, key, "left_semi")))
-        return self._reduce(rows)
-
-    def state_of(self, keys: Staged, *columns: str) -> DataFrame:
-        """Some columns of the last change of some keys. If those are few, no other row is shuffled."""
-        key = self.definition.merge_key
-        rows = self.stored().select(*key, *self.definition.order, *columns, DELETED, _VERSION)
-        return self._reduce(lookup(rows, Staged(keys.rows.toDF(*key), keys.size), key, key, "left_semi"))
+        low, high = messages.selectExpr("min(msg_seq)", "max(msg_seq)").first()
+        present = self.stored().where(F.col("msg_seq").between(low, high)).select("msg_seq").distinct()
+        return rows.join(present, "msg_seq", "left_anti")
+
+    def merge(self, changes: DataFrame) -> None:
+        """Apply upserts and deletes, at a cost that depends on them alone."""
+        self.append(latest(changes, self.definition.merge_key, self.definition.order))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, or changes, to the log as they are."""
+        with self.folder.temporary_child() as draft:
+            self.clustered(self.checked(rows)).write.parquet(f"{draft}/rows")
+            self.adopt(f"{draft}/rows")
+
+    def adopt(self, files: str) -> None:
+        """Add a folder of `checked` rows to the log, in one step."""
+        with self._numbering:
+            snapshot = self.snapshot
+            self._commit(files, f"log-{snapshot.number}/{WRITE}={self._writes(snapshot) + 1}")
+
+    def replace(self, rows: DataFrame, now: datetime | None = None, since: int | None = None, buckets: int = 0) -> None:
+        """Make these rows the whole content, in one step. A merged table takes one change per key."""
+        buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        merged_at = (now or datetime.now(UTC)).timestamp()
+        snapshot = Snapshot(self.snapshot.number + 1, merged_at, min(buckets, external.MAX_BUCKETS), since)
+        with self.folder.temporary_child() as draft:
+            files, rows = replace(self._snapshot_files(snapshot), path=f"{draft}/rows"), self.checked(rows)
+            if key := self.definition.bucket_key:
+                rows = rows.withColumn(KEY_HASH, key_hash(key))
+            files.write(rows, self.definition.cluster_columns)
+            Folder(self.spark, files.path).create_text(_SNAPSHOT, json.dumps(asdict(snapshot)))
+            self._commit(files.path, f"snapshot-{snapshot.number}")
+
+    def compact(self, now: datetime | None = None) -> None:
+        """Fold the log into a new snapshot."""
+        snapshot = self.snapshot
+        buckets = max(math.ceil(sum(self._sizes(snapshot)) / BUCKET_BYTES), snapshot.buckets, 2)
+        rows = self.state()
+        if not self.definition.merge_key:
+            order = self.definition.cluster_columns or [name for name in POSITION if name in rows.columns]
+            rows = self.clustered(rows.repartitionByRange(buckets, *order) if order else rows.repartition(buckets))
+        self.replace(rows, now, snapshot.since, buckets)
+
+    def tidy(self, now: datetime | None = None) -> None:
+        """`compact` if the staleness bound has passed since the last time, or since the table was created."""
+        snapshot, now = self.snapshot, now or datetime.now(UTC)
+        age = now.timestamp() - (snapshot.merged_at or self.folder.modified_at(_DEFINITION))
+        if age > 60 * self.definition.max_staleness_minutes and (writes := self._writes(snapshot)):
+            stored, pending = self._sizes(snapshot)
+            if stored <= BUCKET_BYTES or pending >= MINOR_SHARE * stored or writes >= MAX_WRITES:
+                self.compact(now)
+
+    def publish(self, name: str) -> None:
+        """Let plain SQL read the current rows as `database.view`. Later writes keep the name up to date.
+
+        Raises `IncompatibleTable` if something other than a published table has that name.
+        """
+        if not external.is_free(self.spark, name):
+            raise IncompatibleTable(f"The name {name} belongs to someone else's table")
+        if not self.folder.has(_NAME):
+            self.folder.create_text(_NAME, name)
+        elif self.published_as != name:
+            raise IncompatibleTable(f"{self.folder.path} is published as {self.published_as}")
+        snapshot, definition = self.snapshot, self.definition
+        log = external.Files(self.spark, self.folder.child(f"log-{snapshot.number}"), self._log_columns)
+        sources = {"snapshot": self._snapshot_files(snapshot), "log": log}
+        visible = ", ".join(self._visible)
+        if definition.merge_key:
+            query = f"SELECT {visible} FROM ({self._merge_query(snapshot)}) WHERE NOT {DELETED}"
+        else:
+            query = f"SELECT {visible} FROM {{snapshot}} UNION ALL SELECT {visible} FROM {{log}}"
+        properties = {
+            "primary_key": ",".join(definition.primary_key),
+            "cluster_columns": ",".join(definition.cluster_columns),
+            "max_staleness_minutes": str(definition.max_staleness_minutes),
+            "renamed_columns": json.dumps(definition.properties.get("renamed", {})),
+        }
+        external.create_view(name, query, sources, self.folder.path, properties)
 
-    def last_written(self) -> DataFrame:
-        """The rows of the newest part."""
-        return self._scan(current_parts(self.folder)[-1:])
+    @property
+    def published_as(self) -> str | None:
+        """The name under which the table was published, if it was."""
+        return self.folder.read_text(_NAME) if self.folder.has(_NAME) else None
 
-    def merge(self, changes: DataFrame, bulk: bool = False) -> None:
-        """Apply upserts and deletes, at a cost that depends on them alone.
+    def obsolete_folders(self) -> list[str]:
+        """The snapshots and logs that were folded in, for a retention policy to empty.
 
-        Each file is sorted by the clustering columns. A `bulk` load is also worth the further shuffle
-        that gives each file a range of its own.
+        Each snapshot's `_snapshot.json` must stay.
         """
-        last = latest(changes, self.definition.merge_key, self.definition.order)
-        self._write(self.cluster(last) if bulk else self._sorted(last))
-
-    def merge_reduced(self, changes: DataFrame) -> None:
-        """Apply changes that are known to have one row per key, without a shuffle."""
-        self._write(changes)
-
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows, unless rows with that label were added before."""
-        if label is None or not was_written(self.folder, label):
-            self._write(rows, label=label)
-
-    def append_new(self, rows: DataFrame) -> None:
-        """Add the rows of the messages that the table lacks. Only that range of `msg_seq` is read."""
-        if not self.is_new():
-            low, high = rows.selectExpr("min(msg_seq)", "max(msg_seq)").first()
-            if low is None:
-                return
-            present = self.stored().where(f"msg_seq BETWEEN {low}L AND {high}L").select("msg_seq").distinct()
-            rows = rows.join(present, "msg_seq", "left_anti")
-        self._write(rows)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole content, in one step. A merged table takes one change per key."""
-        self._write(rows, since=1)
+        names = (f"{kind}-{number}" for number in range(self.snapshot.number) for kind in ("snapshot", "log"))
+        return [self.folder.child(name) for name in names if self.folder.has(name)]
+
+    def checked(self, rows: DataFrame, *further: str) -> DataFrame:
+        """The stored columns of some rows, which must have the right types, and any further ones."""
+        stored = self.definition.stored_columns
+        rows = rows.selectExpr(*map(sql.identifier, stored), *further)
+        if rows.dtypes[: len(stored)] != list(stored.items()):
+            raise IncompatibleTable(f"{self.folder.path} cannot take rows with the columns {rows.dtypes}")
+        return rows
 
-    def cluster(self, rows: DataFrame, files: int | None = None) -> DataFrame:
-        """Partition rows so that each file covers its own range of the clustering columns."""
-        columns = self.definition.cluster_columns
-        if not columns:
-            return rows
-        return self._sorted(rows.repartitionByRange(files, *columns) if files else rows.repartitionByRange(*columns))
+    def clustered(self, rows: DataFrame, *leading: str) -> DataFrame:
+        """Sort each partition as its file should be."""
+        columns = [*leading, *self.definition.cluster_columns]
+        return rows.sortWithinPartitions(*columns) if columns else rows
 
-    def compact(self) -> None:
-        """Rewrite the table as one clustered part, which is read without any merging."""
-        self._compact(current_parts(self.folder))
+    @property
+    def _visible(self) -> list[str]:
+        return [sql.identifier(name) for name, _ in self.definition.columns]
 
-    def tidy(self) -> None:
-        """Compact once parts have piled up, sparing those that dwarf all after them.
+    @property
+    def _log_columns(self) -> dict[str, str]:
+        return self.definition.stored_columns | {WRITE: "int"}
 
-        Sizes thus fall off geometrically, and a large part is rewritten only rarely.
-        """
-        parts = current_parts(self.folder)
-        if len(parts) > MAX_PARTS:
-            while len(parts) > 2 and self._is_mostly_first(parts):
-                parts = parts[1:]
-            self._compact(parts)
+    def _has_snapshot(self, number: int) -> bool:
+        return self.folder.has(f"snapshot-{number}/{_SNAPSHOT}")
 
-    def obsolete_folders(self) -> list[str]:
-        """The replaced and abandoned subfolders, for a retention policy to remove."""
-        return [self.folder.child(part.name) for part in obsolete_parts(self.folder)]
+    def _writes(self, snapshot: Snapshot) -> int:
+        return self.folder.count(f"log-{snapshot.number}")
+
+    def _sizes(self, snapshot: Snapshot) -> list[int]:
+        return [self.folder.size(f"{kind}-{snapshot.number}") for kind in ("snapshot", "log")]
 
-    def _is_mostly_first(self, parts: Sequence[Part]) -> bool:
-        first, *later = (self.folder.size(part.name) for part in parts)
-        return sum(later) < MINOR_SHARE * first
+    def _snapshot_files(self, snapshot: Snapshot) -> external.Files:
+        path, columns = self.folder.child(f"snapshot-{snapshot.number}"), self.definition.stored_columns
+        if not self.definition.merge_key:
+            return external.Files(self.spark, path, columns)
+        return external.Files(self.spark, path, columns | {KEY_HASH: "bigint"}, snapshot.buckets)
 
-    def _stored_columns(self) -> list[Sequence[str]]:
-        flags = [(DELETED, "boolean"), (_VERSION, "bigint")] if self.definition.merge_key else []
-        return [*self.definition.columns, *self.definition.hidden, *flags]
+    def _scan_snapshot(self, snapshot: Snapshot, files: str = "*") -> DataFrame:
+        rows = self._scan(f"snapshot-{snapshot.number}", self.definition.stored_columns, pathGlobFilter=files)
+        return rows.withColumn(WRITE, F.lit(0))
 
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        schema = ", ".join(f"{sql.identifier(name)} {kind}" for name, kind in self._stored_columns())
-        return self.spark.read.schema(schema).parquet(*(self.folder.child(part.name) for part in parts))
+    def _scan_log(self, snapshot: Snapshot) -> DataFrame:
+        return self._scan(f"log-{snapshot.number}", self._log_columns).where(_is_recent(snapshot))
 
-    def _reduce(self, rows: DataFrame) -> DataFrame:
+    def _scan(self, name: str, columns: dict[str, str], **options: str) -> DataFrame:
+        paths = [self.folder.child(name)] if self.folder.has(name) else []
+        return self.spark.read.schema(sql.schema(columns)).parquet(*paths, **options)
+
+    def _merge_query(self, snapshot: Snapshot) -> str:
+        definition = self.definition
+        hashed = f"{sql.key_hash(definition.bucket_key)} AS {KEY_HASH}"
+        log = f"(SELECT *, {hashed} FROM {{log}} WHERE {_is_recent(snapshot)})"
+        return merged_on_read("{snapshot}", log, definition.stored_columns, definition.merge_key, definition.order)
+
+    def _reduced(self, rows: DataFrame) -> DataFrame:
         """Of equal changes the one written first stays, so a replay alters nothing."""
-        return latest(rows, self.definition.merge_key, [*self.definition.order, -F.col(_VERSION)])
+        return latest(rows, self.definition.merge_key, [*self.definition.order, -F.col(WRITE)]).drop(WRITE)
 
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        columns = self.definition.cluster_columns
-        return rows.sortWithinPartitions(*columns) if columns else rows
+    def _commit(self, files: str, name: str) -> None:
+        self.folder.move_in(files, name)
+        if (published := self.published_as) and external.shows(self.spark, published, self.folder.path):
+            self.publish(published)
 
-    def _compact(self, parts: Sequence[Part]) -> None:
-        if parts:
-            rows = self._reduce(self._scan(parts)) if self.definition.merge_key else self._scan(parts)
-            self._write(self.cluster(rows), since=parts[0].since)
-
-    def _write(self, rows: DataFrame, since: int | None = None, label: str | None = None) -> None:
-        part = next_part(self.folder, since, label)
-        columns = [
-            f"{part.version}L AS {column}" if column == _VERSION else sql.identifier(column)
-            for column, _ in self._stored_columns()
-        ]
-        rows = rows.selectExpr(*columns)
-        if rows.dtypes != [tuple(column) for column in self._stored_columns()]:
-            raise IncompatibleTable(f"{self.folder.path} cannot take rows with the columns {rows.dtypes}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        # Rows with equal clustering values must share a file.
-        writer.option("maxRecordsPerFile", 0).parquet(self.folder.child(part.name))
+
+def _is_recent(snapshot: Snapshot) -> str:
+    return "true" if snapshot.since is None else f"msg_seq >= {snapshot.since}L"

@@ -43,6 +43,10 @@ SCHEMAS = {
     "stock_changes": STOCK_ROWS,
 }
 
+PORTION_BYTES = 64 * 1024**3
+
+# By default a stream would silently skip a file that is dated a week before the newest, as a backfill's are.
+_FOREVER = "365000d"
 # Spark's JSON defaults would cut times to milliseconds and refuse very long bodies.
 _JSON_WRITE = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _JSON_READ = {"timeZone": "UTC", "maxStringLen": str(2**31 - 1), "mode": "FAILFAST"}
@@ -56,7 +60,7 @@ class Source:
         path: A folder, or for a batch read also a single file.
         schema: The declared columns.
         format: `parquet`, `json` with one row per line, or another of Spark's file formats.
-        files_per_portion: How many files a stream takes at a time; by default all that are new.
+        files_per_portion: How many files a stream takes at a time; by default up to `PORTION_BYTES`.
     """
 
     path: str
@@ -69,10 +73,12 @@ class Source:
         return spark.read.load(self.path, self.format, self.schema, **self._read_options())
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The rows as their files arrive."""
-        options = self._read_options()
+        """The rows as their files arrive, whatever the dates of those are."""
+        options = self._read_options() | {"maxFileAge": _FOREVER}
         if self.files_per_portion:
             options["maxFilesPerTrigger"] = str(self.files_per_portion)
+        else:
+            options["maxBytesPerTrigger"] = str(PORTION_BYTES)
         return spark.readStream.load(self.path, self.format, self.schema, **options)
 
     def land(self, rows: DataFrame) -> None:

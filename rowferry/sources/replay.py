@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from rowferry.files import Folder
+from rowferry.sources import datasets
 from rowferry.sources.datasets import Source, dataset
 from rowferry.workspace import new_folder
 
@@ -17,15 +18,17 @@ _LARGE_FILE_BYTES = 128 * 1024 * 1024
 
 
 def in_portions(spark: SparkSession, stored: Source, portions: int = PORTIONS) -> Source:
-    """A source whose stream delivers all stored rows in about that many portions, in any order.
+    """A source whose stream delivers all stored rows in at least about that many portions, in any order.
 
-    A log of many files is streamed where it lies. Only one with too few is first spread over more.
+    No portion is much above `PORTION_BYTES`. A log is streamed where it lies, unless it has too few files to cut.
     """
+    portion_bytes = Folder(spark, stored.path).size() / portions
+    if portion_bytes >= datasets.PORTION_BYTES:
+        return replace(stored, files_per_portion=None)
     rows = stored.read(spark)
     files = len(rows.inputFiles())
     if files >= max(portions, 2):
         return replace(stored, files_per_portion=math.ceil(files / portions))
-    portion_bytes = Folder(spark, stored.path).size() / portions
     for_parallelism = min(spark.sparkContext.defaultParallelism, portion_bytes // _SMALL_FILE_BYTES)
     per_portion = int(max(1, for_parallelism, portion_bytes // _LARGE_FILE_BYTES))
     copy = Source(new_folder(spark, "replay"), stored.schema, files_per_portion=per_portion)

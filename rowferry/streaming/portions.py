@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.operators.changes import DELETED
 from rowferry.sinks.table import Definition, Table
+from rowferry.workspace import configured
 
 PORTION = "_portion"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 PortionHandler = Callable[[DataFrame, int], None]
 
 
@@ -25,7 +30,15 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{target}/_progress").start()
+    with _state_on_disk(stream.sparkSession):
+        return writer.option("checkpointLocation", f"{target}/_progress").start()
+
+
+def _state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Nothing is dropped as late, so state grows. On a cluster it goes to RocksDB, unless the session names a store."""
+    if spark.conf.get(_STATE_STORE, None) or spark.sparkContext.master.startswith("local["):
+        return nullcontext()
+    return configured(spark, _STATE_STORE, _ROCKSDB)
 
 
 def figures_table(rows: DataFrame, keys: Sequence[str], target: str) -> Table:
@@ -36,7 +49,7 @@ def figures_table(rows: DataFrame, keys: Sequence[str], target: str) -> Table:
 
 def update_figures(table: Table, rows: DataFrame, portion: int, gone: str = "false") -> None:
     """Record one portion's new rows, one per key. What a repeated portion brings is ignored."""
-    table.merge_reduced(rows.selectExpr("*", f"{portion}L AS {PORTION}", f"{gone} AS {DELETED}"))
+    table.append(rows.selectExpr("*", f"{portion}L AS {PORTION}", f"{gone} AS {DELETED}"))
     table.tidy()
 
 

@@ -13,23 +13,28 @@ from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.operators import envelope, records
 from rowferry.operators.changes import flag_deletes
 from rowferry.operators.records import lower_cased
 from rowferry.options import Options
+from rowferry.plans.export import RequestWriter, request_sizes
 from rowferry.plans.orders import ORDER_OPTIONS
 from rowferry.plans.scans import SCAN_OPTIONS
 from rowferry.plans.stock import start_table
+from rowferry.plans.transform import described, outgoing_table, transform
 from rowferry.plans.units import UNIT_OPTIONS
-from rowferry.sinks.replica import Replica, set_aside
+from rowferry.sinks.quarantine import deliver
+from rowferry.sinks.replica import Replica
 from rowferry.sinks.table import Table
 from rowferry.sinks.warehouse import Warehouse
 from rowferry.sources.datasets import STOCK_KEY, Source, read_dataset
 from rowferry.sources.replay import replay_dataset
 from rowferry.streaming import portions
-from rowferry.workspace import new_folder, run_concurrently
+from rowferry.streaming.portions import PORTION
+from rowferry.workspace import new_folder
 
 
 def replicate_stream(
@@ -47,10 +52,10 @@ def replicate_stream(
     `after_write` is called with a portion's number once that is in the target and before its progress
     is recorded, for example to notify consumers.
     """
-    replica = Replica.resume(spark, source, target, options)
+    replica = Replica.prepare(spark, source, target, options)
 
     def apply(messages: DataFrame, portion: int) -> None:
-        replica.apply(messages, processed_at, strict=strict)
+        replica.apply(messages, processed_at, strict)
         replica.tidy()
         if after_write:
             after_write(portion)
@@ -63,11 +68,11 @@ def append_stream(
 ) -> StreamingQuery:
     """Append a keyless feed exactly once, although the extractor resends batches under new positions.
 
-    Spark's state store remembers each batch by run, index and a digest of its body, and each portion is
-    appended under its number, so that one repeated after a crash is not appended again.
+    Spark's state store remembers each batch by run, index and a digest of its body. Rows are stored
+    with the number of their portion, so that one repeated after a crash is not appended again.
     """
-    carried = {"_run_id": "bigint", "_batch_index": "bigint"}
-    replica = Replica.resume(spark, source, target, options, list(carried.items()))
+    carried = {"_run_id": "bigint", "_batch_index": "bigint", PORTION: "bigint"}
+    replica = Replica.prepare(spark, source, target, options, list(carried.items()))
     layout = replica.layout
     if layout.merges:
         raise ValueError("A feed with a key and an operation is merged; use replicate_stream")
@@ -75,28 +80,42 @@ def append_stream(
         {envelope.IS_DATA} AND batch_index IS NOT NULL,
         concat_ws(':', run_id, batch_index, layout_id, sha2(body, 256)),
         string(msg_seq)) AS batch"""
-    identified = envelope.identify(source.stream(spark), layout.known)
+    identified = layout.identify(source.stream(spark))
     batches = identified.selectExpr("*", batch, "run_id AS _run_id", "batch_index AS _batch_index")
 
+    last_appended = None if replica.table.is_new() else replica.table.stored().agg(F.max(PORTION)).first()[0]
+
     def append(messages: DataFrame, portion: int) -> None:
+        if portion == last_appended:
+            # The state store must still see the portion.
+            messages.write.format("noop").mode("append").save()
+            return
         judged = records.check(records.decode_identified(messages, layout), layout)
-        with records.changes_and_rejects(judged, layout, carry=list(carried)) as (rows, rejects):
-            write = partial(replica.table.append, rows, f"portion-{portion}")
-            run_concurrently(spark, [write, partial(set_aside, rejects, replica.quarantine)])
+        outcomes = replica.outcomes(judged, carry=["_run_id", "_batch_index", f"{portion}L AS {PORTION}"])
+        deliver(outcomes, replica.table, replica.quarantine)
         replica.tidy()
 
     return portions.start(batches.dropDuplicates(["batch"]), target, append, every)
 
 
 def replicate_feeds_stream(tables: Warehouse, source: Source, every: str | None = None) -> StreamingQuery:
-    """Route a live log of many feeds into their tables.
-
-    The set of tables is fixed at the start. A feed that is added later needs a restart, and a batch run
-    for the messages that it sent before.
-    """
+    """Route a live log of many feeds into their tables. A feed gets its table when its first data arrives."""
     return portions.start(source.stream(tables.spark), tables.root, lambda messages, _: tables.apply(messages), every)
 
 
+def transform_stream(source: Source, settings: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+    """Run the cleansing stage on a live log. Each message goes out once, in whichever portion it comes."""
+    outgoing_table(settings.sparkSession, target)
+    stream = source.stream(settings.sparkSession)
+    return portions.start(stream, target, lambda messages, _: transform(messages, settings, target), every)
+
+
+def write_requests_stream(writer: RequestWriter, source: Source, every: str | None = None) -> StreamingQuery:
+    """Turn a live feed into write requests. Each message's are written once, in whichever portion it comes."""
+    table = writer.table
+    return portions.start(source.stream(table.spark), table.folder.path, lambda messages, _: writer.write(messages), every)
+
+
 def merge_stream(changes: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Merge a stream of typed changes into a table."""
 
@@ -147,7 +166,7 @@ def append_scans_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_folder(spark, "scans")
     append_stream(spark, replay_dataset(spark, data_dir, "scan_messages"), target, SCAN_OPTIONS).awaitTermination()
     scans = lower_cased(Table.open(spark, target).read())
-    fields = "* EXCEPT (_run_id, _batch_index, msg_seq, row_pos)"
+    fields = f"* EXCEPT (_run_id, _batch_index, {PORTION}, msg_seq, row_pos)"
     return scans.selectExpr("_run_id AS run_id", "_batch_index AS batch_index", "row_pos", fields)
 
 
@@ -159,6 +178,21 @@ def replicate_all_feeds_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.inventory()
 
 
+def transform_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass each arriving message of the mixed log on cleansed, exactly once, and return all that went out."""
+    source, target = replay_dataset(spark, data_dir, "feed_messages"), new_folder(spark, "cleansed_messages")
+    transform_stream(source, read_dataset(spark, data_dir, "feed_settings"), target).awaitTermination()
+    return described(Table.open(spark, target))
+
+
+def write_append_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each arriving transport-unit message into write requests, exactly once, and list those."""
+    source = replay_dataset(spark, data_dir, "unit_messages")
+    writer = RequestWriter.prepare(spark, source, new_folder(spark, "requests"), UNIT_OPTIONS)
+    write_requests_stream(writer, source).awaitTermination()
+    return request_sizes(writer.table)
+
+
 def merge_stock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply live stock changes to the stored table, through a hot key, late rows and replays."""
     table = start_table(read_dataset(spark, data_dir, "stock_replica"), STOCK_KEY, new_folder(spark, "stock"))

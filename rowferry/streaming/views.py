@@ -6,6 +6,7 @@ Spark's own streaming aggregates and joins cannot take a row back, which updates
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,19 +15,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.operators.changes import DELETED, POSITION, STORED, by_key, flag_deletes, latest, live
-from rowferry.operators.records import lower_cased
-from rowferry.operators.skew import lookup
+from rowferry.operators.records import judge, lower_cased
+from rowferry.operators.skew import join_on_keys
 from rowferry.plans.orders import ORDER_KEY, ORDER_OPTIONS
 from rowferry.plans.stock import start_table
 from rowferry.plans.units import UNIT_KEY, UNIT_OPTIONS
+from rowferry.sinks.quarantine import delivering
 from rowferry.sinks.replica import Replica
-from rowferry.sinks.table import Table
+from rowferry.sinks.table import Definition, Table
 from rowferry.sources.datasets import STOCK_KEY, Source, read_dataset
 from rowferry.sources.replay import replay_dataset
 from rowferry.streaming import portions
 from rowferry.workspace import Staged, measure, new_folder, run_concurrently, staged_briefly
 
 _BEFORE_FIRST_PORTION = -1
+_ITEM = (*ORDER_KEY, "tu_num", "item", "_ns_amount")
 
 
 @dataclass(frozen=True)
@@ -95,7 +98,7 @@ def maintain_totals(
         with staged_briefly(latest(portion.select(*columns, DELETED), totals.keys)) as incoming:
             known = rows.state_of(incoming.select(*totals.keys), *totals.values)
             portions.update_figures(table, totals.updated(table.read(), known, incoming.rows), number, "live_rows = 0")
-            rows.merge_reduced(incoming.rows)
+            rows.append(incoming.rows)
         rows.tidy()
 
     return portions.start(changes, target, apply, every)
@@ -106,50 +109,64 @@ def maintain_order_view(
 ) -> StreamingQuery:
     """Keep one row per order, with figures on its transport-unit items, current from both feeds.
 
-    Both feeds are replicated below the target by one query, so they share one record of progress.
+    Both feeds are replicated below the target by one query, so they share one record of progress. A third table
+    has the items by order. A portion reads only the buckets of the keys that it touches in the three.
+
+    The units are written last. Until then they tell which order a changed item has left, so a portion that is
+    repeated after a crash takes the same steps again.
     """
     preparations = [
-        partial(Replica.resume, spark, order_source, f"{target}/_orders", ORDER_OPTIONS),
-        partial(Replica.resume, spark, unit_source, f"{target}/_units", UNIT_OPTIONS),
+        partial(Replica.prepare, spark, order_source, f"{target}/_orders", ORDER_OPTIONS),
+        partial(Replica.prepare, spark, unit_source, f"{target}/_units", UNIT_OPTIONS),
     ]
     orders, units = run_concurrently(spark, preparations)
-    nothing = Staged(lower_cased(units.table.stored()).limit(0), 0)
-    no_rows = _view_rows(orders.table, units.table, nothing.select(*ORDER_KEY), nothing.select(*UNIT_KEY))
+    no_items = lower_cased(units.table.pending()).select(*_ITEM, *POSITION).limit(0)
+    definition = Definition(no_items.dtypes, merge_key=_ITEM[:-1], lookup_key=ORDER_KEY)
+    items = Table.create(spark, f"{target}/_items", definition)
+    no_rows = _view_rows(orders.table, items, Staged(no_items, 0).select(*ORDER_KEY))
     view = portions.figures_table(no_rows.drop("gone"), ORDER_KEY, target)
 
+    def receive(replica: Replica, messages: DataFrame) -> AbstractContextManager[DataFrame]:
+        outcomes = replica.net_outcomes(judge(messages, replica.layout, distinct=False))
+        return delivering(outcomes, replica.table, replica.quarantine)
+
     def apply(messages: DataFrame, number: int) -> None:
-        of_orders, of_units = messages.where("is_order"), messages.where("NOT is_order")
-        run_concurrently(spark, [partial(orders.apply, of_orders), partial(units.apply, of_units)])
-        _refresh_view(view, orders.table, units.table, number)
-        # An item's superseded rows name the orders it has left, so compaction must come last.
-        orders.tidy()
-        units.tidy()
+        with ExitStack() as stack:
+            changed_units = stack.enter_context(receive(units, messages.where("NOT is_order")))
+            moves = stack.enter_context(staged_briefly(_moves(units.table, lower_cased(changed_units)))).rows
+            items.append(moves)
+            with receive(orders, messages.where("is_order")) as changed_orders:
+                keys = lower_cased(changed_orders).select(*ORDER_KEY).union(moves.select(*ORDER_KEY))
+                touched = stack.enter_context(staged_briefly(keys.distinct()))
+            portions.update_figures(view, _view_rows(orders.table, items, touched), number, gone="gone")
+        for table in (orders, units, items):
+            table.tidy()
 
     order_messages = order_source.stream(spark).withColumn("is_order", F.lit(True))
     unit_messages = unit_source.stream(spark).withColumn("is_order", F.lit(False))
     return portions.start(order_messages.union(unit_messages), target, apply, every)
 
 
-def _refresh_view(view: Table, orders: Table, units: Table, portion: int) -> None:
-    """Recompute the orders that were just changed, and those that a changed item is or has been in."""
-    items = lower_cased(units.stored())
-    changed_orders = lower_cased(orders.last_written()).select(*ORDER_KEY)
-    changed_items = measure(lower_cased(units.last_written()).select(*UNIT_KEY))
-    their_orders = lookup(items, changed_items, UNIT_KEY, POSITION, "left_semi").select(*ORDER_KEY)
-    with staged_briefly(changed_orders.union(their_orders).distinct()) as touched:
-        their_items = lookup(items.where("order_id IS NOT NULL"), touched, ORDER_KEY, POSITION, "left_semi")
-        with staged_briefly(their_items.select(*UNIT_KEY)) as candidates:
-            portions.update_figures(view, _view_rows(orders, units, touched, candidates), portion, gone="gone")
+def _moves(units: Table, changes: DataFrame) -> DataFrame:
+    """For each change that is newer than its item: the item joins its order, and leaves another that it was in."""
+    known = lower_cased(units.state_of(measure(changes.select(*UNIT_KEY)), "ORDER_ID"))
+    before = known.selectExpr(*UNIT_KEY, "order_id AS former_order", "struct(msg_seq, row_pos) AS former_position")
+    newer = join_on_keys(changes, before, UNIT_KEY, "left").where(
+        "former_position IS NULL OR former_position < struct(msg_seq, row_pos)"
+    )
+    steps = f"""inline(array(
+        struct(order_id, {DELETED}),
+        struct(nullif(former_order, order_id) AS order_id, true AS {DELETED})))"""
+    return newer.selectExpr(*UNIT_KEY, "_ns_amount", *POSITION, steps).where("order_id IS NOT NULL")
 
 
-def _view_rows(orders: Table, units: Table, touched: Staged, candidates: Staged) -> DataFrame:
-    """The view's row for each touched order, from the items that may be in it. A deleted order is `gone`."""
-    heads = lookup(lower_cased(orders.stored()), touched, ORDER_KEY, POSITION, "left_semi").selectExpr(
-        *ORDER_KEY, f"struct(msg_seq, row_pos, {DELETED}, status, _ns_amount) AS head"
+def _view_rows(orders: Table, items: Table, touched: Staged) -> DataFrame:
+    """The view's row for each touched order. A deleted order is `gone`."""
+    heads = lower_cased(orders.state_of(touched, "STATUS", "_NS_AMOUNT")).selectExpr(
+        *ORDER_KEY, f"struct({DELETED}, status, _ns_amount) AS head"
     )
-    items = lower_cased(live(units.state_of(candidates, "ORDER_ID", "_NS_AMOUNT"))).where("order_id IS NOT NULL")
     per_unit = (
-        lookup(items, touched, ORDER_KEY, UNIT_KEY, "left_semi")
+        live(items.state_of(touched, "_ns_amount"))
         .groupBy(*ORDER_KEY, "tu_num")
         .agg(F.count("*").alias("items"), F.sum("_ns_amount").alias("amount"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.files import Folder
+from rowferry.functions import sql
 
 CONCURRENT_WRITES = 8
 ROW_OVERHEAD_BYTES = 64
@@ -66,7 +67,7 @@ class Staged:
 
 def measure(rows: DataFrame, **metrics: Column) -> Staged:
     """Measure rows that are read straight from files."""
-    measured = rows.agg(*_with_size(metrics)).first().asDict()
+    measured = rows.agg(*_with_size(rows, metrics)).first().asDict()
     return Staged(rows, measured["size"], measured)
 
 
@@ -89,24 +90,38 @@ def staged_briefly(rows: DataFrame) -> Iterator[Staged]:
 
 def _write_measured(rows: DataFrame, path: str, metrics: dict[str, Column]) -> Staged:
     observation = Observation()
-    rows.observe(observation, *_with_size(metrics)).write.parquet(path)
+    rows.observe(observation, *_with_size(rows, metrics)).write.parquet(path)
     measured = observation.get
     return Staged(rows.sparkSession.read.schema(rows.schema).parquet(path), measured["size"], measured)
 
 
-def _with_size(metrics: dict[str, Column]) -> list[Column]:
-    size = F.expr(f"coalesce(sum(octet_length(CAST(struct(*) AS string)) + {ROW_OVERHEAD_BYTES}), 0) AS size")
+def _with_size(rows: DataFrame, metrics: dict[str, Column]) -> list[Column]:
+    """Rows are measured by their text, but for arrays of numbers, which are long and whose size is known."""
+    numeric = [sql.identifier(name) for name, kind in rows.dtypes if kind in ("array<int>", "array<bigint>")]
+    others = f"* EXCEPT ({', '.join(numeric)})" if numeric else "*"
+    sizes = [f"octet_length(CAST(struct({others}) AS string))", *(f"8L * coalesce(array_size({name}), 0)" for name in numeric)]
+    size = F.expr(f"coalesce(sum({' + '.join(sizes)} + {ROW_OVERHEAD_BYTES}), 0) AS size")
     return [size, *(metric.alias(name) for name, metric in metrics.items())]
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share rows between several writes. Their lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+def configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for a while."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Unite by halves: a chain of unions would be analysed anew at every link."""
+    middle = len(frames) // 2
+    return union_all(frames[:middle]).union(union_all(frames[middle:])) if middle else frames[0]
 
 
 def run_concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Any]]) -> list[Any]:

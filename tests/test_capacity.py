@@ -85,3 +85,12 @@ def test_a_short_outage_of_many_slow_feeds_shows_in_the_whole_log(spark, tmp_pat
     scored = capacity.throughput_anomalies(spark, write_datasets(tmp_path, feed_messages=messages))
     flagged = scored.where("finding IS NOT NULL").select("feed_id", "hour_start", "finding")
     assert rows_of(flagged) == [(None, START + timedelta(hours=60), "stall")]
+
+
+def test_one_stray_date_adds_one_long_silence_and_not_its_every_hour(spark, tmp_path):
+    arrivals = [START.replace(year=1970), *(START + timedelta(hours=hour) for hour in range(48))]
+    messages = [message(seq, "", [], received_at=at) for seq, at in enumerate(arrivals)]
+    scored = capacity.throughput_anomalies(spark, write_datasets(tmp_path, feed_messages=messages)).where("feed_id = 1")
+    assert scored.count() == 50
+    silence = (START - arrivals[0]) // timedelta(hours=1) - 1
+    assert rows_of(scored.where("finding IS NOT NULL").select("hours", "finding")) == [(silence, "stall")]

@@ -10,8 +10,10 @@ from rowferry import Options
 from rowferry.plans import feeds, transform, transform_sql, transport
 from rowferry.plans.replication import replicate
 from rowferry.plans.units import UNIT_OPTIONS
+from rowferry.sinks import warehouse
 from rowferry.sinks.table import Definition, Table
-from rowferry.sources.datasets import APPEND_RESPONSES, FEED_MESSAGES, FEED_SETTINGS, Source, dataset
+from rowferry.sinks.warehouse import Target, Warehouse
+from rowferry.sources.datasets import APPEND_RESPONSES, FEED_MESSAGES, FEED_SETTINGS, Source, dataset, log_and_settings
 from tests.support import (
     KEYED,
     KEYLESS,
@@ -24,6 +26,7 @@ from tests.support import (
     query,
     rows_of,
     setting,
+    write_datasets,
 )
 
 TYPED = [Field("/K/DAY", "D", key=True), Field("AMOUNT", "P", 15, 2), Field("CODE", length=4), OPERATION]
@@ -66,7 +69,7 @@ def test_every_feed_gets_a_typed_table_or_a_reason_and_a_second_run_changes_noth
         tables = feeds.replicate_feeds(*inputs(spark, messages * 2, settings), str(tmp_path), processed_at)
         assert rows_of(tables.targets[1].table.read()) == [(date(2024, 3, 4), Decimal("1.50"), "7", "I", START, 1, 0)]
         assert rows_of(tables.targets[2].table.read()) == [("a", "1", 2, 0), ("a", "1", 2, 1)]
-        assert rows_of(tables.quarantine.read().select("feed_id", "record")) == [(1, "bad")]
+        assert rows_of(tables.quarantine.read().select("feed_id", "record")) == [(1, "bad"), (3, "a")]
     assert rows_of(tables.report.read()) == [
         (1, "replicated", f"{tmp_path}/erp/t1"),
         (2, "replicated", f"{tmp_path}/erp/t1-feed-2"),
@@ -77,6 +80,60 @@ def test_every_feed_gets_a_typed_table_or_a_reason_and_a_second_run_changes_noth
     ]
 
 
+def test_the_messages_of_a_misfit_are_applied_once_its_target_fits(spark, tmp_path):
+    Table.create(spark, str(tmp_path / "erp/t1"), Definition([("other", "int")]))
+    feeds.replicate_feeds(*inputs(spark, [message(1, "a,1\nbad", KEYLESS)], [setting(1)]), str(tmp_path))
+    for _ in range(2):
+        tables = Warehouse(*inputs(spark, [], [setting(1, "anew")]), str(tmp_path))
+        assert rows_of(tables.targets[1].table.read()) == [("a", "1", 1, 0)]
+    assert rows_of(tables.quarantine.read().select("record")) == [("bad",)]
+
+
+def test_large_feeds_take_compiled_code_to_the_same_rows_and_rejects(spark, awkward_dir, tmp_path, monkeypatch):
+    log, settings = log_and_settings(spark, awkward_dir)
+    interpreted = feeds.replicate_feeds(log, settings, str(tmp_path / "interpreted"), START)
+    monkeypatch.setattr(warehouse, "COMPILED_FROM_MESSAGES", 1)
+    compiled = feeds.replicate_feeds(log, settings, str(tmp_path / "compiled"), START)
+    assert_same(compiled.quarantine.read(), interpreted.quarantine.read())
+    for feed_id, target in interpreted.targets.items():
+        assert_same(compiled.targets[feed_id].table.stored(), target.table.stored())
+
+
+def test_the_inventory_shows_a_row_that_was_appended_twice(spark, tmp_path):
+    tables = feeds.replicate_feeds(*inputs(spark, [message(1, "a,1", KEYLESS)], [setting(1)]), str(tmp_path))
+    tables.targets[1].table.append(tables.targets[1].table.stored())
+    assert tables.inventory().count() == 2
+
+
+def test_a_resend_repairs_what_is_missing_and_undoes_nothing_newer(spark, tmp_path):
+    written = [message(1, "replaced,1,I\nremoved,1,I"), message(3, "newer,3,U\ndeleted,,D")]
+    lost = [message(2, "replaced,1,U\nremoved,,D\nnew,2,I\nnewer,2,U\ndeleted,2,U"), message(4, "a,1", KEYLESS, feed_id=2)]
+    log, settings = inputs(spark, (written + lost) * 2, map(setting, [1, 2]))
+    tables = Warehouse(log, settings, str(tmp_path))
+    tables.apply(inputs(spark, written)[0])
+    attempts = [(1, None), (2, "TIMEOUT"), (3, None), (9, None)]
+    answers = [dict(response_id=seq, msg_seq=seq, started_at=START, finished_at=START, error_code=code) for seq, code in attempts]
+    responses = spark.createDataFrame(arrow_table(answers, APPEND_RESPONSES))
+    assert rows_of(feeds.resend_unwritten(tables, log, responses)) == [
+        (1, 2, 0, ("replaced",), "replaced", 1, 0),
+        (1, 2, 1, ("removed",), "removed", 1, 1),
+        (1, 2, 2, ("new",), "inserted", None, None),
+        (2, 4, 0, (), "inserted", None, None),
+    ]
+    assert feeds.resend_unwritten(tables, log, responses).count() == 0
+
+
+def test_the_writer_neither_cleanses_nor_rejects_cleansed_values_again(spark, tmp_path):
+    fields = [Field("P", "P", 15, 2), Field("BIG", "P", 40, 3), Field("F", "F"), Field("D", "D"), Field("C")]
+    fields += [Field("AT", "P", domain="TZNTSTMPS")]
+    sent = [message(1, "bad\n0.50,-00.100,0E+00,0024-01-02,0NA,1969-12-31T23:59:59.9", fields), message(2, "x,y", KEYLESS)]
+    options = setting(1, mode="Optimize with NULLS", listed="P,F,D,C", insert_timestamp=True)
+    folder = write_datasets(tmp_path, feed_messages=sent, feed_settings=[options])
+    assert rows_of(transform.replicate_cleansed_messages(spark, folder, START)) == [
+        (1, 1, 0, ("0.5", "-0.1", "0024-01-02", "NA", "1969-12-31 23:59:59"), (0.0,), START)
+    ]
+
+
 def test_a_later_run_takes_in_a_new_feed(spark, tmp_path):
     for sent in (message(1, "a,1,I"), message(2, "b,2", KEYLESS, feed_id=2)):
         tables = feeds.replicate_feeds(*inputs(spark, [sent], map(setting, [1, 2])), str(tmp_path))
@@ -84,11 +141,13 @@ def test_a_later_run_takes_in_a_new_feed(spark, tmp_path):
 
 
 def test_a_feed_that_cannot_be_written_fails_the_job_after_the_others_are_done(spark, tmp_path, monkeypatch):
-    def fail(*_, **__):
-        raise OSError("disk full")
+    def fail_if_merged(target, *arguments, write=Target.write):
+        if target.layout.merges:
+            raise OSError("disk full")
+        write(target, *arguments)
 
     log, settings = inputs(spark, [message(1, "a,1,I"), message(2, "b,2", KEYLESS, feed_id=2)], map(setting, [1, 2]))
-    monkeypatch.setattr(Table, "merge_reduced", fail)
+    monkeypatch.setattr(Target, "write", fail_if_merged)
     with pytest.raises(OSError, match="disk full"):
         feeds.replicate_feeds(log, settings, str(tmp_path))
     assert Table.open(spark, str(tmp_path / "erp/t2")).read().count() == 1
@@ -120,6 +179,13 @@ def test_cleansed_messages_hold_the_cleansed_records(spark, data_dir):
     assert found == rows_of(query(transform_sql.CLEANSED_MESSAGES, data_dir))
 
 
+def test_the_writer_replicates_cleansed_messages_by_what_they_say(spark, data_dir):
+    rows = transform.replicate_cleansed_messages(spark, data_dir, START).toArrow()
+    assert_same(rows.drop_columns("insert_ts"), query(transform_sql.ROWS_FROM_CLEANSED_MESSAGES, data_dir))
+    stamped = dict(rows_of(query("SELECT feed_id, insert_timestamp FROM feed_settings", data_dir)))
+    assert all(stamp == (START if stamped[feed] else None) for feed, stamp in rows_of(rows.select(["feed_id", "insert_ts"])))
+
+
 def test_cleansing_and_then_writing_equals_doing_both_at_once(spark, awkward_dir, tmp_path):
     raw = dataset(awkward_dir, "unit_messages")
     _, settings = inputs(spark, [], [setting(1, listed="ORDER_ID", insert_timestamp=True)])

@@ -3,10 +3,11 @@ from datetime import timedelta
 import pytest
 
 from rowferry import Mode, Options
+from rowferry.operators import layout
 from rowferry.operators.layout import LayoutError
 from rowferry.plans import replication, scans, scans_sql
 from rowferry.plans.replication import replicate
-from rowferry.sinks.replica import RejectedRecord, quarantine_of
+from rowferry.sinks.quarantine import RejectedRecord, quarantine_of
 from rowferry.sinks.table import IncompatibleTable, Table
 from tests.support import KEYED, KEYLESS, OPERATION, START, Field, Inbox, assert_same, message, query, rows_of
 
@@ -77,15 +78,39 @@ def test_a_second_run_changes_nothing_and_a_third_adds_what_is_new(spark, inbox,
     assert (later_rows[: len(rows)], len(later_rows), len(later_rejects)) == (rows, 2 * len(rows), 2)
 
 
-def test_a_target_made_for_other_options_or_another_feed_is_refused(spark, inbox, target, tmp_path):
+def test_a_target_made_for_other_options_is_refused(spark, inbox, target):
     table = replicate(spark, inbox.deliver(message(1, "01,a,I")), target).table
     with pytest.raises(IncompatibleTable):
         replicate(spark, inbox.source, target, Options(alpha_fields=("K",)))
-    with pytest.raises(IncompatibleTable):
-        replicate(spark, Inbox(tmp_path / "other").deliver(message(2, "x,y", KEYLESS)), target)
     assert content(table) == [("01", "a")]
 
 
+def test_a_delivery_without_rows_for_an_existing_target_is_only_quarantined(spark, inbox, target, tmp_path):
+    replicate(spark, inbox.deliver(message(1, "a,1", KEYLESS)), target)
+    deliveries = [[], [message(2, None, kind="Element"), message(3, "x", attributes=None)], [message(4, "b,2,I")]]
+    for number, delivery in enumerate(deliveries):
+        replica = replicate(spark, Inbox(tmp_path / str(number)).deliver(*delivery), target)
+    assert content(replica.table) == [("a", "1")]
+    assert rows_of(replica.quarantine.read().select("msg_seq", "reason")) == [(3, "broken"), (4, "layout")]
+
+
+def test_a_single_feed_knows_its_layout_by_the_field_names(spark, inbox, target):
+    longer = [KEYED[0], Field("V", length=20), OPERATION]
+    source = inbox.deliver(message(1, "a,1,I"), message(2, "b,2,I", longer))
+    assert content(replicate(spark, source, target).table) == [("a", "1"), ("b", "2")]
+
+
+def test_the_layout_is_found_behind_many_messages_without_one(spark, inbox, target, monkeypatch):
+    monkeypatch.setattr(layout, "FIRST_MESSAGES", 2)
+    source = inbox.deliver(*(message(seq, None, kind="Element") for seq in range(3)), message(3, "a,1,I"))
+    assert content(replicate(spark, source, target).table) == [("a", "1")]
+
+
+def test_a_zero_keeps_its_value_when_stripping_leaves_only_its_exponent(spark, inbox, target):
+    source = inbox.deliver(message(1, "a,0E+00,I\nb,0.5,I", [KEYED[0], Field("V", "F"), OPERATION]))
+    assert content(replicate(spark, source, target, Options(alpha_fields=("V",))).table) == [("a", 0), ("b", 0.5)]
+
+
 def test_a_later_part_of_the_log_is_read_by_the_layout_of_the_target(spark, inbox, target, tmp_path):
     replicate(spark, inbox.deliver(message(1, "a,1,I")), target)
     later = Inbox(tmp_path / "later").deliver(message(2, "x,y", KEYLESS), message(3, "b,2,I"))
@@ -101,11 +126,11 @@ def test_a_feed_without_a_usable_layout_creates_nothing(spark, inbox, target, fi
 
 @pytest.mark.parametrize("failing", ["target", "_quarantine"])
 def test_a_failed_write_fails_the_job(spark, inbox, target, monkeypatch, failing):
-    def merge(table, *_, **__):
+    def adopt(table, _):
         if table.folder.path.endswith(failing):
             raise OSError("disk full")
 
-    monkeypatch.setattr(Table, "merge", merge)
+    monkeypatch.setattr(Table, "adopt", adopt)
     with pytest.raises(OSError, match="disk full"):
         replicate(spark, inbox.deliver(message(1, "a,1,I\nbad")), target)
 
@@ -147,6 +172,14 @@ def test_a_resync_replaces_a_drifted_table_which_then_takes_changes_again(spark,
     assert content(table) == [("changed", "new"), ("stale", "3")]
 
 
+def test_a_resync_lasts_through_old_messages_late_changes_and_compaction(spark, inbox, target, tmp_path):
+    reload = Inbox(tmp_path / "reload").deliver(message(10, "kept,1,"), message(12, "changed,old,"))
+    replication.resync(spark, inbox.deliver(message(1, "vanished,1,I\nkept,0,U")), reload, target)
+    Table.open(spark, target).compact()
+    table = replicate(spark, inbox.deliver(message(11, "changed,new,U")), target).table
+    assert content(table) == [("changed", "new"), ("kept", "1")]
+
+
 def test_repaired_records_never_overwrite_newer_ones(spark, inbox, target, either_join):
     fields = [KEYED[0], Field("V", "I"), OPERATION]
     replica = replicate(spark, inbox.deliver(message(1, "a,1,I\na,2-,U\nb,3-,U\nb,4,U\nc,x-,U", fields)), target)

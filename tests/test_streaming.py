@@ -1,17 +1,23 @@
 """Live jobs between portions, across restarts, and through a crash at every one of their writes."""
 
+import os
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rowferry import Options
 from rowferry.operators.changes import flag_deletes
 from rowferry.plans import units_sql
+from rowferry.plans.export import RequestWriter, write_requests
 from rowferry.plans.stock import start_table
-from rowferry.sinks.replica import quarantine_of
+from rowferry.plans.transform import transform_messages
+from rowferry.sinks.quarantine import quarantine_of
 from rowferry.sinks.table import IncompatibleTable, Table
 from rowferry.sinks.warehouse import Warehouse
+from rowferry.sources import datasets
 from rowferry.sources.datasets import APPEND_RESPONSES, FEED_MESSAGES, FEED_SETTINGS, STOCK_KEY, STOCK_ROWS, dataset
 from rowferry.sources.replay import in_portions
 from rowferry.streaming import monitors, portions, replication, views
@@ -32,7 +38,7 @@ def log(tmp_path):
 @pytest.fixture
 def despite_crashes(monkeypatch):
     """Runs a job to its end, crashing and restarting it once after the first write to each table."""
-    write = Table._write
+    write = Table._commit
 
     def run(start):
         crashed = set()
@@ -44,7 +50,7 @@ def despite_crashes(monkeypatch):
                 raise OSError("planned crash")
             return written
 
-        monkeypatch.setattr(Table, "_write", write_and_crash)
+        monkeypatch.setattr(Table, "_commit", write_and_crash)
         while True:
             try:
                 start().awaitTermination()
@@ -69,6 +75,23 @@ def test_a_stored_log_is_replayed_whole_in_several_portions(spark, awkward_dir,
     assert in_portions(spark, source).path == source.path
 
 
+def test_a_large_log_is_replayed_in_portions_of_bounded_bytes(spark, log, target, monkeypatch):
+    for seq in range(5):
+        log.deliver(message(seq, "a"))
+    monkeypatch.setattr(datasets, "PORTION_BYTES", 1)
+    source, seen = in_portions(spark, replace(log.source, files_per_portion=None)), []
+    portions.start(source.stream(spark), target, lambda rows, _: seen.append(rows.count())).awaitTermination()
+    assert seen == [1] * 5
+
+
+def test_a_file_dated_a_year_back_is_applied_after_a_restart(spark, log, target):
+    replication.replicate_stream(spark, log.deliver(message(2, "a,1,I")), target).awaitTermination()
+    log.deliver(message(1, "b,2,I"))
+    os.utime(log.folder / "1.parquet", ((START - timedelta(days=365)).timestamp(),) * 2)
+    replication.replicate_stream(spark, log.source, target).awaitTermination()
+    assert read(spark, target, "K") == [("a",), ("b",)]
+
+
 def test_a_late_upsert_never_restores_a_deleted_key(spark, log, target, despite_crashes):
     first = message(1, "a,1,I\nb,1,I\nbad")
     log.deliver(first, message(3, "a,,D"))
@@ -118,6 +141,57 @@ def test_a_resent_batch_is_appended_once(spark, log, target, despite_crashes):
     assert read(spark, target, "K", "msg_seq") == [("a", 1), ("a", 1), ("b", 2), ("b", 5), ("c", 4)]
 
 
+def test_a_portion_that_was_compacted_before_a_crash_is_not_appended_again(spark, log, target, monkeypatch):
+    def compact_and_crash(table):
+        table.compact()
+        raise OSError("planned crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "tidy", compact_and_crash)
+        replication.append_stream(spark, log.deliver(message(1, "a,1", KEYLESS, 0)), target).awaitTermination()
+    log.deliver(message(2, "a,1", KEYLESS, 0))
+    replication.append_stream(spark, log.source, target).awaitTermination()
+    assert read(spark, target, "K", "msg_seq") == [("a", 1)]
+
+
+def test_a_feed_that_first_sends_mid_stream_gets_its_table_and_all_its_rows(spark, log, target):
+    settings = spark.createDataFrame(arrow_table([setting(1), setting(2)], FEED_SETTINGS))
+    tables = Warehouse(log.deliver(message(1, "a,1,I")).read(spark), settings, target)
+    log.deliver(message(2, "b,2,I", feed_id=2), message(3, "x", feed_id=3))
+    replication.replicate_feeds_stream(tables, log.deliver(message(4, "c,3,I", feed_id=2))).awaitTermination()
+    assert read(spark, f"{target}/erp/t2", "K") == [("b",), ("c",)]
+    assert read(spark, f"{target}/_report", "feed_id", "status") == [(1, "replicated"), (2, "replicated"), (3, "no_settings")]
+
+
+def test_live_cleansing_takes_on_new_layouts_and_sends_each_message_once(spark, log, target, despite_crashes):
+    settings = spark.createDataFrame(arrow_table([setting(1, listed="K"), setting(2)], FEED_SETTINGS))
+    first = message(1, "007,a,I\nbad")
+    log.deliver(first)
+    log.deliver(first, message(2, "08,b", KEYLESS), message(3, "bad", feed_id=2))
+    despite_crashes(lambda: replication.transform_stream(log.source, settings, target))
+    assert read(spark, target, "msg_seq", "body") == [(1, '"7","a","I"\n'), (2, '"8","b"\n'), (3, "")]
+    assert read(spark, f"{target}/_quarantine", "msg_seq", "record") == [(1, "bad"), (3, "bad")]
+
+
+def test_live_requests_equal_those_of_a_batch_run(spark, log, target, despite_crashes):
+    first = message(1, "a,1,I\nbad\nb,,D")
+    log.deliver(first)
+    log.deliver(first, message(2, "c,3,I"), message(3, "d,4", KEYLESS))
+    source = log.source
+    batch = write_requests(spark, source, f"{target}-batch")
+    despite_crashes(lambda: replication.write_requests_stream(RequestWriter.prepare(spark, source, target), source))
+    assert_same(Table.open(spark, target).read(), batch.read())
+    assert read(spark, f"{target}/_quarantine", "msg_seq", "reason") == [(1, "field_count"), (3, "layout")]
+
+
+def test_live_cleansing_of_the_whole_log_equals_a_batch_run(spark, awkward_dir):
+    def unstamped(messages):
+        return messages.withColumn("body", F.regexp_replace("body", r'"\d{16}"\n', ""))
+
+    live, batch = replication.transform_messages_stream(spark, awkward_dir), transform_messages(spark, awkward_dir)
+    assert_same(unstamped(live), unstamped(batch))
+
+
 def test_base_layouts_stay_frozen_and_appended_feeds_take_no_row_twice(spark, log, target, despite_crashes):
     settings = spark.createDataFrame(arrow_table([setting(1)], FEED_SETTINGS))
     first = message(5, "a,1", KEYLESS)

@@ -1,16 +1,19 @@
+import json
 import random
-from dataclasses import replace
+from dataclasses import asdict, replace
+from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rowferry.plans import stock, stock_sql
-from rowferry.sinks import table as tables
 from rowferry.sinks.table import Definition, IncompatibleTable, Table
-from tests.support import assert_same, plan_of, query, rows_of
+from rowferry.workspace import configured, measure
+from tests.support import START, assert_same, query, rows_of
 
 COLUMNS = [("k", "int"), ("v", "string"), ("msg_seq", "bigint"), ("row_pos", "int")]
 KEYED = Definition(COLUMNS, primary_key=["k"], merge_key=["k"])
@@ -61,12 +64,14 @@ def test_a_creation_that_stopped_midway_is_repeated(spark, tmp_path):
     assert Table.open(spark, str(tmp_path)).definition.primary_key == ["k"]
 
 
-def test_a_failed_or_unfinished_write_is_never_seen(spark, table):
+@pytest.mark.parametrize("write", [Table.merge, Table.replace])
+def test_a_failed_or_unfinished_write_is_never_seen(spark, table, monkeypatch, write):
     table.merge(changes(spark, (1, "a", 1)))
     with pytest.raises(Exception, match="disk full"):
-        table.replace(changes(spark, (1, "b", 2)).withColumn("v", F.expr("string(raise_error('disk full'))")))
-    table.merge(changes(spark, (1, "c", 3)))
-    (Path(table.last_written().inputFiles()[0].removeprefix("file:")).parent / "_SUCCESS").unlink()
+        write(table, changes(spark, (1, "b", 2)).withColumn("v", F.expr("string(raise_error('disk full'))")))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "_commit", Mock(side_effect=OSError))
+        write(table, changes(spark, (1, "c", 3)))
     assert content(table) == [(1, "a")]
     table.merge(changes(spark, (2, "d", 4)))
     assert content(table) == [(1, "a"), (2, "d")]
@@ -89,38 +94,84 @@ def test_compaction_keeps_deletes_and_the_first_of_equal_changes(spark, table):
     assert content(table) == [(2, "first")]
 
 
-def test_any_order_of_merges_and_compactions_gives_the_same_rows(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+def test_any_order_of_merges_and_compactions_gives_the_same_rows(spark, table):
     rng = random.Random(0)
-    log = [(rng.randrange(20), rng.choice([None, f"v{seq}", f"v{seq}"]), seq) for seq in range(100)]
+    log = [(rng.choice([*range(20), "NULL"]), rng.choice([None, f"v{seq}", f"v{seq}"]), seq) for seq in range(100)]
     arrivals = rng.sample(log * 2, 200)
     for start in range(0, 200, 25):
-        monkeypatch.setattr(tables, "MINOR_SHARE", rng.choice([0, 100]))
         table.merge(changes(spark, *arrivals[start : start + 25]))
-        table.tidy()
-    assert content(table) == sorted(row for row in {key: value for key, value, _ in log}.items() if row[1])
-    assert len({Path(file).parent for file in table.stored().inputFiles()}) <= 2
+        if start in (50, 100):
+            table.compact()
+    last = {None if key == "NULL" else key: value for key, value, _ in log}
+    assert sorted(content(table), key=str) == sorted((row for row in last.items() if row[1]), key=str)
+
+
+def test_the_staleness_bound_decides_reads_and_compaction(spark, table):
+    table.replace(changes(spark, (1, "old", 1)), START)
+    table.merge(changes(spark, (1, "new", 2)))
+    for delay, seen, pending in [(timedelta(minutes=15), "old", 1), (timedelta(minutes=15, milliseconds=1), "new", 0)]:
+        assert table.read(START + delay).first().v == seen
+        table.tidy(START + delay)
+        assert table.pending().count() == pending
+    assert not Table.open(spark, table.folder.path).is_due(START + timedelta(minutes=30))
+
+
+def test_a_read_shuffles_the_log_and_never_the_snapshot(spark, table):
+    def shuffled_scans(node, shuffled=False):
+        if node.nodeName().startswith("Scan") and shuffled:
+            yield node.relation().location().rootPaths().head().getName()
+        for place in range(node.children().size()):
+            yield from shuffled_scans(node.children().apply(place), shuffled or "Exchange" in node.nodeName())
+
+    table.replace(changes(spark, (1, "a", 5), (2, "b", 5), (3, "c", 5), (4, "d", 5)), buckets=3)
+    table.merge(changes(spark, (1, "new", 6), (2, "old", 4), (3, None, 7), (5, "e", 8)))
+    table.publish("plans.bucketed")
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), configured(spark, "spark.sql.adaptive.enabled", "false"):
+        for rows in (table.read(), spark.table("plans.bucketed")):
+            assert set(shuffled_scans(rows._jdf.queryExecution().executedPlan())) in ({"log-1"}, {"_write=1"})
+            assert rows_of(rows.select("k", "v")) == [(1, "new"), (2, "b"), (4, "d"), (5, "e")]
 
 
-def test_few_changes_to_a_large_table_leave_its_other_rows_unshuffled(spark, table, monkeypatch, capsys):
-    monkeypatch.setattr(tables, "LARGE_PART_BYTES", 0)
-    monkeypatch.setattr(tables, "MINOR_SHARE", 100)
-    table.merge(changes(spark, (1, "a", 5), (2, "b", 5), (3, "c", 5), (4, "d", 5)))
-    table.merge(changes(spark, (1, "new", 6), (2, "old", 4), (3, None, 7), (5, "e", 8)))
-    assert "LeftAnti" in plan_of(table.read(), capsys)
-    assert content(table) == [(1, "new"), (2, "b"), (4, "d"), (5, "e")]
+def test_looking_up_a_key_reads_one_bucket(spark, table):
+    table.replace(changes(spark, *((key, "a", 1) for key in range(200))), buckets=20)
+    found = table.state_of(measure(spark.sql("VALUES (7)")), "v")
+    assert [row.k for row in found.collect()] == [7]
+    assert (len(found.inputFiles()), len(table.stored().inputFiles())) == (1, 20)
+
+
+def test_a_write_takes_no_more_file_operations_as_the_table_ages(spark, table, monkeypatch):
+    def operations():
+        with monkeypatch.context() as patch:
+            patch.setattr(table.folder, "_files", files := Mock(wraps=table.folder._files))
+            table.append(changes(spark, (1, "a", 1)))
+            table.tidy()
+        return len(files.method_calls)
+
+    table.compact()
+    young, first = operations(), table.snapshot
+    for number in range(2, 300):
+        Path(table.folder.child(f"snapshot-{number}")).mkdir()
+        Path(table.folder.child(f"snapshot-{number}/_snapshot.json")).write_text(json.dumps(asdict(first) | {"number": number}))
+    assert table.snapshot.number == 299
+    assert operations() <= young
 
 
-def test_appending_again_adds_nothing(spark, tmp_path):
+def test_a_message_is_appended_once_even_after_compaction(spark, tmp_path):
     table = Table.create(spark, str(tmp_path), Definition(COLUMNS))
-    for _ in range(2):
-        table.append(changes(spark, (1, "a", 1), (1, "a", 1)), label="first")
-        table.append_new(changes(spark, (2, "b", 2)))
+    for rows in ([(1, "a", 1), (1, "a", 1)], [(1, "a", 1), (2, "b", 2)], [(2, "b", 2), (3, "c", 0)]):
+        table.append(table.unseen(changes(spark, *rows), changes(spark, *rows)))
         table.compact()
-    table.append_new(changes(spark, (2, "b", 2), (3, "c", 0)))
     assert content(table) == [(1, "a"), (1, "a"), (2, "b"), (3, "c")]
 
 
+@pytest.mark.parametrize("hot", [0, 60, 120])
+def test_a_value_with_nearly_all_rows_still_leaves_several_clustered_files(spark, tmp_path, hot):
+    rows = spark.range(1320).selectExpr(f"IF(id <= 120, id, {hot}) AS k")
+    files = rows_of(stock.write_clustered(rows, ["k"], str(tmp_path), 8).groupBy("file_no").agg(F.min("k"), F.max("k")))
+    assert len(files) > 1 and [number for number, _, _ in files] == list(range(len(files)))
+    assert all(before[2] < after[1] for before, after in pairwise(files))
+
+
 def test_clustered_files_hold_sorted_ranges_that_do_not_overlap(spark, data_dir):
     written = stock.write_clustered_stock(spark, data_dir)
     assert_same(written.drop("file_no"), query(stock_sql.STORED_ROWS, data_dir))
