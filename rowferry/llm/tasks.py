@@ -6,7 +6,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 import numpy as np
@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 
 from rowferry.files import Folder
 from rowferry.llm.arrays import run_starts
-from rowferry.workspace import new_folder
+from rowferry.workspace import configured, new_folder
 
 SLICE_SIZE = 8 * 1024 * 1024
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PACKAGE = Path(__file__).parents[1]
 _supplied = weakref.WeakSet()
 
@@ -75,15 +74,9 @@ def spread(rows: DataFrame, groups: int, *keys: str) -> DataFrame:
     return rows.repartition(max(1, min(groups, partitions)), *keys)
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop the shuffle files of each query as it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return configured(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def _without_nulls(values: pa.Array) -> pa.Array:

@@ -3,7 +3,6 @@ from fractions import Fraction
 from itertools import combinations
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
