@@ -1,8 +1,9 @@
 """Group near-duplicate documents by an exact Jaccard join of their word shingles.
 
 1. Documents with equal sets form a class, and only its smallest id goes on.
-2. Two similar sets share one of their first few shingles. All sets that begin with a shingle meet in one
-   *neighbourhood*, which is named after the smallest of them, so that near copies meet once and not per shingle.
+2. Two similar sets share several of their first few shingles, which rules out most documents, also those with a
+   little boilerplate. Of the others, all that begin with a shingle meet in one *neighbourhood*. It is named after
+   one of them, so that near copies meet once and not per shingle.
 3. Neighbourhoods are cut into blocks of bounded size. A *tile* stores one block in a prefix tree and joins
    another with it. It returns a spanning forest of its links, never all pairs.
 4. Each block is first joined with itself and the next. That connects most of a large group of near copies in
@@ -29,7 +30,9 @@ from rowferry.llm.tasks import map_texts, shuffles_released
 from rowferry.operators.skew import lookup
 from rowferry.workspace import Staged, stage
 
-_DESCRIBED = "doc_id bigint, n_shingles bigint, digest binary, prefix array<bigint>"
+_DESCRIBED = "doc_id bigint, n_shingles bigint, digest binary, prefix array<bigint>, slack int, needed int"
+# A prefix goes so far beyond the shingles that a similar set may lack: some shingles, and one in so many.
+_EXTENSION, _EXTENSION_PER = 4, 32
 # What a set weighs in a block beside its shingles. It bounds the sets per block, and so the pairs per tile.
 _SET_WEIGHT = 256
 
@@ -76,7 +79,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         described = stage(map_texts(texts, lambda batch: _describe(batch, sets_of(batch), similarity), _DESCRIBED)).rows
         linkable = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
         classed = lookup(linkable, stage(_smallest_holders(linkable, "digest")), ["digest"], ["doc_id"])
-        members = stage(_neighbourhoods(classed.where("coalesce(smallest = doc_id, true)")))
+        candidates = _candidates(classed.where("coalesce(smallest = doc_id, true)").drop("smallest"))
+        members = stage(_neighbourhoods(stage(candidates).rows))
         sets = stage(_sets_of_members(texts, members.rows, sets_of))
         copies = classed.where("smallest != doc_id").selectExpr("doc_id AS node", "smallest AS other")
         roots = components(_linked(members.rows, sets, similarity).union(copies))
@@ -112,13 +116,26 @@ def _ordered_for(texts: DataFrame, similarity: Similarity) -> Shingler:
 
 
 def _describe(batch: pa.RecordBatch, sets: pa.ListArray, similarity: Similarity) -> pa.RecordBatch:
-    """Size and digest of each set, and the prefix of which every similar set must hold an element in its own."""
+    """Size, digest and prefix of each set.
+
+    A similar set lacks at most `slack` of its shingles. So the first k shingles that the two share are among the
+    first `slack + k` of each, and the two prefixes have at least `needed` in common.
+    """
     values, offsets, ratio = sets.values.to_numpy(), sets.offsets.to_numpy().astype(np.int64), similarity.ratio
     sizes = np.diff(offsets)
-    lengths = np.minimum(sizes * (ratio.denominator - ratio.numerator) // ratio.denominator + 1, sizes)
-    digests = pa.array([xxhash.xxh3_128_digest(members) for members in np.split(values, offsets[1:-1])], pa.binary())
-    prefixes = as_lists(values[ranges(offsets[:-1], lengths)], offsets_of(lengths))
-    return pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests, "prefix": prefixes})
+    slack = sizes * (ratio.denominator - ratio.numerator) // ratio.denominator
+    lengths = np.minimum(slack + _EXTENSION + sizes // _EXTENSION_PER, sizes)
+    smallest_similar = sizes - slack
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"],
+            "n_shingles": sizes,
+            "digest": pa.array(map(xxhash.xxh3_128_digest, np.split(values, offsets[1:-1])), pa.binary()),
+            "prefix": as_lists(values[ranges(offsets[:-1], lengths)], offsets_of(lengths)),
+            "slack": slack.astype(np.int32),
+            "needed": np.minimum(_EXTENSION + smallest_similar // _EXTENSION_PER, smallest_similar).astype(np.int32),
+        }
+    )
 
 
 def _smallest_holders(rows: DataFrame, key: str) -> DataFrame:
@@ -127,11 +144,25 @@ def _smallest_holders(rows: DataFrame, key: str) -> DataFrame:
     return held.where("smallest != largest").drop("largest")
 
 
-def _neighbourhoods(described: DataFrame) -> DataFrame:
-    """Each `doc_id` with every `hood` to which it belongs."""
-    beginnings = described.select("doc_id", F.explode("prefix").alias("shingle"))
-    shared = lookup(beginnings, stage(_smallest_holders(beginnings, "shingle")), ["shingle"], ["doc_id"], "inner")
-    return shared.selectExpr("smallest AS hood", "doc_id").distinct()
+def _candidates(described: DataFrame) -> DataFrame:
+    """The sets that share enough of their prefix with others, each with the `beginning` where a match must start."""
+    held = described.select("doc_id", "needed", F.explode("prefix").alias("shingle"))
+    shared = lookup(held, stage(_smallest_holders(held, "shingle").select("shingle")), ["shingle"], ["doc_id"], "inner")
+    enough = shared.groupBy("doc_id").agg(F.expr("count(*) >= min(needed) AS enough")).where("enough")
+    candidates = lookup(described, stage(enough), ["doc_id"], ["digest"], "left_semi")
+    return candidates.selectExpr("doc_id", "slice(prefix, 1, slack + 1) AS beginning")
+
+
+def _neighbourhoods(candidates: DataFrame) -> DataFrame:
+    """Each `doc_id` with every `hood` to which it belongs.
+
+    A shingle leads to the set in which it comes earliest. Among near copies that is the one with the fewest
+    shingles of its own, whichever the shingle.
+    """
+    held = candidates.select("doc_id", F.posexplode("beginning").alias("place", "shingle"))
+    hoods = held.groupBy("shingle").agg(F.expr("min(struct(place, doc_id)).doc_id AS hood"), F.count("*").alias("n"))
+    shared = lookup(held, stage(hoods.where("n > 1").drop("n")), ["shingle"], ["doc_id"], "inner")
+    return shared.select("hood", "doc_id").distinct()
 
 
 def _sets_of_members(
