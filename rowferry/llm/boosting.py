@@ -54,7 +54,7 @@ class BoostedTrees:
 
 
 def _cut_candidates(column: np.ndarray) -> np.ndarray:
-    """`MAX_CUTS` cuts between a feature's values, spread over the distinct ones so that rare signals get their share."""
+    """`MAX_CUTS` cuts, spread over a feature's distinct values so that rare signals get their share."""
     distinct = np.unique(column)
     between = (distinct[1:] + distinct[:-1]) / 2
     if len(between) > MAX_CUTS:

@@ -54,6 +54,13 @@ class Shingler:
         hashes, counts = np.unique(self.sets(texts.unique()).values.to_numpy() & _HASH, return_counts=True)
         return hashes[counts > 1], counts[counts > 1]
 
+    def least(self, texts: pa.Array) -> pa.Array:
+        """The lowest shingle hash of each text, which near copies mostly share. Texts without words share one too."""
+        sets = self.sets(texts)
+        lowest = np.full(len(sets), _HASH)
+        np.minimum.at(lowest, owners_of(sets.value_lengths().to_numpy()), sets.values.to_numpy() & _HASH)
+        return pa.array(lowest)
+
     def _find_frequent(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which shingles are frequent, and their places in the list. A table of high bits spares most the search."""
         frequent, shift = np.asarray(self.frequent, np.int64), _HASH_BITS - 24

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from rowferry.llm.arrays import as_lists, run_starts
 from rowferry.llm.boosting import BoostedTrees, Calibration
+from rowferry.llm.shingles import Shingler
 from rowferry.llm.tasks import map_column, map_texts
 from rowferry.llm.toxicity_features import Lexicon, Wording
+from rowferry.workspace import stage
 
 FOLDS = 4
 # A term's weight is its log relative risk less so many standard errors, in steps that add up without rounding.
@@ -38,20 +40,21 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the documents for whose `doc_id` the labels say `toxic` 0 or 1.
 
-        Null labels are ignored, and of conflicting ones 1 holds. Copies of a text count once, and stay in one
-        fold. Without a toxic example every text scores 0.
+        Null labels are ignored, and of conflicting ones 1 holds. Copies and most near copies of a text count once,
+        lest a much-copied text make all its words look toxic. Without a toxic example every text scores 0.
 
         Args:
             docs: The documents.
             labels: Their labels.
             max_examples: The size of the random sample of labelled ids that is learned from. It bounds what is
-                broadcast, and the rows of features that reach the driver.
+                broadcast, and the rows of features that are collected.
             max_terms: The most terms in the lexicon, the strongest of that sample.
         """
         known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
         sample = known.agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
-        examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-        examples = examples.withColumn("fold", F.pmod(F.hash("text"), F.lit(FOLDS)))
+        likeness = map_column(docs.sparkSession, Shingler(5).least, F.col("text"), "bigint")
+        alike = _examples(docs, sample).withColumn("likeness", likeness).groupBy("likeness", "toxic")
+        examples = _examples(docs, stage(alike.agg(F.min("doc_id").alias("doc_id")).drop("likeness")).rows)
         terms, counts, totals = _term_counts(examples, max_terms)
         without_fold = [_lexicon(terms, counts, totals, np.arange(FOLDS) != fold) for fold in range(FOLDS)]
         rows, toxic, folds = _example_features(examples, without_fold)
@@ -81,8 +84,14 @@ class ToxicityModel:
         return map_column(spark, predict, F.col("text"), "double")
 
 
+def _examples(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """The texts of a bounded sample of labels, each with its fold."""
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    return texts.withColumn("fold", F.pmod(F.hash("text"), F.lit(FOLDS)))
+
+
 def _term_counts(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The terms most tied to toxic examples; in how many each occurs, by fold and label; and the examples so counted."""
+    """The terms most tied to toxic examples, and by fold and label the examples with each term and all of them."""
     cells = [f"n{cell}" for cell in range(2 * FOLDS)]
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -128,7 +137,8 @@ def _example_features(examples: DataFrame, lexicons: list[Lexicon]) -> tuple[np.
         lists = as_lists(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
         return pa.record_batch({"doc_id": batch["doc_id"], "row": lists})
 
-    described = map_texts(examples.withColumn("doc_id", F.xxhash64("doc_id")), describe, "doc_id bigint, row array<double>")
+    hashed = examples.withColumn("doc_id", F.xxhash64("doc_id"))
+    described = map_texts(hashed, describe, "doc_id bigint, row array<double>")
     lists = described.groupBy("doc_id").agg(F.max("row").alias("row")).toArrow()["row"].combine_chunks()
     rows = np.unique(lists.flatten().to_numpy().reshape(len(lists), -1), axis=0) if len(lists) else np.zeros((0, 3))
     return rows[:, 2:], rows[:, 0], rows[:, 1]

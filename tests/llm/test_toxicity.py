@@ -60,8 +60,16 @@ def test_partitioning_repeats_null_labels_and_other_columns_change_no_score(spar
     assert sorted(again.score(docs).collect()) == sorted(model.score(docs).collect())
 
 
+def test_a_much_copied_toxic_text_does_not_taint_its_other_words(spark, docs, labels):
+    copies = [(doc_id, f"{prose(7777, 300)} you idiot {doc_id}") for doc_id in range(1000, 1200)]
+    marks = labels_of(spark, [(doc_id, 1) for doc_id, _ in copies])
+    model = ToxicityModel.fit(docs.union(documents(spark, copies)), labels.union(marks))
+    assert model.score(documents(spark, [prose(7777, 300)])).first().score < 0.5
+
+
 def test_filtering_keeps_harmless_rows_as_they_are(spark, model):
-    docs = documents(spark, [(1, text_of(1)), (1, text_of(1)), (None, None), (5, text_of(5))]).withColumn("score", F.lit(9))
+    pairs = [(1, text_of(1)), (1, text_of(1)), (None, None), (5, text_of(5))]
+    docs = documents(spark, pairs).withColumn("score", F.lit(9))
     assert Counter(model.keep_harmless(docs).collect()) == Counter(docs.where("NOT doc_id <=> 5").collect())
 
 
