@@ -18,7 +18,7 @@ from rowferry.llm.quality_signals import signals
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-# Ballots are counted per pattern of votes, of which the driver gets at most 3 ** MAX_RULES.
+# Documents are counted per pattern of votes, so at most 3 ** MAX_RULES rows are collected.
 MAX_RULES = 12
 
 # What is assumed before seeing data, and for how large a share of the corpus that assumption counts.

@@ -57,7 +57,8 @@ class _Probes:
         owners = owners_of(self.sizes)
         self._keys = owners.astype(np.int64) << 32 | rows
         self._holders = np.zeros((len(self._elements), (len(sets) + 7) // 8), np.uint8)
-        np.add.at(self._holders.ravel(), rows * self._holders.shape[1] + owners // 8, (128 >> owners % 8).astype(np.uint8))
+        bits = (128 >> owners % 8).astype(np.uint8)
+        np.add.at(self._holders.ravel(), rows * self._holders.shape[1] + owners // 8, bits)
 
     def follow(self, edge: np.ndarray, alive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many elements of an edge each of these sets holds, and how many of its own come after the edge."""

@@ -94,7 +94,7 @@ def _reached(candidates: DataFrame, files: DataFrame, most_ranges: int) -> DataF
 def _read_chains(ranges: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The records on the chain from each range's entry."""
     for batch in ranges:
-        for uri, entry, offsets, successors in zip(*(batch[name] for name in ("file", "entry", "offsets", "successors"))):
+        for uri, entry, offsets, successors in zip(*batch.select(["file", "entry", "offsets", "successors"]).columns):
             uri, offsets, successors = uri.as_py(), offsets.values.to_numpy(), successors.values.to_numpy()
             on_chain = offsets == entry.as_py()
             for jump in _jumps(offsets, successors):

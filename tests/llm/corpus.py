@@ -29,7 +29,10 @@ def prose(seed, n_words):
     syllables = "ba ce di fo gu ha ke li mo nu pa re si to vu".split()
     words = []
     for place in range(n_words):
-        word = rng.choice(STOP_WORDS[:20]) if rng.random() < 0.3 else "".join(rng.choices(syllables, k=rng.randint(2, 3)))
+        if rng.random() < 0.3:
+            word = rng.choice(STOP_WORDS[:20])
+        else:
+            word = "".join(rng.choices(syllables, k=rng.randint(2, 3)))
         words.append(word + (".\n" if place % 23 == 22 else ". " if place % 9 == 8 else " "))
     return "".join(words).strip()
 

@@ -36,7 +36,8 @@ def test_a_short_text_is_found_in_one_a_hundred_times_as_long(spark):
 
 def test_merged_sketches_tell_how_much_of_a_text_a_corpus_has(spark):
     sketching = Sketching()
-    corpus = sketching.merge_all(fingerprints.with_sketch(documents(spark, [prose(seed % 4, 2000) for seed in range(9)])))
+    known = documents(spark, [prose(seed % 4, 2000) for seed in range(9)])
+    corpus = sketching.merge_all(fingerprints.with_sketch(known))
     texts = [prose(1, 2000), f"{prose(2, 2000)} {prose(50, 2000)}", prose(51, 2000), None]
     found = by_id(sketching.containment_in(fingerprints.with_sketch(documents(spark, texts)), corpus))
     assert [found[doc_id].containment for doc_id in range(4)] == [1, pytest.approx(0.5, abs=0.08), 0, None]

@@ -52,10 +52,12 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
     at_and_below_the_threshold = [" ".join(f"t{number}" for number in range(length)) for length in (22, 20, 17)]
     copies = [edited(prose(seed % 25, 40 + 20 * (seed % 25)), rng, seed % 7) for seed in range(120)]
     long = prose(99, 20_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "TWO  words", *chain, *at_and_below_the_threshold, *copies, long, edited(long, rng, 99)]
+    copies += [long, edited(long, rng, 99)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "TWO  words", *chain, *at_and_below_the_threshold, *copies]
     rng.shuffle(texts)
     similarity = Similarity(3, 0.9)
-    assert sorted(near_duplicate_groups(documents(spark, texts), similarity).collect()) == groups_by_all_pairs(texts, similarity)
+    found = near_duplicate_groups(documents(spark, texts), similarity)
+    assert sorted(found.collect()) == groups_by_all_pairs(texts, similarity)
 
 
 def test_a_group_of_many_blocks_loses_no_link_even_if_nothing_is_broadcast(spark, monkeypatch):
@@ -71,7 +73,7 @@ def test_a_group_of_many_blocks_loses_no_link_even_if_nothing_is_broadcast(spark
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 300), prose(2, 300)
-    pairs = [(7, text), (3, text + " more"), (3, text + " more"), (9, text.upper()), (4, other), (None, text), (5, None), (6, "")]
+    pairs = [(7, text), *[(3, text + " more")] * 2, (9, text.upper()), (4, other), (None, text), (5, None), (6, "")]
     docs = documents(spark, pairs).withColumns({name: F.lit(name) for name in ("row", "stays", "component_id")})
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -73,7 +73,8 @@ def test_licenses_are_found_where_one_is_mentioned(spark, sample_dir, texts):
 def test_toxicity_is_predicted_for_held_out_documents(spark, sample_dir, labels):
     found = by_id(jobs.toxicity_scores(spark, sample_dir))
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in found.items())
-    outcomes = Counter((label["toxic"], found[label["doc_id"]].predicted) for label in labels if found[label["doc_id"]].held_out)
+    labelled = [(label["toxic"], found[label["doc_id"]]) for label in labels]
+    outcomes = Counter((toxic, row.predicted) for toxic, row in labelled if row.held_out)
     assert outcomes[1, 1] > outcomes[1, 0] + outcomes[0, 1]
 
 
@@ -118,7 +119,8 @@ def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, job):
 
 def test_each_stage_of_the_pipeline_acts_on_its_own_cases_and_on_no_others(spark, sample_dir, texts, labels):
     clean = [texts[label["doc_id"]] for label in labels if label["quality"] and not label["toxic"]]
-    clean = [text for text in clean if len(text) > 900 and not basic_counts(text)["n_repeat_words"] and not plain_spans(text)]
+    clean = [text for text in clean if len(text) > 900 and not plain_spans(text)]
+    clean = [text for text in clean if not basic_counts(text)["n_repeat_words"]]
     clean = dict(enumerate(list({text[-200:-180]: text for text in clean[:20]}.values())))
     # The abuse and the address are made up for the test.
     planted = {
@@ -136,6 +138,6 @@ def test_each_stage_of_the_pipeline_acts_on_its_own_cases_and_on_no_others(spark
         left.append(sorted((Counter(row.doc_id for row in docs.collect()) - Counter(list(clean))).elements()))
     assert left == [[2, 101, 102, 103], [2, 102, 103], [103], [103]]
     expected = clean | {103: f"{prose(1, 200)} [EMAIL]"}
-    assert {row.doc_id: (row.text, row.n_chars) for row in docs.collect()} == {key: (text, len(text)) for key, text in expected.items()}
+    assert {row.doc_id: row.text for row in docs.where("n_chars = length(text)").collect()} == expected
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, sample_dir).collect()
     assert Counter(row[:5] for row in pieces) == Counter(expected_pieces(expected.items(), 2048))

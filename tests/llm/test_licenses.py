@@ -34,7 +34,8 @@ def test_every_template_is_told_from_its_neighbours_inside_prose():
     templates = standard_templates()
     texts = pa.array([f"{prose(1, 40)} {wording}\n{prose(2, 40)}" for _, wording in templates])
     found = licenses.Templates.of(templates, 0.85).scan(texts).to_pylist()
-    assert [[(match["license"], match["dice"]) for match in row] for row in found] == [[(name, 1)] for name, _ in templates]
+    for (name, _), matches in zip(templates, found):
+        assert [(match["license"], match["dice"]) for match in matches] == [(name, 1)]
 
 
 def test_reworded_commented_and_repeated_statements_are_found_and_other_texts_have_none(spark):

@@ -46,11 +46,12 @@ def best_fit_decreasing(lengths, capacity):
 
 def test_every_token_lands_in_one_sequence(spark):
     texts = [*enumerate([*ODD_TEXTS, "a " * 63, "a " * 64, prose(1, 500)]), (None, "b"), (None, "b")]
-    pieces = packing.cut_into_pieces(documents(spark, texts).withColumn("length", F.lit(-1)), both(TRAINING_TOKENIZER)[0], 64, 0)
+    docs = documents(spark, texts).withColumn("length", F.lit(-1))
+    pieces = packing.cut_into_pieces(docs, both(TRAINING_TOKENIZER)[0], 64, 0)
     placed = packing.pack(pieces, 64)
     rows = placed.collect()
     assert Counter(row[:5] for row in rows) == Counter(expected_pieces(texts, 64))
-    expected = {number: [token for piece in parts for token in piece.ids] for number, parts in sequences_of(rows, 64).items()}
+    expected = {number: sum((piece.ids for piece in parts), []) for number, parts in sequences_of(rows, 64).items()}
     assert {row.sequence_id: row.ids for row in packing.assemble(placed).collect()} == expected
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowferry.llm import pii
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
-PIECES = ["a", "b.c", "@", ".", "-", "+", " ", "(", ")", "1", "0", "25", "256", "4111", "1111", "_", "é", "1.2.3", "1111 1111"]
+PIECES = [*"a@.-+ ()10_é", "b.c", "25", "256", "4111", "1111", "1.2.3", "1111 1111"]
 
 
 def plain_spans(text):

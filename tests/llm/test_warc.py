@@ -14,7 +14,8 @@ PAGES = "page_id long, url string, html string"
 
 def record(payload, version="1.0"):
     """A record made up for the test, as another tool might write it."""
-    header = f"WARC/{version}\r\nwarc-type:  resource \r\nX-Note: two\r\n\tlines\r\ncontent-length: {len(payload)}\r\n\r\n"
+    fields = ["warc-type:  resource ", "X-Note: two", "\tlines", f"content-length: {len(payload)}"]
+    header = "\r\n".join([f"WARC/{version}", *fields, "\r\n"])
     return header.encode() + payload + b"\r\n\r\n"
 
 
@@ -56,7 +57,8 @@ def test_copies_of_a_large_payload_revisit_the_last_page(spark, tmp_path, either
     pages = spark.createDataFrame([(page_id, None, html) for page_id, html in pairs], PAGES)
     write_archives(pages.withColumns({"digest": F.lit(1), "original": F.lit(1)}), str(tmp_path / "archives"))
     expected = [
-        (page_id, len(payload), hashlib.sha1(payload).hexdigest(), *(("revisit", 49) if page_id in range(49) else ("response", None)))
+        (page_id, len(payload), hashlib.sha1(payload).hexdigest())
+        + (("revisit", 49) if page_id in range(49) else ("response", None))
         for page_id, html in pairs
         for payload in [(html or "").encode()]
     ]
