@@ -71,15 +71,16 @@ class EliasFano:
         highs, lows = np.minimum(values >> width, self._zeros.count - 1), values & ((1 << width) - 1)
         begin = np.where(highs > 0, self._zeros.select(np.maximum(highs - 1, 0)) - highs + 1, 0)
         end = self._zeros.select(highs) - highs
-        equal, undecided = np.zeros(len(values), bool), np.flatnonzero(begin < end)
+        undecided = np.flatnonzero(begin < end)
+        first, count, sought = begin[undecided], (end - begin)[undecided], lows[undecided]
         while len(undecided):
-            middle = (begin[undecided] + end[undecided]) >> 1
-            difference = self._low[middle] - lows[undecided]
-            below = difference < 0
-            equal[undecided[difference == 0]] = True
-            begin[undecided[below]], end[undecided[~below]] = middle[below] + 1, middle[~below]
-            undecided = undecided[begin[undecided] < end[undecided]]
-        return begin, equal
+            half = count >> 1
+            below = self._low[first + half] < sought
+            first, count = first + below * (half + 1), (count - below) >> 1
+            begin[undecided] = first
+            going_on = np.flatnonzero(count > 0)
+            undecided, first, count, sought = undecided[going_on], first[going_on], count[going_on], sought[going_on]
+        return begin, (begin < end) & (self._low[begin] == lows)
 
     @cached_property
     def _header(self) -> list[int]:

@@ -35,6 +35,9 @@ RECORDS_AT_ONCE = 500_000
 _BOUNDARY = 0
 # In place of a first word, marks a record that gives the count of a rare word, or that says nothing.
 _WORD_COUNT, _NOTHING = -1, -2
+# Scores are summed as integers, so that the order of summing cannot change them.
+_UNITS_PER_DECADE = 2**32
+_ID_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -128,6 +131,7 @@ class LanguageModel:
         or have none, are scored one by one and added up. Other columns are ignored.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
+        gatherers = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
         def ask(batch: pa.RecordBatch) -> pa.RecordBatch:
             vocabulary = shared.value.vocabulary
@@ -136,38 +140,40 @@ class LanguageModel:
 
         def answer(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, records in packets.unpack(rows, 4, RECORDS_AT_ONCE):
-                yield shared.value._partial_scores(shard, records[:3], records[3])
+                partial = _totals(records[3], shared.value._token_figures(shard, records[:3]))
+                yield packets.pack(mixed(partial[0]) % gatherers, partial)
+
+        def gather(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, records in packets.unpack(rows, 5, RECORDS_AT_ONCE):
+                totals = _totals(records[0], records[1:])
+                yield pa.record_batch(totals, ["doc_id", "tokens", "unknown", "steps", "base"])
 
         no_id = F.lit(-(2**63))
         texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), no_id).alias("doc_id"), "text")
         # Packets are answered independently, so Spark may split those of a shard that gets too many.
         asked = map_texts(texts, ask, packets.PACKETS).hint("rebalance", "shard").sortWithinPartitions("shard")
-        partial = asked.mapInArrow(answer, "doc_id bigint, tokens int, unknown int, steps bigint, base double")
+        answered = asked.mapInArrow(answer, packets.PACKETS).hint("rebalance", "shard").sortWithinPartitions("shard")
+        partial = answered.mapInArrow(gather, "doc_id bigint, tokens bigint, unknown bigint, steps bigint, base bigint")
         return partial.groupBy(F.nullif("doc_id", no_id).alias("doc_id")).agg(
             F.sum("tokens").alias("n_tokens"),
             (F.sum("tokens") - F.sum("unknown")).alias("n_known"),
-            F.sum("base").alias("base_score"),
-            (F.sum("base") + F.sum("steps") / STEPS_PER_DECADE).alias("score"),
+            (F.sum("base") / _UNITS_PER_DECADE).alias("base_score"),
+            (F.sum("base") / _UNITS_PER_DECADE + F.sum("steps") / STEPS_PER_DECADE).alias("score"),
         )
 
     def shard_uri(self, shard: int) -> str:
         """Where a shard lies."""
         return f"{self.folder}/{shard // 1000}/{shard}.trie"
 
-    def _partial_scores(self, shard: int, trigrams: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
-        """Every token of a text is once the middle of a trigram, and its count is known where that is."""
+    def _token_figures(self, shard: int, trigrams: np.ndarray) -> list[np.ndarray]:
+        """What each trigram adds to its text's tokens, unknown tokens, gain from context, and base score.
+
+        Every token of a text is once the middle of a trigram, and its count is known where that is.
+        """
         steps, counts = Trie.open(self.shard_uri(shard)).query(trigrams)
         counts = self.vocabulary.counts_of(trigrams[1], counts)
-        doc_ids, owners = ranked(doc_ids)
-        return pa.record_batch(
-            {
-                "doc_id": doc_ids,
-                "tokens": np.bincount(owners).astype(np.int32),
-                "unknown": np.bincount(owners, counts == 0).astype(np.int32),
-                "steps": np.bincount(owners, steps).astype(np.int64),
-                "base": np.bincount(owners, np.log10(self.vocabulary.probability(counts))),
-            }
-        )
+        base = np.rint(np.log10(self.vocabulary.probability(counts)) * _UNITS_PER_DECADE)
+        return [np.ones_like(steps), counts == 0, steps, base]
 
     def _build(self, texts: DataFrame, word_counts: DataFrame) -> None:
         """Send each shard its trigrams, and the counts of the rare words that end them, and write its trie."""
@@ -176,8 +182,7 @@ class LanguageModel:
 
         def trigram_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
             vocabulary = shared.value.vocabulary
-            trigrams, lengths = vocabulary.trigrams(batch["text"])
-            records = _summed([*trigrams, np.ones(lengths.sum(), np.int8)])
+            records = _counted(*vocabulary.trigrams(batch["text"])[0])
             return packets.pack(vocabulary.shard_of(*records[:2]), records)
 
         def rare_endings(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -235,6 +240,25 @@ def _count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
+def _totals(doc_ids: np.ndarray, figures: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """The distinct ids, and each figure summed for them."""
+    doc_ids, owners = ranked(doc_ids)
+    totals = [doc_ids]
+    for figure in figures:
+        totals.append(np.zeros(len(doc_ids), np.int64))
+        np.add.at(totals[-1], owners, figure.astype(np.int64))
+    return totals
+
+
+def _counted(u: np.ndarray, v: np.ndarray, w: np.ndarray) -> list[np.ndarray]:
+    """Columns u, v, w and count. Only trigrams of common words can be frequent, and those sort as one integer."""
+    common, mask = (u | v | w) >> _ID_BITS == 0, (1 << _ID_BITS) - 1
+    keys, counts = np.unique((v << 2 * _ID_BITS | u << _ID_BITS | w)[common], return_counts=True)
+    rest = np.flatnonzero(~common)
+    columns = keys >> _ID_BITS & mask, keys >> 2 * _ID_BITS, keys & mask, counts
+    return list(map(np.append, columns, (u[rest], v[rest], w[rest], np.ones_like(rest))))
+
+
 def _summed(records: list[np.ndarray]) -> list[np.ndarray]:
     """Columns u, v, w and count, with each trigram once."""
     table = pa.table(records, list("uvwn")).group_by(list("uvw"), use_threads=False).aggregate([("n", "sum")])

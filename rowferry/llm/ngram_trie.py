@@ -9,17 +9,38 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
-import pyarrow as pa
 
 from rowferry.llm import storage
-from rowferry.llm.arrays import offsets_of, ranked
+from rowferry.llm.arrays import offsets_of, ranked, run_starts
 from rowferry.llm.elias_fano import EliasFano, PackedInts
 
 DISCOUNT = 0.9
 STEPS_PER_DECADE = 64
 
+_SEQUENCES = 15
+
+
+@dataclass(frozen=True)
+class Labels:
+    """Numbers some word ids in their order. Small ids are kept apart from hashes, which need ten times the bits."""
+
+    small: EliasFano
+    large: EliasFano
+
+    @classmethod
+    def of(cls, ids: np.ndarray) -> Labels:
+        """Encode sorted ids."""
+        return cls(*map(EliasFano.of, _by_size(ids)))
+
+    def find(self, ids: np.ndarray) -> np.ndarray:
+        """The label of each of some sorted ids, or -1."""
+        small, large = _by_size(ids)
+        (places, known), (later_places, later_known) = self.small.successor(small), self.large.successor(large)
+        return np.where(np.append(known, later_known), np.append(places, len(self.small) + later_places), -1)
+
 
 @dataclass(frozen=True)
 class Level:
@@ -38,19 +59,19 @@ class Level:
     @classmethod
     def of(cls, n_parents: int, parents: np.ndarray, labels: np.ndarray, values: np.ndarray) -> Level:
         """Encode children that are sorted by parent and label."""
-        largest = np.zeros(n_parents, np.int64)
-        np.maximum.at(largest, parents, labels + 1)
         pointers = offsets_of(np.bincount(parents, minlength=n_parents))
+        largest = np.where(np.diff(pointers), np.append(0, labels + 1)[pointers[1:]], 0)
         raised = np.append(0, offsets_of(largest)[parents] + labels + 1)
         return cls(EliasFano.of(pointers), EliasFano.of(raised), _quantised(values))
 
     def find(self, parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each parent's child with that label, and its rank among its siblings. -1 stands for none, also as input."""
         asked = np.flatnonzero((parents >= 0) & (labels >= 0))
-        keys, repeats = np.unique(parents[asked].astype(np.int64) << 32 | labels[asked], return_inverse=True)
-        nodes, fan_out = np.unique(keys >> 32, return_counts=True)
+        repeats, distinct_parents, distinct_labels = _nodes(parents[asked], labels[asked])
+        starts = run_starts(distinct_parents)
+        nodes, fan_out = distinct_parents[starts].astype(np.int64), np.diff(starts, append=len(distinct_parents))
         first, last = self.pointers[nodes], self.pointers[nodes + 1]
-        places, equal = self.labels.successor(np.repeat(self.labels[first], fan_out) + (keys & 0xFFFFFFFF) + 1)
+        places, equal = self.labels.successor(np.repeat(self.labels[first], fan_out) + distinct_labels + 1)
         equal &= places <= np.repeat(last, fan_out)
         children, ranks = np.full((2, len(parents)), -1)
         children[asked] = np.where(equal, places - 1, -1)[repeats]
@@ -63,61 +84,64 @@ class Trie:
     """The n-grams around some middle words.
 
     Attributes:
-        words: The ids of the words that occur in the shard. A word's place here is its node and its label.
-        counts: How often each word is the middle of a trigram.
-        backoffs: For each word v, the weight left for words that never followed it.
+        labels: The label of each word that occurs in the shard.
+        middles: Each v with the weight left for words that never followed it.
         bigrams: Below v, each w with P(w | v) / P(w).
         contexts: Below v, each u with the weight left for words that never followed `u v`.
         trigrams: Below a context, each w with P(w | u v) / P(w).
+        counts: How often each v occurred.
     """
 
-    words: EliasFano
-    counts: PackedInts
-    backoffs: PackedInts
+    labels: Labels
+    middles: Level
     bigrams: Level
     contexts: Level
     trigrams: Level
+    counts: PackedInts
 
     @classmethod
     def estimate(cls, trigrams: np.ndarray, counts: np.ndarray, unigram: Callable[[np.ndarray], np.ndarray]) -> Trie:
         """Smooth the counts of trigrams, given as rows of ids u, v and w. `unigram` gives P(w) for ids."""
         words, (u, v, w) = ranked(trigrams)
+        middles, v = ranked(v)
         bigram_of, bigram_v, bigram_w = _nodes(v, w)
         context_of, context_v, context_u = _nodes(v, u)
         trigram_of, trigram_context, trigram_bigram = _nodes(context_of, bigram_of)
         alone = unigram(words)[bigram_w]
         # A bigram counts once for each different word before it.
-        after_word, word_backoffs = _interpolated(np.bincount(trigram_bigram), bigram_v, len(words), alone)
+        after_word, word_backoffs = _interpolated(np.bincount(trigram_bigram), bigram_v, len(middles), alone)
         after_pair, context_backoffs = _interpolated(
             np.bincount(trigram_of, counts), trigram_context, len(context_v), after_word[trigram_bigram]
         )
+        gain = after_pair / alone[trigram_bigram]
         rank = np.arange(len(bigram_v)) - offsets_of(np.bincount(bigram_v))[bigram_v]
         return cls(
-            words=EliasFano.of(words),
-            counts=PackedInts.of(np.bincount(v, counts, len(words)).astype(np.int64)),
-            backoffs=_quantised(word_backoffs),
-            bigrams=Level.of(len(words), bigram_v, bigram_w, after_word / alone),
-            contexts=Level.of(len(words), context_v, context_u, context_backoffs),
-            trigrams=Level.of(len(context_v), trigram_context, rank[trigram_bigram], after_pair / alone[trigram_bigram]),
+            labels=Labels.of(words),
+            middles=Level.of(1, np.zeros_like(middles), middles, word_backoffs),
+            bigrams=Level.of(len(middles), bigram_v, bigram_w, after_word / alone),
+            contexts=Level.of(len(middles), context_v, context_u, context_backoffs),
+            trigrams=Level.of(len(context_v), trigram_context, rank[trigram_bigram], gain),
+            counts=PackedInts.of(np.bincount(v, counts).astype(np.int64)),
         )
 
     def query(self, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For rows of ids u, v and w: log10(P(w | u v) / P(w)) in `STEPS_PER_DECADE`, and the count of v."""
         ids, indexes = ranked(trigrams)
-        places, known = self.words.successor(ids)
-        u, v, w = np.where(known, places, -1)[indexes]
+        labels = self.labels.find(ids)
+        u, w = labels[indexes[0]], labels[indexes[2]]
+        v = self.middles.find(np.zeros_like(labels), labels)[0][indexes[1]]
         bigram, rank = self.bigrams.find(v, w)
         context, _ = self.contexts.find(v, u)
         trigram, _ = self.trigrams.find(context, rank)
         backs_off = trigram < 0
         steps = _at(self.trigrams.values, trigram) + _at(self.contexts.values, context, backs_off)
-        steps += _at(self.bigrams.values, bigram, backs_off) + _at(self.backoffs, v, bigram < 0)
+        steps += _at(self.bigrams.values, bigram, backs_off) + _at(self.middles.values, v, bigram < 0)
         return steps, _at(self.counts, v)
 
     def save(self, uri: str) -> None:
         """Write the sequences end to end, after their offsets."""
-        sequences = [self.words, self.counts, self.backoffs]
-        for level in (self.bigrams, self.contexts, self.trigrams):
+        sequences = [self.labels.small, self.labels.large, self.counts]
+        for level in (self.middles, self.bigrams, self.contexts, self.trigrams):
             sequences += [level.pointers, level.labels, level.values]
         with storage.writing(uri) as file:
             file.write(offsets_of([len(sequence.content) for sequence in sequences]).astype("<i8").tobytes())
@@ -128,10 +152,14 @@ class Trie:
     def open(cls, uri: str) -> Trie:
         """Map a saved shard into memory."""
         with storage.reading(uri) as file:
-            offsets = np.frombuffer(file.read(13 * 8), "<i8")
-            words, counts, backoffs, *rest = np.split(np.frombuffer(file.read_buffer(), np.uint8), offsets[1:-1])
-        levels = (Level(EliasFano(rest[at]), EliasFano(rest[at + 1]), PackedInts(rest[at + 2])) for at in (0, 3, 6))
-        return cls(EliasFano(words), PackedInts(counts), PackedInts(backoffs), *levels)
+            offsets = np.frombuffer(file.read(8 * (_SEQUENCES + 1)), "<i8")
+            small, large, counts, *rest = np.split(np.frombuffer(file.read_buffer(), np.uint8), offsets[1:-1])
+        levels = (Level(*map(EliasFano, level[:2]), PackedInts(level[2])) for level in batched(rest, 3))
+        return cls(Labels(EliasFano(small), EliasFano(large)), *levels, PackedInts(counts))
+
+
+def _by_size(ids: np.ndarray) -> list[np.ndarray]:
+    return np.split(ids, [np.searchsorted(ids, 2**32)])
 
 
 def _nodes(parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -23,7 +23,7 @@ def pack(shards: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
     compressor, packets = zstandard.ZstdCompressor(level=1), []
     for members in np.split(order, starts[1:]) if len(order) else ():
         records = np.array([column[members] for column in columns], "<i8")
-        packets.append(compressor.compress(records.view(np.uint8).reshape(-1, 8).T.tobytes()))
+        packets.append(compressor.compress(np.concatenate(list(records.view(np.uint8).reshape(-1, 8).T))))
     return pa.record_batch({"shard": shards[order[starts]].astype(np.int32), "packet": pa.array(packets, pa.binary())})
 
 
