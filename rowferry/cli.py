@@ -19,7 +19,12 @@ from rowferry.session import build_session
 from rowferry.sinks.table import Table
 from rowferry.sinks.warehouse import Warehouse
 from rowferry.sources.datasets import APPEND_RESPONSES, FEED_MESSAGES, FEED_SETTINGS, MESSAGES, TARGET_COLUMNS, Source
-from rowferry.streaming.replication import replicate_feeds_stream, replicate_stream, transform_stream, write_requests_stream
+from rowferry.streaming.replication import (
+    replicate_feeds_stream,
+    replicate_stream,
+    transform_stream,
+    write_requests_stream,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 

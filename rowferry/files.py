@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -35,13 +37,13 @@ class Folder:
         """Whether a file or folder of that name is there."""
         return self._files.exists(self._new_path(self.child(name)))
 
-    def names(self) -> list[str]:
-        """The names of everything directly inside."""
-        return [entry.getPath().getName() for entry in self._entries("")]
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names directly inside that match a glob pattern."""
+        return [entry.getPath().getName() for entry in self._entries("", pattern)]
 
     def count(self, name: str = "") -> int:
         """How many entries lie directly in a subfolder."""
-        return len(self._entries(name))
+        return len(self._entries(name, "*"))
 
     def size(self, name: str = "") -> int:
         """The stored bytes at or below a name."""
@@ -90,5 +92,11 @@ class Folder:
         finally:
             self._files.delete(self._new_path(path), True)
 
-    def _entries(self, name: str) -> Sequence:
-        return self._files.listStatus(self._new_path(self.child(name))) if self.has(name) else []
+    def _entries(self, name: str, pattern: str) -> Sequence:
+        folder = self._new_path(self.child(name))
+        return self._files.listStatus(folder, _glob_filter(self._jvm, pattern)) if self._files.exists(folder) else []
+
+
+@cache
+def _glob_filter(jvm, pattern: str):
+    return getattr(jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)

@@ -20,6 +20,11 @@ def text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
+def array(elements: Iterable[str], element_type: str) -> str:
+    """An array of some expressions, which has its type even if there are none."""
+    return f"CAST(array({', '.join(elements)}) AS array<{element_type}>)"
+
+
 def key_hash(keys: Iterable[str]) -> str:
     """A 64-bit hash of some columns. Spark's hash skips nulls, so their places are hashed as well."""
     return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in map(identifier, keys))})"

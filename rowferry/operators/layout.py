@@ -20,7 +20,7 @@ from rowferry.options import Options
 
 # Columns that travel or are stored beside a feed's own, which no field may be named like.
 _RESERVED = re.compile(
-    r"msg_seq|row_pos|_(deleted|change_type|write|is_change|reject|rejected|portion|run_id|batch_index|row|order|key_\w+)",
+    r"msg_seq|row_pos|_(deleted|change_type|write|is_change|reject(ed)?|portion|run_id|batch_index|row|order|key_\w+)",
     re.IGNORECASE,
 )
 # Among so many of its first messages a feed's layout is sought, before the whole log is.

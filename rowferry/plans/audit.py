@@ -11,7 +11,8 @@ from rowferry.functions import times
 from rowferry.operators import history
 from rowferry.operators.changes import DELETED, POSITION, STORED, by_key, with_stored
 from rowferry.plans.stock import stored_and_changes
-from rowferry.sinks.table import MAX_STALENESS_MINUTES, Table
+from rowferry.sinks.definition import MAX_STALENESS_MINUTES
+from rowferry.sinks.table import Table
 from rowferry.sources.datasets import STOCK_KEY, STOCK_VALUES
 from rowferry.workspace import new_folder
 

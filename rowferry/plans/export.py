@@ -15,9 +15,10 @@ from rowferry.operators.changes import DELETED, POSITION, distinct_changes, flag
 from rowferry.operators.layout import Layout
 from rowferry.options import Options
 from rowferry.plans.units import UNIT_OPTIONS
+from rowferry.sinks.definition import Definition
 from rowferry.sinks.quarantine import REJECTED, deliver, quarantine_of
 from rowferry.sinks.replica import freeze_layout, frozen_layout
-from rowferry.sinks.table import Definition, Table
+from rowferry.sinks.table import Table
 from rowferry.sources.datasets import Source, dataset, read_dataset
 from rowferry.workspace import new_folder
 

@@ -16,9 +16,10 @@ from rowferry.operators.delivery import with_load_end
 from rowferry.operators.layout import Layout, base_layout
 from rowferry.operators.skew import lookup
 from rowferry.options import Options
+from rowferry.sinks.definition import Definition
 from rowferry.sinks.quarantine import REJECTED, deliver, quarantine_of, set_aside
 from rowferry.sinks.replica import IS_CHANGE, Replica, freeze_layout, frozen_layout
-from rowferry.sinks.table import Definition, Table
+from rowferry.sinks.table import Table
 from rowferry.sources.datasets import Source
 from rowferry.workspace import run_concurrently, stage
 
@@ -50,7 +51,7 @@ def load_initial(spark: SparkSession, source: Source, target: str, options: Opti
     markers = replica.layout.identify(messages).where(envelope.IS_MARKER)
     load = with_load_end(messages, markers, ["run_id"]).where("msg_seq < load_end.msg_seq")
     replica.apply(load.drop("load_end"))
-    replica.table.compact()
+    replica.tidy()
     return replica
 
 

@@ -15,7 +15,8 @@ from rowferry.files import Folder
 from rowferry.functions.numbers import cents_after_float32
 from rowferry.operators import changes as change_log
 from rowferry.operators.changes import POSITION, as_upserts, flag_deletes, latest, live
-from rowferry.sinks.table import MAX_STALENESS_MINUTES, Definition, Table
+from rowferry.sinks.definition import MAX_STALENESS_MINUTES, Definition
+from rowferry.sinks.table import Table
 from rowferry.sources.datasets import STOCK_KEY, STOCK_VALUES, dataset, read_dataset
 from rowferry.workspace import configured, new_folder
 
@@ -73,7 +74,8 @@ def write_clustered(rows: DataFrame, keys: Sequence[str], target: str, files: in
         ranges = rows.repartition(1)
     else:
         is_greatest = reduce(and_, (F.col(name).eqNullSafe(greatest[name]) for name in columns))
-        ranges = rows.where(~is_greatest).repartitionByRange(files, *columns).union(rows.where(is_greatest).repartition(1))
+        others = rows.where(~is_greatest).repartitionByRange(files, *columns)
+        ranges = others.union(rows.where(is_greatest).repartition(1))
     with configured(spark, "spark.sql.files.maxRecordsPerFile", "0"):
         table.replace(table.clustered(ranges))
     written = table.folded()

@@ -6,7 +6,8 @@ from rowferry.plans.messages_sql import steps
 CLEANSED_RECORDS = f"{steps()} SELECT feed_id, msg_seq, row_pos, cleansed FROM sound"
 
 ROWS_FROM_CLEANSED_MESSAGES = f"""{steps()}, {TYPED_CELLS}, frozen AS (
-    SELECT feed_id, min(first_seq) AS first_seq, arg_min(merges, first_seq) AS merges FROM layouts WHERE usable GROUP BY ALL
+    SELECT feed_id, min(first_seq) AS first_seq, arg_min(merges, first_seq) AS merges
+    FROM layouts WHERE usable GROUP BY ALL
 ), kept AS (
     SELECT feed_id, msg_seq, row_pos, row_number() OVER (PARTITION BY msg_seq ORDER BY row_pos) - 1 AS new_pos
     FROM judged JOIN frozen USING (feed_id, first_seq) WHERE bad_fields = [] QUALIFY {SURVIVES}

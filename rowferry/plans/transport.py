@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowferry.functions import csv, times
 from rowferry.operators import delivery, envelope
 from rowferry.operators.envelope import BROKEN, IS_DATA, IS_MARKER
-from rowferry.sinks.table import MAX_STALENESS_MINUTES
+from rowferry.sinks.definition import MAX_STALENESS_MINUTES
 from rowferry.sources.datasets import FEED_MESSAGES, Source, log_and_responses, read_dataset
 from rowferry.workspace import new_folder, stage
 

@@ -16,7 +16,7 @@ from rowferry.operators.changes import KEY_HASH, WRITE
 
 MAX_BUCKETS = 100_000
 
-_LOCATION, _SOURCES = "replica_location", "replica_sources"
+_LOCATION, _SOURCES, _FORMER_SOURCES = "replica_location", "replica_sources", "replica_former_sources"
 
 
 @dataclass(frozen=True)
@@ -44,14 +44,14 @@ class Files:
             return self.spark.table(name)
 
     def register(self, name: str) -> None:
-        """Enter the folder in the catalog, as it is now."""
+        """Enter the folder in the catalog, or those of its partitions that are not there yet."""
         layout = f"CLUSTERED BY ({KEY_HASH}) INTO {self.buckets} BUCKETS" if self.buckets else ""
         layout += f" PARTITIONED BY ({WRITE})" if WRITE in self.columns else ""
-        location = sql.text(self._location)
-        self.spark.sql(f"CREATE TABLE {name} ({sql.schema(self.columns)}) USING parquet {layout} LOCATION {location}")
+        columns, location = sql.schema(self.columns), sql.text(self._location)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} LOCATION {location}")
         if WRITE in self.columns and (writes := Folder(self.spark, self.path).count()):
             partitions = " ".join(f"PARTITION ({WRITE} = {number + 1})" for number in range(writes))
-            self.spark.sql(f"ALTER TABLE {name} ADD {partitions}")
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
 
     @property
     def _location(self) -> str:
@@ -92,22 +92,25 @@ def create_view(
 ) -> None:
     """Create or replace `database.view`, whose query has a placeholder for each of its sources.
 
-    The sources get new names each time. So the view changes in one step, and no session goes on using a list of
-    files that it has cached.
+    A source is named after its folder. So the view moves to other folders in one step, and no session goes on
+    using a list of files that it has cached. The former sources stay until the next move, for running queries.
     """
     spark = next(iter(sources.values())).spark
     database, view = name.split(".")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    former = view_properties(spark, name).get(_SOURCES, "").split()
-    names = {role: f"{database}.`_{view.strip('`')}_{role}_{uuid.uuid4().hex[:8]}`" for role in sources}
+    names = {}
     for role, files in sources.items():
+        names[role] = f"{database}.`_{view.strip('`')}_{role}_{uuid.uuid5(uuid.NAMESPACE_URL, files.path).hex[:12]}`"
         files.register(names[role])
-    recorded = {**properties, _LOCATION: location, _SOURCES: " ".join(names.values())}
+    before, current = view_properties(spark, name), " ".join(names.values())
+    if before.get(_SOURCES) == current:
+        return
+    recorded = {**properties, _LOCATION: location, _SOURCES: current, _FORMER_SOURCES: before.get(_SOURCES, "")}
     pairs = ", ".join(f"{sql.text(key)} = {sql.text(value)}" for key, value in recorded.items())
-    if former:
+    if before:
         spark.sql(f"ALTER VIEW {name} AS {query.format(**names)}")
         spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ({pairs})")
     else:
         spark.sql(f"CREATE VIEW {name} TBLPROPERTIES ({pairs}) AS {query.format(**names)}")
-    for source in former:
+    for source in set(before.get(_FORMER_SOURCES, "").split()) - set(names.values()):
         spark.sql(f"DROP TABLE IF EXISTS {source}")

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rowferry.files import Folder
 from rowferry.operators.changes import DELETED, POSITION
 from rowferry.operators.records import REJECT
-from rowferry.sinks.table import Definition, Table
+from rowferry.sinks.definition import Definition
+from rowferry.sinks.table import Table, buckets_for
 
 POSITION_COLUMNS = (("msg_seq", "bigint"), ("row_pos", "int"))
 REJECT_COLUMNS = (
@@ -45,11 +46,13 @@ def set_aside(rejects: DataFrame, quarantine: Table) -> None:
 
 
 @contextmanager
-def delivering(outcomes: DataFrame, table: Table, quarantine: Table, strict: bool = False) -> Iterator[DataFrame]:
+def delivering(
+    outcomes: DataFrame, table: Table, quarantine: Table, strict: bool = False, as_snapshot: bool = False
+) -> Iterator[DataFrame]:
     """Compute rows for a table, mixed with rows that have a `_reject`, in a single write.
 
-    The block gets the rows, read from their files. When it ends, those files become part of the table as they are.
-    If `strict`, a single reject raises `RejectedRecord` and nothing is written.
+    The block gets the rows, read from their files. When it ends, those files join the table's log as they are, or
+    are rewritten `as_snapshot`. If `strict`, a single reject raises `RejectedRecord` and nothing is written.
     """
     spark = outcomes.sparkSession
     checked = table.checked(outcomes, REJECT)
@@ -67,11 +70,13 @@ def delivering(outcomes: DataFrame, table: Table, quarantine: Table, strict: boo
                 raise RejectedRecord(rejects.select(*POSITION, "reason", "bad_fields").first().asDict())
             set_aside(rejects, quarantine)
         yield read("_rejected=false").drop(REJECT)
-        if files.has("_rejected=false"):
+        if as_snapshot:
+            table.replace(read("_rejected=false"), buckets=buckets_for(files.size()))
+        elif files.has("_rejected=false"):
             table.adopt(files.child("_rejected=false"))
 
 
-def deliver(outcomes: DataFrame, table: Table, quarantine: Table, strict: bool = False) -> None:
+def deliver(outcomes: DataFrame, table: Table, quarantine: Table, **how: bool) -> None:
     """`delivering`, with nothing to do in between."""
-    with delivering(outcomes, table, quarantine, strict):
+    with delivering(outcomes, table, quarantine, **how):
         pass

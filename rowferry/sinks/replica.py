@@ -15,8 +15,9 @@ from rowferry.operators.changes import POSITION, latest
 from rowferry.operators.layout import Layout, base_layout
 from rowferry.operators.records import REJECT
 from rowferry.options import Options
+from rowferry.sinks.definition import Definition
 from rowferry.sinks.quarantine import POSITION_COLUMNS, deliver, quarantine_of
-from rowferry.sinks.table import Definition, IncompatibleTable, Table
+from rowferry.sinks.table import IncompatibleTable, Table
 from rowferry.sources.datasets import Source
 
 # False only for the rows of a reload, which every change outranks.
@@ -63,7 +64,8 @@ def frozen_layout(spark: SparkSession, source: Source, target: str, options: Opt
 def freeze_layout(table: Table, layout: Layout, options: Options) -> None:
     """Save a layout with its table, so that later runs read no message to learn it."""
     if not table.folder.has(_LAYOUT):
-        table.folder.create_text(_LAYOUT, json.dumps({"options": json.dumps(asdict(options)), "layout": asdict(layout)}))
+        saved = {"options": json.dumps(asdict(options)), "layout": asdict(layout)}
+        table.folder.create_text(_LAYOUT, json.dumps(saved))
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ class Replica:
     def prepare(
         cls, spark: SparkSession, source: Source, target: str, options: Options, further: Sequence[tuple[str, str]] = ()
     ) -> Replica:
-        """Derive the table from the feed's `frozen_layout` and any `further` columns, and create it unless it exists."""
+        """Derive the table from the feed's `frozen_layout` and any `further` columns, and create it if need be."""
         layout = frozen_layout(spark, source, target, options)
         table = Table.create(spark, target, define(layout).with_columns(*further))
         freeze_layout(table, layout, options)
@@ -92,7 +94,8 @@ class Replica:
         outcomes = self.net_outcomes(records.judge(messages, self.layout, distinct=False), processed_at)
         if not self.layout.merges:
             outcomes = self.table.unseen(outcomes, messages)
-        deliver(outcomes, self.table, self.quarantine, strict)
+        is_first_load = self.layout.merges and self.table.is_new()
+        deliver(outcomes, self.table, self.quarantine, strict=strict, as_snapshot=is_first_load)
 
     def outcomes(self, judged: DataFrame, processed_at: datetime | None = None, carry: Sequence[str] = ()) -> DataFrame:
         """Each judged record as a row for the table, or as a reject for the quarantine."""

@@ -13,8 +13,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, replace
 from datetime import UTC, datetime
 from threading import Lock
 from typing import Any
@@ -24,14 +23,13 @@ from pyspark.sql import functions as F
 
 from rowferry.files import Folder
 from rowferry.functions import sql
-from rowferry.operators.catalog import MAX_CLUSTER_COLUMNS
 from rowferry.operators.changes import DELETED, KEY_HASH, POSITION, WRITE, latest, live, merged_on_read
 from rowferry.operators.skew import key_hash, lookup
 from rowferry.sinks import external
+from rowferry.sinks.definition import Definition, Snapshot
 from rowferry.workspace import Staged
 
-MAX_STALENESS_MINUTES = 15
-BUCKET_BYTES = 256 * 1024 * 1024
+BUCKET_BYTES, MIN_BUCKETS = 128 * 1024 * 1024, 4
 # A snapshot of many buckets is not rewritten for a log that stays below this share of it and this many writes.
 MINOR_SHARE, MAX_WRITES = 0.1, 256
 
@@ -42,78 +40,6 @@ class IncompatibleTable(ValueError):
     """An existing table is not the one a job needs. It is never altered to fit."""
 
 
-@dataclass(frozen=True)
-class Definition:
-    """What is recorded with a table. All columns are nullable.
-
-    Attributes:
-        columns: Name and type of the columns that readers see.
-        primary_key: The declared key. Its first four columns cluster the table.
-        merge_key: The columns that changes are matched by; none for an append-only table.
-        order: The columns that tell which of a key's changes is the last.
-        hidden: Name and type of further stored columns.
-        text_lengths: The declared maximum length of text columns.
-        max_staleness_minutes: How far the snapshot may lag behind the log.
-        properties: Whatever else must stay the same from run to run.
-        lookup_key: The part of the merge key that rows are bucketed and looked up by, if not all of it.
-    """
-
-    columns: Sequence[Sequence[str]]
-    primary_key: Sequence[str] = ()
-    merge_key: Sequence[str] = ()
-    order: Sequence[str] = POSITION
-    hidden: Sequence[Sequence[str]] = ()
-    text_lengths: dict[str, int] = field(default_factory=dict)
-    max_staleness_minutes: int = MAX_STALENESS_MINUTES
-    properties: dict[str, Any] = field(default_factory=dict)
-    lookup_key: Sequence[str] = ()
-
-    @property
-    def cluster_columns(self) -> list[str]:
-        """The columns that each file is sorted by."""
-        return list(self.primary_key[:MAX_CLUSTER_COLUMNS])
-
-    @property
-    def bucket_key(self) -> Sequence[str]:
-        """The columns whose hash decides a row's bucket."""
-        return self.lookup_key or self.merge_key
-
-    @property
-    def stored_columns(self) -> dict[str, str]:
-        """The type of every column in the files."""
-        return dict([*self.columns, *self.hidden]) | ({DELETED: "boolean"} if self.merge_key else {})
-
-    def with_columns(self, *columns: tuple[str, str]) -> Definition:
-        """The same definition with further columns."""
-        return replace(self, columns=[*self.columns, *columns])
-
-    def to_json(self) -> str:
-        """The text of the definition file."""
-        return json.dumps(asdict(self) | {"cluster_columns": self.cluster_columns}, indent=2)
-
-    @classmethod
-    def from_json(cls, text: str) -> Definition:
-        """Read a definition file."""
-        return cls(**{name: value for name, value in json.loads(text).items() if name != "cluster_columns"})
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """What is recorded with a snapshot. Number 0 is the empty one of a new table, which has no folder.
-
-    Attributes:
-        number: Counts the table's snapshots.
-        merged_at: When it was made, in seconds since 1970.
-        buckets: Into how many buckets its keys are hashed.
-        since: Changes below this `msg_seq` are ignored, because a reload has replaced them.
-    """
-
-    number: int = 0
-    merged_at: float | None = None
-    buckets: int = 1
-    since: int | None = None
-
-
 class Table:
     """A table that is merged into or appended to, and that readers never see half written."""
 
@@ -163,10 +89,12 @@ class Table:
 
     @property
     def snapshot(self) -> Snapshot:
-        """The newest snapshot. Numbers have no gaps, so it is found by doubling steps from the last one seen."""
-        number, step = self._seen.number, 1
-        while step:
-            number, step = (number + step, 2 * step) if self._has_snapshot(number + step) else (number, step // 2)
+        """The newest snapshot. The folder is listed only if the last one that was seen is gone, or there was none."""
+        number = self._seen.number
+        if not number or not self.folder.has(f"snapshot-{number}"):
+            number = max((int(name.removeprefix("snapshot-")) for name in self.folder.names("snapshot-*")), default=0)
+        while number and self.folder.has(f"snapshot-{number + 1}"):
+            number += 1
         if number != self._seen.number:
             self._seen = Snapshot(**json.loads(self.folder.read_text(f"snapshot-{number}/{_SNAPSHOT}")))
         return self._seen
@@ -268,7 +196,7 @@ class Table:
     def compact(self, now: datetime | None = None) -> None:
         """Fold the log into a new snapshot."""
         snapshot = self.snapshot
-        buckets = max(math.ceil(sum(self._sizes(snapshot)) / BUCKET_BYTES), snapshot.buckets, 2)
+        buckets = max(buckets_for(sum(self._sizes(snapshot))), snapshot.buckets)
         rows = self.state()
         if not self.definition.merge_key:
             order = self.definition.cluster_columns or [name for name in POSITION if name in rows.columns]
@@ -303,13 +231,7 @@ class Table:
             query = f"SELECT {visible} FROM ({self._merge_query(snapshot)}) WHERE NOT {DELETED}"
         else:
             query = f"SELECT {visible} FROM {{snapshot}} UNION ALL SELECT {visible} FROM {{log}}"
-        properties = {
-            "primary_key": ",".join(definition.primary_key),
-            "cluster_columns": ",".join(definition.cluster_columns),
-            "max_staleness_minutes": str(definition.max_staleness_minutes),
-            "renamed_columns": json.dumps(definition.properties.get("renamed", {})),
-        }
-        external.create_view(name, query, sources, self.folder.path, properties)
+        external.create_view(name, query, sources, self.folder.path, definition.published_properties)
 
     @property
     def published_as(self) -> str | None:
@@ -317,12 +239,9 @@ class Table:
         return self.folder.read_text(_NAME) if self.folder.has(_NAME) else None
 
     def obsolete_folders(self) -> list[str]:
-        """The snapshots and logs that were folded in, for a retention policy to empty.
-
-        Each snapshot's `_snapshot.json` must stay.
-        """
-        names = (f"{kind}-{number}" for number in range(self.snapshot.number) for kind in ("snapshot", "log"))
-        return [self.folder.child(name) for name in names if self.folder.has(name)]
+        """The snapshots and logs that were folded in, for a retention policy to remove, the oldest first."""
+        numbered = sorted((int(name.split("-")[1]), name) for name in self.folder.names("{snapshot,log}-*"))
+        return [self.folder.child(name) for number, name in numbered if number < self.snapshot.number]
 
     def checked(self, rows: DataFrame, *further: str) -> DataFrame:
         """The stored columns of some rows, which must have the right types, and any further ones."""
@@ -345,9 +264,6 @@ class Table:
     def _log_columns(self) -> dict[str, str]:
         return self.definition.stored_columns | {WRITE: "int"}
 
-    def _has_snapshot(self, number: int) -> bool:
-        return self.folder.has(f"snapshot-{number}/{_SNAPSHOT}")
-
     def _writes(self, snapshot: Snapshot) -> int:
         return self.folder.count(f"log-{snapshot.number}")
 
@@ -387,5 +303,10 @@ class Table:
             self.publish(published)
 
 
+def buckets_for(stored_bytes: int) -> int:
+    """Into how many buckets a snapshot of that size is divided."""
+    return max(math.ceil(stored_bytes / BUCKET_BYTES), MIN_BUCKETS)
+
+
 def _is_recent(snapshot: Snapshot) -> str:
     return "true" if snapshot.since is None else f"msg_seq >= {snapshot.since}L"

@@ -15,7 +15,8 @@ from rowferry.functions import times
 from rowferry.operators import catalog, delivery, envelope, metering
 from rowferry.operators.skew import lookup
 from rowferry.plans.transport import RUN
-from rowferry.sinks.table import MAX_STALENESS_MINUTES, Definition, Table
+from rowferry.sinks.definition import MAX_STALENESS_MINUTES, Definition
+from rowferry.sinks.table import Table
 from rowferry.sources.replay import replay_dataset
 from rowferry.streaming import portions
 from rowferry.workspace import new_folder, run_concurrently, stage

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.operators.changes import DELETED
-from rowferry.sinks.table import Definition, Table
+from rowferry.sinks.definition import Definition
+from rowferry.sinks.table import Table
 from rowferry.workspace import configured
 
 PORTION = "_portion"

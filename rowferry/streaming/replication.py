@@ -113,7 +113,8 @@ def transform_stream(source: Source, settings: DataFrame, target: str, every: st
 def write_requests_stream(writer: RequestWriter, source: Source, every: str | None = None) -> StreamingQuery:
     """Turn a live feed into write requests. Each message's are written once, in whichever portion it comes."""
     table = writer.table
-    return portions.start(source.stream(table.spark), table.folder.path, lambda messages, _: writer.write(messages), every)
+    stream = source.stream(table.spark)
+    return portions.start(stream, table.folder.path, lambda messages, _: writer.write(messages), every)
 
 
 def merge_stream(changes: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:

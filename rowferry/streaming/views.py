@@ -20,9 +20,10 @@ from rowferry.operators.skew import join_on_keys
 from rowferry.plans.orders import ORDER_KEY, ORDER_OPTIONS
 from rowferry.plans.stock import start_table
 from rowferry.plans.units import UNIT_KEY, UNIT_OPTIONS
+from rowferry.sinks.definition import Definition
 from rowferry.sinks.quarantine import delivering
 from rowferry.sinks.replica import Replica
-from rowferry.sinks.table import Definition, Table
+from rowferry.sinks.table import Table
 from rowferry.sources.datasets import STOCK_KEY, Source, read_dataset
 from rowferry.sources.replay import replay_dataset
 from rowferry.streaming import portions

@@ -99,7 +99,8 @@ def _with_size(rows: DataFrame, metrics: dict[str, Column]) -> list[Column]:
     """Rows are measured by their text, but for arrays of numbers, which are long and whose size is known."""
     numeric = [sql.identifier(name) for name, kind in rows.dtypes if kind in ("array<int>", "array<bigint>")]
     others = f"* EXCEPT ({', '.join(numeric)})" if numeric else "*"
-    sizes = [f"octet_length(CAST(struct({others}) AS string))", *(f"8L * coalesce(array_size({name}), 0)" for name in numeric)]
+    sizes = [f"octet_length(CAST(struct({others}) AS string))"]
+    sizes += [f"8L * coalesce(array_size({name}), 0)" for name in numeric]
     size = F.expr(f"coalesce(sum({' + '.join(sizes)} + {ROW_OVERHEAD_BYTES}), 0) AS size")
     return [size, *(metric.alias(name) for name, metric in metrics.items())]
 

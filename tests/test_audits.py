@@ -68,7 +68,8 @@ def test_each_change_has_its_effect_in_position_order(spark, stock_dir):
 
 def test_net_changes_include_the_start_of_the_week_and_not_its_end(spark, stock_dir):
     changes = audit.stock_net_changes(spark, stock_dir)
-    assert rows_of(changes.select("material", "net_change", "value_before", "value_after")) == [("b", "insert", None, 3)]
+    found = rows_of(changes.select("material", "net_change", "value_before", "value_after"))
+    assert found == [("b", "insert", None, 3)]
 
 
 def test_a_cycle_counts_what_it_did_to_the_table(spark, stock_dir):
@@ -132,9 +133,13 @@ def feed_dir(tmp_path_factory):
     return write_datasets(
         tmp_path_factory.mktemp("feeds"),
         feed_messages=sent * 2,
-        feed_settings=[setting(1, listed="K, V"), setting(2, listed="K"), setting(3, listed="K", alpha_conversion=False)],
+        feed_settings=[
+            setting(1, listed="K, V"),
+            setting(2, listed="K"),
+            setting(3, listed="K", alpha_conversion=False),
+        ],
         target_columns=[
-            setting(1) | {"column_no": 1, "target_column": name, "target_type": kind, "max_length": most, "is_key": False}
+            setting(1, column_no=1, target_column=name, target_type=kind, max_length=most, is_key=False)
             for name, kind, most in columns
         ],
         append_responses=[
@@ -170,7 +175,8 @@ def test_a_listed_name_with_a_space_matches_no_field(spark, feed_dir):
 
 
 def test_a_repeated_row_is_no_resent_batch(spark, feed_dir):
-    assert rows_of(transport.batch_index_gaps(spark, feed_dir)) == [(1, 1, 1, 2, "missing", 0), (1, 1, 3, 3, "resent", 2)]
+    found = rows_of(transport.batch_index_gaps(spark, feed_dir))
+    assert found == [(1, 1, 1, 2, "missing", 0), (1, 1, 3, 3, "resent", 2)]
 
 
 def test_a_second_successful_write_sends_a_message_s_rows_in_excess(spark, feed_dir):

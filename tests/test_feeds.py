@@ -11,7 +11,8 @@ from rowferry.plans import feeds, transform, transform_sql, transport
 from rowferry.plans.replication import replicate
 from rowferry.plans.units import UNIT_OPTIONS
 from rowferry.sinks import warehouse
-from rowferry.sinks.table import Definition, Table
+from rowferry.sinks.definition import Definition
+from rowferry.sinks.table import Table
 from rowferry.sinks.warehouse import Target, Warehouse
 from rowferry.sources.datasets import APPEND_RESPONSES, FEED_MESSAGES, FEED_SETTINGS, Source, dataset, log_and_settings
 from tests.support import (
@@ -107,12 +108,16 @@ def test_the_inventory_shows_a_row_that_was_appended_twice(spark, tmp_path):
 
 def test_a_resend_repairs_what_is_missing_and_undoes_nothing_newer(spark, tmp_path):
     written = [message(1, "replaced,1,I\nremoved,1,I"), message(3, "newer,3,U\ndeleted,,D")]
-    lost = [message(2, "replaced,1,U\nremoved,,D\nnew,2,I\nnewer,2,U\ndeleted,2,U"), message(4, "a,1", KEYLESS, feed_id=2)]
+    lost = [message(2, "replaced,1,U\nremoved,,D\nnew,2,I\nnewer,2,U\ndeleted,2,U")]
+    lost.append(message(4, "a,1", KEYLESS, feed_id=2))
     log, settings = inputs(spark, (written + lost) * 2, map(setting, [1, 2]))
     tables = Warehouse(log, settings, str(tmp_path))
     tables.apply(inputs(spark, written)[0])
     attempts = [(1, None), (2, "TIMEOUT"), (3, None), (9, None)]
-    answers = [dict(response_id=seq, msg_seq=seq, started_at=START, finished_at=START, error_code=code) for seq, code in attempts]
+    answers = [
+        {"response_id": seq, "msg_seq": seq, "started_at": START, "finished_at": START, "error_code": code}
+        for seq, code in attempts
+    ]
     responses = spark.createDataFrame(arrow_table(answers, APPEND_RESPONSES))
     assert rows_of(feeds.resend_unwritten(tables, log, responses)) == [
         (1, 2, 0, ("replaced",), "replaced", 1, 0),
@@ -126,7 +131,8 @@ def test_a_resend_repairs_what_is_missing_and_undoes_nothing_newer(spark, tmp_pa
 def test_the_writer_neither_cleanses_nor_rejects_cleansed_values_again(spark, tmp_path):
     fields = [Field("P", "P", 15, 2), Field("BIG", "P", 40, 3), Field("F", "F"), Field("D", "D"), Field("C")]
     fields += [Field("AT", "P", domain="TZNTSTMPS")]
-    sent = [message(1, "bad\n0.50,-00.100,0E+00,0024-01-02,0NA,1969-12-31T23:59:59.9", fields), message(2, "x,y", KEYLESS)]
+    body = "bad\n0.50,-00.100,0E+00,0024-01-02,0NA,1969-12-31T23:59:59.9"
+    sent = [message(1, body, fields), message(2, "x,y", KEYLESS)]
     options = setting(1, mode="Optimize with NULLS", listed="P,F,D,C", insert_timestamp=True)
     folder = write_datasets(tmp_path, feed_messages=sent, feed_settings=[options])
     assert rows_of(transform.replicate_cleansed_messages(spark, folder, START)) == [
@@ -183,7 +189,8 @@ def test_the_writer_replicates_cleansed_messages_by_what_they_say(spark, data_di
     rows = transform.replicate_cleansed_messages(spark, data_dir, START).toArrow()
     assert_same(rows.drop_columns("insert_ts"), query(transform_sql.ROWS_FROM_CLEANSED_MESSAGES, data_dir))
     stamped = dict(rows_of(query("SELECT feed_id, insert_timestamp FROM feed_settings", data_dir)))
-    assert all(stamp == (START if stamped[feed] else None) for feed, stamp in rows_of(rows.select(["feed_id", "insert_ts"])))
+    for feed_id, stamp in rows_of(rows.select(["feed_id", "insert_ts"])):
+        assert stamp == (START if stamped[feed_id] else None)
 
 
 def test_cleansing_and_then_writing_equals_doing_both_at_once(spark, awkward_dir, tmp_path):

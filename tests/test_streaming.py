@@ -160,7 +160,8 @@ def test_a_feed_that_first_sends_mid_stream_gets_its_table_and_all_its_rows(spar
     log.deliver(message(2, "b,2,I", feed_id=2), message(3, "x", feed_id=3))
     replication.replicate_feeds_stream(tables, log.deliver(message(4, "c,3,I", feed_id=2))).awaitTermination()
     assert read(spark, f"{target}/erp/t2", "K") == [("b",), ("c",)]
-    assert read(spark, f"{target}/_report", "feed_id", "status") == [(1, "replicated"), (2, "replicated"), (3, "no_settings")]
+    statuses = read(spark, f"{target}/_report", "feed_id", "status")
+    assert statuses == [(1, "replicated"), (2, "replicated"), (3, "no_settings")]
 
 
 def test_live_cleansing_takes_on_new_layouts_and_sends_each_message_once(spark, log, target, despite_crashes):

@@ -1,5 +1,6 @@
 import json
 import random
+import shutil
 from dataclasses import asdict, replace
 from datetime import timedelta
 from itertools import pairwise
@@ -11,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowferry.plans import stock, stock_sql
-from rowferry.sinks.table import Definition, IncompatibleTable, Table
+from rowferry.sinks.definition import Definition
+from rowferry.sinks.table import IncompatibleTable, Table
 from rowferry.workspace import configured, measure
 from tests.support import START, assert_same, query, rows_of
 
@@ -126,7 +128,10 @@ def test_a_read_shuffles_the_log_and_never_the_snapshot(spark, table):
     table.replace(changes(spark, (1, "a", 5), (2, "b", 5), (3, "c", 5), (4, "d", 5)), buckets=3)
     table.merge(changes(spark, (1, "new", 6), (2, "old", 4), (3, None, 7), (5, "e", 8)))
     table.publish("plans.bucketed")
-    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), configured(spark, "spark.sql.adaptive.enabled", "false"):
+    with (
+        configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        configured(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
         for rows in (table.read(), spark.table("plans.bucketed")):
             assert set(shuffled_scans(rows._jdf.queryExecution().executedPlan())) in ({"log-1"}, {"_write=1"})
             assert rows_of(rows.select("k", "v")) == [(1, "new"), (2, "b"), (4, "d"), (5, "e")]
@@ -150,12 +155,21 @@ def test_a_write_takes_no_more_file_operations_as_the_table_ages(spark, table, m
     table.compact()
     young, first = operations(), table.snapshot
     for number in range(2, 300):
-        Path(table.folder.child(f"snapshot-{number}")).mkdir()
-        Path(table.folder.child(f"snapshot-{number}/_snapshot.json")).write_text(json.dumps(asdict(first) | {"number": number}))
+        table.folder.create_text(f"snapshot-{number}/_snapshot.json", json.dumps(asdict(first) | {"number": number}))
     assert table.snapshot.number == 299
     assert operations() <= young
 
 
+def test_the_obsolete_folders_are_not_needed(spark, table, tmp_path):
+    for seq in range(3):
+        table.merge(changes(spark, (seq, "a", seq)))
+        table.compact()
+    obsolete = [Path(folder).name for folder in table.obsolete_folders()]
+    assert obsolete == ["log-0", "log-1", "snapshot-1", "log-2", "snapshot-2"]
+    copy = shutil.copytree(table.folder.path, tmp_path / "copy", ignore=shutil.ignore_patterns(*obsolete))
+    assert content(Table.open(spark, str(copy))) == [(0, "a"), (1, "a"), (2, "a")]
+
+
 def test_a_message_is_appended_once_even_after_compaction(spark, tmp_path):
     table = Table.create(spark, str(tmp_path), Definition(COLUMNS))
     for rows in ([(1, "a", 1), (1, "a", 1)], [(1, "a", 1), (2, "b", 2)], [(2, "b", 2), (3, "c", 0)]):
