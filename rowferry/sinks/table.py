@@ -277,15 +277,17 @@ class Table:
         return external.Files(self.spark, path, columns | {KEY_HASH: "bigint"}, snapshot.buckets)
 
     def _scan_snapshot(self, snapshot: Snapshot, files: str = "*") -> DataFrame:
-        rows = self._scan(f"snapshot-{snapshot.number}", self.definition.stored_columns, pathGlobFilter=files)
-        return rows.withColumn(WRITE, F.lit(0))
+        paths = [self.folder.child(f"snapshot-{snapshot.number}")] if snapshot.number else []
+        reader = self.spark.read.schema(sql.schema(self.definition.stored_columns))
+        return reader.parquet(*paths, pathGlobFilter=files).withColumn(WRITE, F.lit(0))
 
     def _scan_log(self, snapshot: Snapshot) -> DataFrame:
-        return self._scan(f"log-{snapshot.number}", self._log_columns).where(_is_recent(snapshot))
-
-    def _scan(self, name: str, columns: dict[str, str], **options: str) -> DataFrame:
-        paths = [self.folder.child(name)] if self.folder.has(name) else []
-        return self.spark.read.schema(sql.schema(columns)).parquet(*paths, **options)
+        """Each write is named. Spark takes two scans of one folder for the same, even if it has grown in between."""
+        log = self.folder.child(f"log-{snapshot.number}")
+        paths = [f"{log}/{WRITE}={number + 1}" for number in range(self._writes(snapshot))]
+        reader = self.spark.read.schema(sql.schema(self._log_columns))
+        rows = (reader.option("basePath", log) if paths else reader).parquet(*paths)
+        return rows if snapshot.since is None else rows.where(_is_recent(snapshot))
 
     def _merge_query(self, snapshot: Snapshot) -> str:
         definition = self.definition

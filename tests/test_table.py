@@ -88,6 +88,13 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, table):
     assert len(table.obsolete_folders()) == 1
 
 
+def test_an_earlier_and_a_later_read_stay_apart_within_one_query(spark, table):
+    table.merge(changes(spark, (1, "a", 1)))
+    before = table.read()
+    table.merge(changes(spark, (1, "b", 2)))
+    assert rows_of(before.union(table.read()).select("v")) == [("a",), ("b",)]
+
+
 def test_compaction_keeps_deletes_and_the_first_of_equal_changes(spark, table):
     table.merge(changes(spark, (1, None, 3), (2, "first", 4)))
     table.merge(changes(spark, (2, "second", 4)))
