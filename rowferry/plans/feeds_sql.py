@@ -31,6 +31,13 @@ REPLICATED_ROWS = f"""{steps()}
 SELECT feed_id, msg_seq, row_pos, key_values, list_count(t)::INT AS filled_columns
 FROM sound JOIN layouts USING (feed_id, first_seq) QUALIFY {SURVIVES}"""
 
+REJECTED_POSITIONS = f"""{steps()}
+SELECT feed_id, msg_seq, row_pos
+FROM records SEMI JOIN settings USING (feed_id) ANTI JOIN sound USING (msg_seq, row_pos)
+UNION ALL
+SELECT feed_id, msg_seq, NULL FROM messages SEMI JOIN settings USING (feed_id) WHERE message_class = 'broken'
+"""
+
 # Each sound value as the `text` of its typed form, or as a `number` if it is a double.
 TYPED_CELLS = r"""typed_cells AS (
     SELECT feed_id, first_seq, msg_seq, row_pos, column_no, target_column, c.is_key, written,

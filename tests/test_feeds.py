@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from rowferry import Options
-from rowferry.plans import feeds, transform, transform_sql, transport
+from rowferry.plans import feeds, feeds_sql, transform, transform_sql, transport
 from rowferry.plans.replication import replicate
 from rowferry.plans.units import UNIT_OPTIONS
 from rowferry.sinks import warehouse
@@ -100,6 +100,12 @@ def test_large_feeds_take_compiled_code_to_the_same_rows_and_rejects(spark, awkw
         assert_same(compiled.targets[feed_id].table.stored(), target.table.stored())
 
 
+def test_a_feed_s_layout_is_found_behind_many_messages_without_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "FIRST_MESSAGES", 1)
+    sent = [*(message(seq, None, kind="Element") for seq in range(3)), message(3, "a,1,I"), message(4, "b,2", KEYLESS)]
+    assert Warehouse(*inputs(spark, sent, [setting(1)]), str(tmp_path)).targets[1].layout.merges
+
+
 def test_the_inventory_shows_a_row_that_was_appended_twice(spark, tmp_path):
     tables = feeds.replicate_feeds(*inputs(spark, [message(1, "a,1", KEYLESS)], [setting(1)]), str(tmp_path))
     tables.targets[1].table.append(tables.targets[1].table.stored())
@@ -185,6 +191,11 @@ def test_cleansed_messages_hold_the_cleansed_records(spark, data_dir):
     assert found == rows_of(query(transform_sql.CLEANSED_MESSAGES, data_dir))
 
 
+def test_the_quarantine_holds_every_reject_of_the_configured_feeds(spark, sample_dir, tmp_path):
+    held = feeds.replicate_feeds(*log_and_settings(spark, sample_dir), str(tmp_path)).quarantine.read()
+    assert_same(held.select("feed_id", "msg_seq", "row_pos"), query(feeds_sql.REJECTED_POSITIONS, sample_dir))
+
+
 def test_the_writer_replicates_cleansed_messages_by_what_they_say(spark, data_dir):
     rows = transform.replicate_cleansed_messages(spark, data_dir, START).toArrow()
     assert_same(rows.drop_columns("insert_ts"), query(transform_sql.ROWS_FROM_CLEANSED_MESSAGES, data_dir))
