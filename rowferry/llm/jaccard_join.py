@@ -78,8 +78,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
         described = stage(map_texts(texts, lambda batch: _describe(batch, sets_of(batch), similarity), _DESCRIBED)).rows
         linkable = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        classed = lookup(linkable, stage(_smallest_holders(linkable, "digest")), ["digest"], ["doc_id"])
-        candidates = _candidates(classed.where("coalesce(smallest = doc_id, true)").drop("smallest"))
+        classed = lookup(linkable, stage(_holders(linkable, "digest").where("shared")), ["digest"], ["doc_id"])
+        candidates = _candidates(classed.where("coalesce(smallest = doc_id, true)"))
         members = stage(_neighbourhoods(stage(candidates).rows))
         sets = stage(_sets_of_members(texts, members.rows, sets_of))
         copies = classed.where("smallest != doc_id").selectExpr("doc_id AS node", "smallest AS other")
@@ -138,17 +138,20 @@ def _describe(batch: pa.RecordBatch, sets: pa.ListArray, similarity: Similarity)
     )
 
 
-def _smallest_holders(rows: DataFrame, key: str) -> DataFrame:
-    """For each value of a column that different documents hold, the `smallest` of their ids."""
-    held = rows.groupBy(key).agg(F.min("doc_id").alias("smallest"), F.max("doc_id").alias("largest"))
-    return held.where("smallest != largest").drop("largest")
+def _holders(rows: DataFrame, key: str) -> DataFrame:
+    """For each value of a column, the `smallest` id that holds it, and whether another one does as well."""
+    return rows.groupBy(key).agg(F.min("doc_id").alias("smallest"), F.expr("min(doc_id) != max(doc_id) AS shared"))
 
 
 def _candidates(described: DataFrame) -> DataFrame:
-    """The sets that share enough of their prefix with others, each with the `beginning` where a match must start."""
-    held = described.select("doc_id", "needed", F.explode("prefix").alias("shingle"))
-    shared = lookup(held, stage(_smallest_holders(held, "shingle").select("shingle")), ["shingle"], ["doc_id"], "inner")
-    enough = shared.groupBy("doc_id").agg(F.expr("count(*) >= min(needed) AS enough")).where("enough")
+    """The sets that share enough of their prefix with others, each with the `beginning` where a match must start.
+
+    It is the unshared shingles that are counted. Each names its only holder, so no join is needed.
+    """
+    held = described.select("doc_id", F.explode("prefix").alias("shingle"))
+    unshared = _holders(held, "shingle").where("NOT shared").selectExpr("smallest", "-1", "0")
+    spare = described.selectExpr("doc_id", "size(prefix) - needed AS spare", "1 AS sets").union(unshared)
+    enough = spare.groupBy("doc_id").agg(F.expr("sum(spare) >= 0 OR sum(sets) > 1 AS enough")).where("enough")
     candidates = lookup(described, stage(enough), ["doc_id"], ["digest"], "left_semi")
     return candidates.selectExpr("doc_id", "slice(prefix, 1, slack + 1) AS beginning")
 
@@ -234,4 +237,5 @@ def _join_tiles(blocked: DataFrame, block_pairs: str, sets: Staged, similarity:
     unordered = f"array_distinct(transform({block_pairs}, p -> struct(least(p.a, p.b) AS a, greatest(p.a, p.b) AS b)))"
     places = blocked.selectExpr("hood", "doc_id", "block", f"inline({unordered})")
     places = places.selectExpr("hood", "a", "b", "doc_id", "block = a AS is_stored", "block = b AS is_probing")
-    return places.join(sets.rows.hint("merge"), "doc_id").groupBy("hood", "a", "b").applyInArrow(join, LINKS)
+    tiles = lookup(sets.rows, stage(places), ["doc_id"], ["doc_id"], "inner")
+    return tiles.groupBy("hood", "a", "b").applyInArrow(join, LINKS)
