@@ -19,7 +19,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowferry.llm.arrays import as_lists, offsets_of, ranges
@@ -144,28 +144,32 @@ def _holders(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _candidates(described: DataFrame) -> DataFrame:
-    """The sets that share enough of their prefix with others, each with the `beginning` where a match must start.
+    """The sets that share enough of their prefix with others, each with the number of shingles that are its `own`.
 
-    It is the unshared shingles that are counted. Each names its only holder, so no join is needed.
+    It is those that are counted. Each names its only holder, so no join is needed.
     """
     held = described.select("doc_id", F.explode("prefix").alias("shingle"))
-    unshared = _holders(held, "shingle").where("NOT shared").selectExpr("smallest", "-1", "0")
-    spare = described.selectExpr("doc_id", "size(prefix) - needed AS spare", "1 AS sets").union(unshared)
-    enough = spare.groupBy("doc_id").agg(F.expr("sum(spare) >= 0 OR sum(sets) > 1 AS enough")).where("enough")
-    candidates = lookup(described, stage(enough), ["doc_id"], ["digest"], "left_semi")
-    return candidates.selectExpr("doc_id", "slice(prefix, 1, slack + 1) AS beginning")
+    unshared = _holders(held, "shingle").where("NOT shared").selectExpr("smallest", "NULL", "1")
+    tallied = described.selectExpr("doc_id", "size(prefix) - needed AS spare", "0 AS own").union(unshared)
+    is_enough = F.expr("sum(own) <= max(spare) OR count(spare) > 1 AS enough")
+    enough = tallied.groupBy("doc_id").agg(F.sum("own").alias("own"), is_enough).where("enough")
+    return lookup(described, stage(enough), ["doc_id"], ["digest"], "inner").select("doc_id", "prefix", "needed", "own")
 
 
 def _neighbourhoods(candidates: DataFrame) -> DataFrame:
-    """Each `doc_id` with every `hood` to which it belongs.
+    """Each `doc_id` with every `hood` to which it must go.
 
-    A shingle leads to the set in which it comes earliest. Among near copies that is the one with the fewest
-    shingles of its own, whichever the shingle.
+    A shingle leads to the holder with the fewest of its own, which among near copies is mostly the same one. A set
+    passes over the neighbourhoods that fewer than half of the `needed` shingles lead to, taken together. If two
+    similar sets both do so, one of their common shingles is still left.
     """
-    held = candidates.select("doc_id", F.posexplode("beginning").alias("place", "shingle"))
-    hoods = held.groupBy("shingle").agg(F.expr("min(struct(place, doc_id)).doc_id AS hood"), F.count("*").alias("n"))
-    shared = lookup(held, stage(hoods.where("n > 1").drop("n")), ["shingle"], ["doc_id"], "inner")
-    return shared.select("hood", "doc_id").distinct()
+    held = candidates.select("doc_id", "needed", "own", F.explode("prefix").alias("shingle"))
+    hoods = held.groupBy("shingle").agg(F.expr("min(struct(own, doc_id)).doc_id AS hood"), F.count("*").alias("n"))
+    led = lookup(held, stage(hoods.where("n > 1").drop("n")), ["shingle"], ["doc_id"], "inner")
+    ties = led.groupBy("doc_id", "hood").agg(F.count("*").alias("n"), F.min("needed").alias("needed"))
+    of_set = Window.partitionBy("doc_id")
+    goes = 2 * F.sum("n").over(of_set.orderBy("n", "hood")) >= F.min("needed").over(of_set)
+    return ties.withColumn("goes", goes).where("goes").select("hood", "doc_id")
 
 
 def _sets_of_members(
@@ -205,7 +209,8 @@ def _in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
         f"CAST(ceil(sum(IF({side}, weight, 0)) / {similarity.block_shingles}) AS int)"
         for side in ("NOT settled", "settled")
     )
-    counts = members.groupBy("hood").agg(F.expr(f"{loose} AS loose"), F.expr(f"{loose} + {firm} AS blocks"))
+    figures = (f"{loose} AS loose", f"{loose} + {firm} AS blocks", "count(*) AS n")
+    counts = members.groupBy("hood").agg(*map(F.expr, figures)).where("n > 1").drop("n")
     block = "IF(settled, loose + pmod(hash(doc_id), blocks - loose), pmod(hash(doc_id), loose))"
     return lookup(members, stage(counts), ["hood"], ["doc_id"], "inner").withColumn("block", F.expr(block))
 
