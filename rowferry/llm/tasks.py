@@ -21,6 +21,7 @@ from rowferry.workspace import configured, new_folder
 
 SLICE_SIZE = 8 * 1024 * 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied = weakref.WeakSet()
 
@@ -44,12 +45,13 @@ def map_column(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], column: Column, returns: str
 ) -> Column:
     """Apply a function to slices of a column of texts or arrays, in which nulls have become empty."""
-    ship_library(spark)
+    _prepare(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in map(_without_nulls, batches):
             for start, length in _slices(batch):
                 yield function(batch.slice(start, length))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)(column)
 
@@ -58,12 +60,13 @@ def map_texts(
     docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], returns: str
 ) -> DataFrame:
     """Turn slices of documents, in which null texts have become empty, into any number of rows."""
-    ship_library(docs.sparkSession)
+    _prepare(docs.sparkSession)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, length in _slices(batch["text"]):
                 yield function(batch.slice(start, length))
+        pa.default_memory_pool().release_unused()
 
     return docs.withColumn("text", F.coalesce("text", F.lit(""))).mapInArrow(apply, returns)
 
@@ -79,6 +82,13 @@ def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     return configured(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark buffer no more for a worker than that takes at a time."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_SIZE)
+
+
 def _without_nulls(values: pa.Array) -> pa.Array:
     return values.fill_null([] if _holds_lists(values) else "") if values.null_count else values
 
