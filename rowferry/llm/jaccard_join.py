@@ -26,7 +26,7 @@ from rowferry.llm.arrays import as_lists, offsets_of, ranges
 from rowferry.llm.components import LINKS, components, smallest_reachable
 from rowferry.llm.set_trie import SetTrie
 from rowferry.llm.shingles import Shingler
-from rowferry.llm.tasks import map_texts, shuffles_released
+from rowferry.llm.tasks import map_texts, most_frequent, shuffles_released
 from rowferry.operators.skew import lookup
 from rowferry.workspace import Staged, stage
 
@@ -111,8 +111,9 @@ def _ordered_for(texts: DataFrame, similarity: Similarity) -> Shingler:
         return pa.record_batch(list(Shingler(width).repeated(batch["text"])), ["shingle", "n"])
 
     counts = map_texts(texts.select("text"), repeated, "shingle bigint, n bigint").groupBy("shingle")
-    counts = counts.agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(similarity.frequent_shingles)
-    return Shingler(width, *(column.to_numpy() for column in counts.toArrow().sort_by("shingle").columns))
+    counts = stage(counts.agg(F.sum("n").alias("n")), total=F.sum("n"))
+    frequent = most_frequent(counts.rows, counts.metrics["total"] or 0, similarity.frequent_shingles)
+    return Shingler(width, *(column.to_numpy() for column in frequent.sort_by("shingle").columns))
 
 
 def _describe(batch: pa.RecordBatch, sets: pa.ListArray, similarity: Similarity) -> pa.RecordBatch:

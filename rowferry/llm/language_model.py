@@ -23,7 +23,7 @@ from rowferry.files import Folder
 from rowferry.llm import packets
 from rowferry.llm.arrays import mixed, offsets_of, owners_of, positions_in, ranked
 from rowferry.llm.ngram_trie import STEPS_PER_DECADE, Trie
-from rowferry.llm.tasks import map_texts, shuffles_released, spread
+from rowferry.llm.tasks import map_texts, most_frequent, shuffles_released, spread
 from rowferry.llm.words import Words, hashes_of
 from rowferry.workspace import new_folder, stage
 
@@ -115,10 +115,10 @@ class LanguageModel:
             counted = map_texts(texts, _count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
             ends = F.max(F.when(F.col("word") == _BOUNDARY, F.col("n")))
             counted = stage(counted, tokens=F.sum("n"), types=F.count("*"), ends=ends)
-            common = counted.rows.where(F.col("word") != _BOUNDARY).orderBy(F.desc("n"), "word")
-            hashes, counts = (column.to_numpy() for column in common.limit(common_words).toArrow().columns)
-            order = np.argsort(hashes)
             ends, tokens, types = (counted.metrics[name] or 0 for name in ("ends", "tokens", "types"))
+            common = most_frequent(counted.rows.where(F.col("word") != _BOUNDARY), tokens, common_words)
+            hashes, counts = (column.to_numpy() for column in common.columns)
+            order = np.argsort(hashes)
             vocabulary = Vocabulary(hashes[order], order + 1, np.append(ends, counts), tokens, types, shard_tokens)
             model = cls(vocabulary, Folder(spark, folder or new_folder(spark, "language-model")).uri)
             model._build(texts, counted.rows)

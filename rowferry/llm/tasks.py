@@ -22,6 +22,7 @@ from rowferry.workspace import configured, new_folder
 SLICE_SIZE = 8 * 1024 * 1024
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHORTLIST_FACTOR = 256
 _PACKAGE = Path(__file__).parents[1]
 _supplied = weakref.WeakSet()
 
@@ -77,6 +78,15 @@ def spread(rows: DataFrame, groups: int, *keys: str) -> DataFrame:
     return rows.repartition(max(1, min(groups, partitions)), *keys)
 
 
+def most_frequent(counts: DataFrame, total: int, most: int) -> pa.Table:
+    """Collect up to `most` rows of a key and its count `n`, by falling count.
+
+    One task ranks them. It gets only those above a share of the `total` that few can have, whatever the corpus.
+    """
+    shortlist = counts.where(F.col("n") > total / (_SHORTLIST_FACTOR * most + 1))
+    return shortlist.orderBy(F.desc("n"), counts.columns[0]).limit(most).toArrow()
+
+
 def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop the shuffle files of each query as it ends, instead of at some later garbage collection."""
     return configured(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")

@@ -50,4 +50,5 @@ def test_only_texts_without_words_have_empty_sketches(spark):
     assert {row.text for row in rows if not row.printed} == set(ODD_TEXTS[:3])
     assert len({row.printed for row in rows}) == len(ODD_TEXTS) - 2
     assert compared(spark, None, " ")[2:] == (1.0, None, [])
+    assert fingerprints.with_sketch(documents(spark, [])).collect() == []
     assert "Python" not in sketched._jdf.queryExecution().executedPlan().toString()
