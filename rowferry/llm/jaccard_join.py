@@ -5,7 +5,7 @@
    little boilerplate. Of the others, all that begin with a shingle meet in one *neighbourhood*. It is named after
    one of them, so that near copies meet once and not per shingle.
 3. Neighbourhoods are cut into blocks of bounded size. A *tile* stores one block in a prefix tree and joins
-   another with it. It returns a spanning forest of its links, never all pairs.
+   another with it. For grouping, it returns only a spanning forest of its links.
 4. Each block is first joined with itself and the next. That connects most of a large group of near copies in
    linear work, and the other tiles are then only needed for the members that are still apart.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,12 @@ _DESCRIBED = "doc_id bigint, n_shingles bigint, digest binary, prefix array<bigi
 _EXTENSION, _EXTENSION_PER = 4, 32
 # What a set weighs in a block beside its shingles. It bounds the sets per block, and so the pairs per tile.
 _SET_WEIGHT = 256
+# The pairs of blocks that a member takes part in: those around a ring, or all in which one block is loose.
+_WITH_NEXT = """transform(
+    array(block, (block + 1) % blocks, (block + blocks - 1) % blocks), other -> struct(block AS a, other AS b))"""
+_WITH_REST = """transform(
+    IF(settled, IF(loose > 0, sequence(0, loose - 1), array()), sequence(0, blocks - 1)),
+    other -> struct(block AS a, other AS b))"""
 
 
 @dataclass(frozen=True)
@@ -69,25 +76,26 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     A text without words, or a null one, links with nothing. Rows that share an id share their links, and a row
     without an id has a null component. Other columns are ignored. The documents are read three times.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     with shuffles_released(docs.sparkSession):
-        shingler = docs.sparkSession.sparkContext.broadcast(_ordered_for(texts, similarity))
-
-        def sets_of(batch: pa.RecordBatch) -> pa.ListArray:
-            return shingler.value.sets(batch["text"])
-
-        described = stage(map_texts(texts, lambda batch: _describe(batch, sets_of(batch), similarity), _DESCRIBED)).rows
-        linkable = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        classed = lookup(linkable, stage(_holders(linkable, "digest").where("shared")), ["digest"], ["doc_id"])
-        candidates = _candidates(classed.where("coalesce(smallest = doc_id, true)"))
-        members = stage(_neighbourhoods(stage(candidates).rows))
-        sets = stage(_sets_of_members(texts, members.rows, sets_of))
-        copies = classed.where("smallest != doc_id").selectExpr("doc_id AS node", "smallest AS other")
-        roots = components(_linked(members.rows, sets, similarity).union(copies))
-    labelled = lookup(described, roots.select("node AS doc_id", "other"), ["doc_id"], ["digest"])
+        routed = _route(docs, similarity)
+        roots = components(_spanning_links(routed, similarity).union(routed.copies))
+    labelled = lookup(routed.described, roots.select("node AS doc_id", "other"), ["doc_id"], ["digest"])
     return labelled.select("doc_id", "n_shingles", F.coalesce("other", "doc_id").alias("component_id"))
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The links themselves, each once, from a `doc_id` to a smaller `other_id`. Odd rows fare as in the groups.
+
+    Of documents with equal sets, only the smallest id links with different sets. The others link with that one, as
+    its `is_copy`. Every pair of near copies is a row, so prefer the groups where those will do.
+    """
+    with shuffles_released(docs.sparkSession):
+        routed = _route(docs, similarity)
+        pairs = _join_tiles(_in_blocks(routed.members, similarity), _WITH_REST, routed.sets, similarity, _every_pair)
+    links = pairs.where("node != other").distinct().withColumn("is_copy", F.lit(False))
+    return links.union(routed.copies.distinct().select("*", F.lit(True))).toDF("doc_id", "other_id", "is_copy")
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each group of near duplicates, the one with the smallest id, unchanged. Rows without an id all stay.
 
@@ -103,6 +111,37 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.select("row.*")
 
 
+class _Routed(NamedTuple):
+    """Every row's description, the links within classes, and the members of neighbourhoods with their sets."""
+
+    described: DataFrame
+    copies: DataFrame
+    members: DataFrame
+    sets: Staged
+
+
+def _route(docs: DataFrame, similarity: Similarity) -> _Routed:
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    shingler = docs.sparkSession.sparkContext.broadcast(_ordered_for(texts, similarity))
+
+    def sets_of(batch: pa.RecordBatch) -> pa.ListArray:
+        return shingler.value.sets(batch["text"])
+
+    described = stage(map_texts(texts, lambda batch: _describe(batch, sets_of(batch), similarity), _DESCRIBED)).rows
+    linkable = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    classed = lookup(linkable, stage(_holders(linkable, "digest").where("shared")), ["digest"], ["doc_id"])
+    candidates = stage(_candidates(classed.where("coalesce(smallest = doc_id, true)"))).rows
+    members = stage(_neighbourhoods(candidates)).rows
+    sets = stage(_sets_of_members(texts, members, sets_of))
+    weights = sets.rows.select("doc_id", (F.size("shingles") + _SET_WEIGHT).alias("weight"))
+    return _Routed(
+        described=described,
+        copies=classed.where("smallest != doc_id").selectExpr("doc_id AS node", "smallest AS other"),
+        members=members.join(weights.hint("merge"), "doc_id").withColumn("settled", F.lit(False)),
+        sets=sets,
+    )
+
+
 def _ordered_for(texts: DataFrame, similarity: Similarity) -> Shingler:
     """A shingler that knows the corpus's boilerplate. Tasks report only what they see repeated."""
     width = similarity.shingle_words
@@ -185,22 +224,17 @@ def _sets_of_members(
     )
 
 
-def _linked(members: DataFrame, sets: Staged, similarity: Similarity) -> DataFrame:
+def _spanning_links(routed: _Routed, similarity: Similarity) -> DataFrame:
     """`LINKS` that connect exactly what the similar pairs in all neighbourhoods connect."""
-    weights = sets.rows.select("doc_id", (F.size("shingles") + _SET_WEIGHT).alias("weight"))
-    weighed = members.join(weights.hint("merge"), "doc_id").withColumn("settled", F.lit(False))
-    blocked = stage(_in_blocks(weighed, similarity), most=F.max("blocks"))
-    with_next = "array(struct(block AS a, block AS b), struct(block AS a, (block + 1) % blocks AS b), "
-    with_next += "struct((block + blocks - 1) % blocks AS a, block AS b))"
-    links = _join_tiles(blocked.rows, with_next, sets, similarity)
+    blocked = stage(_in_blocks(routed.members, similarity), most=F.max("blocks"))
+    links = _join_tiles(blocked.rows, _WITH_NEXT, routed.sets, similarity, smallest_reachable)
     # In a ring of up to three blocks, each has met all the others.
     if (blocked.metrics["most"] or 0) <= 3:
         return links
     roots = components(links)
     large = _marked_settled(blocked.rows.where("blocks > 3").select("hood", "doc_id", "weight"), roots)
-    partners = "IF(settled, IF(loose > 0, sequence(0, loose - 1), array()), sequence(0, blocks - 1))"
-    with_rest = f"transform({partners}, other -> struct(block AS a, other AS b))"
-    return roots.rows.union(_join_tiles(_in_blocks(large, similarity), with_rest, sets, similarity))
+    further = _join_tiles(_in_blocks(large, similarity), _WITH_REST, routed.sets, similarity, smallest_reachable)
+    return roots.rows.union(further)
 
 
 def _in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -226,7 +260,13 @@ def _marked_settled(members: DataFrame, roots: Staged) -> DataFrame:
     return marked.selectExpr("hood", "doc_id", "weight", "root = largest AS settled")
 
 
-def _join_tiles(blocked: DataFrame, block_pairs: str, sets: Staged, similarity: Similarity) -> DataFrame:
+def _join_tiles(
+    blocked: DataFrame,
+    block_pairs: str,
+    sets: Staged,
+    similarity: Similarity,
+    as_links: Callable[[np.ndarray, np.ndarray], pa.RecordBatch],
+) -> DataFrame:
     """Send each member's set to the tiles of the pairs of blocks that an expression lists, and join those."""
     ratio = similarity.ratio
 
@@ -238,10 +278,14 @@ def _join_tiles(blocked: DataFrame, block_pairs: str, sets: Staged, similarity:
         for number, matches in trie.join(probing["shingles"].combine_chunks(), ratio):
             similar[number, matches] = True
         first, second = np.nonzero(similar)
-        return pa.table(smallest_reachable(stored_ids[first], probing_ids[second]))
+        return pa.table(as_links(stored_ids[first], probing_ids[second]))
 
     unordered = f"array_distinct(transform({block_pairs}, p -> struct(least(p.a, p.b) AS a, greatest(p.a, p.b) AS b)))"
     places = blocked.selectExpr("hood", "doc_id", "block", f"inline({unordered})")
     places = places.selectExpr("hood", "a", "b", "doc_id", "block = a AS is_stored", "block = b AS is_probing")
     tiles = lookup(sets.rows, stage(places), ["doc_id"], ["doc_id"], "inner")
     return tiles.groupBy("hood", "a", "b").applyInArrow(join, LINKS)
+
+
+def _every_pair(first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"node": np.maximum(first, second), "other": np.minimum(first, second)})

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rowferry.llm.components import LINKS, components
-from rowferry.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups
+from rowferry.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from rowferry.llm.set_trie import SetTrie
 from rowferry.operators import skew
 from tests.llm.corpus import ODD_TEXTS, documents, prose, shingles_of, words_of
@@ -71,6 +71,17 @@ def test_a_group_of_many_blocks_loses_no_link_even_if_nothing_is_broadcast(spark
     assert sorted(near_duplicate_groups(documents(spark, texts), similarity).collect()) == expected
 
 
+def test_every_link_between_different_sets_is_found(spark):
+    rng, similarity = random.Random(4), Similarity(2, 0.7, block_shingles=3000)
+    texts = [edited(prose(seed % 12, 9 + 5 * (seed % 12) ** 2), rng, seed % 12 * (seed % 5)) for seed in range(240)]
+    sets = [shingles_of(text, 2) for text in texts]
+    first = [sets.index(one) for one in sets]
+    expected = [(b, a, True) for b, a in enumerate(first) if a != b]
+    pairs = combinations(sorted(set(first)), 2)
+    expected += [(b, a, False) for a, b in pairs if is_similar(sets[a], sets[b], similarity.ratio)]
+    assert sorted(similar_pairs(documents(spark, texts), similarity).collect()) == sorted(expected)
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 300), prose(2, 300)
     pairs = [(7, text), *[(3, text + " more")] * 2, (9, text.upper()), (4, other), (None, text), (5, None), (6, "")]
