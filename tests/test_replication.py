@@ -126,11 +126,11 @@ def test_a_feed_without_a_usable_layout_creates_nothing(spark, inbox, target, fi
 
 @pytest.mark.parametrize("failing", ["target", "_quarantine"])
 def test_a_failed_write_fails_the_job(spark, inbox, target, monkeypatch, failing):
-    def adopt(table, _):
+    def commit(table, *_):
         if table.folder.path.endswith(failing):
             raise OSError("disk full")
 
-    monkeypatch.setattr(Table, "adopt", adopt)
+    monkeypatch.setattr(Table, "_commit", commit)
     with pytest.raises(OSError, match="disk full"):
         replicate(spark, inbox.deliver(message(1, "a,1,I\nbad")), target)
 
