@@ -34,6 +34,7 @@ class Search:
         shard_pieces: About so many pieces are packed together. A shard may waste part of one sequence.
         islands: The populations per shard.
         population: The packings per island.
+        founders: How many of those are built from nothing, which costs far more than breeding one.
         epochs: How often each island evolves. Elites migrate in between.
         children: How many packings an island breeds per epoch, unless it has reached the lower bound.
         seed: Makes a search repeatable.
@@ -42,6 +43,7 @@ class Search:
     shard_pieces: int = 16_384
     islands: int = 3
     population: int = 4
+    founders: int = 2
     epochs: int = 3
     children: int = 40
     seed: int = 0
@@ -127,7 +129,7 @@ def _evolved(lengths: DataFrame, shards: int, capacity: int, search: Search) ->
             shard, home = rows["shard"][0].as_py(), rows["island"][0].as_py()
             ordered, population = _read(rows)
             island = Island(ordered, capacity, np.random.default_rng([search.seed, shard, home, number]))
-            population = population or island.founders(search.population)
+            population = population or island.founders(search.founders)
             population = island.evolve(population, search.population, search.children)
             return _written(shard, ordered, [(home, population), ((home + 1) % search.islands, population[:1])])
 
