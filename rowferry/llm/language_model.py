@@ -29,7 +29,6 @@ from rowferry.workspace import new_folder, stage
 
 # What is added to the count of every token, and of the one that stands for all unknown words.
 PSEUDO_COUNT = 0.1
-RECORDS_AT_ONCE = 500_000
 
 # The id of the token that ends a text. It also stands before the first word, as its context.
 _BOUNDARY = 0
@@ -132,27 +131,27 @@ class LanguageModel:
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         gatherers = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        there, back = packets.Route.to(self.vocabulary.shards), packets.Route.to(gatherers)
 
         def ask(batch: pa.RecordBatch) -> pa.RecordBatch:
             vocabulary = shared.value.vocabulary
             (u, v, w), lengths = vocabulary.trigrams(batch["text"])
-            return packets.pack(vocabulary.shard_of(u, v), [u, v, w, batch["doc_id"].to_numpy()[owners_of(lengths)]])
+            return there.send(vocabulary.shard_of(u, v), [u, v, w, batch["doc_id"].to_numpy()[owners_of(lengths)]])
 
         def answer(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, records in packets.unpack(rows, 4, RECORDS_AT_ONCE):
+            for shard, records in packets.unpack(rows, 4):
                 partial = _totals(records[3], shared.value._token_figures(shard, records[:3]))
-                yield packets.pack(mixed(partial[0]) % gatherers, partial)
+                yield back.send(mixed(partial[0]) % gatherers, partial)
 
         def gather(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, records in packets.unpack(rows, 5, RECORDS_AT_ONCE):
+            for _, records in packets.unpack(rows, 5):
                 totals = _totals(records[0], records[1:])
                 yield pa.record_batch(totals, ["doc_id", "tokens", "unknown", "steps", "base"])
 
         no_id = F.lit(-(2**63))
         texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), no_id).alias("doc_id"), "text")
-        # Packets are answered independently, so Spark may split those of a shard that gets too many.
-        asked = map_texts(texts, ask, packets.PACKETS).hint("rebalance", "shard").sortWithinPartitions("shard")
-        answered = asked.mapInArrow(answer, packets.PACKETS).hint("rebalance", "shard").sortWithinPartitions("shard")
+        asked = packets.by_shard(there.forward(map_texts(texts, ask, packets.PACKETS), 4))
+        answered = packets.by_shard(back.forward(asked.mapInArrow(answer, packets.PACKETS), 5))
         partial = answered.mapInArrow(gather, "doc_id bigint, tokens bigint, unknown bigint, steps bigint, base bigint")
         return partial.groupBy(F.nullif("doc_id", no_id).alias("doc_id")).agg(
             F.sum("tokens").alias("n_tokens"),
@@ -178,12 +177,12 @@ class LanguageModel:
     def _build(self, texts: DataFrame, word_counts: DataFrame) -> None:
         """Send each shard its trigrams, and the counts of the rare words that end them, and write its trie."""
         spark, shards = texts.sparkSession, self.vocabulary.shards
-        shared = spark.sparkContext.broadcast(self)
+        shared, route = spark.sparkContext.broadcast(self), packets.Route.to(shards)
 
         def trigram_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
             vocabulary = shared.value.vocabulary
             records = _counted(*vocabulary.trigrams(batch["text"])[0])
-            return packets.pack(vocabulary.shard_of(*records[:2]), records)
+            return route.send(vocabulary.shard_of(*records[:2]), records)
 
         def rare_endings(batch: pa.RecordBatch) -> pa.RecordBatch:
             vocabulary = shared.value.vocabulary
@@ -194,10 +193,10 @@ class LanguageModel:
         def as_packets(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in rows:
                 shard, mark, word, count = (column.to_numpy() for column in batch.columns)
-                yield packets.pack(shard, [mark, mark, word, count])
+                yield route.send(shard, [mark, mark, word, count])
 
         def write(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, parts in groupby(packets.unpack(rows, 4, RECORDS_AT_ONCE), lambda part: part[0]):
+            for shard, parts in groupby(packets.unpack(rows, 4), lambda part: part[0]):
                 shared.value._write_shard(shard, (records for _, records in parts))
                 yield pa.record_batch({"shard": [shard]})
 
@@ -205,7 +204,7 @@ class LanguageModel:
         rare = rare.join(word_counts.hint("merge"), "word").select("shard", F.lit(_WORD_COUNT), "word", "n")
         every_shard = spark.range(0, shards, 1, 1 + shards // 10_000).select("id", *[F.lit(_NOTHING)] * 3)
         records = rare.union(every_shard).toDF("shard", "mark", "word", "n").mapInArrow(as_packets, packets.PACKETS)
-        records = records.union(map_texts(texts, trigram_counts, packets.PACKETS))
+        records = route.forward(records.union(map_texts(texts, trigram_counts, packets.PACKETS)), 4)
         spread(records, 4 * shards, "shard").sortWithinPartitions("shard").mapInArrow(write, "shard bigint").count()
 
     def _write_shard(self, shard: int, parts: Iterable[np.ndarray]) -> None:

@@ -2,15 +2,58 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
 from rowferry.llm.arrays import run_starts
 
 PACKETS = "shard int, packet binary"
+RECORDS_AT_ONCE = 500_000
+# With more destinations than these, the records that a task has at hand would leave only a few for each packet.
+MAX_FAN_OUT = 16_384
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to the shards: direct, or through `relays` that each serve some of them.
+
+    Shards grow in number with the corpus, so in the end every record would need a packet of its own. With relays, a
+    sender and a relay each address only the square root of that number. The same records arrive either way.
+    """
+
+    relays: int = 0
+
+    @classmethod
+    def to(cls, shards: int) -> Route:
+        """The route that suits so many shards."""
+        return cls(math.isqrt(shards) if shards > MAX_FAN_OUT else 0)
+
+    def send(self, shards: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+        """`pack` records for the first leg of their way."""
+        if not self.relays:
+            return pack(shards, columns)
+        onward, relay = np.divmod(shards.astype(np.int64), self.relays)
+        return pack(relay, [*columns, onward])
+
+    def forward(self, sent: DataFrame, columns: int) -> DataFrame:
+        """Turn what was sent into `PACKETS` for the shards themselves."""
+
+        def repack(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for relay, (*records, onward) in unpack(rows, columns + 1):
+                yield pack(onward * self.relays + relay, records)
+
+        return by_shard(sent).mapInArrow(repack, PACKETS) if self.relays else sent
+
+
+def by_shard(packets: DataFrame) -> DataFrame:
+    """Shuffle packets that can be handled independently. Spark may split those of a shard that gets too many."""
+    return packets.hint("rebalance", "shard").sortWithinPartitions("shard")
 
 
 def pack(shards: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
@@ -27,7 +70,9 @@ def pack(shards: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"shard": shards[order[starts]].astype(np.int32), "packet": pa.array(packets, pa.binary())})
 
 
-def unpack(rows: Iterable[pa.RecordBatch], columns: int, at_once: int) -> Iterator[tuple[int, np.ndarray]]:
+def unpack(
+    rows: Iterable[pa.RecordBatch], columns: int, at_once: int = RECORDS_AT_ONCE
+) -> Iterator[tuple[int, np.ndarray]]:
     """From packets that are sorted by shard: a shard and about `at_once` of its records, one column per record."""
     decompressor = zstandard.ZstdDecompressor()
     current, pending, count = None, [], 0
