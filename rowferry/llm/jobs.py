@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.llm import bpe, licenses, packing, pii, quality
+from rowferry.llm import bpe, fingerprints, licenses, packing, pii, quality
 from rowferry.llm.jaccard_join import Similarity, near_duplicate_groups
 from rowferry.llm.language_model import LanguageModel
 from rowferry.llm.toxicity import ToxicityModel
@@ -65,10 +65,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge(measured.rows).select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
-def sequence_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of these documents lies in the training sequences."""
+def sequence_plan(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Where each piece of these documents lies in the training sequences, and on request its token `ids`."""
     tokenizer = bpe.Tokenizer.load(TRAINING_TOKENIZER)
-    pieces = packing.cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, with_ids=False)
+    pieces = packing.cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, with_ids)
     return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
@@ -89,6 +89,11 @@ def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the sketch by which its overlap with other documents, or whole corpora, can be estimated."""
+    return fingerprints.with_sketch(read_table(spark, data_dir, "documents")).select("doc_id", "sketch")
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The classifier for a corpus, learned from its labels but for a fifth that is held out."""
     labels = read_table(spark, data_dir, "labels").where(~is_held_out(5))
