@@ -1,17 +1,24 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before has kept, and the corpus folder. Its result is written as Parquet
-to the shared folder, so a lost executor costs only part of the current stage.
+to the shared folder, so a lost executor costs only part of the current stage. As a script, it keeps every stage's
+documents and the finished sequences in an output folder, and takes up an interrupted run where that stopped.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.llm import jaccard_join, jobs, pii, quality
+from rowferry.files import Folder
+from rowferry.llm import jaccard_join, jobs, packing, pii, quality
+from rowferry.session import build_session
 from rowferry.workspace import stage
 
+_ORIGIN = "_corpus"
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the quality rules, weighed on these documents, take for good."""
@@ -38,6 +45,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return jobs.sequence_plan(docs)
 
 
+def assemble_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """`pack_sequences`, as one row per sequence with its token ids."""
+    return packing.assemble(jobs.sequence_plan(docs, with_ids=True))
+
+
 STAGES = [
     ("quality_rules", drop_low_quality),
     ("toxicity", drop_toxic),
@@ -53,3 +65,43 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir)).rows
     return docs
+
+
+def prepare(spark: SparkSession, corpus_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Write the documents that each stage keeps, and the training `sequences`, to subfolders of those names.
+
+    A subfolder appears only once it is whole, and one that exists is not computed again. So use a new output folder
+    whenever the corpus has changed. Returns the rows of each subfolder, in the order of the stages.
+
+    Raises:
+        ValueError: The output folder holds anything but a run on this corpus folder.
+    """
+    docs = jobs.read_table(spark, corpus_dir, "documents")
+    output, origin = Folder(spark, output_dir), Folder(spark, corpus_dir).qualified
+    if not output.has(_ORIGIN) and all(name.startswith(("_", ".")) for name in output.names()):
+        output.create_text(_ORIGIN, origin)
+    if not output.has(_ORIGIN) or output.read_text(_ORIGIN) != origin:
+        raise ValueError(f"{output_dir} holds files that were not made from {corpus_dir}")
+    results = {}
+    for name, apply in [*STAGES[:-1], ("sequences", assemble_sequences)]:
+        if not output.has(name):
+            with output.temporary_child() as draft:
+                apply(spark, docs, corpus_dir).write.parquet(f"{draft}/rows")
+                output.move_in(f"{draft}/rows", name)
+        docs = results[name] = spark.read.parquet(output.child(name))
+    return results
+
+
+def main() -> None:
+    """`prepare` a corpus, and print how many rows each stage has left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder, or that of an interrupted run")
+    parser.add_argument("--cores", type=int, help="run on so many local threads instead of a cluster")
+    args = parser.parse_args()
+    for name, rows in prepare(build_session(args.cores), args.corpus_dir, args.output_dir).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
