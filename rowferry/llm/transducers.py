@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import re
 import sys
 import unicodedata
@@ -9,6 +10,7 @@ from bisect import bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cache
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters, and marks, that look like the ASCII character which is their key.
 LOOKALIKES = {
@@ -87,7 +89,13 @@ def deobfuscate(text: str) -> tuple[str, list[Alignment]]:
 
 @cache
 def _cascade() -> tuple[Transducer, ...]:
-    return _homoglyphs(), _spelled_digits(), _bracketed_signs(), _bare_signs()
+    return _escapes(), _homoglyphs(), _spelled_digits(), _bracketed_signs(), _joined_signs(), _bare_signs()
+
+
+def _escapes() -> Transducer:
+    """Resolve numbered HTML references such as `&#64;`, and `@`, `.` and `+` as HTML names them or URLs escape them."""
+    pattern = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus);|%(?:40|2[bBeE])"
+    return Transducer(re.compile(pattern), lambda match: html.unescape(unquote(match[0])))
 
 
 def _homoglyphs() -> Transducer:
@@ -127,6 +135,12 @@ def _bracketed_signs() -> Transducer:
     return Transducer(re.compile(pattern, re.IGNORECASE), _sign)
 
 
+def _joined_signs() -> Transducer:
+    """Turn `_dot_` and `-dot-` into signs, and `_at_` and `-at-` too if a dot in the domain is spelled that way."""
+    pattern = r"([_-])(?:(?P<at>(?i:at)\1(?=[A-Za-z0-9.-]{1,63}?\1(?i:dot)\1))|(?i:dot)\1)"
+    return Transducer(re.compile(pattern), _sign)
+
+
 def _bare_signs() -> Transducer:
     """Turn ` dot ` and ` @ ` into signs. ` at ` is common in prose, so it needs a further hint.
 

@@ -99,3 +99,27 @@ def test_redaction_masks_overlapping_spans_once_and_touches_nothing_else(spark):
     texts = [*ODD_TEXTS, "é jоhn@example.org or +1 (555) 010-1234, 192 dot 0 dot 2 dot 1."]
     found = by_id(pii.redact(documents(spark, texts)))
     assert [found[doc_id].text for doc_id in range(len(texts))] == [*ODD_TEXTS, "é [EMAIL] or [PHONE], [IP]."]
+
+
+# The identifiers are made up for the test.
+@pytest.mark.parametrize(
+    ("kind", "written"),
+    [
+        ("email", "".join(f"&#{ord(char)};" for char in "jane@example.org")),
+        ("email", "jane&commat;example&period;org"),
+        ("email", "jane&#xFF20;example.or&#x67;"),
+        ("email", "jane%40example%2Eorg"),
+        ("email", "jane_dot_doe_AT_example_DOT_org"),
+        ("email", "jane-at-my-example-dot-org"),
+        ("ip", "192-dot-0-dot-2-dot-1"),
+        ("phone", "%2B1 202 555 0100"),
+    ],
+)
+def test_escaped_and_joined_identifiers_map_back_to_their_source_characters(kind, written):
+    before = "caf&#233; &#0;&#1;&#xD800;&#9999999; ?to="
+    assert pii.spans_in(f"{before}{written} &#33;") == [(kind, len(before), len(before + written), True)]
+
+
+@pytest.mark.parametrize("text", ["stay-at-home.org", "created_at_utc.day", "a polka-dot-print", "up 5%40 times"])
+def test_compounds_and_stray_escapes_are_no_identifiers(text):
+    assert pii.spans_in(text) == []
