@@ -58,13 +58,16 @@ class Alignment:
 
 @dataclass(frozen=True)
 class Transducer:
-    """Replaces what a pattern matches and copies the rest."""
+    """Replaces what a pattern matches and copies the rest. If given, a match has a character of `needs_any`."""
 
     pattern: re.Pattern
     replace: Callable[[re.Match], str]
+    needs_any: str = ""
 
     def rewrite(self, text: str) -> tuple[str, Alignment]:
         """The rewritten text, and its alignment with the given one."""
+        if self.needs_any and not any(char in text for char in self.needs_any):
+            return text, Alignment()
         parts, alignment, copied, length = [], Alignment(), 0, 0
         for match in self.pattern.finditer(text):
             replacement = self.replace(match)
@@ -95,7 +98,7 @@ def _cascade() -> tuple[Transducer, ...]:
 def _escapes() -> Transducer:
     """Resolve numbered HTML references such as `&#64;`, and `@`, `.` and `+` as HTML names them or URLs escape them."""
     pattern = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus);|%(?:40|2[bBeE])"
-    return Transducer(re.compile(pattern), lambda match: html.unescape(unquote(match[0])))
+    return Transducer(re.compile(pattern), lambda match: html.unescape(unquote(match[0])), "&%")
 
 
 def _homoglyphs() -> Transducer:
@@ -116,8 +119,10 @@ def _homoglyphs() -> Transducer:
 
 def _spelled_digits() -> Transducer:
     """Turn `plus four four two` into `+442`."""
-    name = rf"(?:{'|'.join(_DIGITS)})\b"
-    initials = "".join({"p", *(word[0] for word in _DIGITS)})
+    # A branch is skipped at once only if its first letter is matched with regard to case.
+    rests = {first: "|".join(word[1:] for word in _DIGITS if word[0] == first) for first, *_ in _DIGITS}
+    branches = "|".join(f"[{first}{first.upper()}](?i:{rest})" for first, rest in rests.items())
+    name, initials = rf"(?:{branches})\b", "p" + "".join(rests)
 
     def replace(match: re.Match) -> str:
         names = re.findall(r"\w+", match["names"].lower())
@@ -125,20 +130,20 @@ def _spelled_digits() -> Transducer:
             return match[0]
         return "+" * bool(match["plus"]) + "".join(_DIGITS[word] for word in names)
 
-    pattern = rf"\b(?=[{initials}])(?P<plus>plus )?(?P<names>{name}(?:(?:,? |-){name})*+)"
-    return Transducer(re.compile(pattern, re.IGNORECASE), replace)
+    pattern = rf"\b(?=[{initials}{initials.upper()}])(?P<plus>[pP](?i:lus) |)(?P<names>{name}(?:(?:,? |-){name})*+)"
+    return Transducer(re.compile(pattern), replace)
 
 
 def _bracketed_signs() -> Transducer:
     """Turn `[at]` and `(dot)` into signs, with the spaces around them."""
     pattern = rf" ?[\[({{<] ?(?:(?P<at>{AT_NAMES}|@)|{DOT_NAMES}|\.) ?[\])}}>] ?"
-    return Transducer(re.compile(pattern, re.IGNORECASE), _sign)
+    return Transducer(re.compile(pattern, re.IGNORECASE), _sign, "[({<")
 
 
 def _joined_signs() -> Transducer:
     """Turn `_dot_` and `-dot-` into signs, and `_at_` and `-at-` too if a dot in the domain is spelled that way."""
     pattern = r"([_-])(?:(?P<at>(?i:at)\1(?=[A-Za-z0-9.-]{1,63}?\1(?i:dot)\1))|(?i:dot)\1)"
-    return Transducer(re.compile(pattern), _sign)
+    return Transducer(re.compile(pattern), _sign, "_-")
 
 
 def _bare_signs() -> Transducer:
