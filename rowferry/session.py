@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+_PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 def build_session(cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session on `cores` local threads, or else on the cluster `spark-submit` names."""
@@ -12,6 +14,8 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Every feed's table has generated code of its own, reused from portion to portion.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # An isolated session compiles that code anew for each stream, and asks over the network for every class.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
@@ -19,10 +23,14 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
         config |= {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": "8g",
+            # One process does all the work, so throughput matters more than short pauses.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=256m",
             "spark.sql.shuffle.partitions": str(cores),
             # Messages compress twentyfold, so even small files are worth splitting.
             "spark.sql.files.openCostInBytes": "512k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+            # Without Hadoop's native library, the default manager starts several processes for each local rename.
+            "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_CHECKPOINT_FILES,
             "spark.ui.showConsoleProgress": "false",
         }
     return SparkSession.builder.appName("rowferry").config(map=config | (settings or {})).getOrCreate()
