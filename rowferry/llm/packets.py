@@ -18,6 +18,9 @@ RECORDS_AT_ONCE = 500_000
 # With more destinations than these, the records that a task has at hand would leave only a few for each packet.
 MAX_FAN_OUT = 16_384
 
+# The bytes that a small number may take in a packet. Any other takes eight.
+_NARROW_WIDTHS = (1, 2, 3)
+
 
 @dataclass(frozen=True)
 class Route:
@@ -57,16 +60,13 @@ def by_shard(packets: DataFrame) -> DataFrame:
 
 
 def pack(shards: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
-    """Rows of `PACKETS` that hold the records of each shard, in their order.
-
-    A packet has the bytes of equal significance side by side, since most of the high ones are zero.
-    """
+    """Rows of `PACKETS` that hold the records of each shard, in their order."""
     order = np.sort(shards.astype(np.int64) << 32 | np.arange(len(shards))) & 0xFFFFFFFF
     starts = run_starts(shards[order])
     compressor, packets = zstandard.ZstdCompressor(level=1), []
     for members in np.split(order, starts[1:]) if len(order) else ():
         records = np.array([column[members] for column in columns], "<i8")
-        packets.append(compressor.compress(np.concatenate(list(records.view(np.uint8).reshape(-1, 8).T))))
+        packets.append(compressor.compress(_narrowed(records.ravel())))
     return pa.record_batch({"shard": shards[order[starts]].astype(np.int32), "packet": pa.array(packets, pa.binary())})
 
 
@@ -81,13 +81,40 @@ def unpack(
             if pending and (shard != current or count >= at_once):
                 yield current, _drained(pending)
                 count = 0
-            planes = np.frombuffer(decompressor.decompress(packet.as_buffer()), np.uint8).reshape(8, -1)
-            pending.append(np.stack(planes, axis=1).view("<i8").reshape(columns, -1))
+            content = np.frombuffer(decompressor.decompress(packet.as_buffer()), np.uint8)
+            pending.append(_widened(content).reshape(columns, -1))
             current, count = shard, count + pending[-1].shape[1]
     if pending:
         yield current, _drained(pending)
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Integers as bytes that compress well: their count, the width class of each, and the members of each class.
+
+    The sign moves to the lowest bit, so that small negative numbers are narrow too. Narrow numbers have their bytes of
+    equal significance side by side. Wide ones are mostly hashes, which stay whole so that repeats can be found.
+    """
+    unsigned = (values << 1 ^ values >> 63).view("<u8")
+    classes = sum((unsigned >= 256**width).view(np.uint8) for width in _NARROW_WIDTHS)
+    parts = [np.array([len(values)], "<u4").view(np.uint8), classes]
+    for number, width in enumerate(_NARROW_WIDTHS):
+        parts.extend(unsigned[classes == number].view(np.uint8).reshape(-1, 8).T[:width])
+    return np.concatenate([*parts, unsigned[classes == len(_NARROW_WIDTHS)].view(np.uint8)])
+
+
+def _widened(content: np.ndarray) -> np.ndarray:
+    """The integers that were `_narrowed`."""
+    end = 4 + int(content[:4].view("<u4")[0])
+    classes, unsigned = content[4:end], np.empty(end - 4, "<u8")
+    for number, width in enumerate(_NARROW_WIDTHS):
+        places = np.flatnonzero(classes == number)
+        start, end = end, end + width * len(places)
+        planes = content[start:end].reshape(width, -1).astype(np.uint32)
+        unsigned[places] = sum(plane << 8 * place for place, plane in enumerate(planes))
+    unsigned[classes == len(_NARROW_WIDTHS)] = content[end:].view("<u8")
+    return (unsigned >> 1).view("<i8") ^ -(unsigned & 1).view("<i8")
+
+
 def _drained(pending: list[np.ndarray]) -> np.ndarray:
     records = np.hstack(pending)
     pending.clear()

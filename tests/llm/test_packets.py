@@ -1,9 +1,31 @@
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from rowferry.llm import packets
 from rowferry.llm.language_model import LanguageModel
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
+WIDTH_BORDERS = [sign * 2**bits + step for sign in (1, -1) for bits in (7, 15, 23) for step in (-1, 0, 1)]
+NUMBERS = st.sampled_from([0, -(2**63), 2**63 - 1, *WIDTH_BORDERS]) | st.integers(-(2**63), 2**63 - 1)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), NUMBERS, NUMBERS)))
+def test_records_reach_their_shards_unchanged_and_in_order(records):
+    shards, *columns = np.array(records, np.int64).reshape(-1, 3).T
+    unpacked = packets.unpack([packets.pack(shards, columns)], 2)
+    arrived = [(shard, *record) for shard, part in unpacked for record in part.T.tolist()]
+    assert arrived == sorted(records, key=lambda record: record[0])
+
+
+def test_a_few_hashes_do_not_widen_the_small_numbers_among_them():
+    rng, count = np.random.default_rng(0), 10_000
+    is_hash = rng.random(count) < 0.1
+    values = np.where(is_hash, rng.integers(2**62, 2**63, count), rng.integers(-100, 100, count))
+    (packet,) = packets.pack(np.zeros(count, int), [values])["packet"].to_pylist()
+    assert len(packet) < 1.2 * np.where(is_hash, 8, 1).sum()
+
 
 def test_records_for_millions_of_shards_still_share_their_packets():
     shards = np.random.default_rng(0).integers(0, 4000**2, 400_000)
