@@ -50,6 +50,18 @@ def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return coded.dictionary.to_numpy()[order], places[coded.indices.to_numpy()].reshape(values.shape)
 
 
+def ranked_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`ranked`, for integers from 0 that seldom repeat. Where bits are to spare, each carries its index in the sort."""
+    index_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + index_bits > 63:
+        return ranked(keys)
+    tagged = keys.astype(np.int64) << index_bits | np.arange(len(keys))
+    tagged.sort()
+    starts, places = run_starts(tagged >> index_bits), np.empty(len(keys), np.int32)
+    places[tagged & ((1 << index_bits) - 1)] = owners_of(np.diff(starts, append=len(keys)))
+    return tagged[starts] >> index_bits, places
+
+
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """A ragged array as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -7,7 +7,7 @@ from functools import cached_property
 
 import numpy as np
 
-from rowferry.llm.arrays import offsets_of
+from rowferry.llm.arrays import offsets_of, ranges, ranked_keys
 
 # A value is fetched with one unaligned read of 8 bytes, in which it may begin at bit 7.
 _MAX_WIDTH = 56
@@ -66,21 +66,17 @@ class EliasFano:
         return (self._ones.select(places) - places) << self._header[1] | self._low[places]
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each value, the place of the first element that is no smaller, and whether that one is equal."""
+        """For each value, the place of the first element that is no smaller, and whether that one is equal.
+
+        Only the elements that share their high part with some value are read, each of them once.
+        """
         width = self._header[1]
-        highs, lows = np.minimum(values >> width, self._zeros.count - 1), values & ((1 << width) - 1)
+        highs, bucket = ranked_keys(np.minimum(values >> width, self._zeros.count - 1))
         begin = np.where(highs > 0, self._zeros.select(np.maximum(highs - 1, 0)) - highs + 1, 0)
-        end = self._zeros.select(highs) - highs
-        undecided = np.flatnonzero(begin < end)
-        first, count, sought = begin[undecided], (end - begin)[undecided], lows[undecided]
-        while len(undecided):
-            half = count >> 1
-            below = self._low[first + half] < sought
-            first, count = first + below * (half + 1), (count - below) >> 1
-            begin[undecided] = first
-            going_on = np.flatnonzero(count > 0)
-            undecided, first, count, sought = undecided[going_on], first[going_on], count[going_on], sought[going_on]
-        return begin, (begin < end) & (self._low[begin] == lows)
+        sizes = self._zeros.select(highs) - highs - begin
+        elements = np.repeat(highs << width, sizes) | self._low[ranges(begin, sizes)]
+        found = np.searchsorted(elements, values)
+        return found + (begin - offsets_of(sizes)[:-1])[bucket], np.append(elements, -1)[found] == values
 
     @cached_property
     def _header(self) -> list[int]:

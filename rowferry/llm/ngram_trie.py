@@ -14,7 +14,7 @@ from itertools import batched
 import numpy as np
 
 from rowferry.llm import storage
-from rowferry.llm.arrays import offsets_of, ranked, run_starts
+from rowferry.llm.arrays import offsets_of, ranked, ranked_keys, run_starts
 from rowferry.llm.elias_fano import EliasFano, PackedInts
 
 DISCOUNT = 0.9
@@ -164,8 +164,9 @@ def _by_size(ids: np.ndarray) -> list[np.ndarray]:
 
 def _nodes(parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Number the distinct pairs in their order. Returns each pair's number, and the parent and label of each number."""
-    keys, numbers = np.unique(parents.astype(np.int64) << 32 | labels, return_inverse=True)
-    return numbers.astype(np.int32), (keys >> 32).astype(np.int32), keys.astype(np.int32)
+    bits = int(labels.max(initial=0)).bit_length()
+    keys, numbers = ranked_keys(parents.astype(np.int64) << bits | labels)
+    return numbers, (keys >> bits).astype(np.int32), (keys & ((1 << bits) - 1)).astype(np.int32)
 
 
 def _interpolated(

@@ -98,8 +98,8 @@ def _narrowed(values: np.ndarray) -> np.ndarray:
     classes = sum((unsigned >= 256**width).view(np.uint8) for width in _NARROW_WIDTHS)
     parts = [np.array([len(values)], "<u4").view(np.uint8), classes]
     for number, width in enumerate(_NARROW_WIDTHS):
-        parts.extend(unsigned[classes == number].view(np.uint8).reshape(-1, 8).T[:width])
-    return np.concatenate([*parts, unsigned[classes == len(_NARROW_WIDTHS)].view(np.uint8)])
+        parts.extend(unsigned.compress(classes == number).view(np.uint8).reshape(-1, 8).T[:width])
+    return np.concatenate([*parts, unsigned.compress(classes == len(_NARROW_WIDTHS)).view(np.uint8)])
 
 
 def _widened(content: np.ndarray) -> np.ndarray:
