@@ -2,8 +2,9 @@
 
 Nothing is pruned, so the model grows with the corpus and no machine could hold it. It lies in shards of bounded
 size, each an Elias-Fano trie. To build or to query them, trigrams are shuffled to the shard of their middle word.
-A frequent middle word is split over several shards by the word before it. Each of those backs off to bigram
-probabilities from its own share of the contexts, so every distribution still sums to one.
+A frequent middle word is split over several shards by the word before it. Its bigrams are counted over all of those,
+so splitting changes no score. Each such bigram lies in the shards that saw it and in one home shard, which is asked
+whenever another lacks it.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ PSEUDO_COUNT = 0.1
 
 # The id of the token that ends a text. It also stands before the first word, as its context.
 _BOUNDARY = 0
-# In place of a first word, marks a record that gives the count of a rare word, or that says nothing.
-_WORD_COUNT, _NOTHING = -1, -2
+# In place of a first word, marks a record that counts a rare word or a split word's bigram, or that says nothing.
+_WORD_COUNT, _BIGRAM_COUNT, _NOTHING = -1, -2, -3
 # Scores are summed as integers, so that the order of summing cannot change them.
 _UNITS_PER_DECADE = 2**32
 _ID_BITS = 21
@@ -76,10 +77,18 @@ class Vocabulary:
         v = np.roll(w, 1)
         return [np.where(v == _BOUNDARY, _BOUNDARY, np.roll(v, 1)), v, w], words.counts + 1
 
-    def shard_of(self, u: np.ndarray, v: np.ndarray) -> np.ndarray:
-        """The shard of each context. A word is split so that no share of it exceeds a quarter of a shard."""
+    def shares_of(self, v: np.ndarray) -> np.ndarray:
+        """Over how many shards each middle word is split, so that no share of it exceeds a quarter of a shard."""
         shares = np.append(np.minimum(1 + 4 * self.counts // self.shard_tokens, self.shards), 1)
-        return ((mixed(v + 1) >> 1) + mixed(u) % shares[np.minimum(v, len(self.counts))]) % self.shards
+        return shares[np.minimum(v, len(self.counts))]
+
+    def shard_of(self, u: np.ndarray, v: np.ndarray) -> np.ndarray:
+        """The shard of each context."""
+        return ((mixed(v + 1) >> 1) + mixed(u) % self.shares_of(v)) % self.shards
+
+    def home_of(self, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+        """The shard that has each bigram if it was seen at all."""
+        return self.shard_of(w, v)
 
     def counts_of(self, ids: np.ndarray, if_rare: np.ndarray) -> np.ndarray:
         """The training count of each token, given those of the rare ones."""
@@ -104,7 +113,7 @@ class LanguageModel:
         """Learn from every whole text, repeated rows included. A null or empty text is just an end.
 
         Args:
-            docs: The training documents, which are read three times. Without any, every text has probability 1.
+            docs: The training documents, which are read four times. Without any, every text has probability 1.
             folder: Where the shards go; by default a new folder in the shared one.
             shard_tokens: The training tokens per shard, which bound the memory of a task.
             common_words: How many words are broadcast with their counts. Only these are split over shards.
@@ -131,7 +140,7 @@ class LanguageModel:
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         gatherers = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        there, back = packets.Route.to(self.vocabulary.shards), packets.Route.to(gatherers)
+        there, back = packets.Route.to(self.vocabulary.shards), packets.Route.to(gatherers + self.vocabulary.shards)
 
         def ask(batch: pa.RecordBatch) -> pa.RecordBatch:
             vocabulary = shared.value.vocabulary
@@ -140,11 +149,19 @@ class LanguageModel:
 
         def answer(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, records in packets.unpack(rows, 4):
-                partial = _totals(records[3], shared.value._token_figures(shard, records[:3]))
+                figures, lacking = shared.value._token_figures(shard, records[:3])
+                partial = _totals(records[3], figures)
                 yield back.send(mixed(partial[0]) % gatherers, partial)
+                homes = shared.value.vocabulary.home_of(*records[1:3, lacking])
+                _, v, w, doc_ids = records[:, lacking][:, homes != shard]
+                yield back.send(gatherers + homes[homes != shard], [doc_ids, v, w, *np.zeros((2, len(v)), np.int64)])
 
         def gather(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, records in packets.unpack(rows, 5):
+            for destination, records in packets.unpack(rows, 5):
+                # Beyond the gatherers lie the home shards, which get bigrams in place of figures.
+                if destination >= gatherers:
+                    records[3] = Trie.open(shared.value.shard_uri(destination - gatherers)).bigram_gain(records[1:3])
+                    records[1:3] = 0
                 totals = _totals(records[0], records[1:])
                 yield pa.record_batch(totals, ["doc_id", "tokens", "unknown", "steps", "base"])
 
@@ -164,20 +181,50 @@ class LanguageModel:
         """Where a shard lies."""
         return f"{self.folder}/{shard // 1000}/{shard}.trie"
 
-    def _token_figures(self, shard: int, trigrams: np.ndarray) -> list[np.ndarray]:
+    def _token_figures(self, shard: int, trigrams: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """What each trigram adds to its text's tokens, unknown tokens, gain from context, and base score.
 
         Every token of a text is once the middle of a trigram, and its count is known where that is.
+        Also tells which trigrams end in a bigram that the shard lacks.
         """
-        steps, counts = Trie.open(self.shard_uri(shard)).query(trigrams)
+        steps, counts, lacking = Trie.open(self.shard_uri(shard)).query(trigrams)
         counts = self.vocabulary.counts_of(trigrams[1], counts)
         base = np.rint(np.log10(self.vocabulary.probability(counts)) * _UNITS_PER_DECADE)
-        return [np.ones_like(steps), counts == 0, steps, base]
+        return [np.ones_like(steps), counts == 0, steps, base], lacking
+
+    def _split_bigrams(self, texts: DataFrame) -> DataFrame:
+        """Per `shard`, the bigrams `v w` of split words, their `home`, and the `n` different words before them."""
+        shards = self.vocabulary.shards
+        shared, route = texts.sparkSession.sparkContext.broadcast(self), packets.Route.to(shards)
+
+        def split_trigrams(batch: pa.RecordBatch) -> pa.RecordBatch:
+            vocabulary = shared.value.vocabulary
+            (u, v, w), _ = vocabulary.trigrams(batch["text"])
+            split = vocabulary.shares_of(v) > 1
+            records = _counted(u[split], v[split], w[split])
+            return route.send(vocabulary.shard_of(*records[:2]), records)
+
+        def count(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, parts in groupby(packets.unpack(rows, 4), lambda part: part[0]):
+                _, v, w, _ = _summed(list(shared.value._collected(records for _, records in parts)))
+                shard, v, w, n = _summed([np.full_like(v, shard), v, w, np.ones_like(v)])
+                home = shared.value.vocabulary.home_of(v, w)
+                yield pa.record_batch({"shard": shard, "home": home, "v": v, "w": w, "n": n})
+
+        records = spread(route.forward(map_texts(texts, split_trigrams, packets.PACKETS), 4), 4 * shards, "shard")
+        columns = "shard bigint, home bigint, v bigint, w bigint, n bigint"
+        return records.sortWithinPartitions("shard").mapInArrow(count, columns)
 
     def _build(self, texts: DataFrame, word_counts: DataFrame) -> None:
-        """Send each shard its trigrams, and the counts of the rare words that end them, and write its trie."""
+        """Send each shard its trigrams, the whole counts of its split bigrams and rare words, and write its trie."""
         spark, shards = texts.sparkSession, self.vocabulary.shards
         shared, route = spark.sparkContext.broadcast(self), packets.Route.to(shards)
+        # A context lies in one shard only, so the counts of different words before a bigram add up.
+        seen = stage(self._split_bigrams(texts)).rows
+        merged = stage(seen.groupBy("home", "v", "w").agg(F.sum("n").alias("n"))).rows
+        # One row per split word, and only common words are split.
+        totals = merged.groupBy("v").agg(F.sum("n"), F.count("*")).toArrow().sort_by("v")
+        word_totals = spark.sparkContext.broadcast(np.array([column.to_numpy() for column in totals.columns]))
 
         def trigram_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
             vocabulary = shared.value.vocabulary
@@ -192,22 +239,27 @@ class LanguageModel:
 
         def as_packets(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in rows:
-                shard, mark, word, count = (column.to_numpy() for column in batch.columns)
-                yield route.send(shard, [mark, mark, word, count])
+                shard, *records = (column.to_numpy() for column in batch.columns)
+                yield route.send(shard, records)
 
         def write(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, parts in groupby(packets.unpack(rows, 4), lambda part: part[0]):
-                shared.value._write_shard(shard, (records for _, records in parts))
+                shared.value._write_shard(shard, (records for _, records in parts), word_totals.value)
                 yield pa.record_batch({"shard": [shard]})
 
-        rare = map_texts(texts, rare_endings, "shard bigint, word bigint").repartition("word").distinct()
-        rare = rare.join(word_counts.hint("merge"), "word").select("shard", F.lit(_WORD_COUNT), "word", "n")
-        every_shard = spark.range(0, shards, 1, 1 + shards // 10_000).select("id", *[F.lit(_NOTHING)] * 3)
-        records = rare.union(every_shard).toDF("shard", "mark", "word", "n").mapInArrow(as_packets, packets.PACKETS)
+        rare = merged.where(F.col("w") >= len(self.vocabulary.counts)).select("home", "w")
+        rare = map_texts(texts, rare_endings, "shard bigint, word bigint").union(rare).repartition("word").distinct()
+        rare = rare.join(word_counts.hint("merge"), "word").select("shard", *[F.lit(_WORD_COUNT)] * 2, "word", "n")
+        away = seen.where("shard != home").select("shard", "v", "w").join(merged.hint("merge"), ["v", "w"])
+        bigram = F.lit(_BIGRAM_COUNT), "v", "w", "n"
+        bigrams = away.select("shard", *bigram).union(merged.select("home", *bigram))
+        every_shard = spark.range(0, shards, 1, 1 + shards // 10_000).select("id", *[F.lit(_NOTHING)] * 4)
+        records = rare.union(bigrams).union(every_shard).toDF("shard", "mark", "v", "w", "n")
+        records = records.mapInArrow(as_packets, packets.PACKETS)
         records = route.forward(records.union(map_texts(texts, trigram_counts, packets.PACKETS)), 4)
         spread(records, 4 * shards, "shard").sortWithinPartitions("shard").mapInArrow(write, "shard bigint").count()
 
-    def _write_shard(self, shard: int, parts: Iterable[np.ndarray]) -> None:
+    def _collected(self, parts: Iterable[np.ndarray]) -> np.ndarray:
         records, limit = np.zeros((4, 0), np.int64), 2 * self.vocabulary.shard_tokens
         for part in parts:
             records = np.hstack([records, part])
@@ -215,6 +267,12 @@ class LanguageModel:
             if records.shape[1] > limit:
                 records = np.array(_summed(list(records)))
                 limit = max(limit, 2 * records.shape[1])
+        return records
+
+    def _write_shard(self, shard: int, parts: Iterable[np.ndarray], word_totals: np.ndarray) -> None:
+        records = self._collected(parts)
+        bigrams = records[1:, records[0] == _BIGRAM_COUNT]
+        merged = np.vstack([bigrams, word_totals[1:, positions_in(word_totals[0], bigrams[0])]])
         rare_ids, rare_counts = records[2:, records[0] == _WORD_COUNT]
         order, records = np.argsort(rare_ids), records[:, records[0] >= 0]
 
@@ -222,7 +280,7 @@ class LanguageModel:
             if_rare = np.append(rare_counts[order], 0)[positions_in(rare_ids[order], ids)]
             return self.vocabulary.probability(self.vocabulary.counts_of(ids, if_rare))
 
-        Trie.estimate(records[:3], records[3], unigram).save(self.shard_uri(shard))
+        Trie.estimate(records[:3], records[3], unigram, merged).save(self.shard_uri(shard))
 
 
 def _words(texts: pa.Array) -> tuple[Words, np.ndarray]:

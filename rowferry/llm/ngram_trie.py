@@ -100,18 +100,29 @@ class Trie:
     counts: PackedInts
 
     @classmethod
-    def estimate(cls, trigrams: np.ndarray, counts: np.ndarray, unigram: Callable[[np.ndarray], np.ndarray]) -> Trie:
-        """Smooth the counts of trigrams, given as rows of ids u, v and w. `unigram` gives P(w) for ids."""
-        words, (u, v, w) = ranked(trigrams)
+    def estimate(
+        cls, trigrams: np.ndarray, counts: np.ndarray, unigram: Callable[[np.ndarray], np.ndarray], merged: np.ndarray
+    ) -> Trie:
+        """Smooth the counts of trigrams, given as rows of ids u, v and w. `unigram` gives P(w) for ids.
+
+        `merged` has bigrams whose v has trigrams in other shards too. Its rows are v, w and three counts over the whole
+        corpus: the different words before `v w`, the different trigrams around v, and the different words after v.
+        """
+        words, (u, v, w) = ranked(np.hstack([trigrams, merged[[0, 0, 1]]]))
         middles, v = ranked(v)
         bigram_of, bigram_v, bigram_w = _nodes(v, w)
+        (u, _), (v, merged_v), (bigram_of, merged_bigram) = (np.split(ids, [len(counts)]) for ids in (u, v, bigram_of))
         context_of, context_v, context_u = _nodes(v, u)
         trigram_of, trigram_context, trigram_bigram = _nodes(context_of, bigram_of)
         alone = unigram(words)[bigram_w]
         # A bigram counts once for each different word before it.
-        after_word, word_backoffs = _interpolated(np.bincount(trigram_bigram), bigram_v, len(middles), alone)
+        continuations = np.bincount(trigram_bigram, minlength=len(bigram_v))
+        word_totals = _context_totals(continuations, bigram_v)
+        continuations[merged_bigram], word_totals[:, merged_v] = merged[2], merged[3:]
+        after_word, word_backoffs = _interpolated(continuations, bigram_v, word_totals, alone)
+        occurrences = np.bincount(trigram_of, counts)
         after_pair, context_backoffs = _interpolated(
-            np.bincount(trigram_of, counts), trigram_context, len(context_v), after_word[trigram_bigram]
+            occurrences, trigram_context, _context_totals(occurrences, trigram_context), after_word[trigram_bigram]
         )
         gain = after_pair / alone[trigram_bigram]
         rank = np.arange(len(bigram_v)) - offsets_of(np.bincount(bigram_v))[bigram_v]
@@ -121,11 +132,14 @@ class Trie:
             bigrams=Level.of(len(middles), bigram_v, bigram_w, after_word / alone),
             contexts=Level.of(len(middles), context_v, context_u, context_backoffs),
             trigrams=Level.of(len(context_v), trigram_context, rank[trigram_bigram], gain),
-            counts=PackedInts.of(np.bincount(v, counts).astype(np.int64)),
+            counts=PackedInts.of(np.bincount(v, counts, len(middles)).astype(np.int64)),
         )
 
-    def query(self, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For rows of ids u, v and w: log10(P(w | u v) / P(w)) in `STEPS_PER_DECADE`, and the count of v."""
+    def query(self, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For rows of ids u, v and w: log10(P(w | u v) / P(w)) in `STEPS_PER_DECADE`, and the count of v.
+
+        Also tells where this shard lacks `v w`. If another one has it, that one's `bigram_gain` must be added.
+        """
         ids, indexes = ranked(trigrams)
         labels = self.labels.find(ids)
         u, w = labels[indexes[0]], labels[indexes[2]]
@@ -136,7 +150,15 @@ class Trie:
         backs_off = trigram < 0
         steps = _at(self.trigrams.values, trigram) + _at(self.contexts.values, context, backs_off)
         steps += _at(self.bigrams.values, bigram, backs_off) + _at(self.middles.values, v, bigram < 0)
-        return steps, _at(self.counts, v)
+        return steps, _at(self.counts, v), bigram < 0
+
+    def bigram_gain(self, bigrams: np.ndarray) -> np.ndarray:
+        """For rows of ids v and w: the steps by which P(w | v) exceeds what it would be had w never followed v."""
+        ids, indexes = ranked(bigrams)
+        labels = self.labels.find(ids)
+        v = self.middles.find(np.zeros_like(labels), labels)[0][indexes[0]]
+        bigram, _ = self.bigrams.find(v, labels[indexes[1]])
+        return _at(self.bigrams.values, bigram) - _at(self.middles.values, v, bigram >= 0)
 
     def save(self, uri: str) -> None:
         """Write the sequences end to end, after their offsets."""
@@ -169,12 +191,17 @@ def _nodes(parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndar
     return numbers, (keys >> bits).astype(np.int32), (keys & ((1 << bits) - 1)).astype(np.int32)
 
 
+def _context_totals(counts: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Two rows: the summed counts of each context's n-grams, and how many of them there are."""
+    return np.array([np.bincount(contexts, counts), np.bincount(contexts)])
+
+
 def _interpolated(
-    counts: np.ndarray, contexts: np.ndarray, n_contexts: int, lower: np.ndarray
+    counts: np.ndarray, contexts: np.ndarray, context_totals: np.ndarray, lower: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The probability of each n-gram, and the weight that each context leaves to the order below."""
-    totals = np.bincount(contexts, counts, n_contexts)
-    backoffs = np.where(totals > 0, DISCOUNT * np.bincount(contexts, minlength=n_contexts) / np.maximum(totals, 1), 1)
+    totals, followers = context_totals
+    backoffs = np.where(totals > 0, DISCOUNT * followers / np.maximum(totals, 1), 1)
     return (counts - DISCOUNT) / totals[contexts] + backoffs[contexts] * lower, backoffs
 
 

@@ -98,12 +98,33 @@ def test_a_hot_word_is_split_and_every_distribution_still_sums_to_one(split_mode
     for context in [*(f"w{word} w0" for word in range(1, 12)), "w0 w1", "unheard w0", "w0 unheard"]:
         u, v, _ = (ids[-1:] for ids in vocabulary.trigrams(pa.array([context]))[0])
         shard = int(vocabulary.shard_of(u, v)[0])
-        steps, _ = Trie.open(split_model.shard_uri(shard)).query(np.array(np.broadcast_arrays(u, v, everything)))
+        trigrams = np.array(np.broadcast_arrays(u, v, everything))
+        steps, _, lacking = Trie.open(split_model.shard_uri(shard)).query(trigrams)
+        homes = vocabulary.home_of(*trigrams[1:])
+        for home in set(homes[lacking]):
+            asked = lacking & (homes == home)
+            steps[asked] += Trie.open(split_model.shard_uri(home)).bigram_gain(trigrams[1:, asked])
         assert alone @ 10 ** (steps / STEPS_PER_DECADE) == pytest.approx(1, abs=0.03)
         shards |= {shard} if context.endswith("w0") else set()
     assert len(shards) > 3
 
 
+@pytest.mark.parametrize("common_words", [3, 10_000])
+def test_splitting_words_changes_no_score(spark, common_words):
+    rng = random.Random(0)
+    texts = [" ".join(f"hot{rng.randrange(2)} w{rng.randrange(400)}" for _ in range(8)) for _ in range(300)]
+    training, texts = texts[:200], [*texts, "unheard hot0 w1 hot1 unheard", "hot0", ""]
+    split, whole = (
+        LanguageModel.fit(documents(spark, training), shard_tokens=shard_tokens, common_words=common_words)
+        for shard_tokens in (300, 100_000)
+    )
+    assert split.vocabulary.shards > 10 and whole.vocabulary.shards == 1
+    found, plain = by_id(split.score(documents(spark, texts))), KneserNey(training)
+    for doc_id, text in enumerate(texts):
+        plain.assert_scored(found[doc_id], text)
+    assert found == by_id(whole.score(documents(spark, texts)))
+
+
 def test_held_out_text_is_likelier_than_its_words_in_another_order(spark, split_model):
     words = chained(99, 500).split()
     found = by_id(split_model.score(documents(spark, [" ".join(words), " ".join(random.Random(0).sample(words, 500))])))
