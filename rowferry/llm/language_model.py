@@ -26,7 +26,7 @@ from rowferry.llm.arrays import mixed, offsets_of, owners_of, positions_in, rank
 from rowferry.llm.ngram_trie import STEPS_PER_DECADE, Trie
 from rowferry.llm.tasks import map_texts, most_frequent, shuffles_released, spread
 from rowferry.llm.words import Words, hashes_of
-from rowferry.workspace import new_folder, stage
+from rowferry.workspace import new_folder, stage, union_all
 
 # What is added to the count of every token, and of the one that stands for all unknown words.
 PSEUDO_COUNT = 0.1
@@ -38,6 +38,12 @@ _WORD_COUNT, _BIGRAM_COUNT, _NOTHING = -1, -2, -3
 # Scores are summed as integers, so that the order of summing cannot change them.
 _UNITS_PER_DECADE = 2**32
 _ID_BITS = 21
+# Documents are scored in so many portions, so that the shuffled trigrams of only one lie on disk at a time.
+_PORTIONS = 2
+_COUNTS = packets.schema("u", "v", "w", "n")
+_FIGURES = ("tokens", "unknown", "steps", "base")
+# Some figures of a document. Unless `n` is 0, they lack so many times the gain that the shard `home` has for `v w`.
+_PARTIAL = ("doc_id", *_FIGURES, "home", "v", "w", "n")
 
 
 @dataclass(frozen=True)
@@ -136,40 +142,49 @@ class LanguageModel:
         """Per `doc_id`: `n_tokens`, `n_known` of them, and the log10 probability of the whole text.
 
         `score` is that of the model, and `base_score` that of the tokens without context. Rows that share an id,
-        or have none, are scored one by one and added up. Other columns are ignored.
+        or have none, are scored one by one and added up. Other columns are ignored. The documents are read once for
+        each portion, and the scores are computed at once and kept in the shared folder.
         """
+        portion = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(_PORTIONS))
+        with shuffles_released(docs.sparkSession):
+            return union_all([stage(self._scored(docs.where(portion == number))).rows for number in range(_PORTIONS)])
+
+    def _scored(self, docs: DataFrame) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        gatherers = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        there, back = packets.Route.to(self.vocabulary.shards), packets.Route.to(gatherers + self.vocabulary.shards)
 
         def ask(batch: pa.RecordBatch) -> pa.RecordBatch:
             vocabulary = shared.value.vocabulary
             (u, v, w), lengths = vocabulary.trigrams(batch["text"])
-            return there.send(vocabulary.shard_of(u, v), [u, v, w, batch["doc_id"].to_numpy()[owners_of(lengths)]])
+            return packets.pack(vocabulary.shard_of(u, v), [u, v, w, batch["doc_id"].to_numpy()[owners_of(lengths)]])
 
         def answer(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, records in packets.unpack(rows, 4):
                 figures, lacking = shared.value._token_figures(shard, records[:3])
-                partial = _totals(records[3], figures)
-                yield back.send(mixed(partial[0]) % gatherers, partial)
+                totals = _totals(records[3], figures)
+                yield pa.record_batch([*totals, *[np.zeros_like(totals[0])] * 4], names=_PARTIAL)
                 homes = shared.value.vocabulary.home_of(*records[1:3, lacking])
-                _, v, w, doc_ids = records[:, lacking][:, homes != shard]
-                yield back.send(gatherers + homes[homes != shard], [doc_ids, v, w, *np.zeros((2, len(v)), np.int64)])
-
-        def gather(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for destination, records in packets.unpack(rows, 5):
-                # Beyond the gatherers lie the home shards, which get bigrams in place of figures.
-                if destination >= gatherers:
-                    records[3] = Trie.open(shared.value.shard_uri(destination - gatherers)).bigram_gain(records[1:3])
-                    records[1:3] = 0
-                totals = _totals(records[0], records[1:])
-                yield pa.record_batch(totals, ["doc_id", "tokens", "unknown", "steps", "base"])
+                _, v, w, doc_ids = records[:, np.flatnonzero(lacking)[homes != shard]]
+                pending = [doc_ids, *[np.zeros_like(v)] * 4, homes[homes != shard], v, w, np.ones_like(v)]
+                yield pa.record_batch(pending, names=_PARTIAL)
+
+        def complete(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in rows:
+                doc_ids, tokens, unknown, steps, base, homes, v, w, n = (np.array(batch[name]) for name in _PARTIAL)
+                for home in np.unique(homes[n > 0]).tolist():
+                    asked = np.flatnonzero((n > 0) & (homes == home))
+                    gain = Trie.open(shared.value.shard_uri(home)).bigram_gain(np.array([v[asked], w[asked]]))
+                    steps[asked] += n[asked] * gain
+                yield pa.record_batch([doc_ids, tokens, unknown, steps, base], ["doc_id", *_FIGURES])
 
         no_id = F.lit(-(2**63))
         texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), no_id).alias("doc_id"), "text")
-        asked = packets.by_shard(there.forward(map_texts(texts, ask, packets.PACKETS), 4))
-        answered = packets.by_shard(back.forward(asked.mapInArrow(answer, packets.PACKETS), 5))
-        partial = answered.mapInArrow(gather, "doc_id bigint, tokens bigint, unknown bigint, steps bigint, base bigint")
+        # Packets are answered independently, so Spark may split those of a shard that gets too many.
+        asked = map_texts(texts, ask, packets.schema("u", "v", "w", "doc_id")).hint("rebalance", "shard")
+        partial = asked.sortWithinPartitions("shard").mapInArrow(answer, _bigints(*_PARTIAL))
+        sums = [F.sum(name).alias(name) for name in (*_FIGURES, "n")]
+        partial = partial.groupBy("doc_id", "home", "v", "w").agg(*sums)
+        partial = partial.withColumn("place", F.expr("IF(n > 0, home, doc_id)")).hint("rebalance", "place")
+        partial = partial.drop("place").sortWithinPartitions("home").mapInArrow(complete, _bigints("doc_id", *_FIGURES))
         return partial.groupBy(F.nullif("doc_id", no_id).alias("doc_id")).agg(
             F.sum("tokens").alias("n_tokens"),
             (F.sum("tokens") - F.sum("unknown")).alias("n_known"),
@@ -194,15 +209,14 @@ class LanguageModel:
 
     def _split_bigrams(self, texts: DataFrame) -> DataFrame:
         """Per `shard`, the bigrams `v w` of split words, their `home`, and the `n` different words before them."""
-        shards = self.vocabulary.shards
-        shared, route = texts.sparkSession.sparkContext.broadcast(self), packets.Route.to(shards)
+        shared = texts.sparkSession.sparkContext.broadcast(self)
 
         def split_trigrams(batch: pa.RecordBatch) -> pa.RecordBatch:
             vocabulary = shared.value.vocabulary
             (u, v, w), _ = vocabulary.trigrams(batch["text"])
             split = vocabulary.shares_of(v) > 1
             records = _counted(u[split], v[split], w[split])
-            return route.send(vocabulary.shard_of(*records[:2]), records)
+            return packets.pack(vocabulary.shard_of(*records[:2]), records)
 
         def count(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, parts in groupby(packets.unpack(rows, 4), lambda part: part[0]):
@@ -211,14 +225,13 @@ class LanguageModel:
                 home = shared.value.vocabulary.home_of(v, w)
                 yield pa.record_batch({"shard": shard, "home": home, "v": v, "w": w, "n": n})
 
-        records = spread(route.forward(map_texts(texts, split_trigrams, packets.PACKETS), 4), 4 * shards, "shard")
-        columns = "shard bigint, home bigint, v bigint, w bigint, n bigint"
-        return records.sortWithinPartitions("shard").mapInArrow(count, columns)
+        records = spread(map_texts(texts, split_trigrams, _COUNTS), 4 * self.vocabulary.shards, "shard")
+        return records.sortWithinPartitions("shard").mapInArrow(count, _bigints("shard", "home", "v", "w", "n"))
 
     def _build(self, texts: DataFrame, word_counts: DataFrame) -> None:
         """Send each shard its trigrams, the whole counts of its split bigrams and rare words, and write its trie."""
         spark, shards = texts.sparkSession, self.vocabulary.shards
-        shared, route = spark.sparkContext.broadcast(self), packets.Route.to(shards)
+        shared = spark.sparkContext.broadcast(self)
         # A context lies in one shard only, so the counts of different words before a bigram add up.
         seen = stage(self._split_bigrams(texts)).rows
         merged = stage(seen.groupBy("home", "v", "w").agg(F.sum("n").alias("n"))).rows
@@ -229,7 +242,7 @@ class LanguageModel:
         def trigram_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
             vocabulary = shared.value.vocabulary
             records = _counted(*vocabulary.trigrams(batch["text"])[0])
-            return route.send(vocabulary.shard_of(*records[:2]), records)
+            return packets.pack(vocabulary.shard_of(*records[:2]), records)
 
         def rare_endings(batch: pa.RecordBatch) -> pa.RecordBatch:
             vocabulary = shared.value.vocabulary
@@ -240,7 +253,7 @@ class LanguageModel:
         def as_packets(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in rows:
                 shard, *records = (column.to_numpy() for column in batch.columns)
-                yield route.send(shard, records)
+                yield packets.pack(shard, records)
 
         def write(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, parts in groupby(packets.unpack(rows, 4), lambda part: part[0]):
@@ -255,8 +268,7 @@ class LanguageModel:
         bigrams = away.select("shard", *bigram).union(merged.select("home", *bigram))
         every_shard = spark.range(0, shards, 1, 1 + shards // 10_000).select("id", *[F.lit(_NOTHING)] * 4)
         records = rare.union(bigrams).union(every_shard).toDF("shard", "mark", "v", "w", "n")
-        records = records.mapInArrow(as_packets, packets.PACKETS)
-        records = route.forward(records.union(map_texts(texts, trigram_counts, packets.PACKETS)), 4)
+        records = records.mapInArrow(as_packets, _COUNTS).union(map_texts(texts, trigram_counts, _COUNTS))
         spread(records, 4 * shards, "shard").sortWithinPartitions("shard").mapInArrow(write, "shard bigint").count()
 
     def _collected(self, parts: Iterable[np.ndarray]) -> np.ndarray:
@@ -283,6 +295,10 @@ class LanguageModel:
         Trie.estimate(records[:3], records[3], unigram, merged).save(self.shard_uri(shard))
 
 
+def _bigints(*names: str) -> str:
+    return ", ".join(f"{name} bigint" for name in names)
+
+
 def _words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words of texts, and a hash of each distinct one that is above all small ids."""
     words = Words.of(pc.ascii_lower(texts))

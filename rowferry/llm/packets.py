@@ -1,120 +1,46 @@
-"""Send many small integer records through a shuffle in few bytes, as one compressed packet per destination."""
+"""Integer records as rows of array columns, one row per shard, for Spark to shuffle."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame
 
-from rowferry.llm.arrays import run_starts
+from rowferry.llm.arrays import as_lists, run_starts
 
-PACKETS = "shard int, packet binary"
 RECORDS_AT_ONCE = 500_000
-# With more destinations than these, the records that a task has at hand would leave only a few for each packet.
-MAX_FAN_OUT = 16_384
 
-# The bytes that a small number may take in a packet. Any other takes eight.
-_NARROW_WIDTHS = (1, 2, 3)
 
-
-@dataclass(frozen=True)
-class Route:
-    """The way to the shards: direct, or through `relays` that each serve some of them.
-
-    Shards grow in number with the corpus, so in the end every record would need a packet of its own. With relays, a
-    sender and a relay each address only the square root of that number. The same records arrive either way.
-    """
-
-    relays: int = 0
-
-    @classmethod
-    def to(cls, shards: int) -> Route:
-        """The route that suits so many shards."""
-        return cls(math.isqrt(shards) if shards > MAX_FAN_OUT else 0)
-
-    def send(self, shards: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
-        """`pack` records for the first leg of their way."""
-        if not self.relays:
-            return pack(shards, columns)
-        onward, relay = np.divmod(shards.astype(np.int64), self.relays)
-        return pack(relay, [*columns, onward])
-
-    def forward(self, sent: DataFrame, columns: int) -> DataFrame:
-        """Turn what was sent into `PACKETS` for the shards themselves."""
-
-        def repack(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for relay, (*records, onward) in unpack(rows, columns + 1):
-                yield pack(onward * self.relays + relay, records)
-
-        return by_shard(sent).mapInArrow(repack, PACKETS) if self.relays else sent
-
-
-def by_shard(packets: DataFrame) -> DataFrame:
-    """Shuffle packets that can be handled independently. Spark may split those of a shard that gets too many."""
-    return packets.hint("rebalance", "shard").sortWithinPartitions("shard")
+def schema(*names: str) -> str:
+    """The columns of packets whose records have these fields."""
+    return ", ".join(["shard int", *(f"{name} array<bigint>" for name in names)])
 
 
 def pack(shards: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
-    """Rows of `PACKETS` that hold the records of each shard, in their order."""
+    """A row for each shard, with an array for each column that holds its records in their order."""
     order = np.sort(shards.astype(np.int64) << 32 | np.arange(len(shards))) & 0xFFFFFFFF
     starts = run_starts(shards[order])
-    compressor, packets = zstandard.ZstdCompressor(level=1), []
-    for members in np.split(order, starts[1:]) if len(order) else ():
-        records = np.array([column[members] for column in columns], "<i8")
-        packets.append(compressor.compress(_narrowed(records.ravel())))
-    return pa.record_batch({"shard": shards[order[starts]].astype(np.int32), "packet": pa.array(packets, pa.binary())})
+    arrays = [as_lists(column[order].astype(np.int64, copy=False), np.append(starts, len(order))) for column in columns]
+    return pa.record_batch([shards[order[starts]].astype(np.int32), *arrays], ["shard", *map(str, range(len(arrays)))])
 
 
 def unpack(
     rows: Iterable[pa.RecordBatch], columns: int, at_once: int = RECORDS_AT_ONCE
 ) -> Iterator[tuple[int, np.ndarray]]:
     """From packets that are sorted by shard: a shard and about `at_once` of its records, one column per record."""
-    decompressor = zstandard.ZstdDecompressor()
     current, pending, count = None, [], 0
     for batch in rows:
-        for shard, packet in zip(batch["shard"].to_pylist(), batch["packet"]):
+        for row, shard in enumerate(batch["shard"].to_pylist()):
             if pending and (shard != current or count >= at_once):
                 yield current, _drained(pending)
                 count = 0
-            content = np.frombuffer(decompressor.decompress(packet.as_buffer()), np.uint8)
-            pending.append(_widened(content).reshape(columns, -1))
+            pending.append(np.array([batch[1 + column][row].values.to_numpy() for column in range(columns)]))
             current, count = shard, count + pending[-1].shape[1]
     if pending:
         yield current, _drained(pending)
 
 
-def _narrowed(values: np.ndarray) -> np.ndarray:
-    """Integers as bytes that compress well: their count, the width class of each, and the members of each class.
-
-    The sign moves to the lowest bit, so that small negative numbers are narrow too. Narrow numbers have their bytes of
-    equal significance side by side. Wide ones are mostly hashes, which stay whole so that repeats can be found.
-    """
-    unsigned = (values << 1 ^ values >> 63).view("<u8")
-    classes = sum((unsigned >= 256**width).view(np.uint8) for width in _NARROW_WIDTHS)
-    parts = [np.array([len(values)], "<u4").view(np.uint8), classes]
-    for number, width in enumerate(_NARROW_WIDTHS):
-        parts.extend(unsigned.compress(classes == number).view(np.uint8).reshape(-1, 8).T[:width])
-    return np.concatenate([*parts, unsigned.compress(classes == len(_NARROW_WIDTHS)).view(np.uint8)])
-
-
-def _widened(content: np.ndarray) -> np.ndarray:
-    """The integers that were `_narrowed`."""
-    end = 4 + int(content[:4].view("<u4")[0])
-    classes, unsigned = content[4:end], np.empty(end - 4, "<u8")
-    for number, width in enumerate(_NARROW_WIDTHS):
-        places = np.flatnonzero(classes == number)
-        start, end = end, end + width * len(places)
-        planes = content[start:end].reshape(width, -1).astype(np.uint32)
-        unsigned[places] = sum(plane << 8 * place for place, plane in enumerate(planes))
-    unsigned[classes == len(_NARROW_WIDTHS)] = content[end:].view("<u8")
-    return (unsigned >> 1).view("<i8") ^ -(unsigned & 1).view("<i8")
-
-
 def _drained(pending: list[np.ndarray]) -> np.ndarray:
     records = np.hstack(pending)
     pending.clear()

@@ -1,9 +1,11 @@
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowferry.llm import packets
 from rowferry.llm.language_model import LanguageModel
+from rowferry.workspace import configured
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 WIDTH_BORDERS = [sign * 2**bits + step for sign in (1, -1) for bits in (7, 15, 23) for step in (-1, 0, 1)]
@@ -19,27 +21,20 @@ def test_records_reach_their_shards_unchanged_and_in_order(records):
     assert arrived == sorted(records, key=lambda record: record[0])
 
 
-def test_a_few_hashes_do_not_widen_the_small_numbers_among_them():
-    rng, count = np.random.default_rng(0), 10_000
-    is_hash = rng.random(count) < 0.1
-    values = np.where(is_hash, rng.integers(2**62, 2**63, count), rng.integers(-100, 100, count))
-    (packet,) = packets.pack(np.zeros(count, int), [values])["packet"].to_pylist()
-    assert len(packet) < 1.2 * np.where(is_hash, 8, 1).sum()
+def test_spark_can_read_the_records_of_a_packet(spark):
+    batch = packets.pack(np.array([4000**2, 0, 4000**2]), [np.array([2**62, -1, 7])])
+    rows = spark.createDataFrame(pa.table(batch)).toDF("shard", "w")
+    assert rows.dtypes == [("shard", "int"), ("w", "array<bigint>")]
+    assert rows.collect() == [(0, [-1]), (4000**2, [2**62, 7])]
 
 
-def test_records_for_millions_of_shards_still_share_their_packets():
-    shards = np.random.default_rng(0).integers(0, 4000**2, 400_000)
-    assert len(packets.Route.to(4000**2).send(shards, [shards])) == 4000
-
-
-def test_relays_change_no_score(spark, monkeypatch):
+def test_the_number_of_partitions_changes_no_score(spark):
     docs = documents(spark, [*(prose(seed, 150) for seed in range(20)), *ODD_TEXTS])
 
     def scores():
         model = LanguageModel.fit(docs.where("doc_id > 2"), shard_tokens=100, common_words=15)
         return by_id(model.score(docs))
 
-    direct = scores()
-    monkeypatch.setattr(packets, "MAX_FAN_OUT", 2)
-    assert packets.Route.to(4).relays == 2
-    assert scores() == direct
+    usual = scores()
+    with configured(spark, "spark.sql.shuffle.partitions", "7"):
+        assert scores() == usual
