@@ -5,6 +5,10 @@ size, each an Elias-Fano trie. To build or to query them, trigrams are shuffled
 A frequent middle word is split over several shards by the word before it. Its bigrams are counted over all of those,
 so splitting changes no score. Each such bigram lies in the shards that saw it and in one home shard, which is asked
 whenever another lacks it.
+
+A trigram that ends in such a bigram, or in a rare word, needs counts that its own shard cannot take. It first meets the
+other trigrams with that ending, and then carries the counts along. So however many shards there are, building sends
+them at most one record for each training token and one for each different bigram.
 """
 
 from __future__ import annotations
@@ -12,35 +16,40 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.files import Folder
 from rowferry.llm import packets
-from rowferry.llm.arrays import mixed, offsets_of, owners_of, positions_in, ranked
+from rowferry.llm.arrays import mixed, offsets_of, owners_of, positions_in, ranked, run_starts
 from rowferry.llm.ngram_trie import STEPS_PER_DECADE, Trie
 from rowferry.llm.tasks import map_texts, most_frequent, shuffles_released, spread
 from rowferry.llm.words import Words, hashes_of
-from rowferry.workspace import new_folder, stage, union_all
+from rowferry.workspace import new_folder, stage, temporary_folder, union_all
 
 # What is added to the count of every token, and of the one that stands for all unknown words.
 PSEUDO_COUNT = 0.1
 
 # The id of the token that ends a text. It also stands before the first word, as its context.
 _BOUNDARY = 0
-# In place of a first word, marks a record that counts a rare word or a split word's bigram, or that says nothing.
-_WORD_COUNT, _BIGRAM_COUNT, _NOTHING = -1, -2, -3
+# In place of a first word, marks a record that takes a split word's bigram to its home, or that says nothing.
+_BIGRAM, _NOTHING = -1, -2
 # Scores are summed as integers, so that the order of summing cannot change them.
 _UNITS_PER_DECADE = 2**32
 _ID_BITS = 21
 # Documents are scored in so many portions, so that the shuffled trigrams of only one lie on disk at a time.
 _PORTIONS = 2
+# So many batches of rows are packed together, since one alone has only a few records for each shard.
+_BATCHES_AT_ONCE = 16
 _COUNTS = packets.schema("u", "v", "w", "n")
+# A trigram, its count, the number of different words before `v w`, and the count of w if that is rare.
+_WITH_ENDING = ("u", "v", "w", "n", "continuations", "rare_count")
 _FIGURES = ("tokens", "unknown", "steps", "base")
 # Some figures of a document. Unless `n` is 0, they lack so many times the gain that the shard `home` has for `v w`.
 _PARTIAL = ("doc_id", *_FIGURES, "home", "v", "w", "n")
@@ -96,9 +105,17 @@ class Vocabulary:
         """The shard that has each bigram if it was seen at all."""
         return self.shard_of(w, v)
 
+    def is_rare(self, ids: np.ndarray) -> np.ndarray:
+        """Which tokens are not among the common ones."""
+        return ids >= len(self.counts)
+
+    def is_scattered(self, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+        """Which endings have a count that is made up of the trigrams of several shards."""
+        return (self.shares_of(v) > 1) | self.is_rare(w)
+
     def counts_of(self, ids: np.ndarray, if_rare: np.ndarray) -> np.ndarray:
         """The training count of each token, given those of the rare ones."""
-        return np.where(ids < len(self.counts), self.counts[np.minimum(ids, len(self.counts) - 1)], if_rare)
+        return np.where(self.is_rare(ids), if_rare, self.counts[np.minimum(ids, len(self.counts) - 1)])
 
     def probability(self, counts: np.ndarray) -> np.ndarray:
         """The probability, without context, of tokens with these training counts."""
@@ -119,7 +136,7 @@ class LanguageModel:
         """Learn from every whole text, repeated rows included. A null or empty text is just an end.
 
         Args:
-            docs: The training documents, which are read four times. Without any, every text has probability 1.
+            docs: The training documents, which are read three times. Without any, every text has probability 1.
             folder: Where the shards go; by default a new folder in the shared one.
             shard_tokens: The training tokens per shard, which bound the memory of a task.
             common_words: How many words are broadcast with their counts. Only these are split over shards.
@@ -135,7 +152,7 @@ class LanguageModel:
             order = np.argsort(hashes)
             vocabulary = Vocabulary(hashes[order], order + 1, np.append(ends, counts), tokens, types, shard_tokens)
             model = cls(vocabulary, Folder(spark, folder or new_folder(spark, "language-model")).uri)
-            model._build(texts, counted.rows)
+            model._build(texts)
         return model
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -207,72 +224,83 @@ class LanguageModel:
         base = np.rint(np.log10(self.vocabulary.probability(counts)) * _UNITS_PER_DECADE)
         return [np.ones_like(steps), counts == 0, steps, base], lacking
 
-    def _split_bigrams(self, texts: DataFrame) -> DataFrame:
-        """Per `shard`, the bigrams `v w` of split words, their `home`, and the `n` different words before them."""
-        shared = texts.sparkSession.sparkContext.broadcast(self)
+    def _trigram_packets(self, shared: Broadcast, texts: DataFrame, scattered: bool) -> DataFrame:
+        """Either the trigrams with scattered endings, addressed by ending, or the others, addressed by context."""
 
-        def split_trigrams(batch: pa.RecordBatch) -> pa.RecordBatch:
+        def count(batch: pa.RecordBatch) -> pa.RecordBatch:
             vocabulary = shared.value.vocabulary
             (u, v, w), _ = vocabulary.trigrams(batch["text"])
-            split = vocabulary.shares_of(v) > 1
-            records = _counted(u[split], v[split], w[split])
-            return packets.pack(vocabulary.shard_of(*records[:2]), records)
+            wanted = np.flatnonzero(vocabulary.is_scattered(v, w) == scattered)
+            u, v, w, n = _counted(u[wanted], v[wanted], w[wanted])
+            if scattered:
+                # The trigrams that end in a rare word all meet, whatever their middle word.
+                return packets.pack(vocabulary.home_of(np.where(vocabulary.is_rare(w), w, v), w), [u, v, w, n])
+            return packets.pack(vocabulary.shard_of(u, v), [u, v, w, n])
 
-        def count(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, parts in groupby(packets.unpack(rows, 4), lambda part: part[0]):
-                _, v, w, _ = _summed(list(shared.value._collected(records for _, records in parts)))
-                shard, v, w, n = _summed([np.full_like(v, shard), v, w, np.ones_like(v)])
-                home = shared.value.vocabulary.home_of(v, w)
-                yield pa.record_batch({"shard": shard, "home": home, "v": v, "w": w, "n": n})
+        return map_texts(texts, count, _COUNTS)
 
-        records = spread(map_texts(texts, split_trigrams, _COUNTS), 4 * self.vocabulary.shards, "shard")
-        return records.sortWithinPartitions("shard").mapInArrow(count, _bigints("shard", "home", "v", "w", "n"))
+    def _scattered_ngrams(self, shared: Broadcast, texts: DataFrame) -> DataFrame:
+        """A row with whole counts for each different trigram with a scattered ending, and for each split bigram."""
 
-    def _build(self, texts: DataFrame, word_counts: DataFrame) -> None:
-        """Send each shard its trigrams, the whole counts of its split bigrams and rare words, and write its trie."""
-        spark, shards = texts.sparkSession, self.vocabulary.shards
+        def count(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, parts in groupby(packets.unpack(rows, 4), lambda part: part[0]):
+                trigrams = _summed(list(shared.value._collected(records for _, records in parts)))
+                yield pa.record_batch(list(shared.value._with_endings(*trigrams)), names=_WITH_ENDING)
+
+        records = spread(self._trigram_packets(shared, texts, scattered=True), 4 * self.vocabulary.shards, "shard")
+        return records.sortWithinPartitions("shard").mapInArrow(count, _bigints(*_WITH_ENDING))
+
+    def _with_endings(self, u: np.ndarray, v: np.ndarray, w: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """From all the different trigrams with some endings: their records, and those of their split bigrams."""
+        words, word = ranked(w)
+        rare_counts = np.where(self.vocabulary.is_rare(words), np.bincount(word, n), 0).astype(np.int64)
+        bigram = ranked(v)[1].astype(np.int64) * len(words) + word
+        order = np.argsort(bigram)
+        starts = run_starts(bigram[order])
+        sizes = np.diff(starts, append=len(order))
+        trigrams = np.array([u[order], v[order], w[order], n[order], np.repeat(sizes, sizes), rare_counts[word[order]]])
+        bigrams = trigrams[:, starts[self.vocabulary.shares_of(trigrams[1, starts]) > 1]]
+        bigrams[0], bigrams[3] = _BIGRAM, 0
+        return np.hstack([trigrams, bigrams])
+
+    def _build(self, texts: DataFrame) -> None:
+        """Count the scattered endings, and keep their rows only until the shards are written."""
+        spark = texts.sparkSession
         shared = spark.sparkContext.broadcast(self)
-        # A context lies in one shard only, so the counts of different words before a bigram add up.
-        seen = stage(self._split_bigrams(texts)).rows
-        merged = stage(seen.groupBy("home", "v", "w").agg(F.sum("n").alias("n"))).rows
+        scattered = self._scattered_ngrams(shared, texts)
+        with temporary_folder(spark) as folder:
+            scattered.write.parquet(f"{folder}/rows")
+            self._write_shards(shared, texts, spark.read.schema(scattered.schema).parquet(f"{folder}/rows"))
+
+    def _write_shards(self, shared: Broadcast, texts: DataFrame, scattered: DataFrame) -> None:
+        """Send each shard its trigrams and the bigrams whose home it is, and write its trie."""
+        spark, shards = texts.sparkSession, self.vocabulary.shards
         # One row per split word, and only common words are split.
-        totals = merged.groupBy("v").agg(F.sum("n"), F.count("*")).toArrow().sort_by("v")
+        bigrams = scattered.where(F.col("u") == _BIGRAM)
+        totals = bigrams.groupBy("v").agg(F.sum("continuations"), F.count("*")).toArrow().sort_by("v")
         word_totals = spark.sparkContext.broadcast(np.array([column.to_numpy() for column in totals.columns]))
 
-        def trigram_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
-            vocabulary = shared.value.vocabulary
-            records = _counted(*vocabulary.trigrams(batch["text"])[0])
-            return packets.pack(vocabulary.shard_of(*records[:2]), records)
-
-        def rare_endings(batch: pa.RecordBatch) -> pa.RecordBatch:
-            vocabulary = shared.value.vocabulary
-            (u, v, w), _ = vocabulary.trigrams(batch["text"])
-            rare = w >= len(vocabulary.counts)
-            return pa.record_batch({"shard": vocabulary.shard_of(u[rare], v[rare]), "word": w[rare]})
-
         def as_packets(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in rows:
-                shard, *records = (column.to_numpy() for column in batch.columns)
-                yield packets.pack(shard, records)
+            vocabulary = shared.value.vocabulary
+            for batches in batched(rows, _BATCHES_AT_ONCE):
+                u, v, w, *counts = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+                shard = np.where(u == _BIGRAM, vocabulary.home_of(v, w), vocabulary.shard_of(u, v))
+                yield packets.pack(shard, [u, v, w, *counts])
 
         def write(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, parts in groupby(packets.unpack(rows, 4), lambda part: part[0]):
+            for shard, parts in groupby(packets.unpack(rows, len(_WITH_ENDING)), lambda part: part[0]):
                 shared.value._write_shard(shard, (records for _, records in parts), word_totals.value)
                 yield pa.record_batch({"shard": [shard]})
 
-        rare = merged.where(F.col("w") >= len(self.vocabulary.counts)).select("home", "w")
-        rare = map_texts(texts, rare_endings, "shard bigint, word bigint").union(rare).repartition("word").distinct()
-        rare = rare.join(word_counts.hint("merge"), "word").select("shard", *[F.lit(_WORD_COUNT)] * 2, "word", "n")
-        away = seen.where("shard != home").select("shard", "v", "w").join(merged.hint("merge"), ["v", "w"])
-        bigram = F.lit(_BIGRAM_COUNT), "v", "w", "n"
-        bigrams = away.select("shard", *bigram).union(merged.select("home", *bigram))
-        every_shard = spark.range(0, shards, 1, 1 + shards // 10_000).select("id", *[F.lit(_NOTHING)] * 4)
-        records = rare.union(bigrams).union(every_shard).toDF("shard", "mark", "v", "w", "n")
-        records = records.mapInArrow(as_packets, _COUNTS).union(map_texts(texts, trigram_counts, _COUNTS))
+        every_shard = spark.range(0, shards, 1, 1 + shards // 10_000)
+        every_shard = every_shard.select(F.col("id").cast("int").alias("shard"), F.array(F.lit(_NOTHING)).alias("u"))
+        records = scattered.mapInArrow(as_packets, packets.schema(*_WITH_ENDING))
+        for others in (self._trigram_packets(shared, texts, scattered=False), every_shard):
+            records = records.unionByName(others, allowMissingColumns=True)
         spread(records, 4 * shards, "shard").sortWithinPartitions("shard").mapInArrow(write, "shard bigint").count()
 
-    def _collected(self, parts: Iterable[np.ndarray]) -> np.ndarray:
-        records, limit = np.zeros((4, 0), np.int64), 2 * self.vocabulary.shard_tokens
+    def _collected(self, parts: Iterator[np.ndarray]) -> np.ndarray:
+        records, limit = next(parts), 2 * self.vocabulary.shard_tokens
         for part in parts:
             records = np.hstack([records, part])
             # A very frequent pair of words sends the same trigrams from every task.
@@ -281,11 +309,11 @@ class LanguageModel:
                 limit = max(limit, 2 * records.shape[1])
         return records
 
-    def _write_shard(self, shard: int, parts: Iterable[np.ndarray], word_totals: np.ndarray) -> None:
+    def _write_shard(self, shard: int, parts: Iterator[np.ndarray], word_totals: np.ndarray) -> None:
         records = self._collected(parts)
-        bigrams = records[1:, records[0] == _BIGRAM_COUNT]
+        bigrams = records[:, (records[4] > 0) & (self.vocabulary.shares_of(records[1]) > 1)][[1, 2, 4]]
         merged = np.vstack([bigrams, word_totals[1:, positions_in(word_totals[0], bigrams[0])]])
-        rare_ids, rare_counts = records[2:, records[0] == _WORD_COUNT]
+        rare_ids, rare_counts = records[:, records[5] > 0][[2, 5]]
         order, records = np.argsort(rare_ids), records[:, records[0] >= 0]
 
         def unigram(ids: np.ndarray) -> np.ndarray:
@@ -333,6 +361,8 @@ def _counted(u: np.ndarray, v: np.ndarray, w: np.ndarray) -> list[np.ndarray]:
 
 
 def _summed(records: list[np.ndarray]) -> list[np.ndarray]:
-    """Columns u, v, w and count, with each trigram once."""
-    table = pa.table(records, list("uvwn")).group_by(list("uvw"), use_threads=False).aggregate([("n", "sum")])
-    return [table[name].to_numpy() for name in ("u", "v", "w", "n_sum")]
+    """Columns u, v, w and their counts, with each trigram once. One that has its ending's counts never repeats."""
+    keys, counts = list(_WITH_ENDING[:3]), _WITH_ENDING[3 : len(records)]
+    grouped = pa.table(records, [*keys, *counts]).group_by(keys, use_threads=False)
+    table = grouped.aggregate([(name, "sum") for name in counts])
+    return [table[name].to_numpy() for name in (*keys, *(f"{name}_sum" for name in counts))]

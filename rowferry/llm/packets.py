@@ -28,14 +28,19 @@ def pack(shards: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
 def unpack(
     rows: Iterable[pa.RecordBatch], columns: int, at_once: int = RECORDS_AT_ONCE
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """From packets that are sorted by shard: a shard and about `at_once` of its records, one column per record."""
+    """From packets that are sorted by shard: a shard and about `at_once` of its records, one column per record.
+
+    A null in place of any array but the first stands for zeros.
+    """
     current, pending, count = None, [], 0
     for batch in rows:
         for row, shard in enumerate(batch["shard"].to_pylist()):
             if pending and (shard != current or count >= at_once):
                 yield current, _drained(pending)
                 count = 0
-            pending.append(np.array([batch[1 + column][row].values.to_numpy() for column in range(columns)]))
+            arrays = [batch[1 + column][row].values for column in range(columns)]
+            zeros = np.zeros(len(arrays[0]), np.int64)
+            pending.append(np.array([zeros if array is None else array.to_numpy() for array in arrays]))
             current, count = shard, count + pending[-1].shape[1]
     if pending:
         yield current, _drained(pending)

@@ -10,9 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rowferry.llm import language_model
 from rowferry.llm.elias_fano import EliasFano
 from rowferry.llm.language_model import LanguageModel
 from rowferry.llm.ngram_trie import DISCOUNT, STEPS_PER_DECADE, Trie
+from rowferry.llm.tasks import spread
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
 
 END = "the end"
@@ -125,6 +127,26 @@ def test_splitting_words_changes_no_score(spark, common_words):
     assert found == by_id(whole.score(documents(spark, texts)))
 
 
+@pytest.mark.parametrize("common_words", [1, 10_000])
+def test_no_count_is_copied_to_every_share_of_a_hot_word(spark, monkeypatch, common_words):
+    texts, sent = [f"a{before} hot b{after}" for before in range(30) for after in range(30)], []
+
+    def counting_spread(rows, *arguments):
+        sent.append(rows.select("shard", F.inline(F.arrays_zip("u", "v", "w"))).distinct().count())
+        return spread(rows, *arguments)
+
+    monkeypatch.setattr(language_model, "spread", counting_spread)
+    model = LanguageModel.fit(documents(spark, texts, partitions=1), shard_tokens=150, common_words=common_words)
+    trigrams = {trigram for text in texts for trigram in trigrams_of(text)}
+    bigrams = {trigram[1:] for trigram in trigrams}
+    assert model.vocabulary.shards == 24
+    assert len(trigrams) <= max(sent) <= len(trigrams) + len(bigrams) + model.vocabulary.shards
+    asked = [*texts[::31], "b1 hot b2", "a1 hot a2", "hot hot"]
+    found, plain = by_id(model.score(documents(spark, asked))), KneserNey(texts)
+    for doc_id, text in enumerate(asked):
+        plain.assert_scored(found[doc_id], text)
+
+
 def test_held_out_text_is_likelier_than_its_words_in_another_order(spark, split_model):
     words = chained(99, 500).split()
     found = by_id(split_model.score(documents(spark, [" ".join(words), " ".join(random.Random(0).sample(words, 500))])))

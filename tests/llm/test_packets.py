@@ -21,6 +21,11 @@ def test_records_reach_their_shards_unchanged_and_in_order(records):
     assert arrived == sorted(records, key=lambda record: record[0])
 
 
+def test_a_missing_array_stands_for_zeros():
+    batch = pa.record_batch({"shard": [3, 3], "w": [[1, 2], [5]], "n": [None, [7]]})
+    assert [(shard, part.tolist()) for shard, part in packets.unpack([batch], 2)] == [(3, [[1, 2, 5], [0, 0, 7]])]
+
+
 def test_spark_can_read_the_records_of_a_packet(spark):
     batch = packets.pack(np.array([4000**2, 0, 4000**2]), [np.array([2**62, -1, 7])])
     rows = spark.createDataFrame(pa.table(batch)).toDF("shard", "w")
