@@ -52,6 +52,9 @@ def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def ranked_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """`ranked`, for integers from 0 that seldom repeat. Where bits are to spare, each carries its index in the sort."""
+    if (keys[1:] >= keys[:-1]).all():
+        starts = run_starts(keys)
+        return keys[starts].astype(np.int64, copy=False), owners_of(np.diff(starts, append=len(keys)))
     index_bits = len(keys).bit_length()
     if int(keys.max(initial=0)).bit_length() + index_bits > 63:
         return ranked(keys)

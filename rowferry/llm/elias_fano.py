@@ -11,6 +11,8 @@ from rowferry.llm.arrays import offsets_of, ranges, ranked_keys
 
 # A value is fetched with one unaligned read of 8 bytes, in which it may begin at bit 7.
 _MAX_WIDTH = 56
+# So many bytes of a bit vector are scanned in the time that searching for one of its set bits takes.
+_BYTES_PER_SEARCH = 4
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 _SET_BITS = np.argsort(1 - _BITS, axis=1, kind="stable").astype(np.uint8).ravel()
 
@@ -33,9 +35,16 @@ class PackedInts:
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         width, base = self.content[:16].view("<i8").tolist()
+        if not width:
+            return np.full(len(places), base)
         windows = np.ndarray(len(self.content) - 23, "<i8", self.content, offset=16, strides=(1,))
         first_bits = places * width
-        return (windows[first_bits >> 3] >> (first_bits & 7) & ((1 << width) - 1)) + base
+        values = windows[first_bits >> 3]
+        first_bits &= 7
+        values >>= first_bits
+        values &= (1 << width) - 1
+        values += base
+        return values
 
 
 @dataclass(frozen=True)
@@ -104,6 +113,8 @@ class _SetBits:
         self.count = int(self._before[-1])
 
     def select(self, ranks: np.ndarray) -> np.ndarray:
+        if len(ranks) * _BYTES_PER_SEARCH > len(self._content):
+            return np.flatnonzero(np.unpackbits(self._content, bitorder="little").view(bool))[ranks]
         places = np.searchsorted(self._before, ranks, side="right") - 1
         return 8 * places + _SET_BITS[8 * self._content[places].astype(np.int64) + ranks - self._before[places]]
 

@@ -3,12 +3,15 @@
 Nothing is pruned, so the model grows with the corpus and no machine could hold it. It lies in shards of bounded
 size, each an Elias-Fano trie. To build or to query them, trigrams are shuffled to the shard of their middle word.
 A frequent middle word is split over several shards by the word before it. Its bigrams are counted over all of those,
-so splitting changes no score. Each such bigram lies in the shards that saw it and in one home shard, which is asked
-whenever another lacks it.
+so splitting changes no score. Each such bigram lies in the shards that saw it and in one home shard, whose answer
+is used whenever another lacks it.
 
 A trigram that ends in such a bigram, or in a rare word, needs counts that its own shard cannot take. It first meets the
 other trigrams with that ending, and then carries the counts along. So however many shards there are, building sends
 them at most one record for each training token and one for each different bigram.
+
+Texts are scored in blocks of a few megabytes. A block asks once for each of its different n-grams, gets one answer for
+each, and adds them up for its texts. The shards never see documents, so their number does not multiply the records.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched, groupby
 
 import numpy as np
@@ -27,8 +31,8 @@ from pyspark.sql import functions as F
 
 from rowferry.files import Folder
 from rowferry.llm import packets
-from rowferry.llm.arrays import mixed, offsets_of, owners_of, positions_in, ranked, run_starts
-from rowferry.llm.ngram_trie import STEPS_PER_DECADE, Trie
+from rowferry.llm.arrays import as_lists, mixed, offsets_of, owners_of, positions_in, ranked, ranked_keys, run_starts
+from rowferry.llm.ngram_trie import STEPS_PER_DECADE, Trie, ranked_pairs
 from rowferry.llm.tasks import map_texts, most_frequent, shuffles_released, spread
 from rowferry.llm.words import Words, hashes_of
 from rowferry.workspace import new_folder, stage, temporary_folder, union_all
@@ -51,8 +55,13 @@ _COUNTS = packets.schema("u", "v", "w", "n")
 # A trigram, its count, the number of different words before `v w`, and the count of w if that is rare.
 _WITH_ENDING = ("u", "v", "w", "n", "continuations", "rare_count")
 _FIGURES = ("tokens", "unknown", "steps", "base")
-# Some figures of a document. Unless `n` is 0, they lack so many times the gain that the shard `home` has for `v w`.
-_PARTIAL = ("doc_id", *_FIGURES, "home", "v", "w", "n")
+# The texts of a block are numbered in two bytes.
+_BLOCK_TEXTS = 2**15
+# What a block needs to use its answers. For each question: how many tokens ask it, their texts, and the place of the
+# bigram to fall back on, or -1. It travels in a row of its own, addressed to a negative shard.
+_LAYOUT = "layout struct<doc_ids: array<bigint>, repeats: array<int>, owners: array<smallint>, fallbacks: array<int>>"
+_QUESTIONS = f"{packets.schema('u', 'v', 'w')}, block bigint, {_LAYOUT}"
+_ANSWERS = f"shard int, steps array<smallint>, counts array<bigint>, lacking array<boolean>, block bigint, {_LAYOUT}"
 
 
 @dataclass(frozen=True)
@@ -83,19 +92,32 @@ class Vocabulary:
         """The number of shards."""
         return max(1, math.ceil(self.tokens / self.shard_tokens))
 
-    def trigrams(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-        """For every token, the ids u, v and w that end with it. Also gives the number of tokens in each text."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The different ids in order, each token's rank among them, and the number of tokens in each text.
+
+        The boundary has the smallest id, and so keeps it as its rank.
+        """
         words, hashes = _words(texts)
+        hashes, places = np.unique(hashes, return_inverse=True)
         common = positions_in(self.hashes, hashes)
-        ids = np.where(common < 0, hashes, np.append(self.ids, 0)[common])
-        w = np.insert(ids[words.indexes], offsets_of(words.counts)[1:], _BOUNDARY)
-        v = np.roll(w, 1)
-        return [np.where(v == _BOUNDARY, _BOUNDARY, np.roll(v, 1)), v, w], words.counts + 1
+        small, ranks = ranked_keys(np.append(self.ids[common[common >= 0]], _BOUNDARY))
+        rank_of = len(small) - 1 + np.cumsum(common < 0, dtype=np.int32)
+        rank_of[common >= 0] = ranks[:-1]
+        tokens = np.insert(rank_of[places][words.indexes], offsets_of(words.counts)[1:], _BOUNDARY)
+        return np.append(small, hashes[common < 0]), tokens, words.counts + 1
+
+    def trigrams(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+        """For every token, the ids u, v and w that end with it. Also gives the number of tokens in each text."""
+        ids, ranks, lengths = self.encode(texts)
+        return _with_contexts(ids[ranks]), lengths
 
     def shares_of(self, v: np.ndarray) -> np.ndarray:
         """Over how many shards each middle word is split, so that no share of it exceeds a quarter of a shard."""
-        shares = np.append(np.minimum(1 + 4 * self.counts // self.shard_tokens, self.shards), 1)
-        return shares[np.minimum(v, len(self.counts))]
+        return self._shares.take(v, mode="clip")
+
+    @cached_property
+    def _shares(self) -> np.ndarray:
+        return np.append(np.minimum(1 + 4 * self.counts // self.shard_tokens, self.shards), 1)
 
     def shard_of(self, u: np.ndarray, v: np.ndarray) -> np.ndarray:
         """The shard of each context."""
@@ -170,39 +192,28 @@ class LanguageModel:
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def ask(batch: pa.RecordBatch) -> pa.RecordBatch:
-            vocabulary = shared.value.vocabulary
-            (u, v, w), lengths = vocabulary.trigrams(batch["text"])
-            return packets.pack(vocabulary.shard_of(u, v), [u, v, w, batch["doc_id"].to_numpy()[owners_of(lengths)]])
+            blocks = (batch.slice(start, _BLOCK_TEXTS) for start in range(0, len(batch), _BLOCK_TEXTS))
+            return pa.concat_tables(map(shared.value._questions, blocks)).combine_chunks().to_batches()[0]
 
         def answer(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, records in packets.unpack(rows, 4):
-                figures, lacking = shared.value._token_figures(shard, records[:3])
-                totals = _totals(records[3], figures)
-                yield pa.record_batch([*totals, *[np.zeros_like(totals[0])] * 4], names=_PARTIAL)
-                homes = shared.value.vocabulary.home_of(*records[1:3, lacking])
-                _, v, w, doc_ids = records[:, np.flatnonzero(lacking)[homes != shard]]
-                pending = [doc_ids, *[np.zeros_like(v)] * 4, homes[homes != shard], v, w, np.ones_like(v)]
-                yield pa.record_batch(pending, names=_PARTIAL)
-
-        def complete(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in rows:
-                doc_ids, tokens, unknown, steps, base, homes, v, w, n = (np.array(batch[name]) for name in _PARTIAL)
-                for home in np.unique(homes[n > 0]).tolist():
-                    asked = np.flatnonzero((n > 0) & (homes == home))
-                    gain = Trie.open(shared.value.shard_uri(home)).bigram_gain(np.array([v[asked], w[asked]]))
-                    steps[asked] += n[asked] * gain
-                yield pa.record_batch([doc_ids, tokens, unknown, steps, base], ["doc_id", *_FIGURES])
+            for shard, parts in packets.grouped(rows, "shard"):
+                trie = Trie.open(shared.value.shard_uri(shard)) if shard >= 0 else None
+                for questions in parts:
+                    yield shared.value._answers(trie, questions)
+
+        def add_up(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, parts in packets.grouped(rows, "block"):
+                yield shared.value._text_figures(pa.Table.from_batches(parts))
 
         no_id = F.lit(-(2**63))
         texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), no_id).alias("doc_id"), "text")
+        # Answers are matched by place, so a task that is run again must form the same blocks.
+        texts = texts.sortWithinPartitions("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
         # Packets are answered independently, so Spark may split those of a shard that gets too many.
-        asked = map_texts(texts, ask, packets.schema("u", "v", "w", "doc_id")).hint("rebalance", "shard")
-        partial = asked.sortWithinPartitions("shard").mapInArrow(answer, _bigints(*_PARTIAL))
-        sums = [F.sum(name).alias(name) for name in (*_FIGURES, "n")]
-        partial = partial.groupBy("doc_id", "home", "v", "w").agg(*sums)
-        partial = partial.withColumn("place", F.expr("IF(n > 0, home, doc_id)")).hint("rebalance", "place")
-        partial = partial.drop("place").sortWithinPartitions("home").mapInArrow(complete, _bigints("doc_id", *_FIGURES))
-        return partial.groupBy(F.nullif("doc_id", no_id).alias("doc_id")).agg(
+        asked = map_texts(texts, ask, _QUESTIONS).hint("rebalance", "shard")
+        answers = asked.sortWithinPartitions("shard").mapInArrow(answer, _ANSWERS).repartition("block")
+        figures = answers.sortWithinPartitions("block", "shard").mapInArrow(add_up, _bigints("doc_id", *_FIGURES))
+        return figures.groupBy(F.nullif("doc_id", no_id).alias("doc_id")).agg(
             F.sum("tokens").alias("n_tokens"),
             (F.sum("tokens") - F.sum("unknown")).alias("n_known"),
             (F.sum("base") / _UNITS_PER_DECADE).alias("base_score"),
@@ -213,16 +224,72 @@ class LanguageModel:
         """Where a shard lies."""
         return f"{self.folder}/{shard // 1000}/{shard}.trie"
 
-    def _token_figures(self, shard: int, trigrams: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """What each trigram adds to its text's tokens, unknown tokens, gain from context, and base score.
+    def _ngrams(self, words: np.ndarray, ranks: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """The ids u, v and w of the different trigrams and split bigrams.
+
+        Also gives the index of each token's trigram among them, and that of each one's split bigram, or -1.
+        """
+        u, v, w = _with_contexts(ranks)
+        bigram_of, v, w = ranked_pairs(v, w)
+        trigram_of, bigrams, u = ranked_pairs(bigram_of, u)
+        split = np.flatnonzero((self.vocabulary.shares_of(words) > 1)[v])
+        fallbacks = np.full(len(v), -1, np.int32)
+        fallbacks[split] = len(u) + np.arange(len(split))
+        u, bigrams = np.append(words[u], np.full_like(split, _BIGRAM)), np.append(bigrams, split)
+        return [u, words[v][bigrams], words[w][bigrams]], trigram_of, fallbacks[bigrams]
+
+    def _questions(self, block: pa.RecordBatch) -> pa.Table:
+        """A packet for each shard that has n-grams of some texts, and a row with the layout."""
+        words, ranks, lengths = self.vocabulary.encode(block["text"])
+        (u, v, w), trigram_of, fallbacks = self._ngrams(words, ranks)
+        shards = self.vocabulary.shard_of(np.where(u == _BIGRAM, w, u), v)
+        order, places = packets.order_of(shards), np.full(len(shards) + 1, -1, np.int32)
+        places[order] = np.arange(len(order))
+        asked = places[trigram_of]
+        fields = {
+            "doc_ids": block["doc_id"],
+            "repeats": np.bincount(asked, minlength=len(order)).astype(np.int32),
+            "owners": (np.sort(asked * np.int64(_BLOCK_TEXTS) + owners_of(lengths)) % _BLOCK_TEXTS).astype(np.int16),
+            "fallbacks": places[fallbacks[order]],
+        }
+        layout = pa.StructArray.from_arrays([as_lists(field, [0, len(field)]) for field in fields.values()], [*fields])
+        first_row = block["row"].to_numpy()[:1]
+        no_shard = (-1 - mixed(first_row) % 2**31).astype(np.int32)
+        parts = pa.table(packets.pack(shards, [u, v, w], order)), pa.table({"shard": no_shard, "layout": layout})
+        rows = pa.concat_tables(parts, promote_options="default")
+        return rows.add_column(4, "block", [first_row.repeat(len(rows))])
+
+    def _answers(self, trie: Trie | None, questions: pa.RecordBatch) -> pa.RecordBatch:
+        """For each n-gram: its gain from context, the count of v, and whether the shard lacks `v w`.
+
+        Layouts have no trie, and pass through.
+        """
+        u, v, _ = ngrams = np.array([questions[name].flatten().to_numpy() for name in "uvw"])
+        steps, counts, lacking = (np.zeros(len(u), kind) for kind in (np.int16, np.int64, bool))
+        if trie:
+            trigrams, bigrams = np.flatnonzero(u != _BIGRAM), np.flatnonzero(u == _BIGRAM)
+            steps[trigrams], counts[trigrams], lacking[trigrams] = trie.query(ngrams.take(trigrams, axis=1))
+            steps[bigrams] = trie.bigram_gain(ngrams[1:, bigrams])
+        offsets = offsets_of(questions["u"].value_lengths().fill_null(0).to_numpy())
+        answers = (as_lists(values, offsets) for values in (steps, self.vocabulary.counts_of(v, counts), lacking))
+        return pa.record_batch(
+            [questions["shard"], *answers, questions["block"], questions["layout"]],
+            ["shard", "steps", "counts", "lacking", "block", "layout"],
+        )
+
+    def _text_figures(self, block: pa.Table) -> pa.RecordBatch:
+        """From a layout and its answers, sorted by shard: each text's tokens, unknown ones, gain and base score.
 
         Every token of a text is once the middle of a trigram, and its count is known where that is.
-        Also tells which trigrams end in a bigram that the shard lacks.
         """
-        steps, counts, lacking = Trie.open(self.shard_uri(shard)).query(trigrams)
-        counts = self.vocabulary.counts_of(trigrams[1], counts)
-        base = np.rint(np.log10(self.vocabulary.probability(counts)) * _UNITS_PER_DECADE)
-        return [np.ones_like(steps), counts == 0, steps, base], lacking
+        doc_ids, repeats, owners, fallbacks = (field.values.to_numpy() for field in block["layout"][0].values())
+        steps, counts, lacking = (pc.list_flatten(block[name]).to_numpy() for name in ("steps", "counts", "lacking"))
+        steps = steps + np.where(lacking & (fallbacks >= 0), steps[fallbacks], 0)
+        base = np.rint(np.log10(self.vocabulary.probability(counts)) * _UNITS_PER_DECADE).astype(np.int64)
+        totals, owners, asked = np.zeros((4, len(doc_ids)), np.int64), owners.astype(np.int64), owners_of(repeats)
+        for total, figure in zip(totals, (np.ones_like(base), counts == 0, steps, base)):
+            np.add.at(total, owners, figure.astype(np.int64, copy=False)[asked])
+        return pa.record_batch([doc_ids, *totals], ["doc_id", *_FIGURES])
 
     def _trigram_packets(self, shared: Broadcast, texts: DataFrame, scattered: bool) -> DataFrame:
         """Either the trigrams with scattered endings, addressed by ending, or the others, addressed by context."""
@@ -341,14 +408,10 @@ def _count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _totals(doc_ids: np.ndarray, figures: Iterable[np.ndarray]) -> list[np.ndarray]:
-    """The distinct ids, and each figure summed for them."""
-    doc_ids, owners = ranked(doc_ids)
-    totals = [doc_ids]
-    for figure in figures:
-        totals.append(np.zeros(len(doc_ids), np.int64))
-        np.add.at(totals[-1], owners, figure.astype(np.int64))
-    return totals
+def _with_contexts(w: np.ndarray) -> list[np.ndarray]:
+    """Columns u, v and w for the tokens of whole texts."""
+    v = np.roll(w, 1)
+    return [np.where(v == _BOUNDARY, _BOUNDARY, np.roll(v, 1)), v, w]
 
 
 def _counted(u: np.ndarray, v: np.ndarray, w: np.ndarray) -> list[np.ndarray]:

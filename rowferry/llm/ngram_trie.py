@@ -21,6 +21,7 @@ DISCOUNT = 0.9
 STEPS_PER_DECADE = 64
 
 _SEQUENCES = 15
+_TABLED_IDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ class Level:
     def find(self, parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each parent's child with that label, and its rank among its siblings. -1 stands for none, also as input."""
         asked = np.flatnonzero((parents >= 0) & (labels >= 0))
-        repeats, distinct_parents, distinct_labels = _nodes(parents[asked], labels[asked])
+        repeats, distinct_parents, distinct_labels = ranked_pairs(parents[asked], labels[asked])
         starts = run_starts(distinct_parents)
         nodes, fan_out = distinct_parents[starts].astype(np.int64), np.diff(starts, append=len(distinct_parents))
         first, last = self.pointers[nodes], self.pointers[nodes + 1]
@@ -108,12 +109,12 @@ class Trie:
         `merged` has bigrams whose v has trigrams in other shards too. Its rows are v, w and three counts over the whole
         corpus: the different words before `v w`, the different trigrams around v, and the different words after v.
         """
-        words, (u, v, w) = ranked(np.hstack([trigrams, merged[[0, 0, 1]]]))
-        middles, v = ranked(v)
-        bigram_of, bigram_v, bigram_w = _nodes(v, w)
+        words, (u, v, w) = _ranked_ids(np.hstack([trigrams, merged[[0, 0, 1]]]))
+        middles, v = _ranked_ids(v)
+        bigram_of, bigram_v, bigram_w = ranked_pairs(v, w)
         (u, _), (v, merged_v), (bigram_of, merged_bigram) = (np.split(ids, [len(counts)]) for ids in (u, v, bigram_of))
-        context_of, context_v, context_u = _nodes(v, u)
-        trigram_of, trigram_context, trigram_bigram = _nodes(context_of, bigram_of)
+        context_of, context_v, context_u = ranked_pairs(v, u)
+        trigram_of, trigram_context, trigram_bigram = ranked_pairs(context_of, bigram_of)
         alone = unigram(words)[bigram_w]
         # A bigram counts once for each different word before it.
         continuations = np.bincount(trigram_bigram, minlength=len(bigram_v))
@@ -140,7 +141,7 @@ class Trie:
 
         Also tells where this shard lacks `v w`. If another one has it, that one's `bigram_gain` must be added.
         """
-        ids, indexes = ranked(trigrams)
+        ids, indexes = _ranked_ids(trigrams)
         labels = self.labels.find(ids)
         u, w = labels[indexes[0]], labels[indexes[2]]
         v = self.middles.find(np.zeros_like(labels), labels)[0][indexes[1]]
@@ -154,7 +155,7 @@ class Trie:
 
     def bigram_gain(self, bigrams: np.ndarray) -> np.ndarray:
         """For rows of ids v and w: the steps by which P(w | v) exceeds what it would be had w never followed v."""
-        ids, indexes = ranked(bigrams)
+        ids, indexes = _ranked_ids(bigrams)
         labels = self.labels.find(ids)
         v = self.middles.find(np.zeros_like(labels), labels)[0][indexes[0]]
         bigram, _ = self.bigrams.find(v, labels[indexes[1]])
@@ -184,7 +185,19 @@ def _by_size(ids: np.ndarray) -> list[np.ndarray]:
     return np.split(ids, [np.searchsorted(ids, 2**32)])
 
 
-def _nodes(parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _ranked_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`ranked`, for ids from 0. Most are small, and a table ranks those faster than hashing."""
+    slots, large = np.minimum(ids, _TABLED_IDS), ids >= _TABLED_IDS
+    present, table = np.zeros(_TABLED_IDS + 1, bool), np.zeros(_TABLED_IDS + 1, np.int32)
+    present[slots] = True
+    small = np.flatnonzero(present[:-1])
+    table[small] = np.arange(len(small))
+    places, (others, later_places) = table.take(slots), ranked(ids[large])
+    places[large] = len(small) + later_places
+    return np.append(small, others), places
+
+
+def ranked_pairs(parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Number the distinct pairs in their order. Returns each pair's number, and the parent and label of each number."""
     bits = int(labels.max(initial=0)).bit_length()
     keys, numbers = ranked_keys(parents.astype(np.int64) << bits | labels)

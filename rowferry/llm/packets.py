@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,20 @@ def schema(*names: str) -> str:
     return ", ".join(["shard int", *(f"{name} array<bigint>" for name in names)])
 
 
-def pack(shards: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
-    """A row for each shard, with an array for each column that holds its records in their order."""
-    order = np.sort(shards.astype(np.int64) << 32 | np.arange(len(shards))) & 0xFFFFFFFF
+def order_of(shards: np.ndarray) -> np.ndarray:
+    """The indexes of records for these shards, in the order in which their packets hold them."""
+    if shards.max(initial=0) < 2**16:
+        # Numbers of up to two bytes are sorted by radix.
+        return np.argsort(shards.astype(np.uint16), kind="stable")
+    return np.sort(shards.astype(np.int64) << 32 | np.arange(len(shards))) & 0xFFFFFFFF
+
+
+def pack(shards: np.ndarray, columns: list[np.ndarray], order: np.ndarray | None = None) -> pa.RecordBatch:
+    """A row for each shard, with an array for each column that holds its records in their order.
+
+    A caller that has `order_of(shards)` already may pass it.
+    """
+    order = order_of(shards) if order is None else order
     starts = run_starts(shards[order])
     arrays = [as_lists(column[order].astype(np.int64, copy=False), np.append(starts, len(order))) for column in columns]
     return pa.record_batch([shards[order[starts]].astype(np.int32), *arrays], ["shard", *map(str, range(len(arrays)))])
@@ -46,6 +58,17 @@ def unpack(
         yield current, _drained(pending)
 
 
+def grouped(rows: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """From packets that are sorted by a column: each of its values, and the slices of batches that have it."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for start, end in pairwise([*run_starts(batch[key].to_numpy()).tolist(), len(batch)]):
+                yield batch[start:end]
+
+    return groupby(runs(), lambda run: run[key][0].as_py())
+
+
 def _drained(pending: list[np.ndarray]) -> np.ndarray:
     records = np.hstack(pending)
     pending.clear()

@@ -15,6 +15,7 @@ from rowferry.llm.elias_fano import EliasFano
 from rowferry.llm.language_model import LanguageModel
 from rowferry.llm.ngram_trie import DISCOUNT, STEPS_PER_DECADE, Trie
 from rowferry.llm.tasks import spread
+from rowferry.workspace import configured
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
 
 END = "the end"
@@ -72,6 +73,14 @@ def test_a_sequence_gives_back_its_values_and_their_successors(values, others):
     assert equal.tolist() == [value in values for value in asked]
 
 
+def test_a_long_sequence_answers_few_questions_as_it_does_many():
+    values = np.sort(np.random.default_rng(0).integers(0, 10**6, 10_000))
+    sequence = EliasFano.of(values)
+    for places in (np.array([9999, 0, 77]), np.arange(10_000)):
+        assert sequence[places].tolist() == values[places].tolist()
+        assert sequence.successor(100 * places)[0].tolist() == np.searchsorted(values, 100 * places).tolist()
+
+
 def test_a_sequence_takes_about_two_bits_more_than_its_gaps():
     values = np.sort(np.random.default_rng(0).integers(0, 64 * 100_000, 100_000))
     assert 8 * len(EliasFano.of(values).content) / len(values) < 8.1
@@ -147,6 +156,64 @@ def test_no_count_is_copied_to_every_share_of_a_hot_word(spark, monkeypatch, com
         plain.assert_scored(found[doc_id], text)
 
 
+def numbers_in(value):
+    """How many numbers lie in rows, however they are nested."""
+    return sum(map(numbers_in, value)) if isinstance(value, list | tuple) else int(value is not None)
+
+
+@pytest.fixture
+def arrow_steps(spark, monkeypatch):
+    """Gathers the result of every `mapInArrow`."""
+    frame, steps = type(spark.range(0)), []
+
+    def recording(rows, *arguments, original=frame.mapInArrow):
+        steps.append(original(rows, *arguments))
+        return steps[-1]
+
+    monkeypatch.setattr(frame, "mapInArrow", recording)
+    return steps
+
+
+def test_what_scoring_sends_grows_in_proportion_to_the_corpus(spark, arrow_steps):
+    def sent(n_texts):
+        docs = documents(spark, [prose(seed, 300) for seed in range(n_texts)], partitions=1)
+        model = LanguageModel.fit(docs, shard_tokens=1600)
+        assert model.vocabulary.shards >= n_texts // 6
+        arrow_steps.clear()
+        assert model.score(docs).count() == n_texts
+        return np.array([numbers_in(step.collect()) for step in arrow_steps])
+
+    assert max(sent(100) / sent(20)) < 6
+
+
+def test_the_order_of_a_tasks_rows_changes_nothing_that_it_sends(spark, split_model, arrow_steps):
+    def questions(pairs):
+        arrow_steps.clear()
+        split_model.score(documents(spark, pairs, partitions=1))
+        return arrow_steps[0].collect()
+
+    pairs = [(seed // 2, chained(seed, 30)) for seed in range(20)]
+    assert questions(pairs) == questions(pairs[::-1]) != []
+
+
+def test_the_size_of_blocks_changes_no_score(spark, split_model):
+    rng = random.Random(0)
+    texts = [" ".join(f"w{rng.randrange(45)} w0" for _ in range(20)) for _ in range(10)]
+    docs = documents(spark, [*enumerate([*texts, "", None]), *[(None, texts[0])] * 9])
+    usual = by_id(split_model.score(docs))
+    for rows in ("1", "3"):
+        with configured(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", rows):
+            assert by_id(split_model.score(docs)) == usual
+
+
+def test_a_batch_may_hold_more_texts_than_a_block(spark, split_model):
+    texts = ["w1 w0", "w2 w0 w3", ""]
+    usual = by_id(split_model.score(documents(spark, texts)))
+    with configured(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "100000"):
+        found = split_model.score(documents(spark, texts * 25_000, partitions=1)).collect()
+    assert sorted(found) == [(doc_id, *usual[doc_id % 3][1:]) for doc_id in range(75_000)]
+
+
 def test_held_out_text_is_likelier_than_its_words_in_another_order(spark, split_model):
     words = chained(99, 500).split()
     found = by_id(split_model.score(documents(spark, [" ".join(words), " ".join(random.Random(0).sample(words, 500))])))
